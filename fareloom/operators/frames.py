@@ -15,7 +15,7 @@ from fareloom.schemas import DATE, TEXT, TIME
 def select_fields(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep the named columns in this order, and report all missing ones at once."""
     _require_columns(rows, names)
-    return rows.select(*names)
+    return rows.selectExpr(*[f"`{name}`" for name in names])
 
 
 def drop_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.operators.frames import select_fields
+from fareloom.operators.mailings import MailingLookups
 from fareloom.schemas import EXPORT_LINE, LONG, REPORT, TEXT, VISIT, record
 
 TABLES = {
@@ -24,12 +25,17 @@ def scan_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[
     return select_fields(rows, columns) if columns else rows
 
 
-def scan_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of raw text so that all cores share the parsing.
+def scan_lookups(spark: SparkSession, data_dir: str) -> MailingLookups:
+    """The two tables that tag mailings."""
+    return MailingLookups(
+        scan_table(spark, data_dir, "campaign_map"), scan_table(spark, data_dir, "transactional_mailings")
+    )
 
-    Text compresses so well that a table of few splits can hold much work. One that already has a split
-    for every core is not shuffled.
+
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than there are cores, ahead of costly work on each row.
+
+    A large table has splits enough, and is not shuffled.
     """
-    rows = scan_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, rows.columns[0])
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)

@@ -14,11 +14,12 @@ class Folder:
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self, subfolder: str = "") -> list[str]:
-        """The sorted names of the entries; none if the folder is missing."""
+        """The sorted names of the entries that Spark does not hide; none if the folder is missing."""
         location = self._locate(subfolder)
         if not self._system.exists(location):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(location))
+        names = [entry.getPath().getName() for entry in self._system.listStatus(location)]
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

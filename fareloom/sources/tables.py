@@ -6,12 +6,13 @@ files behind. Here every write goes to a new folder, and counts only once a smal
     <table>/data/write=<id>/[<partition column>=<value>/]part-*.parquet
     <table>/versions/<number>.json
 
-Nothing is ever deleted, so a running reader keeps its files. `unused_folders` names what may be cleared.
+Nothing is ever deleted, so a running reader keeps its files. `unused_paths` names what may be cleared.
 """
 
 import json
+import posixpath
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareloom.operators.frames import cluster_by, empty_frame, select_fields
-from fareloom.schemas import TEXT, extended
+from fareloom.session import overridden
 from fareloom.sources.filesystem import Folder
 
 
@@ -29,7 +30,7 @@ class Layout:
     """A table's columns, and how its rows are arranged in files.
 
     `partition_by` is a day or month column without nulls. Rows are always in `order_by` order within a
-    file. `ordered_across_files` also keeps the files from overlapping, at the price of a sampling pass.
+    file. `ordered_across_files` also keeps one write's files from overlapping, for a sampling pass more.
     """
 
     schema: T.StructType
@@ -55,21 +56,22 @@ class ParquetTable:
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
         self.layout = layout
-        self._root = Folder(spark, path)
-        self.path = self._root.path
-        versions = self._root.names("versions")
-        state = json.loads(self._root.read_text(f"versions/{versions[-1]}")) if versions else {}
+        self.path = str(path).rstrip("/")
+        self._data = Folder(spark, f"{self.path}/data")
+        self._versions = Folder(spark, f"{self.path}/versions")
+        versions = self._versions.names()
+        state = json.loads(self._versions.read_text(versions[-1])) if versions else {}
         self.version: int = state.get("version", 0)
-        self._folders: list[str] = state.get("folders", [])
+        self._paths: list[str] = state.get("paths", [])
         self._batches: dict[str, int] = state.get("batches", {})
 
     def read(self) -> DataFrame:
         """The table's rows. Later changes do not affect the returned DataFrame."""
-        return self._scan(self._folders).select(*self.layout.schema.names)
+        return self._scan(self._paths)
 
     def partitions(self) -> list[str]:
         """The values of the partition column that have rows, ascending. No data is read."""
-        return sorted({_partition_of(folder) for folder in self._folders})
+        return sorted({*map(_partition_of, self._paths)})
 
     def has_taken(self, batch: Batch | None) -> bool:
         """Whether the batch is in the table already."""
@@ -80,35 +82,39 @@ class ParquetTable:
         written = [] if self.has_taken(batch) else self._write(rows)
         if written:
             self._publish(written, [], batch)
-        return self._scan(written).select(*self.layout.schema.names)
+        return self._scan(written)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Put rows in place of all that the table holds."""
         if not self.has_taken(batch):
-            self._publish(self._write(rows), self._folders, batch)
+            self._publish(self._write(rows), self._paths, batch)
 
     def replace_partitions(self, rows: DataFrame, also: Iterable[object] = ()) -> None:
         """Replace the partitions that `rows` fall in, and those in `also` even if no row falls there."""
         written = self._write(rows)
         replaced = {*map(_partition_of, written), *map(str, also)}
-        self._publish(written, [f for f in self._folders if _partition_of(f) in replaced], None)
+        self._publish(written, [path for path in self._paths if _partition_of(path) in replaced], None)
 
     def merge(self, rows: DataFrame, replacing: DataFrame, batch: Batch | None = None) -> None:
         """Delete the stored rows that match a row of `replacing` in all of its columns, and add `rows`.
 
-        Only folders that hold such a row are rewritten.
+        Only the files that hold such a row are rewritten.
         """
         if self.has_taken(batch):
             return
-        names = self.layout.schema.names
-        touched = self._folders_holding(replacing)
-        kept = self._scan(touched).join(replacing, replacing.columns, "left_anti")
-        self._publish(self._write(kept.select(*names).union(select_fields(rows, names))), touched, batch)
-
-    def unused_folders(self) -> list[str]:
-        """Folders left by replaced or stopped writes. They may be cleared while no job uses the table."""
-        present = [leaf for write in self._root.names("data") for leaf in self._leaves(write)]
-        return [f"{self.path}/data/{folder}" for folder in sorted({*present} - {*self._folders})]
+        files = self._files_holding(replacing)
+        kept = self._scan(files).join(replacing, replacing.columns, "left_anti")
+        written = self._write(kept.unionByName(select_fields(rows, self.layout.schema.names)))
+        # A folder that loses some of its files is from now on listed file by file.
+        opened = {*map(posixpath.dirname, files)} & {*self._paths}
+        listed = [file for folder in opened for file in self._entries(folder)]
+        self._publish([*written, *listed], [*opened, *files], batch)
+
+    def unused_paths(self) -> list[str]:
+        """The files of replaced and stopped writes. They may be cleared while nobody uses the table."""
+        folders = {folder for write in self._data.names() for folder in self._folders_of(write)}
+        files = {file for folder in folders - {*self._paths} for file in self._entries(folder)}
+        return [f"{self._data.path}/{file}" for file in sorted(files - {*self._paths})]
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
         """Write rows to a new folder as the layout says. A large partition is split over several tasks."""
@@ -121,39 +127,43 @@ class ParquetTable:
         rows.write.partitionBy(*partition).parquet(folder)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        write = f"write={uuid.uuid4().hex}"
+        write = f"write=w{uuid.uuid4().hex}"
         schema = self.layout.schema
-        self.write_files(select_fields(rows, schema.names).to(schema), f"{self.path}/data/{write}")
-        return self._leaves(write)
-
-    def _leaves(self, write: str) -> list[str]:
-        if not self.layout.partition_by:
-            return [write]
-        return [f"{write}/{name}" for name in self._root.names(f"data/{write}") if "=" in name]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = extended(self.layout.schema, write=TEXT)
-        if not folders:
-            return empty_frame(self.spark, schema)
-        data = f"{self.path}/data"
-        reader = self.spark.read.schema(schema).option("basePath", data)
-        return reader.parquet(*[f"{data}/{folder}" for folder in folders])
-
-    def _folders_holding(self, keys: DataFrame) -> list[str]:
-        if not self._folders:
+        self.write_files(select_fields(rows, schema.names).to(schema), f"{self._data.path}/{write}")
+        return self._folders_of(write)
+
+    def _folders_of(self, write: str) -> list[str]:
+        return self._entries(write) if self.layout.partition_by else [write]
+
+    def _entries(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._data.names(folder)]
+
+    def _scan(self, paths: Collection[str]) -> DataFrame:
+        if not paths:
+            return empty_frame(self.spark, self.layout.schema)
+        reader = self.spark.read.schema(self.layout.schema).option("basePath", self._data.path)
+        # Left alone, Spark starts one task for each folder that it lists.
+        tasks = self.spark.sparkContext.defaultParallelism
+        with overridden(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+            stored = reader.parquet(*[f"{self._data.path}/{path}" for path in paths])
+        return select_fields(stored, self.layout.schema.names)
+
+    def _files_holding(self, keys: DataFrame) -> list[str]:
+        if not self._paths:
             return []
-        levels = ["write", self.layout.partition_by] if self.layout.partition_by else ["write"]
-        found = self._scan(self._folders).join(keys, keys.columns, "left_semi").select(*levels).distinct()
-        return ["/".join(f"{level}={row[level]}" for level in levels) for row in found.collect()]
+        depth = 3 if self.layout.partition_by else 2
+        stored = self.read().withColumn("_file", F.substring_index("_metadata.file_path", "/", -depth))
+        found = stored.join(keys, keys.columns, "left_semi").select("_file").distinct()
+        return [file for (file,) in found.collect()]
 
     def _publish(self, added: Collection[str], dropped: Collection[str], batch: Batch | None) -> None:
         version = self.version + 1
-        folders = sorted({*self._folders, *added} - {*dropped})
+        paths = sorted({*self._paths, *added} - {*dropped})
         batches = {**self._batches, batch.source: batch.number} if batch else self._batches
-        state = json.dumps({"version": version, "folders": folders, "batches": batches})
-        self._root.publish_text(f"versions/{version:012d}.json", state)
-        self.version, self._folders, self._batches = version, folders, batches
+        state = json.dumps({"version": version, "paths": paths, "batches": batches})
+        self._versions.publish_text(f"{version:012d}.json", state)
+        self.version, self._paths, self._batches = version, paths, batches
 
 
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _partition_of(path: str) -> str:
+    return path.split("/")[1].partition("=")[2]
