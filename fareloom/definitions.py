@@ -1,19 +1,25 @@
 """Plain SQL definitions of the queries, for checking their results in DuckDB.
 
-A definition is the file `<name>.sql` beside the query's code. It says what the query returns in the most
-direct way, with no regard for scale. `{{other}}` in it stands for the definition named `other`.
+A definition is the file `<function name>.sql` beside the query's code. It says what the query returns in
+the most direct way, with no regard for scale. `{{other}}` in it stands for the definition named `other`.
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
-
 
 def definition(name: str, *more_folders: Path) -> str:
     """The full SQL text of `name`, looked up in this package and in `more_folders`."""
-    files = [file for folder in (_PACKAGE, *more_folders) for file in folder.rglob(f"{name}.sql")]
-    if len(files) != 1:
-        raise LookupError(f"Expected one {name}.sql, found {len(files)}")
-    text = files[0].read_text(encoding="utf-8")
+    text = _files(more_folders)[name].read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda use: f"(\n{definition(use[1], *more_folders)})", text)
+
+
+def defined_names(*more_folders: Path) -> set[str]:
+    """The names that have a definition."""
+    return set(_files(more_folders))
+
+
+@cache
+def _files(more_folders: tuple[Path, ...]) -> dict[str, Path]:
+    return {file.stem: file for folder in (Path(__file__).parent, *more_folders) for file in folder.rglob("*.sql")}

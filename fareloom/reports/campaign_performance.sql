@@ -1,7 +1,7 @@
 WITH mailed AS (
     SELECT utm_campaign, bool_or(utm_medium = 'booking') AS is_service,
            sum(COLUMNS(['send', 'delivered', 'opened', 'clicked', 'unsubscribed']))::BIGINT
-    FROM {{mailings_of_files}} WHERE date BETWEEN '2024-01-01' AND '2024-10-04' GROUP BY ALL
+    FROM {{newest_mailings}} WHERE date BETWEEN '2024-01-01' AND '2024-10-04' GROUP BY ALL
 ),
 sold AS (
     SELECT UTMCampaign AS utm_campaign, count(*) AS order_count, sum(ticket)::BIGINT AS tickets, sum(Revenue) AS revenue
