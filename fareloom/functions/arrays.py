@@ -16,7 +16,7 @@ def array_has(array: Column | str, value: Column | str | int) -> Column:
 
 def count_equal(array: Column | str, value: Column | str) -> Column:
     """The number of elements that equal the value."""
-    return F.size(array) - F.size(F.array_remove(array, value))
+    return F.size(F.filter(array, lambda element: element == value))
 
 
 def positions_of(array: Column | str, value: Column | str) -> Column:

@@ -65,8 +65,3 @@ def month_of(day: Column | str) -> Column:
 def week_start(day: Column | str, first_weekday: int = MONDAY) -> Column:
     """The latest `first_weekday` on or before the day."""
     return shift_date(day, -F.pmod(F.weekday(day) - first_weekday, F.lit(7)))
-
-
-def epoch_seconds(moment: Column | str) -> Column:
-    """Whole seconds since the start of 1970."""
-    return F.timestamp_diff("SECOND", epoch(), moment)

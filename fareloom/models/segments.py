@@ -37,7 +37,7 @@ def segment_buyers(visits: DataFrame, segments: int = 5, starts: int = 2) -> Dat
         return buyers.withColumn("segment", F.lit(0))
     logs = buyers.withColumn("logs", array_to_vector(F.array(*[F.log1p(name) for name in TRAITS])))
     points = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(logs).transform(logs)
-    kmeans = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01)
+    kmeans = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01, solver="row")
     fits = [kmeans.setSeed(seed).fit(points) for seed in range(starts)]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return best.transform(points).select(*buyers.columns, "segment")

@@ -9,13 +9,13 @@ from fareloom.workspace import new_folder
 
 # Buying visits with the export line that each came from; the origin is null for imported history.
 VISIT_TABLE = Layout(
-    extended(VISIT, export_date=DATE, file_id=LONG, line_id=LINE_POSITION),
+    extended(VISIT, export_date=DATE, file_id=TEXT, line_id=LINE_POSITION),
     order_by=("visit_id",),
     partition_by="visit_date",
 )
 COMPACT_VISIT_TABLE = Layout(VISIT, order_by=("visit_id",), partition_by="visit_date", ordered_across_files=True)
 LINE_QUARANTINE = Layout(
-    record(export_date=DATE, file_id=LONG, line_id=LINE_POSITION, verdict=TEXT, line_text=TEXT),
+    record(export_date=DATE, file_id=TEXT, line_id=LINE_POSITION, verdict=TEXT, line_text=TEXT),
     order_by=("line_id",),
     partition_by="export_date",
 )

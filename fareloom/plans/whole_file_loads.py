@@ -15,7 +15,7 @@ from fareloom.operators.export_lines import (
     lists_no_purchase,
     typed_visits,
 )
-from fareloom.schemas import DATE, LONG, TEXT, VISIT, record
+from fareloom.schemas import DATE, TEXT, VISIT, record
 from fareloom.sources.exports import scan_export_parts
 from fareloom.sources.tables import ParquetTable
 from fareloom.workspace import cached, checkpoint
@@ -23,7 +23,7 @@ from fareloom.workspace import cached, checkpoint
 FILE_KEY = ["export_date", "file_id"]
 
 # A saved line keeps its values as they arrived. If it has too many, the last column holds the rest.
-DEAD_LETTER = record(export_date=DATE, file_id=LONG, verdict=TEXT, **dict.fromkeys(VISIT.names, TEXT))
+DEAD_LETTER = record(export_date=DATE, file_id=TEXT, verdict=TEXT, **dict.fromkeys(VISIT.names, TEXT))
 _DEAD_LETTER_FORMAT = {
     "sep": ";",
     "lineSep": "\n",

@@ -7,32 +7,34 @@ from pyspark.sql import functions as F
 
 from fareloom.operators.frames import empty_frame
 from fareloom.operators.report_records import split_records
-from fareloom.schemas import DATE, LONG, TEXT, record
+from fareloom.schemas import DATE, INT, LONG, TEXT, record
 
-# Where a line stands in its export. Positions sort like the lines do.
-LINE_POSITION = record(file_id=LONG, file_name=TEXT, split_start=LONG, sequence=LONG)
+# Where a line stands in its export. Positions sort like the lines do, with `part-9` before `part-10`.
+LINE_POSITION = record(name_length=INT, file_name=TEXT, split_start=LONG, sequence=LONG)
+_FILE_LINE = record(export_date=DATE, file_id=TEXT, line_id=LINE_POSITION, line_text=TEXT)
 
 
 def scan_export_parts(spark: SparkSession, folder: str, only_export: date | None = None) -> DataFrame:
-    """The lines of the tab-separated files in `<folder>/export_date=<day>/file_id=<number>/`.
+    """The lines of the tab-separated files in `<folder>/export_date=<day>/`.
 
-    The columns are `export_date`, `file_id`, `line_id` (a `LINE_POSITION`) and `line_text`. Only a line
-    feed ends a line. Large files are split between tasks.
+    The columns are `export_date`, `file_id` (the file's name up to its first dot), `line_id` (a
+    `LINE_POSITION`) and `line_text`. Only a line feed ends a line. Large files are split between tasks.
     """
     lines = spark.read.text(folder, lineSep="\n")
-    if not {"export_date", "file_id"} <= {*lines.columns}:
+    if "export_date" not in lines.columns:
         if lines.inputFiles():
-            raise ValueError(f"Export files must lie in {folder}/export_date=<day>/file_id=<number>/")
-        return empty_frame(spark, record(export_date=DATE, file_id=LONG, line_id=LINE_POSITION, line_text=TEXT))
-    lines = lines.withColumns({"export_date": F.to_date("export_date"), "file_id": F.col("file_id").cast(LONG)})
+            raise ValueError(f"Export files must lie in {folder}/export_date=<day>/")
+        return empty_frame(spark, _FILE_LINE)
     if only_export:
         lines = lines.where(F.col("export_date") == only_export)
+    name = F.col("_metadata.file_name")
     # A task reads a split from front to back, so the increasing id orders the lines within it.
-    position = F.struct(
-        "file_id", "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id()
-    )
+    position = F.struct(F.length(name), name, "_metadata.file_block_start", F.monotonically_increasing_id())
     return lines.select(
-        "export_date", "file_id", position.cast(LINE_POSITION).alias("line_id"), F.col("value").alias("line_text")
+        F.col("export_date").cast(DATE),
+        F.substring_index(name, ".", 1).alias("file_id"),
+        position.cast(LINE_POSITION).alias("line_id"),
+        F.col("value").alias("line_text"),
     )
 
 

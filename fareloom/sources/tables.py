@@ -124,7 +124,10 @@ class ParquetTable:
             rows = cluster_by(rows, *order)
         else:
             rows = rows.hint("rebalance", *partition).sortWithinPartitions(*order)
-        rows.write.partitionBy(*partition).parquet(folder)
+        # Each partition costs a file however few its rows, so even a small write is shared by all cores.
+        settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"} if partition else {}
+        with overridden(rows.sparkSession, settings):
+            rows.write.partitionBy(*partition).parquet(folder)
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write=w{uuid.uuid4().hex}"

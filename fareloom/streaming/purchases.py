@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fareloom.functions.dates import epoch_seconds
 from fareloom.functions.numbers import sums
 from fareloom.functions.text import filled
 from fareloom.operators.purchases import explode_purchases, timed_purchases
@@ -85,7 +84,7 @@ def _spans(events: DataFrame, gap: timedelta) -> DataFrame:
 
     However much a client buys, it is left with at most one row per slot of the calendar.
     """
-    slot = F.floor(epoch_seconds("purchased_at") / gap.total_seconds())
+    slot = F.window("purchased_at", f"{gap.total_seconds()} seconds")
     return (
         events.groupBy("client_id", slot.alias("slot"))
         .agg(

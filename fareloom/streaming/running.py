@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fareloom.session import overridden
+from fareloom.sources.filesystem import Folder
 from fareloom.sources.tables import Batch, ParquetTable
 from fareloom.workspace import cached
 
@@ -25,6 +26,7 @@ _STATE_SETTINGS = {
 
 def read_arrivals(spark: SparkSession, inbox: str, schema: T.StructType, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that appear anywhere under `inbox`. A backlog is worked off in bounded batches."""
+    Folder(spark, inbox).create()
     options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": "true"}
     return spark.readStream.schema(schema).options(**options).parquet(inbox)
 
