@@ -7,7 +7,7 @@ from fareloom.functions.arrays import array_total
 from fareloom.operators.export_lines import classify_lines, clean_lines, field_text, is_good, typed_visits
 from fareloom.operators.visits import filter_has_purchase, has_purchase, high_water_mark, newest_versions, unique_visits
 from fareloom.schemas import TEXT
-from fareloom.sources.datasets import over_all_cores, scan_table
+from fareloom.sources.datasets import scan_export_lines, scan_table
 from fareloom.workspace import checkpoint
 
 
@@ -67,12 +67,12 @@ def coverage(visits: DataFrame, weeks: int = 4) -> DataFrame:
 
 def export_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each raw export file load, are skipped or are broken, and why."""
-    return line_verdicts(over_all_cores(scan_table(spark, data_dir, "visit_export")))
+    return line_verdicts(scan_export_lines(spark, data_dir))
 
 
 def late_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases that the weekly load misses for good, because their day is stored already."""
-    lines = over_all_cores(scan_table(spark, data_dir, "visit_export"))
+    lines = scan_export_lines(spark, data_dir)
     return missed_changes(lines, scan_table(spark, data_dir, "visits"))
 
 

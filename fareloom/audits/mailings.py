@@ -20,7 +20,7 @@ from fareloom.operators.report_records import (
 )
 from fareloom.operators.visits import has_purchase, unique_visits
 from fareloom.schemas import COUNTERS, DATE
-from fareloom.sources.datasets import scan_table
+from fareloom.sources.datasets import scan_report, scan_table
 
 
 def file_faults(files: DataFrame) -> DataFrame:
@@ -110,12 +110,12 @@ def report_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mailing_report_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report rows of each mailing that cannot be loaded or make no sense."""
-    return row_faults(scan_table(spark, data_dir, "mailing_report"))
+    return row_faults(scan_report(spark, data_dir))
 
 
 def unmapped_mailings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mailings that get no campaign tag, with their volume and the map entry they probably mean."""
-    return unmapped_names(scan_table(spark, data_dir, "mailing_report"), scan_table(spark, data_dir, "campaign_map"))
+    return unmapped_names(scan_report(spark, data_dir), scan_table(spark, data_dir, "campaign_map"))
 
 
 def campaign_tag_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.arrays import array_total, elements_at
 from fareloom.functions.bookings import split_purchase_key
-from fareloom.functions.numbers import sums
 from fareloom.operators.orders import Alignment, group_by_purchase, order_parts
 from fareloom.operators.purchases import explode_purchases, own_products
-from fareloom.operators.visits import filter_has_purchase, unique_visits
+from fareloom.operators.visits import filter_has_purchase, has_purchase, unique_visits
 from fareloom.schemas import CATEGORIES, LONG, VISIT
 from fareloom.sources.datasets import scan_table
-from fareloom.workspace import checkpoint
 
 # Amounts that differ by no more than half a hundredth count as equal.
 REVENUE_TOLERANCE = 0.005
@@ -35,7 +33,10 @@ def array_faults(visits: DataFrame, categories: DataFrame) -> DataFrame:
         "unknown_category": _count("products_category1", lambda category: ~F.array_contains("known", category)),
         "out_of_order": _count("owners", lambda owner, index: owner < F.get("owners", index - 1)),
     }
-    amounts = visits.withColumns({"known": known, "owners": F.array_remove(owners, 0)}).select(
+    # Most visits have neither purchases nor products, and only their arrays' lengths can be off.
+    uneven = F.greatest(*[issues[f"{group}_lengths"] for group in ("goal", "product", "purchase")]) > 0
+    worth_checking = visits.where(has_purchase() | (F.size("products_id") > 0) | uneven)
+    amounts = worth_checking.withColumns({"known": known, "owners": F.array_remove(owners, 0)}).select(
         "visit_id", *[amount.cast(LONG).alias(issue) for issue, amount in issues.items()]
     )
     # Copies have the same faults, so they are removed from the few findings instead of from all visits.
@@ -45,33 +46,17 @@ def array_faults(visits: DataFrame, categories: DataFrame) -> DataFrame:
 def repeats(visits: DataFrame) -> DataFrame:
     """Purchase ids that were tracked more than once, with the revenue that all but the first time add."""
     purchases = explode_purchases(unique_visits(filter_has_purchase(visits))).where(F.col("purchase_id") != "")
-    occurrences = checkpoint(
-        purchases.select("purchase_id", "visit_id", "client_id", "visit_date", "is_repeat", "revenue")
-    )
-    repeated = occurrences.groupBy("purchase_id").agg(F.count("*").alias("times"), F.min("visit_id").alias("first"))
-    # With a shuffle of its own after the aggregate, Spark can split a hot id when it joins.
-    repeated = repeated.where("times > 1").hint("rebalance")
-    is_surplus = F.col("is_repeat") | (F.col("visit_id") > F.col("first"))
-    clients = (
-        occurrences.join(repeated, "purchase_id")
-        .groupBy("purchase_id", "client_id")
-        .agg(
-            F.count("*").alias("occurrences"),
-            F.count_if(~F.col("is_repeat")).alias("visit_count"),
-            F.min("visit_id").alias("visit_id"),
-            F.min("visit_date").alias("first_date"),
-            F.max("visit_date").alias("last_date"),
-            F.sum(F.when(is_surplus, F.col("revenue")).otherwise(0.0)).alias("surplus_revenue"),
-        )
-    )
-    return clients.groupBy("purchase_id").agg(
-        *sums("occurrences", "visit_count"),
-        F.count("*").alias("client_count"),
+    first_revenue = F.min_by("revenue", F.when(~F.col("is_repeat"), F.col("visit_id")))
+    tracked = purchases.groupBy("purchase_id").agg(
+        F.count("*").alias("occurrences"),
+        F.count_if(~F.col("is_repeat")).alias("visit_count"),
+        F.count_distinct("client_id").alias("client_count"),
         F.min("visit_id").alias("first_visit_id"),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-        *sums("surplus_revenue"),
+        F.min("visit_date").alias("first_date"),
+        F.max("visit_date").alias("last_date"),
+        (F.sum("revenue") - first_revenue).alias("surplus_revenue"),
     )
+    return tracked.where("occurrences > 1")
 
 
 def mismatched_totals(visits: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ WITH stated AS (
     FROM {{listed_purchases}} GROUP BY ALL
 ),
 compared AS (
-    SELECT visit_id, purchase_id, stated_revenue, coalesce(sum(price * quantity ORDER BY product_no), 0) AS product_revenue,
+    SELECT visit_id, purchase_id, stated_revenue,
+           coalesce(sum(price * quantity ORDER BY product_no), 0) AS product_revenue,
            stated_quantity, coalesce(sum(quantity), 0)::BIGINT AS product_quantity
     FROM stated LEFT JOIN {{listed_products}} USING (visit_id, purchase_id) GROUP BY ALL
 )

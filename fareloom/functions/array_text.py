@@ -42,21 +42,21 @@ def parse_array(text: Column, element: T.DataType) -> Column:
 
 def format_array(array: Column, element: T.DataType) -> Column:
     """An array as text on one line. Times are cut to whole seconds and carriage returns dropped."""
-    write = {
-        TEXT: lambda value: _quoted(escape_text(value)),
-        LONG: lambda value: value.cast(TEXT),
-        DOUBLE: lambda value: _without_exponent(value.cast(TEXT)),
-        TIME: lambda value: _quoted(F.substring_index(value.cast(TEXT), ".", 1)),
-    }[element]
-    return F.concat(F.lit("["), F.array_join(F.transform(array, write), ","), F.lit("]"))
+    texts = array.cast(T.ArrayType(TEXT))
+    if element == TEXT:
+        # Once the texts are free of carriage returns, these can hold them apart while all are escaped at once.
+        joined = F.array_join(F.transform(texts, lambda text: strip_literal(text, "\r")), "\r")
+        inner = _quoted(F.replace(_escaped(joined), F.lit("\r"), F.lit("','")))
+    elif element == TIME:
+        inner = _quoted(F.regexp_replace(F.array_join(texts, "','"), r"\.\d+", ""))
+    else:
+        inner = F.array_join(F.transform(texts, _without_exponent) if element == DOUBLE else texts, ",")
+    return F.when(F.size(array) == 0, "[]").otherwise(F.concat(F.lit("["), inner, F.lit("]")))
 
 
 def escape_text(text: Column) -> Column:
     """Text that is safe inside a tab-separated line. Carriage returns are dropped."""
-    text = strip_literal(text, "\r")
-    for character, escape in _ESCAPES.items():
-        text = F.replace(text, F.lit(character), F.lit(escape))
-    return text
+    return _escaped(strip_literal(text, "\r"))
 
 
 def parse_escaped_texts(text: Column) -> Column:
@@ -87,6 +87,12 @@ def _unquote_all(elements: Column) -> Column:
     return F.split(F.when(elements.contains("\\"), with_escapes).otherwise(plain), "\t")
 
 
+def _escaped(text: Column) -> Column:
+    for character, escape in _ESCAPES.items():
+        text = F.replace(text, F.lit(character), F.lit(escape))
+    return text
+
+
 def _quoted(text: Column) -> Column:
     return F.concat(F.lit("'"), text, F.lit("'"))
 

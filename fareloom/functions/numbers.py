@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.text import matches
 
-_DECIMAL = r"-?\d{1,12}(?:\.\d+)?"
+_WHOLE = r"-?\d{1,12}"
+_DECIMAL = rf"{_WHOLE}(?:\.\d+)?"
 
 
 def is_decimal(text: Column | str) -> Column:
@@ -13,12 +14,13 @@ def is_decimal(text: Column | str) -> Column:
     return matches(text, _DECIMAL)
 
 
-def round_counts(text: Column | str) -> Column:
+def round_counts(text: Column) -> Column:
     """A counter's text rounded half to even; 0 if it is null or no decimal number."""
     # Past the first decimal it only matters whether any digit is non-zero. Shortening the tail to a 1
     # keeps a value just above one half from becoming an exact half when it is read as a double.
     shortened = F.regexp_replace(text, r"(?<=\.\d)0*+[1-9]\d*+", "1")
-    return F.when(is_decimal(text), F.rint(shortened.try_cast("double")).try_cast("long")).otherwise(0)
+    rounded = F.rint(shortened.try_cast("double")).try_cast("long")
+    return F.when(matches(text, _WHOLE), text.try_cast("long")).when(is_decimal(text), rounded).otherwise(0)
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:
@@ -28,9 +30,9 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
 
 def sums(*names: str) -> list[Column]:
     """An aggregate for each named column that sums it under the same name."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum(`{name}`) AS `{name}`") for name in names]
 
 
 def maxima(*names: str) -> list[Column]:
     """An aggregate for each named column that takes its maximum, independently of the others."""
-    return [F.max(name).alias(name) for name in names]
+    return [F.expr(f"max(`{name}`) AS `{name}`") for name in names]

@@ -28,6 +28,6 @@ def with_chance(scoring: DataFrame, training: DataFrame, features: Sequence[str]
     size = sum(weights.values())
     if len(weights) < 2:
         return scoring.withColumn("score", F.lit((weights.get(1.0, 0) + 1) / (size + 2)))
-    regression = LogisticRegression(weightCol="weight", regParam=penalty / size, standardization=False)
+    regression = LogisticRegression(weightCol="weight", regParam=penalty / size, standardization=False, maxIter=30)
     scored = regression.fit(examples).transform(hasher.transform(scoring))
     return scored.select(*scoring.columns, vector_to_array("probability")[1].alias("score"))

@@ -10,7 +10,7 @@ from fareloom.functions.text import or_empty
 from fareloom.models.fitting import with_chance
 from fareloom.operators.mailings import identified_rows
 from fareloom.schemas import DATE, TEXT
-from fareloom.sources.datasets import scan_table
+from fareloom.sources.datasets import scan_report
 from fareloom.workspace import checkpoint
 
 PREDICTED_FROM = date(2024, 7, 1)
@@ -56,4 +56,4 @@ def predicted_open_rates(report: DataFrame, predicted_from: date) -> DataFrame:
 
 def mailing_open_model(spark: SparkSession, data_dir: str, predicted_from: date = PREDICTED_FROM) -> DataFrame:
     """The open rate to expect of each new mailing, beside the one that it got."""
-    return predicted_open_rates(scan_table(spark, data_dir, "mailing_report"), predicted_from)
+    return predicted_open_rates(scan_report(spark, data_dir), predicted_from)

@@ -31,13 +31,14 @@ _STEPS_PER_DOUBLING = 4
 
 def client_signals(visits: DataFrame) -> DataFrame:
     """Each client's `visit_count` and `SIGNALS`. A void purchase has no booking code or brings no money."""
+    searched = F.array_contains("goals_id", BOOKING_GOALS[0])
     described = unique_visits(
         visits,
         "client_id",
         "visit_date",
         F.size("goals_id").alias("peak_visit_goals"),
         F.size("purchase_id").alias("peak_visit_purchases"),
-        (has_purchase() & ~F.array_contains("goals_id", BOOKING_GOALS[0])).cast("int").alias("purchases_without_search"),
+        (has_purchase() & ~searched).cast("int").alias("purchases_without_search"),
     )
     carried = [*maxima("peak_visit_goals", "peak_visit_purchases"), *sums("purchases_without_search")]
     browsing = (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fareloom.functions.numbers import ratio, sums
 from fareloom.operators.mailings import campaign_days, campaign_tags
 from fareloom.operators.purchases import explode_purchases, first_occurrences
-from fareloom.sources.datasets import scan_table
+from fareloom.sources.datasets import scan_report, scan_table
 from fareloom.workspace import checkpoint
 
 
@@ -62,8 +62,8 @@ def estimate_uplift(
 
 def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders each campaign caused beyond those that would have come anyway."""
-    tables = [scan_table(spark, data_dir, name) for name in ("mailing_report", "visits", "campaign_map")]
-    return estimate_uplift(*tables)
+    visits, campaign_map = scan_table(spark, data_dir, "visits"), scan_table(spark, data_dir, "campaign_map")
+    return estimate_uplift(scan_report(spark, data_dir), visits, campaign_map)
 
 
 def _drift(untagged: DataFrame, days_before: int, days_after: int) -> DataFrame:

@@ -12,11 +12,14 @@ checked AS (
                FOR e IN list_select(f, [12, 13, 14, 15, 16, 18, 20, 21, 22])
            ]) AS texts,
            list_bool_and([regexp_full_match(e, '\[(-?\d+(,-?\d+)*)?\]') FOR e IN list_select(f, [10, 11, 19, 23])])
-           AND [e FOR e IN flatten(list_select(bare, [10, 11, 19, 23])) IF try_cast(e AS BIGINT) IS NULL] = [] AS counts,
+           AND [e FOR e IN flatten(list_select(bare, [10, 11, 19, 23])) IF try_cast(e AS BIGINT) IS NULL] = []
+               AS counts,
            list_bool_and([regexp_full_match(e, '\[(-?\d+(\.\d+)?(,-?\d+(\.\d+)?)*)?\]') FOR e IN [f[17], f[24]]])
            AND [e FOR e IN bare[17] || bare[24] IF isfinite(try_cast(e AS DOUBLE)) IS NOT TRUE] = [] AS amounts,
            regexp_full_match(
-               regexp_replace(replace(f[25], 'T', '?'), $$'\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d'$$, 'T', 'g'),
+               regexp_replace(
+                   replace(f[25], 'T', '?'), $$'\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d'$$, 'T', 'g'
+               ),
                '\[(T(,T)*)?\]'
            )
            AND [e FOR e IN bare[25] IF (try_cast(e AS TIMESTAMP) >= TIMESTAMP '0001-01-01') IS NOT TRUE] = [] AS times

@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     while True:
-        edges = checkpoint(_contract_partitions(edges.where("node != root").distinct()))
+        edges = checkpoint(_stars_per_partition(edges.where("node != root").distinct()))
         if _all_stars(edges):
             return edges
         edges = _small_star(checkpoint(_large_star(edges)))
@@ -49,11 +49,11 @@ def _all_stars(edges: DataFrame) -> bool:
     return unsettled.where("unsettled").isEmpty()
 
 
-def _contract_partitions(edges: DataFrame) -> DataFrame:
+def _stars_per_partition(edges: DataFrame) -> DataFrame:
     """Replace the edges of each partition with stars that connect the same nodes, to save passes."""
 
     # Defined here so that it is shipped whole, and executors need not have this package installed.
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
         if not pairs:
             return
@@ -67,4 +67,4 @@ def _contract_partitions(edges: DataFrame) -> DataFrame:
         linked = nodes != nodes[root]
         yield pa.record_batch([nodes[linked], nodes[root][linked]], names=["node", "root"])
 
-    return edges.mapInArrow(contract, "node bigint, root bigint")
+    return edges.mapInArrow(to_stars, "node bigint, root bigint")

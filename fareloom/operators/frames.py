@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareloom.functions.dates import epoch
 from fareloom.periods import Period
 from fareloom.schemas import DATE, TEXT, TIME
 
@@ -36,6 +35,15 @@ def filter_date_range(rows: DataFrame, column: str, period: Period) -> DataFrame
     return rows.where(F.col(column).between(period.first, period.last))
 
 
+def within_range_of(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Keep the rows whose `column` lies between its least and greatest value in `keys`.
+
+    The bounds are literals, so a scan of files ordered by that column skips those outside them.
+    """
+    bounds = keys.agg(F.min(column).cast(TEXT), F.max(column).cast(TEXT)).first()
+    return rows.where(F.col(column).between(*[F.lit(bound).cast(rows.schema[column].dataType) for bound in bounds]))
+
+
 def sort_by_date(rows: DataFrame, column: str) -> DataFrame:
     """Order by a date, with undated rows last."""
     return cluster_by(rows, F.col(column).asc_nulls_last())
@@ -57,17 +65,32 @@ def conform_schema(rows: DataFrame, schema: T.StructType) -> DataFrame:
     given = rows.schema
     columns = []
     for field in schema:
-        value = F.col(field.name)
-        if given[field.name].dataType == TEXT and field.dataType != TEXT:
-            value = F.nullif(value, F.lit(""))
-        columns.append(F.coalesce(value.cast(field.dataType), _default(field.dataType)).alias(field.name))
-    return rows.select(*columns)
+        name, kind = f"`{field.name}`", field.dataType
+        value = f"nullif({name}, '')" if given[field.name].dataType == TEXT != kind else name
+        typed = [f"cast({text} AS {kind.simpleString()})" for text in (value, _default(kind))]
+        columns.append(f"coalesce({', '.join(typed)}) AS {name}")
+    return rows.selectExpr(*columns)
+
+
+def pad_to_schema(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Take the schema's columns by name, with null for those that the rows lack."""
+    present = set(rows.columns)
+    nulls = [f"cast(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema if f.name not in present]
+    return select_fields(rows.selectExpr("*", *nulls), schema.names)
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty and drops from joins and unions."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*nulls).limit(0)
+    return pad_to_schema(spark.range(1).select(), schema).where("false")
+
+
+def broadcast_if_small(keys: DataFrame, limit_bytes: int = 16 * 2**20) -> DataFrame:
+    """Mark checkpointed or cached rows for broadcast if they measure up as small; else they are shuffled.
+
+    Spark's own estimate for such rows is that of the large table which they were derived from.
+    """
+    (size,) = keys.selectExpr("sum(octet_length(string(struct(*))))").first()
+    return F.broadcast(keys) if (size or 0) <= limit_bytes else keys
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -89,12 +112,10 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def _default(kind: T.DataType) -> Column:
+def _default(kind: T.DataType) -> str:
     if isinstance(kind, T.ArrayType):
-        return F.array().cast(kind)
-    if kind in (DATE, TIME):
-        return epoch().cast(kind)
-    return F.lit("") if kind == TEXT else F.lit(0).cast(kind)
+        return "array()"
+    return {TEXT: "''", DATE: "'1970-01-01'", TIME: "'1970-01-01'"}.get(kind, "0")
 
 
 def _require_columns(rows: DataFrame, names: Sequence[str]) -> None:

@@ -5,7 +5,7 @@ The lookups are joined without a hint: Spark broadcasts them once it has seen th
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.dates import format_start_date, parse_report_date, parse_report_time
@@ -50,7 +50,7 @@ def accepted_records(checked: DataFrame, period: Period) -> DataFrame:
     typed = checked.where(F.col("fault").isNull()).select(
         parse_report_date("report_date").alias("date"),
         F.col("report_message_name").alias("mailing_name"),
-        *[round_counts(source).alias(name) for name, source in COUNTERS.items()],
+        *_counters(),
         format_start_date("report_start_date").alias("start_date"),
         "channel",
         "campaign",
@@ -93,7 +93,7 @@ def report_rows(report: DataFrame) -> DataFrame:
         F.col("report_message_name").alias("mailing_name"),
         *filled("channel", "category", "mailing_id"),
         or_empty(VARIANT_COLUMN).alias("variant_num"),
-        *[round_counts(source).alias(name) for name, source in COUNTERS.items()],
+        *_counters(),
     )
 
 
@@ -111,3 +111,7 @@ def campaign_days(report: DataFrame, campaign_map: DataFrame) -> DataFrame:
     """The summed counters of each `utm_campaign` and `report_date`."""
     tagged = campaign_rows(report, campaign_map).where(F.col("utm_campaign") != "")
     return tagged.groupBy("utm_campaign", "report_date").agg(*sums(*COUNTERS))
+
+
+def _counters() -> list[Column]:
+    return [round_counts(F.col(source)).alias(name) for name, source in COUNTERS.items()]

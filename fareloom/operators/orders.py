@@ -11,7 +11,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.functions.arrays import array_total, count_equal, element_or_default, elements_at
+from fareloom.functions.arrays import array_total, count_equal, elements_at
 from fareloom.functions.bookings import split_route, trip_type
 from fareloom.functions.dates import purchase_date, purchase_time
 from fareloom.functions.numbers import maxima, sums

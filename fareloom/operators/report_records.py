@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from fareloom.functions.dates import parse_report_date, parse_report_time
 from fareloom.functions.numbers import is_decimal
 from fareloom.functions.text import or_empty, strip_literal
-from fareloom.operators.frames import computed_once, drop_columns
+from fareloom.operators.frames import broadcast_if_small, computed_once, drop_columns
+from fareloom.operators.hot_keys import scan_groups, sum_before, value_before
 from fareloom.schemas import COUNTERS, REPORT, REPORT_HEADER
+from fareloom.workspace import checkpoint
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -25,7 +27,7 @@ VARIANT_COLUMN = "report_mailing_variant_num"
 
 # A doubled quote reads as the end of one quoted stretch and the start of the next.
 _QUOTED = '"[^"]*+"?+'
-_RECORD = rf'(?:[^"\r\n]++|{_QUOTED})++'
+_RECORD = rf'(?:\A{BYTE_ORDER_MARK})?+((?:[^"\r\n]++|{_QUOTED})++)'
 
 
 def split_records(files: DataFrame, separator: str = ";") -> DataFrame:
@@ -35,8 +37,7 @@ def split_records(files: DataFrame, separator: str = ";") -> DataFrame:
     `file_id`, `header_width` and `header_ok`. Records are spread before they are split into fields, so
     that one long file does not keep a single task busy.
     """
-    text = F.regexp_replace("file_text", rf"\A{BYTE_ORDER_MARK}", "")
-    listed = files.select("file_id", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
+    listed = files.select("file_id", F.regexp_extract_all("file_text", F.lit(_RECORD)).alias("records"))
     headed = listed.withColumn("header", split_fields(F.get("records", 0), separator)).withColumns(
         {
             "header_width": F.zeroifnull(F.array_size("header")),
@@ -50,6 +51,37 @@ def split_records(files: DataFrame, separator: str = ";") -> DataFrame:
     return computed_once(spread, fields=split_fields(F.col("record_text"), separator))
 
 
+def cut_into_files(lines: DataFrame, lines_per_file: int) -> DataFrame:
+    """Regroup the lines of large reports into small ones, each with the header and whole records only.
+
+    `lines` has the `file_id`, a sortable `position` and the `text` between two line feeds. A line feed is
+    inside a field if an odd number of quotes precedes it, and that field began in the last line with an
+    odd number of its own. A piece's `file_id` is that of its report, followed by `#` and its number.
+    """
+    quotes = F.octet_length("text") - F.octet_length(strip_literal("text", '"'))
+    placed = scan_groups(
+        lines.where(F.col("text") != ""),
+        ["file_id"],
+        ["position"],
+        quotes_before=sum_before(quotes),
+        lines_before=sum_before(F.lit(1)),
+        odd_line=value_before(F.when(quotes % 2 == 1, F.col("position"))),
+    )
+    pieces = (
+        placed.groupBy("file_id", F.expr("if(quotes_before % 2 = 1, odd_line, position)"))
+        .agg(F.min("lines_before").alias("lines_before"), _joined_lines())
+        .groupBy("file_id", F.floor(F.col("lines_before") / lines_per_file).alias("piece"))
+        .agg(_joined_lines())
+        .withColumn("first_record", F.regexp_extract("text", _RECORD, 1))
+    )
+    pieces = checkpoint(pieces.where(F.col("first_record") != ""))
+    heads = pieces.groupBy("file_id").agg(F.min(F.struct("piece", "first_record")).alias("head"))
+    header = F.when(F.col("piece") > F.col("head.piece"), F.col("head.first_record"))
+    return pieces.join(broadcast_if_small(checkpoint(heads)), "file_id").select(
+        F.concat_ws("#", "file_id", "piece").alias("file_id"), F.concat_ws("\n", header, "text").alias("file_text")
+    )
+
+
 def split_fields(record: Column, separator: str = ";") -> Column:
     """A record's fields without their quotes, and without the line feeds inside them."""
     text = strip_literal(record, "\n")
@@ -95,6 +127,10 @@ def has_bad_counter() -> Column:
     return reduce(operator.or_, [(or_empty(name) != "") & ~is_decimal(name) for name in COUNTERS.values()])
 
 
+def _joined_lines() -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct("lines_before", "text")))["text"], "\n").alias("text")
+
+
 def _value_fault() -> Column:
     return F.when(has_bad_date(), "bad_date").when(has_bad_start(), "bad_start").when(has_bad_counter(), "bad_counter")
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.operators.export_lines import classify_lines, clean_lines, is_bad, is_buying, is_good, typed_visits
-from fareloom.operators.frames import empty_frame
+from fareloom.operators.frames import empty_frame, pad_to_schema
 from fareloom.operators.visits import filter_has_purchase, newest_versions
 from fareloom.periods import VISIT_HISTORY_START, Period
 from fareloom.plans.layouts import LINE_QUARANTINE, quarantine_of
@@ -22,8 +22,7 @@ from fareloom.workspace import cached, checkpoint
 
 def import_history(visits: DataFrame, target: ParquetTable) -> None:
     """Start the stored table from typed visits that were loaded elsewhere. Only buying visits are kept."""
-    with_origin = empty_frame(target.spark, target.layout.schema)
-    target.replace(with_origin.unionByName(filter_has_purchase(visits), allowMissingColumns=True))
+    target.replace(pad_to_schema(filter_has_purchase(visits), target.layout.schema))
 
 
 def pending_days(target: ParquetTable, as_of: date, initial_date: date = VISIT_HISTORY_START) -> Period:

@@ -15,6 +15,7 @@ from fareloom.operators.export_lines import (
     lists_no_purchase,
     typed_visits,
 )
+from fareloom.operators.frames import broadcast_if_small
 from fareloom.schemas import DATE, TEXT, VISIT, record
 from fareloom.sources.exports import scan_export_parts
 from fareloom.sources.tables import ParquetTable
@@ -49,7 +50,7 @@ def load_whole_files(export_folder: str, target: ParquetTable, dead_letter_folde
     batches = classify_lines(drop_header_rows(clean_lines(lines)).where(~lists_no_purchase()))
     saved_folder = f"{dead_letter_folder}/{uuid.uuid4().hex}"
     with cached(batches):
-        failed = checkpoint(batches.where(is_bad()).select(*FILE_KEY).distinct())
+        failed = broadcast_if_small(checkpoint(batches.where(is_bad()).select(*FILE_KEY).distinct()))
         _write_dead_letters(batches.join(failed, FILE_KEY, "left_semi"), saved_folder)
         sound = batches.join(failed, FILE_KEY, "left_anti")
         target.merge(typed_visits(sound), replacing=sound.select(*FILE_KEY).distinct())

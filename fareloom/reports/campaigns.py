@@ -14,7 +14,7 @@ from fareloom.operators.report_records import check_records, split_records
 from fareloom.operators.visits import has_purchase, unique_visits
 from fareloom.periods import VISIT_HISTORY, Period
 from fareloom.schemas import COUNTERS, TICKET
-from fareloom.sources.datasets import scan_lookups, scan_table
+from fareloom.sources.datasets import scan_lookups, scan_report, scan_table
 from fareloom.workspace import checkpoint
 
 
@@ -89,11 +89,11 @@ def campaign_performance(spark: SparkSession, data_dir: str, period: Period = VI
 
 def campaign_daily_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the clicks that the sender reports show up as visits, day by day."""
-    tables = [scan_table(spark, data_dir, name) for name in ("mailing_report", "visits", "campaign_map")]
-    return daily_response(*tables)
+    visits, campaign_map = scan_table(spark, data_dir, "visits"), scan_table(spark, data_dir, "campaign_map")
+    return daily_response(scan_report(spark, data_dir), visits, campaign_map)
 
 
 def order_last_mailing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after a send a letter keeps selling."""
-    report, campaign_map = scan_table(spark, data_dir, "mailing_report"), scan_table(spark, data_dir, "campaign_map")
+    report, campaign_map = scan_report(spark, data_dir), scan_table(spark, data_dir, "campaign_map")
     return last_sends(build_orders(scan_table(spark, data_dir, "visits")), report, campaign_map)

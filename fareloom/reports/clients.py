@@ -29,7 +29,7 @@ def travellers(visits: DataFrame) -> DataFrame:
     hashes = visits.where(~user_hash.isin(*UNKNOWN_HASHES)).select("client_id", user_hash, F.lit(""))
     bookings = explode_purchases(visits).where("pnr != '' AND last_name != ''").select("client_id", "pnr", "last_name")
     # A hash has no surname, so it never equals a booking.
-    tokens = hashes.union(bookings).toDF("client_id", "code", "surname").distinct()
+    tokens = checkpoint(hashes.union(bookings).toDF("client_id", "code", "surname").distinct())
     # Linking each holder of a token to the least one connects them all, with one link each.
     links = with_group_minimum(tokens, ["code", "surname"], "client_id", "least").select("client_id", "least")
     roots = connected_components(links).toDF("client_id", "root")

@@ -7,7 +7,7 @@ from fareloom.functions.numbers import ratio, sums
 from fareloom.operators.hot_keys import SALT, scan_groups, sum_after, with_salt
 from fareloom.operators.mailings import identified_rows, report_rows
 from fareloom.schemas import COUNTERS, DATE
-from fareloom.sources.datasets import scan_table
+from fareloom.sources.datasets import scan_report, scan_table
 from fareloom.workspace import checkpoint
 
 CONTROL_VARIANT = "1"
@@ -146,32 +146,28 @@ def unsubscribe_spikes(
 
 def mailing_funnel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery, open, click and unsubscribe rates of every mailing."""
-    return lifetime_rates(_report(spark, data_dir))
+    return lifetime_rates(scan_report(spark, data_dir))
 
 
 def mailing_response_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How opens and clicks build up after a start, and so how long reports keep changing."""
-    return response_by_age(_report(spark, data_dir))
+    return response_by_age(scan_report(spark, data_dir))
 
 
 def mailing_send_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which weekdays and hours are the best to start a mailing."""
-    return rates_by_start_time(_report(spark, data_dir), scan_table(spark, data_dir, "transactional_mailings"))
+    return rates_by_start_time(scan_report(spark, data_dir), scan_table(spark, data_dir, "transactional_mailings"))
 
 
 def mailing_variant_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every A/B test."""
-    return variant_tests(_report(spark, data_dir))
+    return variant_tests(scan_report(spark, data_dir))
 
 
 def mailing_unsubscribe_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a running mailing loses far more subscribers than in its previous four weeks."""
-    return unsubscribe_spikes(_report(spark, data_dir))
+    return unsubscribe_spikes(scan_report(spark, data_dir))
 
 
 def _mailing_count() -> Column:
     return F.count_distinct(F.nullif("mailing_id", F.lit(""))).alias("mailing_count")
-
-
-def _report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_table(spark, data_dir, "mailing_report")

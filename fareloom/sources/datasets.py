@@ -25,6 +25,16 @@ def scan_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[
     return select_fields(rows, columns) if columns else rows
 
 
+def scan_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw mailing report, spread so that all cores share its parsing."""
+    return over_all_cores(scan_table(spark, data_dir, "mailing_report"))
+
+
+def scan_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw export lines, spread so that all cores share their parsing."""
+    return over_all_cores(scan_table(spark, data_dir, "visit_export"))
+
+
 def scan_lookups(spark: SparkSession, data_dir: str) -> MailingLookups:
     """The two tables that tag mailings."""
     return MailingLookups(

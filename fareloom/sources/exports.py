@@ -2,16 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.operators.frames import empty_frame
-from fareloom.operators.report_records import split_records
+from fareloom.operators.report_records import cut_into_files, split_records
 from fareloom.schemas import DATE, INT, LONG, TEXT, record
 
 # Where a line stands in its export. Positions sort like the lines do, with `part-9` before `part-10`.
 LINE_POSITION = record(name_length=INT, file_name=TEXT, split_start=LONG, sequence=LONG)
 _FILE_LINE = record(export_date=DATE, file_id=TEXT, line_id=LINE_POSITION, line_text=TEXT)
+_LONG_LINE_BYTES = 4096
 
 
 def scan_export_parts(spark: SparkSession, folder: str, only_export: date | None = None) -> DataFrame:
@@ -27,22 +28,35 @@ def scan_export_parts(spark: SparkSession, folder: str, only_export: date | None
         return empty_frame(spark, _FILE_LINE)
     if only_export:
         lines = lines.where(F.col("export_date") == only_export)
-    name = F.col("_metadata.file_name")
-    # A task reads a split from front to back, so the increasing id orders the lines within it.
-    position = F.struct(F.length(name), name, "_metadata.file_block_start", F.monotonically_increasing_id())
     return lines.select(
         F.col("export_date").cast(DATE),
-        F.substring_index(name, ".", 1).alias("file_id"),
-        position.cast(LINE_POSITION).alias("line_id"),
+        F.substring_index("_metadata.file_name", ".", 1).alias("file_id"),
+        _line_position().alias("line_id"),
         F.col("value").alias("line_text"),
     )
 
 
-def scan_report_csv(spark: SparkSession, folder: str, separator: str = ";") -> DataFrame:
+def scan_report_csv(
+    spark: SparkSession, folder: str, separator: str = ";", whole_file_bytes: int = 32 * 2**20
+) -> DataFrame:
     """The records of all UTF-8 report files under the folder, as `split_records` gives them.
 
-    `file_id` is the file's path.
+    `file_id` is the file's path. A file of up to `whole_file_bytes` is read in one piece. Larger ones are
+    read by many tasks and cut at line feeds between records, which costs further shuffles.
+    A file whose records end in bare carriage returns cannot be cut, and must fit in a task.
     """
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    named = files.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("file_text"))
-    return split_records(named, separator)
+    path, is_small = F.col("_metadata.file_path").alias("file_id"), F.col("_metadata.file_size") <= whole_file_bytes
+    whole = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).where(is_small)
+    files = whole.select(path, F.col("value").alias("file_text"))
+    large = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(~is_small)
+    if not large.isEmpty():
+        lines = large.select(path, _line_position().alias("position"), F.col("value").alias("text"))
+        files = files.union(cut_into_files(lines, max(1, whole_file_bytes // _LONG_LINE_BYTES)))
+    return split_records(files, separator)
+
+
+def _line_position() -> Column:
+    # A task reads a split from front to back, so the increasing id orders the lines within it.
+    name = F.col("_metadata.file_name")
+    parts = F.struct(F.length(name), name, "_metadata.file_block_start", F.monotonically_increasing_id())
+    return parts.cast(LINE_POSITION)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareloom.operators.frames import cluster_by, empty_frame, select_fields
+from fareloom.operators.frames import broadcast_if_small, cluster_by, empty_frame, select_fields, within_range_of
 from fareloom.session import overridden
 from fareloom.sources.filesystem import Folder
 
@@ -98,10 +98,14 @@ class ParquetTable:
     def merge(self, rows: DataFrame, replacing: DataFrame, batch: Batch | None = None) -> None:
         """Delete the stored rows that match a row of `replacing` in all of its columns, and add `rows`.
 
-        Only the files that hold such a row are rewritten.
+        Only the files that hold such a row are rewritten. `replacing` is read several times.
         """
         if self.has_taken(batch):
             return
+        if not self._paths:
+            self.replace(rows, batch)
+            return
+        replacing = broadcast_if_small(replacing)
         files = self._files_holding(replacing)
         kept = self._scan(files).join(replacing, replacing.columns, "left_anti")
         written = self._write(kept.unionByName(select_fields(rows, self.layout.schema.names)))
@@ -152,10 +156,10 @@ class ParquetTable:
         return select_fields(stored, self.layout.schema.names)
 
     def _files_holding(self, keys: DataFrame) -> list[str]:
-        if not self._paths:
-            return []
         depth = 3 if self.layout.partition_by else 2
         stored = self.read().withColumn("_file", F.substring_index("_metadata.file_path", "/", -depth))
+        for column in {self.layout.partition_by, self.layout.order_by[0]} & {*keys.columns}:
+            stored = within_range_of(stored, keys, column)
         found = stored.join(keys, keys.columns, "left_semi").select("_file").distinct()
         return [file for (file,) in found.collect()]
 

@@ -21,29 +21,30 @@ from fareloom.plans.layouts import MAILING_TABLE, new_table
 from fareloom.plans.mailing_loads import mailing_period, mailings_of_report
 from fareloom.schemas import COUNTERS, MAILING
 from fareloom.sources.bulk_files import read_tsv, write_tsv
-from fareloom.sources.datasets import scan_lookups, scan_table
+from fareloom.sources.datasets import scan_lookups, scan_report, scan_table
 from fareloom.workspace import new_folder
 
 
 def trimmed_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report without the 22 columns of the sender's own figures and labels."""
-    return drop_columns(_report(spark, data_dir), SENDER_COLUMNS)
+    return drop_columns(scan_table(spark, data_dir, "mailing_report"), SENDER_COLUMNS)
 
 
 def report_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report row's day as written and as read; null where it is no real day."""
-    return _report(spark, data_dir).select("mailing_id", "report_date", parse_report_date("report_date").alias("date"))
+    day = parse_report_date("report_date").alias("date")
+    return scan_report(spark, data_dir).select("mailing_id", "report_date", day)
 
 
 def report_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report row's start as written and as the mailing table holds it."""
     start = format_start_date("report_start_date").alias("start_date")
-    return _report(spark, data_dir).select("mailing_id", "report_start_date", start)
+    return scan_report(spark, data_dir).select("mailing_id", "report_start_date", start)
 
 
 def rounded_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every counter of the report as written and as a whole number."""
-    counters = _report(spark, data_dir).unpivot("mailing_id", list(COUNTERS.values()), "counter", "written")
+    counters = scan_report(spark, data_dir).unpivot("mailing_id", list(COUNTERS.values()), "counter", "written")
     return counters.withColumn("rounded", round_counts(F.col("written")))
 
 
@@ -76,7 +77,7 @@ def newest_mailings(spark: SparkSession, data_dir: str, as_of: date = EXPORTS_AS
 def replaced_mailings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of a stored mailing table after the newest report took the place of the older one."""
     table = new_table(spark, "mailings", MAILING_TABLE)
-    table.replace(mailings_of_report(_report(spark, data_dir), scan_lookups(spark, data_dir), HISTORY_AS_OF))
+    table.replace(mailings_of_report(scan_report(spark, data_dir), scan_lookups(spark, data_dir), HISTORY_AS_OF))
     table.replace(newest_mailings(spark, data_dir))
     return daily_mailing_totals(table.read())
 
@@ -88,9 +89,5 @@ def exported_mailings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_tsv(spark, folder, MAILING)
 
 
-def _report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_table(spark, data_dir, "mailing_report")
-
-
 def _dated_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_rows(_report(spark, data_dir)).select("mailing_name", "report_date", "mailing_id", "send")
+    return report_rows(scan_report(spark, data_dir)).select("mailing_name", "report_date", "mailing_id", "send")

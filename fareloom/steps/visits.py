@@ -23,7 +23,7 @@ from fareloom.operators.visits import daily_totals, filter_has_purchase, high_wa
 from fareloom.periods import EXPORTS_AS_OF, VISIT_HISTORY_START, Period
 from fareloom.plans.layouts import new_table
 from fareloom.schemas import VISIT
-from fareloom.sources.datasets import over_all_cores, scan_table
+from fareloom.sources.datasets import scan_export_lines, scan_table
 from fareloom.sources.tables import Layout
 
 _SOURCE_FIELDS = ("visit_id", "visit_date", "traffic_source", "adv_engine", "utm_medium", "utm_source", "utm_campaign")
@@ -81,8 +81,8 @@ def load_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def visits_per_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the history fall to each Saturday's load, which takes the days before it."""
     first_day = week_start("visit_date", SATURDAY)
-    days = [shift_date(first_day, 7).alias("as_of"), first_day.alias("first_day"), shift_date(first_day, 6).alias("last_day")]
-    return scan_table(spark, data_dir, "visits").groupBy(*days).agg(F.count("*").alias("row_count"))
+    days = {"as_of": shift_date(first_day, 7), "first_day": first_day, "last_day": shift_date(first_day, 6)}
+    return scan_table(spark, data_dir, "visits").withColumns(days).groupBy(*days).agg(F.count("*").alias("row_count"))
 
 
 def pending_visits(spark: SparkSession, data_dir: str, as_of: date = EXPORTS_AS_OF) -> DataFrame:
@@ -117,7 +117,7 @@ def clustered_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_lines(over_all_cores(scan_table(spark, data_dir, "visit_export")))
+    return clean_lines(scan_export_lines(spark, data_dir))
 
 
 def _full_lines(spark: SparkSession, data_dir: str) -> DataFrame:

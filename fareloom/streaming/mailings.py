@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fareloom.functions.dates import month_of, shift_date
 from fareloom.functions.numbers import is_decimal, maxima, sums
+from fareloom.operators.frames import within_range_of
 from fareloom.operators.mailings import campaign_rows
 from fareloom.operators.visits import filter_has_purchase, unique_visits, visit_revenue
 from fareloom.schemas import COUNTERS, DATE, DOUBLE, INT, LONG, TEXT, record
@@ -40,10 +41,9 @@ def maintain_campaign_totals(
     records = ParquetTable(target.spark, f"{target.path}/records", CAMPAIGN_RECORDS)
 
     def store(changed: DataFrame, batch: Batch) -> None:
-        records.merge(changed, replacing=changed.select(*_RECORD_KEY), batch=batch)
+        records.merge(changed, replacing=changed.select("report_month", *_RECORD_KEY), batch=batch)
         months = changed.select("report_month").distinct()
-        # As a list of values, the months reach the scan, which then skips the files of all others.
-        affected = records.read().where(F.col("report_month").isin([month for (month,) in months.collect()]))
+        affected = within_range_of(records.read(), months, "report_month").join(months, "report_month", "left_semi")
         totals = affected.groupBy("utm_campaign", "report_month").agg(
             F.count("*").alias("record_count"), *sums(*COUNTERS)
         )

@@ -63,7 +63,10 @@ def maintain_sessions(
             (F.min("session_start") - F.lit(gap)).alias("earliest"),
             (F.max("session_end") + F.lit(gap)).alias("latest"),
         )
-        nearby = target.read().join(reach, "client_id").where("session_end >= earliest AND session_start <= latest")
+        # A literal bound lets the scan skip the files of sessions that ended long before this batch.
+        (first_paid,) = events.agg(F.min("purchased_at").cast(TEXT)).first()
+        recent = target.read().where(F.col("session_end") >= F.lit(first_paid).cast(TIME) - F.lit(gap))
+        nearby = recent.join(reach, "client_id").where("session_end >= earliest AND session_start <= latest")
         with cached(nearby.drop("earliest", "latest")) as reopened:
             sessions = _join_spans(spans.unionByName(reopened), gap)
             target.merge(sessions, replacing=reopened.select("client_id", "session_start"), batch=batch)

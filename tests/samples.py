@@ -101,8 +101,9 @@ def write_report(folder: Path, text: str, name: str = "report.csv") -> str:
 
 
 def lookups(spark: SparkSession) -> MailingLookups:
+    tags = [("Spring sale", "spring"), ("Check-in", "checkin"), ("🎈 Пример", "demo")]
     return MailingLookups(
-        frame(spark, TABLES["campaign_map"], [("Spring sale", "spring"), ("Check-in", "checkin"), ("🎈 Пример", "demo")]),
+        frame(spark, TABLES["campaign_map"], tags),
         frame(spark, TABLES["transactional_mailings"], [("Check-in",), ("Receipt",)]),
     )
 

@@ -32,7 +32,8 @@ def test_weekly_then_merge_then_reload(spark, run, tmp_path):
     write_export(tmp_path / "exports", date(2024, 10, 19), [visit(1)])
     assert run("merge", "exports visits orders", "--as-of=2024-10-19") == 0
     assert values(ParquetTable(spark, tmp_path / "orders", ORDER_TABLE).read(), "visitID") == [2]
-    assert run("reload-days", "exports visits", "--first=2024-10-01", "--last=2024-10-01", f"--export-date={SATURDAY}") == 0
+    days = ["--first=2024-10-01", "--last=2024-10-01", f"--export-date={SATURDAY}"]
+    assert run("reload-days", "exports visits", *days) == 0
     assert values(ParquetTable(spark, tmp_path / "visits", VISIT_TABLE).read(), "visit_id") == [1, 2]
 
 

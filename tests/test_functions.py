@@ -113,8 +113,8 @@ def test_array_syntax_is_strict(check, element, sound, broken):
 
 def test_very_long_arrays_parse(evaluate):
     text = "[" + ",".join([r"'a\'b'"] * 50_000) + "]"
-    size = evaluate(lambda t: F.when(array_text.is_array_text(t, TEXT), F.size(array_text.parse_array(t, TEXT))), [text])
-    assert size == [50_000]
+    assert evaluate(lambda written: array_text.is_array_text(written, TEXT), [text]) == [True]
+    assert evaluate(lambda written: array_text.parse_array(written, TEXT), [text]) == [["a'b"] * 50_000]
 
 
 def test_doubles_are_written_without_an_exponent_and_read_back_exactly(evaluate):

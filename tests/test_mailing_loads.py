@@ -5,12 +5,13 @@ from datetime import date
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from fareloom.operators.report_records import check_rows
+from fareloom.operators.report_records import BYTE_ORDER_MARK, check_rows
 from fareloom.plans import mailing_loads
 from fareloom.plans.layouts import COUNTER_TABLE, MAILING_TABLE, RECORD_QUARANTINE, quarantine_of
 from fareloom.schemas import REPORT, REPORT_HEADER
 from fareloom.session import overridden
 from fareloom.sources.database import Database
+from fareloom.sources.exports import scan_report_csv
 from fareloom.sources.tables import ParquetTable
 from tests.comparing import assert_same_rows
 from tests.samples import frame, lookups, report_row, report_text, values, write_report
@@ -58,10 +59,26 @@ def test_rejects_are_quarantined_and_days_outside_the_period_skipped(refresh):
     table = refresh(mixed=report_text(faulty + days), narrow=report_text(days[:1], header=REPORT_HEADER[:-1]))
     assert values(table.read(), "date") == [date(2023, 6, 1), date(2024, 11, 15)]
     rejects = quarantine_of(table, RECORD_QUARANTINE).read()
-    assert values(rejects, "fault") == ["bad_counter", "bad_date", "bad_header", "bad_header", "bad_start", "wrong_width"]
+    faults = ["bad_counter", "bad_date", "bad_header", "bad_header", "bad_start", "wrong_width"]
+    assert values(rejects, "fault") == faults
     assert "a;b" in values(rejects, "record_text")
 
 
+def test_large_files_are_cut_between_records(spark, tmp_path, many_partitions):
+    labels = ["plain", 'a\n\n"b"\r\nc', "\n", "x\ry"]
+    rows = [report_row(mailing_id=str(n), campaign=labels[n % 4], report_tags=labels[n % 3]) for n in range(300)]
+    for name, line_end in {"crlf": "\r\n", "lf": "\n", "cr": "\r"}.items():
+        folder = write_report(tmp_path, BYTE_ORDER_MARK + line_end * 5 + report_text(rows, line_end), f"{name}.csv")
+
+    def records(**options):
+        found = scan_report_csv(spark, folder, **options).where("header_ok AND record_no > 0").collect()
+        return sorted(row.fields for row in found), len({row.file_id for row in found})
+
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
+        (whole, files), (cut, pieces) = records(), records(whole_file_bytes=13_000)
+    assert len(whole) == 900 and cut == whole and (files, pieces > 100) == (3, True)
+
+
 def test_refresh_leaves_nothing_of_the_previous_report(refresh):
     refresh(only=report_text([report_row(mailing_id="old")]))
     assert values(refresh(only=report_text([report_row(mailing_id="new")])).read(), "mailing_id") == ["new"]
@@ -77,7 +94,8 @@ def test_counters_are_merged_by_key(spark, tmp_path):
     changes = mailing_loads.upsert_counters(folder, target, TODAY)
     expected = [("", "inserted", None), ("gone", "retained", None), ("grown", "updated", 5), ("same", "unchanged", 0)]
     assert values(changes, "mailing_id", "merge_status", "opened_change") == expected
-    assert set(values(mailing_loads.upsert_counters(folder, target, TODAY), "merge_status")) == {"retained", "unchanged"}
+    again = mailing_loads.upsert_counters(folder, target, TODAY)
+    assert set(values(again, "merge_status")) == {"retained", "unchanged"}
     assert values(target.read(), "mailing_id", "opened") == [("", 1), ("gone", 40), ("grown", 45), ("same", 40)]
 
 

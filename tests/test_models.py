@@ -133,7 +133,7 @@ def test_uplift_finds_a_planted_effect_and_none_where_there_is_none(spark):
 
 def test_planted_robots_stand_out(spark):
     # A made-up scraper and a made-up card tester among ordinary clients.
-    ordinary = [(buyer if n % 5 == 0 else visit)(n, client_id=n % 1500, goals_id=[101] * (1 + n % 7)) for n in range(2000)]
+    ordinary = [(visit if n % 5 else buyer)(n, client_id=n % 1500, goals_id=[101] * (1 + n % 7)) for n in range(2000)]
     scraper = [visit(2000 + n, client_id=-1, goals_id=[101] * 90) for n in range(60)]
     tester = visit(3000, client_id=-2, purchases=[f"{n}&&NAME{n}" for n in range(70)])
     scored = robots.score_clients(visits(spark, [*ordinary, *scraper, tester]))

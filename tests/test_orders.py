@@ -80,7 +80,8 @@ def test_maxima_are_independent_across_visits(spark):
         buyer(2, purchase=key("a"), purchase_date_time=[next_night], purchase_revenue=[41.0], utm_source="email"),
     ]
     (order,) = build_orders(visits(spark, rows)).collect()
-    assert (order.visitID, order.clientID, order.Revenue, order.tariff, order.UTMSource) == (2, 9, 100, "promo", "email")
+    assert (order.visitID, order.clientID, order.Revenue) == (2, 9, 100)
+    assert (order.tariff, order.UTMSource) == ("promo", "email")
     assert (order.purchaseDate, order.purchaseTime) == (date(2024, 10, 2), "23:00:00")
 
 

@@ -58,8 +58,9 @@ def paid_at(visit_id, minutes, **fields):
 
 def test_each_line_is_stored_once(deliver):
     day, line = date(2024, 10, 12), export_line(buyer(1))
-    deliver(visits.ingest_lines, visits.VISIT_LOG, lines=[(1, day, 1, line), (2, day, 1, "")])
-    table = deliver(visits.ingest_lines, visits.VISIT_LOG, interrupted=True, lines=[(3, day, 2, line), (4, day, 2, "?")])
+    job = visits.ingest_lines, visits.VISIT_LOG
+    deliver(*job, lines=[(1, day, 1, line), (2, day, 1, "")])
+    table = deliver(*job, interrupted=True, lines=[(3, day, 2, line), (4, day, 2, "?")])
     assert values(table.read(), "line_id", "visit_id") == [(1, 1), (3, 1)]
     assert values(quarantine_of(table, visits.VISIT_LOG_QUARANTINE).read(), "line_text") == ["?"]
 
@@ -110,6 +111,6 @@ def test_either_side_of_a_match_may_come_first(spark, deliver):
 
     job = mailings.match_sends_to_purchases, mailings.SEND_MATCHES, lookups(spark).campaign_map
     deliver(*job, report=[report_row(report_date="1.3.2024")], visits=[buys(7), buys(8)])
-    sends = [report_row(report_date=day, sent=n) for day, n in [("1.3.2024", "1"), ("8.3.2024", "1"), ("7.3.2024", "0.9")]]
+    sends = [report_row(report_date=f"{day}.3.2024", sent=sent) for day, sent in [(1, "1"), (8, "1"), (7, "0.9")]]
     table = deliver(*job, report=sends, visits=[buys(1), buys(7)])
     assert values(table.read(), "visit_id", "days_after") == [(1, 0), (7, 6), (8, 0)]

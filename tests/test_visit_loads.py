@@ -74,7 +74,8 @@ def test_load_takes_the_buying_visits_of_the_pending_days(spark, exports, target
 
     appended = load_visits(folder, target, SATURDAY)
     assert_same_rows(appended.select(*VISIT.names).collect(), visits(spark, wanted).collect())
-    assert values(quarantine_of(target, LINE_QUARANTINE).read(), "verdict", "line_text") == [("wrong_width", "too\tshort ")]
+    quarantined = quarantine_of(target, LINE_QUARANTINE).read()
+    assert values(quarantined, "verdict", "line_text") == [("wrong_width", "too\tshort ")]
     assert load_visits("a folder that is never read", target, SATURDAY).isEmpty()
     assert values(target.read(), "visit_id") == [1, 4, 4, 5]
 
@@ -147,7 +148,8 @@ def test_merged_orders_equal_rebuilt_ones_even_after_a_stop(spark, exports, targ
     import_history(visits(spark, history), target)
     order_builds.rebuild_orders(target, orders)
 
-    statuses = order_builds.merge_orders(write_export(exports, SATURDAY, [buyer(2), visit(3), buyer(4)]), target, orders, SATURDAY)
+    folder = write_export(exports, SATURDAY, [buyer(2), visit(3), buyer(4)])
+    statuses = order_builds.merge_orders(folder, target, orders, SATURDAY)
     expected = {"2&P2&DOE": "inserted", "3&P3&DOE": "deleted", "4&P4&DOE": "unchanged", shared: "updated"}
     assert dict(statuses.collect()) == expected
 
