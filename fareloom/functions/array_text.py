@@ -1,9 +1,11 @@
 r"""Arrays written as text: `[]`, `[12,-20.5]`, `['O\'QEN','a, b']`, `['2024-10-07 10:00:00']`.
 
-The text is one field of a tab-separated line, so it holds no tab. All repetitions in the patterns are
-possessive, which keeps matching linear and off the stack however long an array is.
+All repetitions in the patterns are possessive, which keeps matching linear and off the stack however long
+an array is.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,7 +16,7 @@ from fareloom.schemas import DOUBLE, LONG, TEXT, TIME
 
 # The syntax of one element of each type. In quotes, a backslash makes the next character literal.
 _ELEMENT_SYNTAX = {
-    TEXT: r"'((?:[^'\\]++|\\.)*+)'",
+    TEXT: r"'(?:[^'\\]++|\\.)*+'",
     LONG: r"-?\d++",
     DOUBLE: r"-?\d++(?:\.\d++)?+",
     TIME: rf"'{ISO_DAY} \d\d:\d\d:\d\d'",
@@ -28,16 +30,18 @@ def is_array_text(text: Column, element: T.DataType) -> Column:
     """Whether the text is a well-formed array whose elements are all values of the type."""
     one = _ELEMENT_SYNTAX[element]
     well_formed = matches(text, rf"\[(?:{one}(?:,{one})*+)?+\]")
-    if element != TEXT:
-        well_formed &= _all_in_range(parse_array(text, element), element)
-    return (text == "[]") | well_formed
+    return (text == "[]") | (well_formed if element == TEXT else well_formed & _all_in_range(text, element))
 
 
 def parse_array(text: Column, element: T.DataType) -> Column:
     """The typed array for a text that passed `is_array_text`."""
-    inner = F.substring(text, 2, F.length(text) - 2)
-    pieces = _unquote_all(inner) if element == TEXT else F.split(strip_literal(inner, "'"), ",")
-    return F.when(text == "[]", F.array()).otherwise(pieces).try_cast(T.ArrayType(element))
+    if element == TEXT:
+        # Dropping every backslash that guards neither a quote nor a backslash leaves single-quoted JSON.
+        plain = F.when(text.contains("\\"), F.regexp_replace(text, r"(\\[\\'])|\\", "$1")).otherwise(text)
+        values = parse_escaped_texts(plain)
+    else:
+        values = F.split(strip_literal(F.substring(text, 2, F.length(text) - 2), "'"), ",")
+    return F.when(text == "[]", F.array()).otherwise(values).try_cast(T.ArrayType(element))
 
 
 def format_array(array: Column, element: T.DataType) -> Column:
@@ -61,9 +65,7 @@ def escape_text(text: Column) -> Column:
 
 def parse_escaped_texts(text: Column) -> Column:
     r"""Read a text array that `format_array` wrote, in which `\t` and `\n` are a tab and a line feed."""
-    options = {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true"}
-    escaped = F.from_json(text, T.ArrayType(TEXT), options)
-    return F.when(text.contains("\\"), escaped).otherwise(parse_array(text, TEXT))
+    return F.from_json(text, "array<string>", {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true"})
 
 
 def unescape_text(text: Column) -> Column:
@@ -72,19 +74,12 @@ def unescape_text(text: Column) -> Column:
     return F.when(text.contains("\\"), F.get(as_array, 0)).otherwise(text)
 
 
-def _all_in_range(values: Column, element: T.DataType) -> Column:
-    if element == DOUBLE:
-        return F.greatest(F.array_max(values), -F.array_min(values)) < float("inf")
-    # A value that the type cannot hold was read as null, and nulls sort first.
-    return F.get(F.sort_array(values), 0).isNotNull()
-
-
-def _unquote_all(elements: Column) -> Column:
-    """Split `'a','b'` into its texts, by way of tabs, which no element can hold."""
-    delimited = F.regexp_replace(elements, rf"(?s)\G{_ELEMENT_SYNTAX[TEXT]},?", "\t$1")
-    with_escapes = F.substr(F.regexp_replace(delimited, r"(?s)\\(.)", "$1"), F.lit(2))
-    plain = F.replace(F.substring(elements, 2, F.length(elements) - 2), F.lit("','"), F.lit("\t"))
-    return F.split(F.when(elements.contains("\\"), with_escapes).otherwise(plain), "\t")
+def _all_in_range(text: Column, element: T.DataType) -> Column:
+    """Whether the type holds every element. One that it cannot is read as null or as an infinity."""
+    values = parse_array(text, element)
+    in_range = F.forall(values, lambda value: F.abs(value) < math.inf if element == DOUBLE else value.isNotNull())
+    # Numbers of up to 18 digits always fit, and need not be read to tell.
+    return in_range if element == TIME else ~text.rlike(r"\d{19}") | in_range
 
 
 def _escaped(text: Column) -> Column:

@@ -11,7 +11,7 @@ from fareloom.functions.array_text import is_array_text, parse_array
 from fareloom.functions.dates import parse_iso_date
 from fareloom.functions.text import matches, strip_literal
 from fareloom.operators.frames import computed_once
-from fareloom.schemas import DATE, LONG, VISIT
+from fareloom.schemas import DATE, DOUBLE, LONG, TEXT, TIME, VISIT
 
 # How a header line starts, the padding around lines, and stray text that the exporter leaves in them.
 HEADER_START = "ym:s:clientID"
@@ -59,14 +59,13 @@ def classify_lines(cleaned: DataFrame) -> DataFrame:
         visit_id=_parse_id(field_text("visit_id")),
         visit_date=parse_iso_date(field_text("visit_date")),
     )
-    sound_arrays = [is_array_text(field_text(name), element) for name, element in _array_fields(VISIT).items()]
     verdict = (
         F.when(_is_blank(), "blank")
         .when(_is_header(), "header")
         .when(~has_visit_width(), "wrong_width")
         .when(_parse_id(field_text("client_id")).isNull() | F.col("visit_id").isNull(), "bad_id")
         .when(F.col("visit_date").isNull(), "bad_date")
-        .when(~reduce(operator.and_, sound_arrays), "bad_array")
+        .when(~reduce(operator.and_, map(_arrays_are_sound, (LONG, TEXT, DOUBLE, TIME))), "bad_array")
         .when(lists_no_purchase(), "no_purchase")
         .otherwise("purchase")
     )
@@ -106,6 +105,11 @@ def _array_fields(schema: T.StructType) -> dict[str, T.DataType]:
     return {f.name: f.dataType.elementType for f in schema if isinstance(f.dataType, T.ArrayType)}
 
 
+def _arrays_are_sound(element: T.DataType) -> Column:
+    texts = [field_text(name) for name, kind in _array_fields(VISIT).items() if kind == element]
+    return F.forall(F.array(*texts), lambda text: is_array_text(text, element))
+
+
 def _is_blank() -> Column:
     return F.col("fields") == F.array(F.lit(""))
 
