@@ -27,6 +27,11 @@ def matches(text: Column | str, pattern: str) -> Column:
     return F.regexp_like(text, F.lit(rf"(?s)\A(?:{pattern})\z"))
 
 
+def sql_literal(text: str) -> str:
+    """The text as a string literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def plain_form(text: Column | str) -> Column:
     """The text in Unicode form NFC and lower case, with single spaces and none at the edges.
 

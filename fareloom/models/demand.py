@@ -1,11 +1,12 @@
 """Forecast each route's weekly bookings.
 
 Most routes are booked too rarely for a time series of their own. A forecast is therefore the level of the
-whole network times the route's share of it. Shares are averaged over short and long memories, and one
-regression over all routes learns how to blend these by replaying earlier weeks.
+whole network, which follows a damped trend, times the route's share of it. Shares are averaged over short
+and long memories, and one regression over all routes learns how to blend these by replaying earlier weeks.
 """
 
 from datetime import date, timedelta
+from itertools import groupby, product
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
@@ -19,10 +20,11 @@ from fareloom.schemas import TICKET
 from fareloom.sources.datasets import scan_table
 from fareloom.workspace import checkpoint
 
-# The days after which a booking counts half: in the route shares, and in the network's level.
+# The days after which a booking counts half in each kind of share.
 SHARE_HALF_LIVES = {"short_share": 10, "medium_share": 40, "long_share": 160}
-LEVEL_HALF_LIFE = 5
 REPLAYED_WEEKS = 8
+# The part of the network's trend that is left a week later.
+TREND_DAMPING = 0.9
 
 
 def forecast_routes(visits: DataFrame, learn_through: date, weeks: int = 4) -> DataFrame:
@@ -33,19 +35,21 @@ def forecast_routes(visits: DataFrame, learn_through: date, weeks: int = 4) -> D
     network = dict(past.groupBy("age").sum("bookings").collect())
     blend = _learn_blend(past, network, 7 * weeks)
     share = sum(weight * F.col(name) for name, weight in blend.items())
-    forecast = F.greatest(share * _weekly_level(network), F.lit(0.0))
 
     ahead = [
         F.struct(
             F.lit(learn_through + timedelta(days=7 * week + 1)).alias("week_start"),
             _booked_within(-7 * week - 7, -7 * week - 1).alias("actual"),
+            F.lit(level).alias("level"),
         )
-        for week in range(weeks)
+        for week, level in enumerate(_network_forecast(network, weeks))
     ]
     routes = bookings.groupBy("route").agg(
         F.max("age").alias("oldest"), F.array(*ahead).alias("weeks"), *_shares(network, as_of_age=0)
     )
-    return routes.where("oldest >= 0").select("route", F.inline("weeks"), forecast.alias("forecast"))
+    forecast = F.greatest(share, F.lit(0.0)) * F.col("level")
+    known = routes.where("oldest >= 0").select("*", F.inline("weeks"))
+    return known.select("route", "week_start", "actual", forecast.alias("forecast"))
 
 
 def route_demand_forecast(spark: SparkSession, data_dir: str, learn_through: date = date(2024, 9, 6)) -> DataFrame:
@@ -93,9 +97,26 @@ def _learn_blend(past: DataFrame, network: dict[int, int], horizon_days: int) ->
     return dict(zip(SHARE_HALF_LIVES, (weights + (1 - weights.sum()) / len(weights)).tolist()))
 
 
-def _weekly_level(network: dict[int, int]) -> float:
-    """The network's recent bookings per week. A day without any is taken for a gap in the load."""
-    if not network:
-        return 0.0
-    ages, bookings = np.array(list(network.items())).T
-    return 7 * float(np.average(bookings, weights=0.5 ** ((ages - ages.min()) / LEVEL_HALF_LIFE)))
+def _network_forecast(network: dict[int, int], weeks: int) -> list[float]:
+    """The network's bookings in the coming weeks, by Holt's method on the logarithms of its weekly totals.
+
+    The two smoothing rates are those that would have forecast the past best. A day without any booking is
+    taken for a gap in the load, and its week is scaled up from the other days.
+    """
+    by_week = groupby(sorted(network, reverse=True), key=lambda age: age // 7)
+    totals = np.log([7 * np.mean([network[age] for age in ages]) for _, ages in by_week])
+    if not len(totals):
+        return [0.0] * weeks
+    reach = np.cumsum(TREND_DAMPING ** np.arange(1, weeks + 1))
+
+    def smoothed(level_rate: float, trend_rate: float) -> tuple[float, list[float]]:
+        level, trend, error = totals[0], 0.0, 0.0
+        for week in range(1, len(totals)):
+            following = totals[week : week + weeks]
+            misses = following - (level + trend * reach[: len(following)])
+            error += misses @ misses
+            level += TREND_DAMPING * trend + level_rate * misses[0]
+            trend = TREND_DAMPING * trend + trend_rate * level_rate * misses[0]
+        return error, np.exp(level + trend * reach).tolist()
+
+    return min(smoothed(*rates) for rates in product(np.linspace(0.1, 0.9, 9), repeat=2))[1]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.bookings import split_route
 from fareloom.functions.numbers import sums
-from fareloom.operators.frames import newest_per_key, union_parts
+from fareloom.operators.frames import broadcast_if_small, newest_per_key, union_parts
 from fareloom.operators.visits import unique_visits
 from fareloom.schemas import TICKET
 from fareloom.sources.datasets import scan_table
@@ -69,7 +69,7 @@ def _by_affinity(booked: DataFrame) -> DataFrame:
     links = profiles.where("destination != favourite").select(both_ways).groupBy("destination", "related").count()
     affinity = F.col("count") / (F.sum("count").over(Window.partitionBy("destination")) + PRIOR_LINKS)
     affinities = checkpoint(links.withColumn("affinity", affinity).where(F.col("affinity") >= LEAST_AFFINITY))
-    related = profiles.join(affinities, "destination")
+    related = profiles.join(broadcast_if_small(affinities), "destination")
     return related.selectExpr("client_id", "related AS destination", "affinity / breadth AS score")
 
 

@@ -1,8 +1,7 @@
 """From visits to orders: one row per purchase id, with product counts, route, revenue and source.
 
-Each listed purchase is first summed up inside its own visit's row as an *order part*. Parts have the shape
-of orders and merge by sums, maxima and one minimum, so Spark combines them before the shuffle, and a
-stream can merge new parts into stored orders.
+Each listed purchase is first summed up inside its own visit's row as an *order part*. Parts merge by sums,
+maxima and one minimum, so Spark combines them before the shuffle and a stream can merge them as they come.
 """
 
 from collections.abc import Sequence
@@ -15,7 +14,8 @@ from fareloom.functions.arrays import array_total, count_equal, elements_at
 from fareloom.functions.bookings import split_route, trip_type
 from fareloom.functions.dates import purchase_date, purchase_time
 from fareloom.functions.numbers import maxima, sums
-from fareloom.functions.text import or_empty
+from fareloom.functions.text import or_empty, sql_literal
+from fareloom.operators.frames import select_fields
 from fareloom.operators.purchases import explode_purchases, filter_has_pnr, own_products
 from fareloom.operators.visits import filter_has_purchase, unique_visits
 from fareloom.schemas import CATEGORIES, TICKET, order_schema
@@ -40,7 +40,7 @@ def build_orders(
 ) -> DataFrame:
     """The order table with `purchase_id` in front, from visits that may hold exact copies."""
     parts = order_parts(unique_visits(filter_has_purchase(visits)), alignment, categories)
-    return group_by_purchase(parts, categories).drop("first_route")
+    return group_by_purchase(parts, categories)
 
 
 def purchase_items(visits: DataFrame, alignment: Alignment = Alignment.COUNTER) -> DataFrame:
@@ -76,35 +76,40 @@ def order_parts(
     """What each listed purchase adds to its order. `visits` must hold each visit once."""
     purchases = ticket_attributes(filter_has_pnr(purchase_items(visits, alignment)))
     trip_types = F.transform(F.array_distinct("routes"), lambda route: trip_type(route, "products_id"))
-    return purchases.select(
+    paid_at = F.col("purchased_at")
+    derived = {
+        "trip_types": trip_types,
+        "purchaseDate": purchase_date(paid_at),
+        "purchaseTime": purchase_time(paid_at),
+        "first_route": _first_route(alignment),
+    }
+    return purchases.withColumns(derived).selectExpr(
         "purchase_id",
-        F.col("visit_id").alias("visitID"),
-        F.col("client_id").alias("clientID"),
-        F.col("pnr").alias("PNR"),
-        F.col("last_name").alias("LastName"),
-        F.col("payment_id").alias("PaymentID"),
-        or_empty("traffic_source").alias("TrafficSource"),
-        or_empty("utm_source").alias("UTMSource"),
-        or_empty("utm_campaign").alias("UTMCampaign"),
-        *[count_equal("categories", name).cast("long").alias(name) for name in categories],
-        F.col("revenue").alias("Revenue"),
-        or_empty(F.array_max("fares")).alias("tariff"),
-        or_empty(F.array_max(trip_types)).alias("type"),
-        purchase_date(F.col("purchased_at")).alias("purchaseDate"),
-        purchase_time(F.col("purchased_at")).alias("purchaseTime"),
-        _first_route(alignment).alias("first_route"),
+        "visit_id AS visitID",
+        "client_id AS clientID",
+        "pnr AS PNR",
+        "last_name AS LastName",
+        "payment_id AS PaymentID",
+        "coalesce(traffic_source, '') AS TrafficSource",
+        "coalesce(utm_source, '') AS UTMSource",
+        "coalesce(utm_campaign, '') AS UTMCampaign",
+        *[f"bigint(size(filter(categories, c -> c = {sql_literal(name)}))) AS `{name}`" for name in categories],
+        "revenue AS Revenue",
+        "coalesce(array_max(fares), '') AS tariff",
+        "coalesce(array_max(trip_types), '') AS type",
+        "purchaseDate",
+        "purchaseTime",
+        "first_route",
     )
 
 
 def group_by_purchase(parts: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
-    """Merge parts into one order per whole purchase id. With `first_route` an order is a part again."""
-    departure, arrival = split_route(or_empty("first_route.route"))
-    return (
-        parts.groupBy("purchase_id")
-        .agg(*maxima(*MAX_ATTRIBUTES), *sums(*categories), F.min("first_route").alias("first_route"))
-        .withColumns({"departure": departure, "arrival": arrival})
-        .select("purchase_id", *order_schema(categories).names, "first_route")
+    """Merge parts into one order per whole purchase id, whichever visits they come from."""
+    route = split_route(or_empty(F.min("first_route")["route"]))
+    orders = parts.groupBy("purchase_id").agg(
+        *maxima(*MAX_ATTRIBUTES), *sums(*categories), route.departure.alias("departure"), route.arrival.alias("arrival")
     )
+    return select_fields(orders, ["purchase_id", *order_schema(categories).names])
 
 
 def _first_route(alignment: Alignment) -> Column:

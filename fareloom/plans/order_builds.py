@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from fareloom.operators.frames import conform_schema, rename_positional
 from fareloom.operators.orders import Alignment, build_orders, group_by_purchase, order_parts
 from fareloom.operators.visits import newest_versions
+from fareloom.periods import VISIT_HISTORY
 from fareloom.plans.layouts import KEYED_ORDER_TABLE, ORDER_TABLE, new_table
 from fareloom.plans.visit_loads import apply_visit_changes, load_visits, visit_changes
 from fareloom.schemas import ORDER
+from fareloom.sources.database import Database
 from fareloom.sources.datasets import scan_table
-from fareloom.sources.tables import Batch, ParquetTable
+from fareloom.sources.tables import ParquetTable
 from fareloom.workspace import checkpoint
 
 
@@ -21,8 +23,9 @@ def rebuild_orders(visits: ParquetTable, orders: ParquetTable, alignment: Alignm
 
     Nothing happens if it was built the same way from this very state of the visits.
     """
-    state = Batch(f"{visits.path} by {alignment.value}", visits.version)
-    orders.replace(group_by_purchase(order_parts(newest_versions(visits.read()), alignment)), state)
+    source = f"{visits.fingerprint()} by {alignment.value}"
+    if orders.built_from != source:
+        orders.replace(group_by_purchase(order_parts(newest_versions(visits.read()), alignment)), source)
 
 
 def weekly_refresh(export_folder: str, visits: ParquetTable, orders: ParquetTable, as_of: date) -> None:
@@ -80,6 +83,13 @@ def orders_position_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.read()
 
 
+def orders_database_load(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Publish the order table as the database table `orders`, and return it as read back."""
+    orders = build_orders(scan_table(spark, data_dir, "visits")).drop("purchase_id")
+    database = database or Database.of_session(spark)
+    return database.publish(orders, "orders", split_by=("purchaseDate", VISIT_HISTORY))
+
+
 def _listed_ids(visits: DataFrame) -> DataFrame:
     return visits.select("visit_id", F.explode("purchase_id").alias("purchase_id"))
 

@@ -14,6 +14,10 @@ SETTINGS = {
     # Split a hot join key even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job runs many plans over the same wide rows. With one class loader and room for all generated classes,
+    # each is compiled once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,15 +2,19 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.periods import Period
 from fareloom.session import is_local
-from fareloom.workspace import new_folder
+from fareloom.workspace import cached, new_folder
 
 SETTINGS_PREFIX = "spark.fareloom.jdbc."
 
+# A date column, and the period that most rows lie in. Rows outside the period are read too.
+DaySplit = tuple[str, Period]
+
 
 @dataclass(frozen=True)
 class Database:
@@ -31,9 +35,26 @@ class Database:
         options = {k.removeprefix(SETTINGS_PREFIX): v for k, v in settings if k.startswith(SETTINGS_PREFIX)}
         if "url" in options:
             return cls(options.pop("url"), options)
-        if not is_local(spark):
+        location = urlsplit(new_folder(spark, "database"))
+        if not is_local(spark) or location.scheme not in ("", "file"):
             raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
-        return cls(f"jdbc:derby:{new_folder(spark, 'database').removeprefix('file:')};create=true")
+        # Derby would otherwise leave its log in the working directory.
+        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{location.path}.log")
+        return cls(f"jdbc:derby:{location.path};create=true")
+
+    def publish(self, rows: DataFrame, table: str, split_by: DaySplit | None = None, attempts: int = 3) -> DataFrame:
+        """Put rows in place of a table, and return that table. Any refusal by the database is raised.
+
+        A task that is lost just after its commit inserts its rows twice, so the table's rows are counted
+        and the load is made again if they are off.
+        """
+        with cached(rows):
+            for _ in range(attempts):
+                self.replace(rows, table)
+                published = self.read(rows.sparkSession, table, split_by)
+                if published.count() == rows.count():
+                    return published
+        raise RuntimeError(f"{table} does not hold the rows that were sent to it")
 
     def replace(self, rows: DataFrame, table: str) -> None:
         """Drop the table if it exists, create it with the types of `rows` and insert them."""
@@ -43,8 +64,8 @@ class Database:
         """Insert rows by column name. Each task commits on its own, so a failed run may leave some."""
         self._write(rows, table, "append")
 
-    def read(self, spark: SparkSession, table: str, split_by: tuple[str, Period] | None = None) -> DataFrame:
-        """Read a whole table: in parallel, if given a date column and the period that most rows lie in."""
+    def read(self, spark: SparkSession, table: str, split_by: DaySplit | None = None) -> DataFrame:
+        """Read a whole table, over several connections if it is told how to split the rows."""
         reader = spark.read.format("jdbc").options(**self._options(table))
         if split_by:
             column, period = split_by

@@ -9,6 +9,7 @@ files behind. Here every write goes to a new folder, and counts only once a smal
 Nothing is ever deleted, so a running reader keeps its files. `unused_paths` names what may be cleared.
 """
 
+import hashlib
 import json
 import posixpath
 import uuid
@@ -62,6 +63,7 @@ class ParquetTable:
         versions = self._versions.names()
         state = json.loads(self._versions.read_text(versions[-1])) if versions else {}
         self.version: int = state.get("version", 0)
+        self.built_from: str | None = state.get("built_from")
         self._paths: list[str] = state.get("paths", [])
         self._batches: dict[str, int] = state.get("batches", {})
 
@@ -73,6 +75,10 @@ class ParquetTable:
         """The values of the partition column that have rows, ascending. No data is read."""
         return sorted({*map(_partition_of, self._paths)})
 
+    def fingerprint(self) -> str:
+        """A text that changes whenever the table's files do."""
+        return hashlib.sha256(json.dumps(self._paths).encode()).hexdigest()
+
     def has_taken(self, batch: Batch | None) -> bool:
         """Whether the batch is in the table already."""
         return batch is not None and self._batches.get(batch.source, -1) >= batch.number
@@ -84,16 +90,15 @@ class ParquetTable:
             self._publish(written, [], batch)
         return self._scan(written)
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Put rows in place of all that the table holds."""
-        if not self.has_taken(batch):
-            self._publish(self._write(rows), self._paths, batch)
+    def replace(self, rows: DataFrame, built_from: str | None = None) -> None:
+        """Put rows in place of all that the table holds. `built_from` is remembered until the next change."""
+        self._publish(self._write(rows), self._paths, built_from=built_from)
 
     def replace_partitions(self, rows: DataFrame, also: Iterable[object] = ()) -> None:
         """Replace the partitions that `rows` fall in, and those in `also` even if no row falls there."""
         written = self._write(rows)
         replaced = {*map(_partition_of, written), *map(str, also)}
-        self._publish(written, [path for path in self._paths if _partition_of(path) in replaced], None)
+        self._publish(written, [path for path in self._paths if _partition_of(path) in replaced])
 
     def merge(self, rows: DataFrame, replacing: DataFrame, batch: Batch | None = None) -> None:
         """Delete the stored rows that match a row of `replacing` in all of its columns, and add `rows`.
@@ -103,7 +108,7 @@ class ParquetTable:
         if self.has_taken(batch):
             return
         if not self._paths:
-            self.replace(rows, batch)
+            self._publish(self._write(rows), [], batch)
             return
         replacing = broadcast_if_small(replacing)
         files = self._files_holding(replacing)
@@ -163,13 +168,15 @@ class ParquetTable:
         found = stored.join(keys, keys.columns, "left_semi").select("_file").distinct()
         return [file for (file,) in found.collect()]
 
-    def _publish(self, added: Collection[str], dropped: Collection[str], batch: Batch | None) -> None:
+    def _publish(
+        self, added: list[str], dropped: list[str], batch: Batch | None = None, built_from: str | None = None
+    ) -> None:
         version = self.version + 1
         paths = sorted({*self._paths, *added} - {*dropped})
         batches = {**self._batches, batch.source: batch.number} if batch else self._batches
-        state = json.dumps({"version": version, "paths": paths, "batches": batches})
+        state = json.dumps({"version": version, "built_from": built_from, "paths": paths, "batches": batches})
         self._versions.publish_text(f"{version:012d}.json", state)
-        self.version, self._paths, self._batches = version, paths, batches
+        self.version, self.built_from, self._paths, self._batches = version, built_from, paths, batches
 
 
 def _partition_of(path: str) -> str:

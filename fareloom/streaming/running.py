@@ -34,7 +34,10 @@ def read_arrivals(spark: SparkSession, inbox: str, schema: T.StructType, files_p
 def each_batch(
     stream: DataFrame, progress_folder: str, store: Callable[[DataFrame, Batch], None], mode: str = "append"
 ) -> DataStreamWriter:
-    """Hand every batch to `store`. After a stop the last batch may come again, under the same `Batch`."""
+    """Hand every batch to `store`. After a stop the last batch may come again, under the same `Batch`.
+
+    Batches are named after the progress folder, so to start over take a new one and a new target.
+    """
 
     def handle(rows: DataFrame, number: int) -> None:
         with cached(rows):

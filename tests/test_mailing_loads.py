@@ -105,7 +105,7 @@ def test_database_table_is_replaced_and_keeps_every_character(spark):
     database = Database.of_session(spark)
     database.replace(spark.range(1), "mailings")
     for _ in range(2):
-        published = mailing_loads.publish_mailings(mailings, database, "mailings", TODAY)
+        published = database.publish(mailings, "mailings", split_by=("date", mailing_loads.mailing_period(TODAY)))
         assert_same_rows(published.collect(), mailings.collect())
     database.append(mailings.select(*reversed(mailings.columns)), "mailings")
     assert_same_rows(database.read(spark, "mailings").collect(), mailings.collect() * 2)

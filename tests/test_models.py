@@ -108,6 +108,19 @@ def test_forecast_beats_repeating_the_last_week_without_seeing_the_next(spark, s
     assert {w[:2]: w.forecast for w in blind} == pytest.approx({w[:2]: w.forecast for w in weeks}, abs=1e-8)
 
 
+def test_forecast_follows_a_falling_season_on_busy_routes(spark):
+    # Each day has 1% fewer bookings than the day before, and route A keeps two thirds of them.
+    falling = spark.range(140).selectExpr("int(id) AS day", "explode(sequence(1, int(900 * pow(0.99, id)))) AS n")
+    booked = falling.selectExpr(
+        "day * 1000 + n AS visit_id",
+        "DATE '2024-01-01' + day AS visit_date",
+        "array('ticket') AS products_category1",
+        "array(if(n % 3 = 0, 'B', 'A')) AS products_id",
+    )
+    weeks = demand.forecast_routes(booked, date(2024, 1, 1) + timedelta(days=111)).collect()
+    assert len(weeks) == 8 and all(week.forecast == pytest.approx(week.actual, rel=0.1) for week in weeks)
+
+
 def test_uplift_finds_a_planted_effect_and_none_where_there_is_none(spark):
     draw, first_day, rows = random.Random(3), date(2024, 1, 1), []
 
