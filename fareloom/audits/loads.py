@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.arrays import array_total
 from fareloom.operators.export_lines import classify_lines, clean_lines, field_text, is_good, typed_visits
+from fareloom.operators.joins import rows_matching
 from fareloom.operators.visits import filter_has_purchase, has_purchase, high_water_mark, newest_versions, unique_visits
 from fareloom.schemas import TEXT
 from fareloom.sources.datasets import scan_export_lines, scan_table
@@ -26,9 +27,10 @@ def missed_changes(lines: DataFrame, visits: DataFrame) -> DataFrame:
     last_stored = F.lit(high_water_mark(buying).first().last_date).cast(TEXT)
     # ISO days compare as text, which spares checking the arrays of all the lines for newer days.
     overlap = classify_lines(clean_lines(lines).where(field_text("visit_date") <= last_stored))
-    exported = newest_versions(typed_visits(overlap.where(is_good())))
+    newest = newest_versions(typed_visits(overlap.where(is_good())))
+    exported = checkpoint(newest.select("visit_id", "visit_date", "export_date", "purchase_id", "purchase_revenue"))
     purchases = F.struct("purchase_id", "purchase_revenue")
-    stored = unique_visits(buying, purchases.alias("stored"))
+    stored = unique_visits(rows_matching(buying, exported.select("visit_id")), purchases.alias("stored"))
     is_stored = F.col("stored").isNotNull()
     status = (
         F.when(has_purchase() & ~is_stored, "missing")

@@ -44,12 +44,14 @@ def _nightly(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _weekly(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the buying visits of the days not yet stored, and rebuild the order table."""
-    weekly_refresh(options.exports, _visits(spark, options), _orders(spark, options), options.as_of)
+    visits, orders = _visits(spark, options), _orders(spark, options)
+    weekly_refresh(options.exports, visits, orders, options.as_of, options.export_date)
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge exports into the visits by visit id, and update the orders that they affect."""
-    merge_orders(options.exports, _visits(spark, options), _orders(spark, options), options.as_of)
+    visits, orders = _visits(spark, options), _orders(spark, options)
+    merge_orders(options.exports, visits, orders, options.as_of, options.export_date)
 
 
 def _import_history(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -94,12 +96,13 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{path}", required=True, help=_PATHS[path])
         return added
 
-    for dated in (
-        command("nightly", _nightly, "reports", "data", "mailings"),
-        command("weekly", _weekly, "exports", "visits", "orders"),
-        command("merge", _merge, "exports", "visits", "orders"),
-    ):
+    nightly = command("nightly", _nightly, "reports", "data", "mailings")
+    weekly = command("weekly", _weekly, "exports", "visits", "orders")
+    merge = command("merge", _merge, "exports", "visits", "orders")
+    for dated in (nightly, weekly, merge):
         dated.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="default: today")
+    for reading in (weekly, merge):
+        reading.add_argument("--export-date", type=date.fromisoformat, help="read only the export of this day")
     command("import-history", _import_history, "data", "visits")
     reload = command("reload-days", _reload_days, "exports", "visits")
     for day in ("--first", "--last", "--export-date"):

@@ -25,6 +25,8 @@ _ELEMENT_SYNTAX = {
 # How characters that would end a field, a line or a quoted element are written.
 _ESCAPES = {"\\": r"\\", "'": r"\'", "\t": r"\t", "\n": r"\n"}
 
+_JSON_DIALECT = {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true", "allowNumericLeadingZeros": "true"}
+
 
 def is_array_text(text: Column, element: T.DataType) -> Column:
     """Whether the text is a well-formed array whose elements are all values of the type."""
@@ -36,12 +38,17 @@ def is_array_text(text: Column, element: T.DataType) -> Column:
 def parse_array(text: Column, element: T.DataType) -> Column:
     """The typed array for a text that passed `is_array_text`."""
     if element == TEXT:
-        # Dropping every backslash that guards neither a quote nor a backslash leaves single-quoted JSON.
-        plain = F.when(text.contains("\\"), F.regexp_replace(text, r"(\\[\\'])|\\", "$1")).otherwise(text)
-        values = parse_escaped_texts(plain)
-    else:
-        values = F.split(strip_literal(F.substring(text, 2, F.length(text) - 2), "'"), ",")
-    return F.when(text == "[]", F.array()).otherwise(values).try_cast(T.ArrayType(element))
+        # A backslash before anything but a quote or a backslash means nothing here, unlike in JSON.
+        text = F.when(text.contains("\\"), F.regexp_replace(text, r"(\\[\\'])|\\", "$1")).otherwise(text)
+    return parse_formatted_array(text, element)
+
+
+def parse_formatted_array(text: Column, element: T.DataType) -> Column:
+    r"""Undo `format_array`. What that writes is JSON with single quotes, so `\t` is a tab and `\n` a line feed."""
+    if element == TIME:
+        # The JSON reader fails the task on an impossible time, where a cast gives null.
+        return parse_formatted_array(text, TEXT).try_cast("array<timestamp_ntz>")
+    return F.from_json(text, f"array<{element.simpleString()}>", _JSON_DIALECT)
 
 
 def format_array(array: Column, element: T.DataType) -> Column:
@@ -63,21 +70,16 @@ def escape_text(text: Column) -> Column:
     return _escaped(strip_literal(text, "\r"))
 
 
-def parse_escaped_texts(text: Column) -> Column:
-    r"""Read a text array that `format_array` wrote, in which `\t` and `\n` are a tab and a line feed."""
-    return F.from_json(text, "array<string>", {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true"})
-
-
 def unescape_text(text: Column) -> Column:
     """Undo `escape_text`."""
-    as_array = parse_escaped_texts(F.concat(F.lit("['"), text, F.lit("']")))
+    as_array = parse_formatted_array(F.concat(F.lit("['"), text, F.lit("']")), TEXT)
     return F.when(text.contains("\\"), F.get(as_array, 0)).otherwise(text)
 
 
 def _all_in_range(text: Column, element: T.DataType) -> Column:
-    """Whether the type holds every element. One that it cannot is read as null or as an infinity."""
-    values = parse_array(text, element)
-    in_range = F.forall(values, lambda value: F.abs(value) < math.inf if element == DOUBLE else value.isNotNull())
+    """Whether the type holds every element. If not, reading gives a null or an infinity."""
+    fits = (lambda value: F.abs(value) < math.inf) if element == DOUBLE else (lambda value: value.isNotNull())
+    in_range = F.forall(parse_array(text, element), fits).eqNullSafe(True)
     # Numbers of up to 18 digits always fit, and need not be read to tell.
     return in_range if element == TIME else ~text.rlike(r"\d{19}") | in_range
 

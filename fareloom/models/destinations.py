@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.bookings import split_route
 from fareloom.functions.numbers import sums
-from fareloom.operators.frames import broadcast_if_small, newest_per_key, union_parts
+from fareloom.operators.frames import newest_per_key, union_parts
+from fareloom.operators.joins import broadcast_if_small
 from fareloom.operators.visits import unique_visits
 from fareloom.schemas import TICKET
 from fareloom.sources.datasets import scan_table

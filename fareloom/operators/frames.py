@@ -35,15 +35,6 @@ def filter_date_range(rows: DataFrame, column: str, period: Period) -> DataFrame
     return rows.where(F.col(column).between(period.first, period.last))
 
 
-def within_range_of(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """Keep the rows whose `column` lies between its least and greatest value in `keys`.
-
-    The bounds are literals, so a scan of files ordered by that column skips those outside them.
-    """
-    bounds = keys.agg(F.min(column).cast(TEXT), F.max(column).cast(TEXT)).first()
-    return rows.where(F.col(column).between(*[F.lit(bound).cast(rows.schema[column].dataType) for bound in bounds]))
-
-
 def sort_by_date(rows: DataFrame, column: str) -> DataFrame:
     """Order by a date, with undated rows last."""
     return cluster_by(rows, F.col(column).asc_nulls_last())
@@ -62,13 +53,12 @@ def union_parts(parts: Sequence[DataFrame]) -> DataFrame:
 def conform_schema(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Take the schema's columns by name and cast them, with the type's default for a missing value."""
     _require_columns(rows, schema.names)
-    given = rows.schema
+    texts = {field.name for field in rows.schema if field.dataType == TEXT}
     columns = []
     for field in schema:
-        name, kind = f"`{field.name}`", field.dataType
-        value = f"nullif({name}, '')" if given[field.name].dataType == TEXT != kind else name
-        typed = [f"cast({text} AS {kind.simpleString()})" for text in (value, _default(kind))]
-        columns.append(f"coalesce({', '.join(typed)}) AS {name}")
+        name, kind = f"`{field.name}`", field.dataType.simpleString()
+        value = f"nullif({name}, '')" if field.name in texts and field.dataType != TEXT else name
+        columns.append(f"coalesce({value}::{kind}, {_default(field.dataType)}::{kind}) AS {name}")
     return rows.selectExpr(*columns)
 
 
@@ -84,15 +74,6 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return pad_to_schema(spark.range(1).select(), schema).where("false")
 
 
-def broadcast_if_small(keys: DataFrame, limit_bytes: int = 16 * 2**20) -> DataFrame:
-    """Mark checkpointed or cached rows for broadcast if they measure up as small; else they are shuffled.
-
-    Spark's own estimate for such rows is that of the large table which they were derived from.
-    """
-    (size,) = keys.selectExpr("sum(octet_length(string(struct(*))))").first()
-    return F.broadcast(keys) if (size or 0) <= limit_bytes else keys
-
-
 def newest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """One row per key: that with the greatest `version` columns, null being the oldest.
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from fareloom.functions.dates import parse_report_date, parse_report_time
 from fareloom.functions.numbers import is_decimal
 from fareloom.functions.text import or_empty, strip_literal
-from fareloom.operators.frames import broadcast_if_small, computed_once, drop_columns
+from fareloom.operators.frames import computed_once, drop_columns
 from fareloom.operators.hot_keys import scan_groups, sum_before, value_before
+from fareloom.operators.joins import broadcast_if_small
 from fareloom.schemas import COUNTERS, REPORT, REPORT_HEADER
 from fareloom.workspace import checkpoint
 

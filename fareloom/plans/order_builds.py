@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.operators.frames import conform_schema, rename_positional
+from fareloom.operators.joins import rows_matching
 from fareloom.operators.orders import Alignment, build_orders, group_by_purchase, order_parts
 from fareloom.operators.visits import newest_versions
 from fareloom.periods import VISIT_HISTORY
@@ -28,34 +29,39 @@ def rebuild_orders(visits: ParquetTable, orders: ParquetTable, alignment: Alignm
         orders.replace(group_by_purchase(order_parts(newest_versions(visits.read()), alignment)), source)
 
 
-def weekly_refresh(export_folder: str, visits: ParquetTable, orders: ParquetTable, as_of: date) -> None:
+def weekly_refresh(
+    export_folder: str, visits: ParquetTable, orders: ParquetTable, as_of: date, only_export: date | None = None
+) -> None:
     """The weekly job: append the new buying visits, then rebuild the orders.
 
     After a stop between the two, a retry finds no day pending and goes straight to the orders.
     """
-    load_visits(export_folder, visits, as_of)
+    load_visits(export_folder, visits, as_of, only_export=only_export)
     rebuild_orders(visits, orders)
 
 
-def merge_orders(export_folder: str, visits: ParquetTable, orders: ParquetTable, as_of: date) -> DataFrame:
+def merge_orders(
+    export_folder: str, visits: ParquetTable, orders: ParquetTable, as_of: date, only_export: date | None = None
+) -> DataFrame:
     """Merge exports into the visits, and recompute only the orders that the changed visits name.
 
     `orders` must have the `purchase_id` column. Returns each recomputed `purchase_id` with its
     `merge_status`: 'inserted', 'updated', 'unchanged' or 'deleted'.
     """
     stored = visits.read()
-    changes = visit_changes(export_folder, visits, as_of)
-    replaced = stored.join(changes, "visit_id", "left_semi")
+    changes = visit_changes(export_folder, visits, as_of, only_export)
+    replaced = rows_matching(stored, changes.select("visit_id"))
     touched = checkpoint(_listed_ids(replaced).union(_listed_ids(changes)).select("purchase_id").distinct())
 
-    # An order may also have parts in visits that did not change. They are found by their ids alone.
-    sharing = _listed_ids(stored).join(touched, "purchase_id", "left_semi").join(changes, "visit_id", "left_anti")
-    current = newest_versions(stored.join(sharing, "visit_id", "left_semi")).unionByName(changes)
+    # An order may also have parts in visits that did not change. The history is searched by ids alone, and
+    # only the visits found are then read with their arrays.
+    sharing = rows_matching(_listed_ids(stored), touched).join(changes, "visit_id", "left_anti")
+    unchanged = rows_matching(stored, checkpoint(sharing.select("visit_id")))
+    current = newest_versions(unchanged).unionByName(changes)
     recomputed = checkpoint(group_by_purchase(order_parts(current)).join(touched, "purchase_id", "left_semi"))
 
-    previous = orders.read().join(touched, "purchase_id", "left_semi")
     # Orders go first: a retry after a stop still needs the old visits to find the orders they named.
-    orders.merge(recomputed, replacing=touched)
+    previous = orders.merge(recomputed, replacing=touched)
     apply_visit_changes(changes, visits)
     return _merge_statuses(previous, recomputed)
 

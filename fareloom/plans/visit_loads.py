@@ -56,9 +56,9 @@ def reload_days(export_folder: str, target: ParquetTable, period: Period, only_e
         target.replace_partitions(typed_visits(lines), also=period.days())
 
 
-def visit_changes(export_folder: str, target: ParquetTable, as_of: date) -> DataFrame:
+def visit_changes(export_folder: str, target: ParquetTable, as_of: date, only_export: date | None = None) -> DataFrame:
     """The newest exported version of each visit dated before `as_of`. One without purchases is withdrawn."""
-    with _lines_to_load(export_folder, target, is_good() & (F.col("visit_date") < as_of)) as lines:
+    with _lines_to_load(export_folder, target, is_good() & (F.col("visit_date") < as_of), only_export) as lines:
         return checkpoint(typed_visits(newest_versions(lines)))
 
 

@@ -15,7 +15,7 @@ from fareloom.operators.export_lines import (
     lists_no_purchase,
     typed_visits,
 )
-from fareloom.operators.frames import broadcast_if_small
+from fareloom.operators.joins import broadcast_if_small
 from fareloom.schemas import DATE, TEXT, VISIT, record
 from fareloom.sources.exports import scan_export_parts
 from fareloom.sources.tables import ParquetTable

@@ -8,16 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareloom.functions.array_text import escape_text, format_array, parse_array, parse_escaped_texts, unescape_text
+from fareloom.functions.array_text import escape_text, format_array, parse_formatted_array, unescape_text
 from fareloom.functions.text import or_empty
 from fareloom.schemas import TEXT
 
-# With these options Spark's CSV format only joins and splits on tabs and handles the header.
+# With these options Spark's CSV format only joins and splits on tabs and handles the header. Quoting
+# cannot be turned off, so its character is the one that no written value holds.
 _PLAIN_TSV = {
     "sep": "\t",
     "lineSep": "\n",
     "header": "true",
-    "quote": "",
+    "quote": "\r",
+    "escape": "\r",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -45,5 +47,5 @@ def _to_text(value: Column, kind: T.DataType) -> Column:
 
 def _from_text(text: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.ArrayType):
-        return parse_escaped_texts(text) if kind.elementType == TEXT else parse_array(text, kind.elementType)
+        return parse_formatted_array(text, kind.elementType)
     return or_empty(unescape_text(text)) if kind == TEXT else text.cast(kind)

@@ -14,14 +14,15 @@ import json
 import posixpath
 import uuid
 from collections.abc import Collection, Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareloom.operators.frames import broadcast_if_small, cluster_by, empty_frame, select_fields, within_range_of
+from fareloom.operators.frames import cluster_by, empty_frame, select_fields
+from fareloom.operators.joins import rows_matching
 from fareloom.session import overridden
 from fareloom.sources.filesystem import Folder
 
@@ -47,6 +48,17 @@ class Batch(NamedTuple):
     number: int
 
 
+@dataclass(frozen=True)
+class _Version:
+    """The content of a version file. `paths` are folders or single files, relative to the data folder."""
+
+    number: int
+    columns: list[str]
+    paths: list[str]
+    batches: dict[str, int]
+    built_from: str | None = None
+
+
 class ParquetTable:
     """A stored table as it stood when it was opened, plus the changes made through this object.
 
@@ -60,70 +72,70 @@ class ParquetTable:
         self.path = str(path).rstrip("/")
         self._data = Folder(spark, f"{self.path}/data")
         self._versions = Folder(spark, f"{self.path}/versions")
-        versions = self._versions.names()
-        state = json.loads(self._versions.read_text(versions[-1])) if versions else {}
-        self.version: int = state.get("version", 0)
-        self.built_from: str | None = state.get("built_from")
-        self._paths: list[str] = state.get("paths", [])
-        self._batches: dict[str, int] = state.get("batches", {})
+        self._current = self._latest_version()
 
-    def read(self) -> DataFrame:
-        """The table's rows. Later changes do not affect the returned DataFrame."""
-        return self._scan(self._paths)
+    @property
+    def version(self) -> int:
+        """How many times the table has been changed."""
+        return self._current.number
 
-    def partitions(self) -> list[str]:
-        """The values of the partition column that have rows, ascending. No data is read."""
-        return sorted({*map(_partition_of, self._paths)})
+    @property
+    def built_from(self) -> str | None:
+        """What the last change said that the rows were built from, if it was a `replace`."""
+        return self._current.built_from
 
     def fingerprint(self) -> str:
         """A text that changes whenever the table's files do."""
-        return hashlib.sha256(json.dumps(self._paths).encode()).hexdigest()
+        return hashlib.sha256(json.dumps(self._current.paths).encode()).hexdigest()
 
-    def has_taken(self, batch: Batch | None) -> bool:
-        """Whether the batch is in the table already."""
-        return batch is not None and self._batches.get(batch.source, -1) >= batch.number
+    def partitions(self) -> list[str]:
+        """The values of the partition column that have rows, ascending. No data is read."""
+        return sorted({*map(_partition_of, self._current.paths)})
+
+    def read(self) -> DataFrame:
+        """The table's rows. Later changes do not affect the returned DataFrame."""
+        return self._scan(self._current.paths)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add rows by column name, and return them as stored."""
-        written = [] if self.has_taken(batch) else self._write(rows)
+        written = [] if self._has_taken(batch) else self._write(rows)
         if written:
             self._publish(written, [], batch)
         return self._scan(written)
 
     def replace(self, rows: DataFrame, built_from: str | None = None) -> None:
-        """Put rows in place of all that the table holds. `built_from` is remembered until the next change."""
-        self._publish(self._write(rows), self._paths, built_from=built_from)
+        """Put rows in place of all that the table holds."""
+        self._publish(self._write(rows), self._current.paths, built_from=built_from)
 
     def replace_partitions(self, rows: DataFrame, also: Iterable[object] = ()) -> None:
         """Replace the partitions that `rows` fall in, and those in `also` even if no row falls there."""
         written = self._write(rows)
         replaced = {*map(_partition_of, written), *map(str, also)}
-        self._publish(written, [path for path in self._paths if _partition_of(path) in replaced])
+        self._publish(written, [path for path in self._current.paths if _partition_of(path) in replaced])
 
-    def merge(self, rows: DataFrame, replacing: DataFrame, batch: Batch | None = None) -> None:
-        """Delete the stored rows that match a row of `replacing` in all of its columns, and add `rows`.
+    def merge(self, rows: DataFrame, replacing: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Add rows in place of those that match a row of `replacing` in all of its columns, and return the latter.
 
         Only the files that hold such a row are rewritten. `replacing` is read several times.
         """
-        if self.has_taken(batch):
-            return
-        if not self._paths:
-            self._publish(self._write(rows), [], batch)
-            return
-        replacing = broadcast_if_small(replacing)
+        if self._has_taken(batch):
+            return self._scan([])
         files = self._files_holding(replacing)
-        kept = self._scan(files).join(replacing, replacing.columns, "left_anti")
-        written = self._write(kept.unionByName(select_fields(rows, self.layout.schema.names)))
+        touched = self._scan(files)
+        kept = touched.join(replacing, replacing.columns, "left_anti")
+        written = self._write(select_fields(rows, self.layout.schema.names).unionByName(kept))
         # A folder that loses some of its files is from now on listed file by file.
-        opened = {*map(posixpath.dirname, files)} & {*self._paths}
+        opened = {*map(posixpath.dirname, files)} & {*self._current.paths}
         listed = [file for folder in opened for file in self._entries(folder)]
         self._publish([*written, *listed], [*opened, *files], batch)
+        return touched.join(replacing, replacing.columns, "left_semi")
 
     def unused_paths(self) -> list[str]:
         """The files of replaced and stopped writes. They may be cleared while nobody uses the table."""
+        in_use = set(self._current.paths)
         folders = {folder for write in self._data.names() for folder in self._folders_of(write)}
-        files = {file for folder in folders - {*self._paths} for file in self._entries(folder)}
-        return [f"{self._data.path}/{file}" for file in sorted(files - {*self._paths})]
+        files = {file for folder in folders - in_use for file in self._entries(folder)}
+        return [f"{self._data.path}/{file}" for file in sorted(files - in_use)]
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
         """Write rows to a new folder as the layout says. A large partition is split over several tasks."""
@@ -161,22 +173,34 @@ class ParquetTable:
         return select_fields(stored, self.layout.schema.names)
 
     def _files_holding(self, keys: DataFrame) -> list[str]:
+        if not self._current.paths:
+            return []
         depth = 3 if self.layout.partition_by else 2
         stored = self.read().withColumn("_file", F.substring_index("_metadata.file_path", "/", -depth))
-        for column in {self.layout.partition_by, self.layout.order_by[0]} & {*keys.columns}:
-            stored = within_range_of(stored, keys, column)
-        found = stored.join(keys, keys.columns, "left_semi").select("_file").distinct()
-        return [file for (file,) in found.collect()]
+        return [file for (file,) in rows_matching(stored, keys).select("_file").distinct().collect()]
+
+    def _has_taken(self, batch: Batch | None) -> bool:
+        return batch is not None and self._current.batches.get(batch.source, -1) >= batch.number
+
+    def _latest_version(self) -> _Version:
+        columns = self.layout.schema.names
+        if names := self._versions.names():
+            latest = _Version(**json.loads(self._versions.read_text(names[-1])))
+            if missing := [name for name in columns if name not in latest.columns]:
+                raise ValueError(f"{self.path} was stored without {', '.join(missing)}")
+            return latest
+        if any(name.endswith(".parquet") or "=" in name for name in Folder(self.spark, self.path).names()):
+            raise ValueError(f"{self.path} holds plain Parquet files; read them and store them at a new path")
+        return _Version(0, columns, [], {})
 
     def _publish(
         self, added: list[str], dropped: list[str], batch: Batch | None = None, built_from: str | None = None
     ) -> None:
-        version = self.version + 1
-        paths = sorted({*self._paths, *added} - {*dropped})
-        batches = {**self._batches, batch.source: batch.number} if batch else self._batches
-        state = json.dumps({"version": version, "built_from": built_from, "paths": paths, "batches": batches})
-        self._versions.publish_text(f"{version:012d}.json", state)
-        self.version, self.built_from, self._paths, self._batches = version, built_from, paths, batches
+        paths = sorted({*self._current.paths, *added} - {*dropped})
+        batches = self._current.batches | ({batch.source: batch.number} if batch else {})
+        following = _Version(self.version + 1, self.layout.schema.names, paths, batches, built_from)
+        self._versions.publish_text(f"{following.number:012d}.json", json.dumps(asdict(following)))
+        self._current = following
 
 
 def _partition_of(path: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fareloom.functions.dates import month_of, shift_date
 from fareloom.functions.numbers import is_decimal, maxima, sums
-from fareloom.operators.frames import within_range_of
+from fareloom.operators.joins import rows_matching
 from fareloom.operators.mailings import campaign_rows
 from fareloom.operators.visits import filter_has_purchase, unique_visits, visit_revenue
 from fareloom.schemas import COUNTERS, DATE, DOUBLE, INT, LONG, TEXT, record
@@ -43,7 +43,7 @@ def maintain_campaign_totals(
     def store(changed: DataFrame, batch: Batch) -> None:
         records.merge(changed, replacing=changed.select("report_month", *_RECORD_KEY), batch=batch)
         months = changed.select("report_month").distinct()
-        affected = within_range_of(records.read(), months, "report_month").join(months, "report_month", "left_semi")
+        affected = rows_matching(records.read(), months)
         totals = affected.groupBy("utm_campaign", "report_month").agg(
             F.count("*").alias("record_count"), *sums(*COUNTERS)
         )

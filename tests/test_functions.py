@@ -111,6 +111,13 @@ def test_array_syntax_is_strict(check, element, sound, broken):
     check(lambda text: array_text.is_array_text(text, element), expected)
 
 
+def test_numbers_and_times_are_read_exactly(check):
+    check(lambda text: array_text.parse_array(text, LONG), {"[007,-0,9223372036854775807]": [7, 0, 2**63 - 1]})
+    check(lambda text: array_text.parse_array(text, DOUBLE), {f"[12,-020.50,0.1,1{'0' * 30}]": [12, -20.5, 0.1, 1e30]})
+    times = {"['2024-03-10 02:30:00','1500-01-01 00:00:00']": [datetime(2024, 3, 10, 2, 30), datetime(1500, 1, 1)]}
+    check(lambda text: array_text.parse_array(text, TIME), times)
+
+
 def test_very_long_arrays_parse(evaluate):
     text = "[" + ",".join([r"'a\'b'"] * 50_000) + "]"
     assert evaluate(lambda written: array_text.is_array_text(written, TEXT), [text]) == [True]

@@ -6,12 +6,14 @@ from types import SimpleNamespace
 
 import pytest
 
+from fareloom.operators import joins
 from fareloom.operators.export_lines import classify_lines, clean_lines, is_buying, typed_visits
 from fareloom.operators.frames import filter_date_range
 from fareloom.periods import Period
 from fareloom.plans.layouts import VISIT_TABLE, new_table
 from fareloom.plans.visit_loads import import_history
 from fareloom.reports.sales import traffic_revenue_rollup
+from fareloom.session import overridden
 from fareloom.sources.datasets import scan_table
 from fareloom.steps.mailings import newest_mailings
 from fareloom.steps.orders import current_orders
@@ -66,6 +68,15 @@ def test_range_of_days_prunes_the_stored_visits(spark, plan_of):
     assert re.search(r"PartitionFilters: .*visit_date#\d+ >= 2024-10-01", plan)
 
 
+@pytest.mark.parametrize(("limit", "join"), [(1000, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_keys_are_broadcast_only_within_the_limit(spark, odd_data, plan_of, monkeypatch, limit, join):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    keys = spark.range(5, 8).toDF("visit_id")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of(joins.rows_matching(scan_table(spark, odd_data, "visits"), keys))
+    assert join in operators(plan) and "GreaterThanOrEqual(visit_id,5), LessThanOrEqual(visit_id,7)" in plan
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     assert new_folder(spark, "anything").startswith(spark.conf.get(SHARED_FOLDER_SETTING))
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fareloom.schemas import DATE, LONG, TEXT, record
+from fareloom.schemas import DATE, LONG, TEXT, extended, record
 from fareloom.session import overridden
 from fareloom.sources.tables import Batch, Layout, ParquetTable
 from tests.samples import frame, values
@@ -37,6 +37,15 @@ def test_missing_table_reads_as_empty(open_table):
     assert table.read().isEmpty() and table.read().columns == SCHEMA.names and table.partitions() == []
 
 
+def test_table_is_not_mistaken_for_another(spark, tmp_path, open_table, rows):
+    open_table().replace(rows(1))
+    with pytest.raises(ValueError, match="without more"):
+        open_table(Layout(extended(SCHEMA, more=TEXT), order_by=("id",)))
+    rows(1).write.parquet(str(tmp_path / "plain"))
+    with pytest.raises(ValueError, match="plain Parquet"):
+        ParquetTable(spark, tmp_path / "plain", BY_ID)
+
+
 def test_append_matches_columns_by_name(open_table, rows):
     open_table().append(rows(1))
     appended = open_table().append(rows(1, 2, day=TUESDAY).select("note", "day", "id"))
