@@ -16,6 +16,14 @@ from fareloom.workspace import checkpoint
 
 ALL = "(all)"
 
+# What a payment adds to each of its booking's totals, unless it is the first.
+_FOLLOWUP_TOTALS = {
+    "followup_count": "1",
+    "followup_revenue": "Revenue",
+    "followup_extras": " + ".join(EXTRAS),
+    "email_followups": "int(UTMSource = 'email')",
+}
+
 
 def revenue_by_traffic(orders: DataFrame) -> DataFrame:
     """Orders, buyers and revenue by month, source, UTM source and campaign, with subtotals at each `depth`."""
@@ -127,42 +135,23 @@ def followup_payments(orders: DataFrame) -> DataFrame:
     A placeholder code can gather any number of payments, so a booking is first reduced in salted pieces.
     Each piece keeps its earliest payment apart, and the same reduction then runs over the pieces.
     """
-    booking = ["pnr", "last_name"]
-    payment = F.struct(
-        F.col("purchaseDate").alias("day"),
-        "purchaseTime",
-        "purchase_id",
-        F.lit(1).alias("followup_count"),
-        F.col("Revenue").alias("followup_revenue"),
-        F.expr(" + ".join(EXTRAS)).alias("followup_extras"),
-        (F.col("UTMSource") == "email").cast("int").alias("email_followups"),
-    )
-    figures = ["followup_count", "followup_revenue", "followup_extras", "email_followups"]
-    pieces = with_salt(orders, "purchase_id").select(
-        F.col("PNR").alias("pnr"),
-        F.col("LastName").alias("last_name"),
+    amounts = ", ".join(f"{amount} AS {name}" for name, amount in _FOLLOWUP_TOTALS.items())
+    payments = with_salt(orders, "purchase_id").selectExpr(
+        "PNR AS pnr",
+        "LastName AS last_name",
         SALT,
-        payment.alias("first"),
-        F.lit(None).cast("date").alias("second_date"),
-        *[F.lit(0).alias(name) for name in figures],
+        f"struct(purchaseDate, purchaseTime, purchase_id, Revenue, {amounts}) AS first",
+        "date(NULL) AS second_date",
+        *[f"0 AS {name}" for name in _FOLLOWUP_TOTALS],
     )
-    for keys in ([*booking, SALT], booking):
-        later = F.row_number().over(Window.partitionBy(*keys).orderBy("first")) > 1
-        pieces = (
-            pieces.withColumn("followup", F.when(later, F.col("first")))
-            .groupBy(*keys)
-            .agg(
-                F.min("first").alias("first"),
-                F.min(F.least("followup.day", "second_date")).alias("second_date"),
-                *[F.sum(F.col(name) + F.zeroifnull(f"followup.{name}")).alias(name) for name in figures],
-            )
-        )
-    return pieces.select(
-        *booking,
-        F.col("first.day").alias("first_date"),
-        F.col("first.followup_revenue").alias("first_revenue"),
-        *figures,
-        F.datediff("second_date", "first.day").alias("days_to_followup"),
+    bookings = _first_and_rest(_first_and_rest(payments, "pnr", "last_name", SALT), "pnr", "last_name")
+    return bookings.selectExpr(
+        "pnr",
+        "last_name",
+        "first.purchaseDate AS first_date",
+        "first.Revenue AS first_revenue",
+        *_FOLLOWUP_TOTALS,
+        "datediff(second_date, first.purchaseDate) AS days_to_followup",
     )
 
 
@@ -228,5 +217,19 @@ def split_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_way_pairs(_orders(spark, data_dir))
 
 
+def _first_and_rest(pieces: DataFrame, *keys: str) -> DataFrame:
+    """Merge pieces of bookings. The earliest `first` payment stays apart, and the others join the totals."""
+    is_later = F.row_number().over(Window.partitionBy(*keys).orderBy("first")) > 1
+    return (
+        pieces.withColumn("later", F.when(is_later, F.col("first")))
+        .groupBy(*keys)
+        .agg(
+            F.min("first").alias("first"),
+            F.min(F.least("later.purchaseDate", "second_date")).alias("second_date"),
+            *[F.sum(F.col(name) + F.zeroifnull(f"later.{name}")).alias(name) for name in _FOLLOWUP_TOTALS],
+        )
+    )
+
+
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_orders(scan_table(spark, data_dir, "visits"))
