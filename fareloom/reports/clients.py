@@ -66,6 +66,7 @@ def rfm_scores(visits: DataFrame, as_of: date, grades: int = 5) -> DataFrame:
     count = F.col("count")
     ranked = scan_groups(histogram, ["measure"], ["merit"], worse=sum_before(count), better=sum_after(count))
     grade = F.expr(f"1 + {grades} * worse div (worse + count + better)").alias("grade")
+    # At most one row for each measure and grade.
     rises = ranked.groupBy("measure", grade).agg(F.min("merit")).collect()
 
     scores = dict.fromkeys(merits, F.lit(1))

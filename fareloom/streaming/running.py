@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fareloom.session import overridden
+from fareloom.session import is_local, overridden
 from fareloom.sources.filesystem import Folder
 from fareloom.sources.tables import Batch, ParquetTable
 from fareloom.workspace import cached
@@ -22,6 +22,12 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a local disk, Spark's default way of renaming a checkpoint file starts several processes for each file.
+_LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 def read_arrivals(spark: SparkSession, inbox: str, schema: T.StructType, files_per_batch: int = 1000) -> DataFrame:
@@ -64,7 +70,8 @@ def upsert_to(totals: DataFrame, keys: list[str], target: ParquetTable, progress
 
 def start(spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None = None) -> StreamingQuery:
     """Start a stream. Its first start fixes the number of state partitions, by default one per core."""
-    settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
+    defaults = _STATE_SETTINGS | (_LOCAL_SETTINGS if is_local(spark) else {})
+    settings = {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
     settings["spark.sql.shuffle.partitions"] = state_partitions or spark.sparkContext.defaultParallelism
     # A stream copies the session's settings as it starts.
     with overridden(spark, settings):

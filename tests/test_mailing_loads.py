@@ -84,6 +84,13 @@ def test_refresh_leaves_nothing_of_the_previous_report(refresh):
     assert values(refresh(only=report_text([report_row(mailing_id="new")])).read(), "mailing_id") == ["new"]
 
 
+def test_report_in_a_new_format_does_not_empty_the_table(spark, refresh):
+    table = refresh(only=report_text([report_row()]))
+    with pytest.raises(ValueError, match="No record"):
+        refresh(only=report_text([report_row()], header=[*REPORT_HEADER, "More"]))
+    assert ParquetTable(spark, table.path, MAILING_TABLE).read().count() == 1
+
+
 def test_counters_are_merged_by_key(spark, tmp_path):
     target = ParquetTable(spark, tmp_path / "counters", COUNTER_TABLE)
     old = frame(spark, REPORT, [report_row(mailing_id=name) for name in ("gone", "same", "grown")])
