@@ -5,12 +5,13 @@ WITH RECURSIVE tokens AS (
 ),
 spokes AS (SELECT client_id, min(client_id) OVER (PARTITION BY token) AS hub FROM tokens),
 links (here, there) AS (SELECT client_id, hub FROM spokes UNION SELECT hub, client_id FROM spokes),
-reached (client_id, origin) AS (
+members (client_id, traveller_id) USING KEY (client_id) AS (
     SELECT DISTINCT client_id, client_id FROM visits
-    UNION
-    SELECT there, origin FROM reached JOIN links ON here = client_id WHERE origin < there
-),
-members AS (SELECT client_id, min(origin) AS traveller_id FROM reached GROUP BY ALL)
+    UNION ALL
+    SELECT there, min(changed.traveller_id)
+    FROM members changed JOIN links ON here = changed.client_id JOIN recurring.members known ON known.client_id = there
+    WHERE changed.traveller_id < known.traveller_id GROUP BY there
+)
 SELECT client_id, traveller_id, count(*) OVER traveller AS client_count,
        sum(own_visits) OVER traveller::BIGINT AS visit_count
 FROM members JOIN (SELECT client_id, count(DISTINCT visit_id) AS own_visits FROM visits GROUP BY ALL) USING (client_id)
