@@ -22,6 +22,8 @@ from fareloom.workspace import cached, checkpoint
 
 def import_history(visits: DataFrame, target: ParquetTable) -> None:
     """Start the stored table from typed visits that were loaded elsewhere. Only buying visits are kept."""
+    if target.partitions():
+        raise ValueError(f"{target.path} holds visits already")
     target.replace(pad_to_schema(filter_has_purchase(visits), target.layout.schema))
 
 

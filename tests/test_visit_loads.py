@@ -66,6 +66,12 @@ def test_files_outside_a_dated_folder_are_refused(spark, tmp_path):
         scan_export_parts(spark, str(tmp_path))
 
 
+def test_history_is_not_imported_over_stored_visits(spark, target):
+    import_history(visits(spark, [buyer(1)]), target)
+    with pytest.raises(ValueError, match="already"):
+        import_history(visits(spark, [buyer(2)]), target)
+
+
 def test_load_takes_the_buying_visits_of_the_pending_days(spark, exports, target):
     import_history(visits(spark, [buyer(1, october(4)), visit(2, october(6))]), target)
     wanted = [buyer(4, october(5)), buyer(4, october(5)), visit(5, october(11), purchases=[""])]
