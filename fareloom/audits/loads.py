@@ -48,6 +48,31 @@ def missed_changes(lines: DataFrame, visits: DataFrame) -> DataFrame:
     return compared.where(F.col("status").isNotNull())
 
 
+def settling_times(lines: DataFrame) -> DataFrame:
+    """Visits that ever had a purchase, by the days until an export first showed their final purchases.
+
+    `restated_visits` were shown otherwise in some line. `settled_share` is the part settled by that day.
+    """
+    exported = typed_visits(classify_lines(clean_lines(lines)).where(is_good()))
+    versions = exported.groupBy("visit_id", "visit_date", "purchase_id", "purchase_revenue").agg(
+        F.datediff(F.min("export_date"), "visit_date").alias("delay"),
+        F.max(F.struct("export_date", "line_id")).alias("last_shown"),
+    )
+    visits = versions.groupBy("visit_id").agg(
+        F.max_by("delay", "last_shown").alias("days_to_settle"),
+        (F.count("*") > 1).alias("restated"),
+        F.bool_or(has_purchase()).alias("bought"),
+    )
+    delays = (
+        visits.where("bought")
+        .groupBy("days_to_settle")
+        .agg(F.count("*").alias("visit_count"), F.count_if("restated").alias("restated_visits"))
+    )
+    # There is one row per number of days, so a single window holds them.
+    settled = F.sum("visit_count").over(Window.orderBy("days_to_settle"))
+    return delays.withColumn("settled_share", settled / F.sum("visit_count").over(Window.partitionBy()))
+
+
 def coverage(visits: DataFrame, weeks: int = 4) -> DataFrame:
     """Every day of the stored range, rated against the median of the same weekday in the `weeks` before."""
     days = checkpoint(
@@ -78,6 +103,11 @@ def late_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return missed_changes(lines, scan_table(spark, data_dir, "visits"))
 
 
+def export_settling_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long purchases keep arriving and changing, and so how many days a reload should reach back."""
+    return settling_times(scan_export_lines(spark, data_dir))
+
+
 def load_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and thin days, which a load that starts after the last stored day never fetches again."""
     return coverage(scan_table(spark, data_dir, "visits"))

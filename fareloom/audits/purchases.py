@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.arrays import array_total, elements_at
 from fareloom.functions.bookings import split_purchase_key
+from fareloom.functions.dates import month_of
+from fareloom.operators.frames import newest_per_key
 from fareloom.operators.orders import Alignment, group_by_purchase, order_parts
-from fareloom.operators.purchases import explode_purchases, own_products
+from fareloom.operators.purchases import explode_purchases, has_products, own_products
 from fareloom.operators.visits import filter_has_purchase, has_purchase, unique_visits
 from fareloom.schemas import CATEGORIES, LONG, VISIT
 from fareloom.sources.datasets import scan_table
+from fareloom.workspace import checkpoint
 
 # Amounts that differ by no more than half a hundredth count as equal.
 REVENUE_TOLERANCE = 0.005
@@ -83,6 +86,36 @@ def mismatched_totals(visits: DataFrame) -> DataFrame:
     return totals.where(revenue_off | quantity_off).distinct().withColumn("mismatch", mismatch)
 
 
+def revenue_bridge(visits: DataFrame) -> DataFrame:
+    """For each month, how the revenue that visits list comes down to that of the order table.
+
+    A purchase drops out for lack of a booking code, or else of products. Of the rest, an id that is listed
+    several times keeps only its greatest revenue, counted in the month of the last visit that states it.
+    """
+    purchases = explode_purchases(unique_visits(filter_has_purchase(visits)))
+    fate = F.when(F.col("pnr") == "", "no_pnr").when(~has_products(), "no_products").otherwise("eligible")
+    month = month_of("visit_date").alias("visit_month")
+    listed = checkpoint(purchases.select("purchase_id", "visit_id", "revenue", month, fate.alias("fate")))
+
+    def revenue_of(name: str) -> Column:
+        return F.sum(F.when(F.col("fate") == name, F.col("revenue")).otherwise(0.0)).alias(f"{name}_revenue")
+
+    months = listed.groupBy("visit_month").agg(
+        F.count("*").alias("listed_purchases"),
+        F.sum("revenue").alias("listed_revenue"),
+        *map(revenue_of, ("no_pnr", "no_products", "eligible")),
+    )
+    kept = newest_per_key(listed.where("fate = 'eligible'"), ["purchase_id"], ["revenue", "visit_id"])
+    ordered = kept.groupBy("visit_month").agg(F.count("*").alias("order_count"), F.sum("revenue").alias("ordered"))
+    bridge = months.join(ordered, "visit_month", "left").fillna(0)
+    return bridge.selectExpr(
+        "* EXCEPT (eligible_revenue, order_count, ordered)",
+        "eligible_revenue - ordered AS repeated_revenue",
+        "order_count",
+        "ordered AS order_revenue",
+    )
+
+
 def alignment_differences(visits: DataFrame) -> DataFrame:
     """Each order column whose value in the usual order table differs from that in the corrected one."""
     compared = [*CATEGORIES, "departure", "arrival", "tariff", "type"]
@@ -112,6 +145,11 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return mismatched_totals(scan_table(spark, data_dir, "visits"))
 
 
+def order_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the order table shows less revenue than the web analytics service does."""
+    return revenue_bridge(scan_table(spark, data_dir, "visits"))
+
+
 def orders_alignment_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What would change in the order table on switching to the corrected one."""
     return alignment_differences(scan_table(spark, data_dir, "visits"))

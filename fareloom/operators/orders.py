@@ -16,7 +16,7 @@ from fareloom.functions.dates import purchase_date, purchase_time
 from fareloom.functions.numbers import maxima, sums
 from fareloom.functions.text import or_empty, sql_literal
 from fareloom.operators.frames import select_fields
-from fareloom.operators.purchases import explode_purchases, filter_has_pnr, own_products
+from fareloom.operators.purchases import explode_purchases, filter_has_pnr, has_products, own_products
 from fareloom.operators.visits import filter_has_purchase, unique_visits
 from fareloom.schemas import CATEGORIES, TICKET, order_schema
 
@@ -54,8 +54,7 @@ def purchase_items(visits: DataFrame, alignment: Alignment = Alignment.COUNTER)
         number = F.col("purchase_no")
         taken = array_total(F.slice("_sizes", 1, number - 1), "int")
         items = F.sequence(taken + 1, taken + F.element_at("_sizes", number))
-    has_products = F.array_contains("products_purchase_id", F.col("purchase_id"))
-    return purchases.where(has_products).withColumn("items", items).drop("_sizes")
+    return purchases.where(has_products()).withColumn("items", items).drop("_sizes")
 
 
 def ticket_attributes(purchases: DataFrame) -> DataFrame:

@@ -50,6 +50,11 @@ def own_products() -> Column:
     return positions_of("products_purchase_id", F.col("purchase_id"))
 
 
+def has_products() -> Column:
+    """For a row of `explode_purchases`, whether any product names this purchase."""
+    return F.array_contains("products_purchase_id", F.col("purchase_id"))
+
+
 def filter_has_pnr(purchases: DataFrame) -> DataFrame:
     """Keep the purchases whose id holds a booking code."""
     return purchases.where(F.col("pnr") != "")

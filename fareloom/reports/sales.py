@@ -10,12 +10,10 @@ from fareloom.operators.frames import filter_date_range
 from fareloom.operators.hot_keys import SALT, scan_groups, value_after, with_salt
 from fareloom.operators.orders import build_orders
 from fareloom.periods import VISIT_HISTORY, Period
-from fareloom.schemas import EXTRAS, TICKET
+from fareloom.schemas import ALL, EXTRAS, TICKET
 from fareloom.sources.datasets import scan_table
 from fareloom.workspace import checkpoint
 
-ALL = "(all)"
-
 # What a payment adds to each of its booking's totals, unless it is the first.
 _FOLLOWUP_TOTALS = {
     "followup_count": "1",

@@ -8,8 +8,7 @@ from fareloom.functions.text import filled
 from fareloom.operators.mailings import campaign_tags
 from fareloom.operators.visits import unique_visits
 from fareloom.plans.layouts import new_table
-from fareloom.reports.sales import ALL
-from fareloom.schemas import BINARY, DATE, TEXT, record
+from fareloom.schemas import ALL, BINARY, DATE, TEXT, record
 from fareloom.sources.datasets import scan_table
 from fareloom.sources.tables import Layout
 from fareloom.workspace import checkpoint

@@ -13,6 +13,9 @@ BINARY = T.BinaryType()
 DATE = T.DateType()
 TIME = T.TimestampNTZType()
 
+# What a subtotal row holds in a column that it is not grouped by.
+ALL = "(all)"
+
 
 def record(**fields: T.DataType) -> T.StructType:
     """A schema with the given fields, in order."""

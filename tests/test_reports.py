@@ -6,9 +6,11 @@ import pytest
 
 from fareloom.audits.loads import coverage
 from fareloom.audits.mailings import misspelt_tags
+from fareloom.audits.purchases import order_revenue_bridge
 from fareloom.operators.orders import build_orders
 from fareloom.reports import clients, mailings, purchases, sales
 from fareloom.schemas import CATEGORIES, REPORT
+from fareloom.steps.orders import current_orders
 from tests.samples import buyer, frame, lookups, report_row, values, visit, visits
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -91,6 +93,12 @@ def test_exactly_three_times_the_baseline_is_no_alert(spark):
     assert values(mailings.unsubscribe_spikes(frame(spark, REPORT, baselines + days)), "mailing_id") == ["above"]
 
 
+def test_revenue_bridge_ends_at_the_order_table(spark, odd_data):
+    bridged = order_revenue_bridge(spark, odd_data).selectExpr("sum(order_count)", "sum(order_revenue)")
+    ordered = current_orders(spark, odd_data).selectExpr("count(*)", "sum(Revenue)")
+    assert tuple(bridged.first()) == pytest.approx(tuple(ordered.first()))
+
+
 def test_look_alike_letter_is_one_edit(spark):
     # The first tag has a Cyrillic letter in place of the Latin "e".
     tags = ["d\N{CYRILLIC SMALL LETTER IE}mo", " DEMO ", "demo", "de", "d"]
