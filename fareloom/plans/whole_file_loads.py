@@ -15,6 +15,7 @@ from fareloom.operators.export_lines import (
     lists_no_purchase,
     typed_visits,
 )
+from fareloom.operators.frames import union_parts
 from fareloom.operators.joins import broadcast_if_small
 from fareloom.schemas import DATE, TEXT, VISIT, record
 from fareloom.sources.exports import scan_export_parts
@@ -69,14 +70,14 @@ def _write_dead_letters(lines: DataFrame, folder: str) -> None:
 
 
 def _file_report(lines: DataFrame, loaded: DataFrame, saved: DataFrame) -> DataFrame:
-    none, one = F.lit(0), F.lit(1)
-    counts = ["lines", "bad_rows", "loaded_rows", "saved_rows"]
-    tallies = (
-        lines.select(*FILE_KEY, one, none, none, none)
-        .toDF(*FILE_KEY, *counts)
-        .union(loaded.select(*FILE_KEY, none, none, one, none))
-        .union(saved.select(*FILE_KEY, none, is_bad().cast("int"), none, one))
+    """One row per file of this run. The three sources are stacked and summed, so nothing is joined."""
+    tallies = union_parts(
+        [
+            lines.selectExpr(*FILE_KEY, "1 AS lines", "0 AS bad_rows", "0 AS loaded_rows", "0 AS saved_rows"),
+            loaded.selectExpr(*FILE_KEY, "0", "0", "1", "0"),
+            saved.withColumn("is_bad", is_bad()).selectExpr(*FILE_KEY, "0", "int(is_bad)", "0", "1"),
+        ]
     )
-    status = F.when(F.col("bad_rows") > 0, "failed").otherwise("loaded")
-    files = tallies.groupBy(*FILE_KEY).agg(*sums(*counts)).where("lines > 0")
-    return files.select(*FILE_KEY, status.alias("status"), "bad_rows", "loaded_rows", "saved_rows")
+    counts = ["bad_rows", "loaded_rows", "saved_rows"]
+    files = tallies.groupBy(*FILE_KEY).agg(*sums("lines", *counts)).where("lines > 0")
+    return files.selectExpr(*FILE_KEY, "if(bad_rows > 0, 'failed', 'loaded') AS status", *counts)

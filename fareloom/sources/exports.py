@@ -12,6 +12,8 @@ from fareloom.schemas import DATE, INT, LONG, TEXT, record
 # Where a line stands in its export. Positions sort like the lines do, with `part-9` before `part-10`.
 LINE_POSITION = record(name_length=INT, file_name=TEXT, split_start=LONG, sequence=LONG)
 _FILE_LINE = record(export_date=DATE, file_id=TEXT, line_id=LINE_POSITION, line_text=TEXT)
+
+# A generous size for a report record, from which the lines per piece of a large file follow.
 _LONG_LINE_BYTES = 4096
 
 

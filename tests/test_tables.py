@@ -1,4 +1,5 @@
 import os
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -106,9 +107,10 @@ def test_merge_rewrites_only_the_files_it_must(spark, open_table, rows, layout):
     assert values(open_table(layout).read(), "id", "note") == expected
 
 
-def test_files_are_in_order(open_table, rows, many_partitions):
-    table = open_table(BY_ID)
-    table.replace(rows(*range(99, -1, -1)))
+@pytest.mark.parametrize("layout", [BY_ID, BY_DAY, replace(BY_DAY, ordered_across_files=True)])
+def test_files_are_in_order(open_table, rows, many_partitions, layout):
+    table = open_table(layout)
+    table.replace(rows(*range(99, 49, -1), day=TUESDAY).union(rows(*range(49, -1, -1))))
     files = sorted(Path(table.path).rglob("*.parquet"))
     stored = [number for file in files for number in pq.ParquetFile(file).read()["id"].to_pylist()]
     assert len(files) > 1 and stored == list(range(100))
