@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareloom.functions.arrays import array_total, elements_at
 from fareloom.functions.bookings import split_purchase_key
 from fareloom.functions.dates import month_of
-from fareloom.operators.frames import newest_per_key
+from fareloom.operators.frames import computed_once, newest_per_key
 from fareloom.operators.orders import Alignment, group_by_purchase, order_parts
 from fareloom.operators.purchases import explode_purchases, has_products, own_products
 from fareloom.operators.visits import filter_has_purchase, has_purchase, unique_visits
@@ -71,13 +71,14 @@ def mismatched_totals(visits: DataFrame) -> DataFrame:
         .withColumn("units", elements_at("products_quantity", "products", 0))
     )
     amounts = F.zip_with(elements_at("products_price", "products", 0.0), "units", lambda price, units: price * units)
-    totals = purchases.select(
+    added_up = {"product_revenue": array_total(amounts), "product_quantity": array_total("units", "long")}
+    totals = computed_once(purchases, **added_up).selectExpr(
         "visit_id",
         "purchase_id",
-        F.col("revenue").alias("stated_revenue"),
-        array_total(amounts).alias("product_revenue"),
-        F.col("quantity").alias("stated_quantity"),
-        array_total("units", "long").alias("product_quantity"),
+        "revenue AS stated_revenue",
+        "product_revenue",
+        "quantity AS stated_quantity",
+        "product_quantity",
     )
     revenue_off = F.abs(F.col("stated_revenue") - F.col("product_revenue")) > REVENUE_TOLERANCE
     quantity_off = F.col("stated_quantity") != F.col("product_quantity")

@@ -1,12 +1,12 @@
 r"""Arrays written as text: `[]`, `[12,-20.5]`, `['O\'QEN','a, b']`, `['2024-10-07 10:00:00']`.
 
-All repetitions in the patterns are possessive, which keeps matching linear and off the stack however long
-an array is.
+A pattern checks the text, and Spark's JSON reader then reads it. All repetitions in the patterns are
+possessive, which keeps matching linear and off the stack however long an array is.
 """
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,18 +37,30 @@ def is_array_text(text: Column, element: T.DataType) -> Column:
 
 def parse_array(text: Column, element: T.DataType) -> Column:
     """The typed array for a text that passed `is_array_text`."""
-    if element == TEXT:
-        # A backslash before anything but a quote or a backslash means nothing here, unlike in JSON.
-        text = F.when(text.contains("\\"), F.regexp_replace(text, r"(\\[\\'])|\\", "$1")).otherwise(text)
-    return parse_formatted_array(text, element)
+    values = F.from_json(_without_idle_backslashes(text), _read_as(element), _JSON_DIALECT)
+    return values.try_cast(f"array<{element.simpleString()}>")
+
+
+def parse_array_columns(rows: DataFrame, schema: T.StructType, formatted: bool = False) -> DataFrame:
+    r"""Turn the text of every column that the schema declares as an array into that array.
+
+    `formatted` texts come from `format_array`, so `\t` and `\n` in them are a tab and a line feed.
+    """
+    elements = array_elements(schema)
+    if not elements:
+        return rows
+    # Starting the JSON reader costs more than reading an array, so a row's arrays go in as one document.
+    members = ", ".join(f"""'"{name}":' || `{name}`""" for name in elements)
+    document = F.expr(f"'{{' || concat_ws(',', {members}) || '}}'")
+    shape = T.StructType([T.StructField(name, _read_as(element)) for name, element in elements.items()])
+    parsed = F.from_json(document if formatted else _without_idle_backslashes(document), shape, _JSON_DIALECT)
+    arrays = {name: F.expr(f"try_cast(_read.`{name}` AS array<{of.simpleString()}>)") for name, of in elements.items()}
+    return rows.withColumn("_read", parsed).withColumns(arrays).drop("_read")
 
 
-def parse_formatted_array(text: Column, element: T.DataType) -> Column:
-    r"""Undo `format_array`. What that writes is JSON with single quotes, so `\t` is a tab and `\n` a line feed."""
-    if element == TIME:
-        # The JSON reader fails the task on an impossible time, where a cast gives null.
-        return parse_formatted_array(text, TEXT).try_cast("array<timestamp_ntz>")
-    return F.from_json(text, f"array<{element.simpleString()}>", _JSON_DIALECT)
+def array_elements(schema: T.StructType) -> dict[str, T.DataType]:
+    """The element type of each array column."""
+    return {field.name: field.dataType.elementType for field in schema if isinstance(field.dataType, T.ArrayType)}
 
 
 def format_array(array: Column, element: T.DataType) -> Column:
@@ -72,7 +84,7 @@ def escape_text(text: Column) -> Column:
 
 def unescape_text(text: Column) -> Column:
     """Undo `escape_text`."""
-    as_array = parse_formatted_array(F.concat(F.lit("['"), text, F.lit("']")), TEXT)
+    as_array = F.from_json(F.concat(F.lit("['"), text, F.lit("']")), "array<string>", _JSON_DIALECT)
     return F.when(text.contains("\\"), F.get(as_array, 0)).otherwise(text)
 
 
@@ -84,6 +96,16 @@ def _all_in_range(text: Column, element: T.DataType) -> Column:
     return in_range if element == TIME else ~text.rlike(r"\d{19}") | in_range
 
 
+def _read_as(element: T.DataType) -> T.ArrayType:
+    # Times are cast afterwards: the JSON reader fails the task on an impossible one.
+    return T.ArrayType(TEXT if element == TIME else element)
+
+
+def _without_idle_backslashes(text: Column) -> Column:
+    """Drop each backslash that guards neither a quote nor a backslash. JSON would give it a meaning."""
+    return F.regexp_replace(text, r"(\\[\\'])|\\", "$1")
+
+
 def _escaped(text: Column) -> Column:
     for character, escape in _ESCAPES.items():
         text = F.replace(text, F.lit(character), F.lit(escape))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareloom.functions.array_text import is_array_text, parse_array
+from fareloom.functions.array_text import array_elements, is_array_text, parse_array_columns
 from fareloom.functions.dates import parse_iso_date
 from fareloom.functions.text import matches, strip_literal
 from fareloom.operators.frames import computed_once
@@ -87,11 +87,6 @@ def is_bad() -> Column:
     return F.col("verdict").isin(*BAD_VERDICTS)
 
 
-def parse_array_columns(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Turn the text of every column that the schema declares as an array into that array."""
-    return rows.withColumns({name: parse_array(F.col(name), of) for name, of in _array_fields(schema).items()})
-
-
 def typed_visits(good_lines: DataFrame) -> DataFrame:
     """The visits in good lines, followed by their origin: `export_date`, `file_id` and `line_id`."""
     texts = good_lines.select(
@@ -101,12 +96,8 @@ def typed_visits(good_lines: DataFrame) -> DataFrame:
     return parse_array_columns(texts.withColumns(scalars), VISIT)
 
 
-def _array_fields(schema: T.StructType) -> dict[str, T.DataType]:
-    return {f.name: f.dataType.elementType for f in schema if isinstance(f.dataType, T.ArrayType)}
-
-
 def _arrays_are_sound(element: T.DataType) -> Column:
-    texts = [field_text(name) for name, kind in _array_fields(VISIT).items() if kind == element]
+    texts = [field_text(name) for name, kind in array_elements(VISIT).items() if kind == element]
     return F.forall(F.array(*texts), lambda text: is_array_text(text, element))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.arrays import array_total, count_equal, elements_at
-from fareloom.functions.bookings import split_route, trip_type
+from fareloom.functions.bookings import split_purchase_key, split_route, trip_type
 from fareloom.functions.dates import purchase_date, purchase_time
 from fareloom.functions.numbers import maxima, sums
 from fareloom.functions.text import or_empty, sql_literal
@@ -21,7 +21,18 @@ from fareloom.operators.visits import filter_has_purchase, unique_visits
 from fareloom.schemas import CATEGORIES, TICKET, order_schema
 
 # The order columns that hold the greatest value over the order's parts, each on its own.
-MAX_ATTRIBUTES = tuple(name for name in order_schema(()).names if name not in ("departure", "arrival"))
+MAX_ATTRIBUTES = (
+    "visitID",
+    "clientID",
+    "TrafficSource",
+    "UTMSource",
+    "UTMCampaign",
+    "Revenue",
+    "tariff",
+    "type",
+    "purchaseDate",
+    "purchaseTime",
+)
 
 
 class Alignment(Enum):
@@ -86,9 +97,6 @@ def order_parts(
         "purchase_id",
         "visit_id AS visitID",
         "client_id AS clientID",
-        "pnr AS PNR",
-        "last_name AS LastName",
-        "payment_id AS PaymentID",
         "coalesce(traffic_source, '') AS TrafficSource",
         "coalesce(utm_source, '') AS UTMSource",
         "coalesce(utm_campaign, '') AS UTMCampaign",
@@ -104,9 +112,11 @@ def order_parts(
 
 def group_by_purchase(parts: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """Merge parts into one order per whole purchase id, whichever visits they come from."""
-    route = split_route(or_empty(F.min("first_route")["route"]))
-    orders = parts.groupBy("purchase_id").agg(
-        *maxima(*MAX_ATTRIBUTES), *sums(*categories), route.departure.alias("departure"), route.arrival.alias("arrival")
+    key, route = split_purchase_key("purchase_id"), split_route(or_empty("first_route.route"))
+    orders = (
+        parts.groupBy("purchase_id")
+        .agg(*maxima(*MAX_ATTRIBUTES), *sums(*categories), F.min("first_route").alias("first_route"))
+        .withColumns({"PaymentID": key.payment_id, "PNR": key.pnr, "LastName": key.last_name, **route._asdict()})
     )
     return select_fields(orders, ["purchase_id", *order_schema(categories).names])
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareloom.functions.array_text import escape_text, format_array, parse_formatted_array, unescape_text
+from fareloom.functions.array_text import escape_text, format_array, parse_array_columns, unescape_text
 from fareloom.functions.text import or_empty
 from fareloom.schemas import TEXT
 
@@ -36,7 +36,8 @@ def read_tsv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFram
     """Read back what `write_tsv` wrote. A header that differs from the schema is an error."""
     all_text = T.StructType([T.StructField(name, TEXT) for name in schema.names])
     texts = spark.read.schema(all_text).options(**_PLAIN_TSV, enforceSchema="false", mode="FAILFAST").csv(folder)
-    return texts.select(*[_from_text(F.col(field.name), field.dataType).alias(field.name) for field in schema])
+    scalars = {f.name: _from_text(F.col(f.name), f.dataType) for f in schema if not isinstance(f.dataType, T.ArrayType)}
+    return parse_array_columns(texts.withColumns(scalars), schema, formatted=True)
 
 
 def _to_text(value: Column, kind: T.DataType) -> Column:
@@ -46,6 +47,4 @@ def _to_text(value: Column, kind: T.DataType) -> Column:
 
 
 def _from_text(text: Column, kind: T.DataType) -> Column:
-    if isinstance(kind, T.ArrayType):
-        return parse_formatted_array(text, kind.elementType)
     return or_empty(unescape_text(text)) if kind == TEXT else text.cast(kind)

@@ -1,3 +1,3 @@
-SELECT purchase_id, visitID, clientID, PNR, LastName, PaymentID, TrafficSource, UTMSource, UTMCampaign,
+SELECT purchase_id, PaymentID, PNR, LastName, visitID, clientID, TrafficSource, UTMSource, UTMCampaign,
        Revenue, tariff, type, purchaseDate, purchaseTime
 FROM {{usual_orders}}

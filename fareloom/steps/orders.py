@@ -107,8 +107,8 @@ def order_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order columns that are maxima. Each is taken on its own, so they may come from different visits."""
-    return current_orders(spark, data_dir).select("purchase_id", *MAX_ATTRIBUTES)
+    """Each order's id in pieces, and its maxima. These are independent, so they may come from different visits."""
+    return current_orders(spark, data_dir).select("purchase_id", "PaymentID", "PNR", "LastName", *MAX_ATTRIBUTES)
 
 
 def order_counts(spark: SparkSession, data_dir: str) -> DataFrame:

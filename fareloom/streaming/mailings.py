@@ -22,7 +22,8 @@ CAMPAIGN_RECORDS = Layout(
 )
 CAMPAIGN_TOTALS = Layout(
     record(utm_campaign=TEXT, report_month=TEXT, record_count=LONG, **_COUNTS),
-    order_by=("report_month", "utm_campaign"),
+    order_by=("utm_campaign",),
+    partition_by="report_month",
 )
 SEND_MATCHES = Layout(
     record(visit_id=LONG, send_date=DATE, utm_campaign=TEXT, client_id=LONG, days_after=INT, revenue=DOUBLE),
@@ -42,12 +43,11 @@ def maintain_campaign_totals(
 
     def store(changed: DataFrame, batch: Batch) -> None:
         records.merge(changed, replacing=changed.select("report_month", *_RECORD_KEY), batch=batch)
-        months = changed.select("report_month").distinct()
-        affected = rows_matching(records.read(), months)
+        affected = rows_matching(records.read(), changed.select("report_month").distinct())
         totals = affected.groupBy("utm_campaign", "report_month").agg(
             F.count("*").alias("record_count"), *sums(*COUNTERS)
         )
-        target.merge(totals, replacing=months, batch=batch)
+        target.replace_partitions(totals)
 
     latest = campaign_rows(report, campaign_map).groupBy(*_RECORD_KEY).agg(*maxima(*COUNTERS))
     return each_batch(latest.withColumn("report_month", month_of("report_date")), progress_folder, store, "update")
