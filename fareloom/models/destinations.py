@@ -20,7 +20,7 @@ from fareloom.workspace import checkpoint
 
 # Added to a destination's number of links, so that a few links do not make a strong affinity.
 PRIOR_LINKS = 20
-# Affinities weaker than this are noise. As they add up to at most 1, this also bounds their number.
+# The model takes a weaker affinity for none, and leaves such destinations to be ranked by popularity.
 LEAST_AFFINITY = 0.01
 HOME_WEIGHT = 0.2
 POPULARITY_WEIGHT = 0.1

@@ -8,10 +8,10 @@ from fareloom.functions.dates import month_of, shift_date
 from fareloom.functions.numbers import is_decimal, maxima, sums
 from fareloom.operators.joins import rows_matching
 from fareloom.operators.mailings import campaign_rows
-from fareloom.operators.visits import filter_has_purchase, unique_visits, visit_revenue
+from fareloom.operators.visits import filter_has_purchase, visit_revenue
 from fareloom.schemas import COUNTERS, DATE, DOUBLE, INT, LONG, TEXT, record
 from fareloom.sources.tables import Batch, Layout, ParquetTable
-from fareloom.streaming.running import append_to, each_batch
+from fareloom.streaming.running import append_to, each_batch, first_arrivals
 
 _RECORD_KEY = ["utm_campaign", "report_date", "mailing_id", "variant_num"]
 _COUNTS = dict.fromkeys(COUNTERS, LONG)
@@ -69,16 +69,15 @@ def match_sends_to_purchases(
     `days` and `salts` shape the saved state, so they must stay the same for a progress folder.
     """
     sent_any = is_decimal("sent") & F.col("sent").rlike("^0*[1-9]")
+    sending = campaign_rows(report.where(sent_any), campaign_map).where(F.col("utm_campaign") != "")
     sends = (
-        campaign_rows(report.where(sent_any), campaign_map)
-        .where(F.col("utm_campaign") != "")
+        first_arrivals(sending, "utm_campaign", "report_date")
         .select("utm_campaign", F.col("report_date").alias("send_date"))
-        .distinct()
         .withColumn("days_after", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         .withColumn("visit_date", shift_date("send_date", F.col("days_after")))
     )
     tagged = filter_has_purchase(visits).join(campaign_map, "utm_campaign", "left_semi")
-    purchases = unique_visits(tagged, "utm_campaign", "visit_date", "client_id", visit_revenue().alias("revenue"))
-    salted = purchases.withColumn("salt", F.pmod(F.hash("visit_id"), F.lit(salts)))
+    purchases = tagged.select("visit_id", "utm_campaign", "visit_date", "client_id", visit_revenue().alias("revenue"))
+    salted = first_arrivals(purchases, "visit_id").withColumn("salt", F.pmod(F.hash("visit_id"), F.lit(salts)))
     return append_to(salted.join(sends, ["utm_campaign", "visit_date", "salt"]), target, progress_folder)

@@ -12,7 +12,7 @@ from fareloom.operators.purchases import explode_purchases, timed_purchases
 from fareloom.operators.visits import filter_has_purchase
 from fareloom.schemas import DOUBLE, LONG, TEXT, TIME, record
 from fareloom.sources.tables import Batch, Layout, ParquetTable
-from fareloom.streaming.running import append_to, each_batch, upsert_to
+from fareloom.streaming.running import append_to, each_batch, first_arrivals, upsert_to
 from fareloom.workspace import cached
 
 SESSION_GAP = timedelta(minutes=30)
@@ -34,7 +34,7 @@ PURCHASE_SESSIONS = Layout(
 def feed_purchases(visits: DataFrame, target: ParquetTable, progress_folder: str) -> DataStreamWriter:
     """Append each non-empty purchase id when it is first seen, and never again."""
     purchases = explode_purchases(visits).where(F.col("purchase_id") != "").select(*PURCHASE_FEED.schema.names)
-    return append_to(purchases.dropDuplicates(["purchase_id"]), target, progress_folder)
+    return append_to(first_arrivals(purchases, "purchase_id"), target, progress_folder)
 
 
 def maintain_hourly_revenue(visits: DataFrame, target: ParquetTable, progress_folder: str) -> DataStreamWriter:
@@ -79,7 +79,7 @@ def _purchase_events(visits: DataFrame) -> DataFrame:
     events = timed_purchases(filter_has_purchase(visits)).select(
         "visit_id", "purchase_no", "client_id", *filled("traffic_source"), "purchased_at", "revenue"
     )
-    return events.dropDuplicates(["visit_id", "purchase_no"])
+    return first_arrivals(events, "visit_id", "purchase_no")
 
 
 def _spans(events: DataFrame, gap: timedelta) -> DataFrame:

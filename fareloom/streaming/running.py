@@ -6,6 +6,7 @@ Each job returns a `DataStreamWriter`. `start` keeps it running, and `catch_up`
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -37,6 +38,16 @@ def read_arrivals(spark: SparkSession, inbox: str, schema: T.StructType, files_p
     return spark.readStream.schema(schema).options(**options).parquet(inbox)
 
 
+def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
+    """One row for each key, in the batch in which the key first appears.
+
+    On a stream, Spark does not thin out repeats before it shuffles them, so a hot key would fall to one task.
+    A first pass is therefore salted with the task that read the row, and leaves one repeat for each task.
+    """
+    salted = stream.withColumn("_reader", F.spark_partition_id())
+    return salted.dropDuplicates([*keys, "_reader"]).drop("_reader").dropDuplicates(keys)
+
+
 def each_batch(
     stream: DataFrame, progress_folder: str, store: Callable[[DataFrame, Batch], None], mode: str = "append"
 ) -> DataStreamWriter:

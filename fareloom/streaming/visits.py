@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from fareloom.operators.export_lines import classify_lines, clean_lines, is_bad, is_buying, typed_visits
-from fareloom.operators.orders import build_orders
+from fareloom.operators.orders import group_by_purchase, order_parts
+from fareloom.operators.visits import filter_has_purchase
 from fareloom.plans.layouts import quarantine_of
 from fareloom.schemas import DATE, EXPORT_LINE, KEYED_ORDER, LONG, TEXT, VISIT, extended, record
 from fareloom.sources.tables import Batch, Layout, ParquetTable
-from fareloom.streaming.running import each_batch, upsert_to
+from fareloom.streaming.running import each_batch, first_arrivals, upsert_to
 
 VISIT_LOG = Layout(
     record(line_id=LONG, export_date=DATE, **{field.name: field.dataType for field in VISIT}),
@@ -33,6 +34,7 @@ def ingest_lines(lines: DataFrame, target: ParquetTable, progress_folder: str) -
 def maintain_orders(visits: DataFrame, target: ParquetTable, progress_folder: str) -> DataStreamWriter:
     """Upsert the orders that each batch of visits touches.
 
-    The plan is that of the batch build: on a stream, its removal of copies and its merge keep state.
+    The steps are those of the batch build. On a stream, merging the parts keeps each order as state.
     """
-    return upsert_to(build_orders(visits), ["purchase_id"], target, progress_folder)
+    parts = order_parts(first_arrivals(filter_has_purchase(visits), "visit_id"))
+    return upsert_to(group_by_purchase(parts), ["purchase_id"], target, progress_folder)

@@ -81,6 +81,14 @@ def test_feed_remembers_ids_across_a_restart(deliver):
     assert values(table.read().where("visit_id = 2"), "revenue") == [2.0]
 
 
+def test_copies_read_by_different_tasks_count_once(tmp_path, deliver):
+    (tmp_path / "visits").mkdir()
+    for name in "abc":
+        pq.write_table(arrow_table(VISIT, [buyer(1)] * 50), tmp_path / "visits" / f"{name}.parquet")
+    table = deliver(purchases.maintain_hourly_revenue, purchases.HOURLY_REVENUE, visits=[buyer(1), buyer(2)])
+    assert values(table.read(), "purchase_count") == [2]
+
+
 def test_late_purchase_updates_its_hour(deliver):
     job = purchases.maintain_hourly_revenue, purchases.HOURLY_REVENUE
     deliver(*job, visits=[paid_at(1, 0), paid_at(2, 60)])
