@@ -4,10 +4,10 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
-from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
 
+from fareloom.catalog import ready_made_queries
 from fareloom.periods import Period
 from fareloom.plans.layouts import KEYED_ORDER_TABLE, MAILING_TABLE, VISIT_TABLE
 from fareloom.plans.mailing_loads import refresh_mailings
@@ -74,7 +74,7 @@ def _load_files(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder."""
-    resolve_name(f"fareloom.{options.name}")(spark, options.data).write.parquet(options.output)
+    ready_made_queries()[options.name](spark, options.data).write.parquet(options.output)
 
 
 def _visits(spark: SparkSession, options: argparse.Namespace) -> ParquetTable:
@@ -108,5 +108,10 @@ def _parser() -> argparse.ArgumentParser:
     for day in ("--first", "--last", "--export-date"):
         reload.add_argument(day, type=date.fromisoformat, required=True)
     command("load-files", _load_files, "exports", "visits", "dead-letters")
-    command("query", _query, "data", "output").add_argument("name", help="such as reports.sales.top_routes_by_month")
+
+    queries = ready_made_queries()
+    query = command("query", _query, "data", "output")
+    query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:29} {function.__doc__.splitlines()[0]}" for name, function in queries.items())
     return parser

@@ -44,5 +44,5 @@ def test_failed_file_fails_the_command(run, tmp_path, capsys):
 
 
 def test_query(spark, run, tmp_path, odd_data):
-    assert run("query", "output", f"--data={odd_data}", "steps.visits.load_progress") == 0
+    assert run("query", "output", f"--data={odd_data}", "load_progress") == 0
     assert values(spark.read.parquet(str(tmp_path / "output")), "next_start") == [date(2024, 10, 5)]

@@ -1,25 +1,12 @@
 """Every query that has an SQL definition returns what that definition gives in DuckDB."""
 
-import inspect
-from importlib import import_module
-from pkgutil import walk_packages
-
 import pytest
 
-import fareloom
+from fareloom.catalog import ready_made_queries
 from fareloom.definitions import defined_names, definition
 from tests.comparing import assert_matches_sql
 
-
-def defined_queries():
-    for found in walk_packages(fareloom.__path__, "fareloom."):
-        for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-            takes_data_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-            if takes_data_folder and function.__module__ == found.name and name in defined_names():
-                yield function
-
-
-QUERIES = list(defined_queries())
+QUERIES = [query for name, query in ready_made_queries().items() if name in defined_names()]
 WHOLE_QUERIES = [query for query in QUERIES if ".steps." not in query.__module__]
 
 
