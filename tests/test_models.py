@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fareloom.definitions import definition
 from fareloom.models import demand, destinations, open_rates, propensity, robots, segments, uplift
 from fareloom.schemas import REPORT
 from fareloom.sources.datasets import scan_table
-from tests.comparing import sql_rows
+from tests.comparing import assert_matches_sql, sql_rows
 from tests.samples import buyer, frame, lookups, report_row, values, visit, visits
 
 
@@ -178,6 +179,19 @@ def test_odd_rows_leave_no_gaps(spark, odd_data, query):
     assert len(result) > 0 and not result.isna().any(axis=None)
 
 
+@pytest.mark.parametrize(
+    ("query", "learned", "facts"),
+    [
+        (propensity.luggage_propensity, "score", "luggage_outcomes"),
+        (open_rates.mailing_open_model, "predicted_rate", "new_mailing_open_rates"),
+        (segments.client_segments, "segment", "buyer_traits"),
+        (demand.route_demand_forecast, "forecast", "route_week_bookings"),
+    ],
+)
+def test_columns_that_are_not_learned_match_their_sql(spark, odd_data, query, learned, facts):
+    assert_matches_sql(query(spark, odd_data).drop(learned), definition(facts), odd_data)
+
+
 @pytest.mark.parametrize("rows", [[], [buyer(1, date(2024, 9, 1))]])
 def test_models_cope_with_next_to_no_data(spark, rows):
     few, day = visits(spark, rows), date(2024, 9, 1)
