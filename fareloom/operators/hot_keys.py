@@ -15,6 +15,7 @@ from fareloom.workspace import checkpoint
 
 BLOCK = "block"
 SALT = "salt"
+MOST_SALTED_KEYS = 100_000
 
 
 def with_salt(rows: DataFrame, *spread_by: str) -> DataFrame:
@@ -33,6 +34,41 @@ def with_group_minimum(rows: DataFrame, keys: Sequence[str], column: str, name:
     return salted.join(least, [*keys, SALT]).drop(SALT)
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, size: str, spread_by: str, piece_rows: int = 1000
+) -> DataFrame:
+    """Inner join with a lookup that has one row per `key`, whose column `size` counts the rows with that key.
+
+    The rows of a large key are dealt by `spread_by` into pieces of about `piece_rows`, and only the lookup rows
+    of such keys are copied. Null is a key like any other. The lookup is read twice, so pass a stored one.
+
+    What is broadcast is a hash and a number for the `MOST_SALTED_KEYS` largest keys. Any other key holds less than
+    one in that many rows.
+    """
+    pieces = F.least(F.ceil(F.col(size) / piece_rows), F.lit(shuffle_partitions(rows.sparkSession)))
+    large_keys = F.broadcast(
+        lookup.where(F.col(size) > piece_rows)
+        .select(F.xxhash64(key).alias("_hash"), size)
+        .orderBy(F.desc(size), "_hash")
+        .limit(MOST_SALTED_KEYS)
+        .groupBy("_hash")
+        .agg(F.max(pieces).alias("_pieces"))
+    )
+
+    def with_pieces(side: DataFrame) -> DataFrame:
+        return side.withColumn("_hash", F.xxhash64(key)).join(large_keys, "_hash", "left").fillna({"_pieces": 1})
+
+    dealt = with_pieces(rows).withColumn("_piece", F.pmod(F.xxhash64(spread_by), "_pieces")).drop("_hash", "_pieces")
+    copied = (
+        with_pieces(lookup)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+        .drop("_hash", "_pieces")
+        .withColumnRenamed(key, "_key")
+    )
+    same_piece = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_piece") == F.col("_copy"))
+    return dealt.join(copied, same_piece).drop("_key", "_piece", "_copy")
+
+
 @dataclass(frozen=True)
 class Scan:
     """What `scan_groups` gathers for a row from the rows on one side of it."""

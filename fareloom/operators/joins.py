@@ -11,10 +11,14 @@ BROADCAST_LIMIT_BYTES = 16 * 2**20
 _SIZE = "coalesce(sum(octet_length(string(struct(*)))), 0)"
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows are within the limit for a broadcast."""
+    return rows.selectExpr(_SIZE).first()[0] <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """The rows, marked for broadcast if they are within the limit. Larger ones are joined by a shuffle."""
-    (size,) = rows.selectExpr(_SIZE).first()
-    return _marked(rows, size)
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -26,8 +30,4 @@ def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     size, *ranges = keys.selectExpr(_SIZE, *bounds).first()
     for field, ends in zip(keys.schema, ranges):
         rows = rows.where(F.col(field.name).between(*[F.lit(end).cast(field.dataType) for end in ends]))
-    return rows.join(_marked(keys, size), keys.columns, "left_semi")
-
-
-def _marked(rows: DataFrame, size: int) -> DataFrame:
-    return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
+    return rows.join(F.broadcast(keys) if size <= BROADCAST_LIMIT_BYTES else keys, keys.columns, "left_semi")

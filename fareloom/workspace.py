@@ -10,9 +10,10 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareloom.session import is_local
+from fareloom.session import is_local, overridden
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,6 +45,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `checkpoint`, for large results: written as Parquet, so that readers prune columns and know the size.
+
+    Spark releases the shuffle files behind the rows as soon as they are written.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, purpose)
+    with overridden(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that feed several writes within the block. A lost partition is computed again."""
