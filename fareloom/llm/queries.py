@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.llm.datasets import has_held_out_label, scan, training_labels
+from fareloom.llm.datasets import has_held_out_label, in_fold, scan, training_labels
 from fareloom.llm.decontamination import find_contamination
+from fareloom.llm.language_model import fit_language_model, score_texts
+from fareloom.llm.minhash import Similarity
 from fareloom.llm.mixing import Recipe, plan_mix
+from fareloom.llm.near_duplicates import near_duplicate_groups
+from fareloom.llm.passages import remove_repeated_passages
 from fareloom.llm.quality import fit_quality_model, score_quality
 from fareloom.llm.search import quantize, top_matches
 from fareloom.llm.token_counts import count_tokens
 from fareloom.llm.token_files import read_token_files, write_token_files
 from fareloom.llm.tokenizing import TokenizerFile
+from fareloom.llm.toxicity import fit_classifier_chain, score_categories
 from fareloom.sources.datasets import over_all_cores
 from fareloom.workspace import new_folder
 
@@ -38,7 +43,7 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exported_tokens(docs: DataFrame) -> DataFrame:
-    """Write token files to a new `folder` in the shared one, and read back each document's place and checksum."""
+    """Write token files to a new folder in the shared one, and read back each document's place and checksum."""
     folder = new_folder(docs.sparkSession, "token-files")
     write_token_files(docs, TokenizerFile.read(TRAINING_TOKENIZER), folder, END_OF_DOCUMENT)
     written = read_token_files(docs.sparkSession, folder, packed=True)
@@ -66,6 +71,45 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", has_held_out_label().alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that share four fifths of their word pairs, and the one that stays of each."""
+    return near_duplicate_groups(scan(spark, data_dir, "documents"), Similarity(shingle_words=2, percent=80))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of fifty words or more that an earlier one holds, exactly or nearly."""
+    return remove_repeated_passages(scan(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic. The chain first judges whether it is spam, as bad quality marks it."""
+    docs = _documents(spark, data_dir)
+    labels = training_labels(spark, data_dir).withColumn("spam", 1 - F.col("quality"))
+    scores = score_categories(docs, fit_classifier_chain(docs, labels, ["spam", "toxic"]))
+    return scores.select(
+        "doc_id",
+        (F.col("toxic") >= 0.5).alias("toxic"),
+        F.col("toxic").alias("toxic_score"),
+        F.col("spam").alias("spam_score"),
+        has_held_out_label().alias("held_out"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under word frequencies and under a language model, both without a tenth."""
+    docs, held_out = _documents(spark, data_dir), in_fold(0, folds=10)
+    model = fit_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes in which the sources weigh 1, 2, 3, 1, and so on."""
     plan = plan_mix(scan(spark, data_dir, "documents"), RECIPE)

@@ -1,7 +1,7 @@
 """Ways to run NumPy code over a table, with a bound on what any one task or the driver holds."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
@@ -21,21 +21,31 @@ _ROW_BYTES = 64
 _SUMS_PER_TASK = 8
 
 
-def id_and_text(docs: DataFrame) -> DataFrame:
-    """Just `doc_id` and `text`, with a null text as the empty one."""
-    return docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+def text_slices(*columns: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Cut rows of texts into chunks of about `size` bytes. No text is cut, so a chunk may exceed that by one row."""
+    lengths = sum(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) for texts in columns) + _ROW_BYTES
+    firsts = ragged.run_starts(ragged.offsets_of(lengths)[:-1] // size).tolist()
+    return map(slice, firsts, [*firsts[1:], len(lengths)])
 
 
-def text_slices(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Cut texts into chunks of about `size` bytes. No text is cut, so a chunk may exceed that by one text."""
-    lengths = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
-    firsts = ragged.run_starts(ragged.offsets_of(lengths)[:-1] // size).tolist()
-    return map(slice, firsts, [*firsts[1:], len(texts)])
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES, columns: Sequence[str] = ("text",)
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, in chunks whose text columns have about `size` bytes."""
+    return (batch[part] for batch in batches for part in text_slices(*batch.select(columns).columns, size=size))
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows, in chunks whose column `text` has about `size` bytes."""
-    return (batch[part] for batch in batches for part in text_slices(batch["text"], size))
+def map_chunks(
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Mapping[str, pa.Array | np.ndarray]],
+    schema: str,
+    size: int = CHUNK_BYTES,
+    columns: Sequence[str] = ("text",),
+) -> DataFrame:
+    """The rows that `compute` makes, column by column, from each chunk of `rows`."""
+    return rows.mapInArrow(
+        lambda batches: (pa.record_batch(compute(chunk)) for chunk in text_chunks(batches, size, columns)), schema
+    )
 
 
 def text_function(
@@ -44,7 +54,7 @@ def text_function(
     """A column function that gives `compute` chunks of texts, and takes one value per text from it."""
 
     def over_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts, size)])
+        return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts, size=size)])
 
     # Marked so that Spark does not copy the call into filters on its result, and run it twice.
     return F.arrow_udf(over_chunks, result_type).asNondeterministic()

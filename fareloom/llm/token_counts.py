@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.llm.tasks import id_and_text, text_chunks
+from fareloom.llm.documents import id_and_text
+from fareloom.llm.tasks import text_chunks
 from fareloom.llm.tokenizing import ENCODING_CHUNK_BYTES, Encoder, TokenizerFile
 from fareloom.operators.hot_keys import salted_join
 from fareloom.sources.filesystem import Folder

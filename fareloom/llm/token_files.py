@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareloom.llm import ragged
-from fareloom.llm.tasks import file_system, id_and_text, text_chunks
+from fareloom.llm.documents import id_and_text
+from fareloom.llm.tasks import file_system, text_chunks
 from fareloom.llm.tokenizing import ENCODING_CHUNK_BYTES, Encoder, TokenizerFile
 from fareloom.llm.words import byte_strings
 from fareloom.workspace import stored

@@ -53,10 +53,13 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
+    def letters(self) -> bytes:
+        """All words with nothing between them, and A to Z in lower case."""
+        return self.data.translate(bytes(range(256)).lower(), self.separators)
+
     def spellings(self) -> pa.Array:
-        """The bytes of each word, with A to Z in lower case."""
-        letters = self.data.translate(bytes(range(256)).lower(), self.separators)
-        return byte_strings(letters, ragged.offsets_of(self.ends - self.starts))
+        """The letters of each word."""
+        return byte_strings(self.letters(), ragged.offsets_of(self.ends - self.starts))
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's spelling, which is read eight bytes at a time."""
