@@ -22,8 +22,9 @@ from fareloom.llm.words import byte_strings
 ENCODING_CHUNK_BYTES = 4 * 2**20
 _MEMO_BYTES = 32 * 2**20
 
-# The first bytes, in UTF-8, of the white space outside ASCII.
-_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# The first byte of a special token, and those of the white space outside ASCII.
+_SPECIAL_LEAD = b"<"
+_WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
 # Steps of a tokenizer file that treat a text alike whether or not it is cut before a space that leads a word.
 _WORDWISE_NORMALIZERS = (
@@ -143,8 +144,10 @@ def _cut(texts: pa.Array, by_words: bool) -> tuple[pa.Array, np.ndarray]:
     is_cut = np.zeros(len(data) + 1, bool)
     if by_words:
         is_cut[:-2] = (data[:-1] == ord(" ")) & (data[1:] > ord(" "))
-        for lead in _WIDE_SPACE_LEADS:
+        for lead in _SPECIAL_LEAD + _WIDE_SPACE_LEADS:
             is_cut[:-2] &= data[1:] != lead
+    # A blank at the end of a text does not lead the first word of the next.
+    is_cut[text_starts - 1] = False
     is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut)
     return byte_strings(data, cuts), np.searchsorted(cuts, text_starts)
@@ -158,11 +161,16 @@ def _encodes_word_by_word(settings: dict) -> bool:
     def among(step: dict, known: Sequence[dict]) -> bool:
         return any(all(step.get(key) == value for key, value in other.items()) for other in known)
 
+    def survives_cuts(added: dict) -> bool:
+        content = added["content"].encode()
+        looks_around = added["lstrip"] or added["rstrip"] or added["single_word"]
+        return content.startswith(_SPECIAL_LEAD) and not looks_around and b" " not in content
+
     splitter, *later = steps("pre_tokenizer", "pretokenizers") or [{}]
     return (
         all(among(step, _WORDWISE_NORMALIZERS) for step in steps("normalizer", "normalizers"))
         and among(splitter, _WORD_SPLITTERS)
         and all(step["type"] == "ByteLevel" for step in later)
         and not settings["model"].get("dropout")
-        and not any(" " in added["content"] or added["lstrip"] or added["rstrip"] for added in settings["added_tokens"])
+        and all(map(survives_cuts, settings["added_tokens"]))
     )
