@@ -3,15 +3,12 @@
 The cache has a Parquet folder for each tokenizer digest, with a row (content_digest, n_tokens) for each text.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.llm.documents import id_and_text
-from fareloom.llm.tasks import text_chunks
-from fareloom.llm.tokenizing import ENCODING_CHUNK_BYTES, Encoder, TokenizerFile
+from fareloom.llm.tasks import map_chunks
+from fareloom.llm.tokenizing import ENCODING_CHUNK_BYTES, TokenizerFile
 from fareloom.operators.hot_keys import salted_join
 from fareloom.sources.filesystem import Folder
 from fareloom.workspace import stored
@@ -60,9 +57,10 @@ def _read_cache(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _encoded(texts: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
-        for chunk in text_chunks(batches, ENCODING_CHUNK_BYTES):
-            yield pa.record_batch({"content_digest": chunk["content_digest"], "n_tokens": encoder.count(chunk["text"])})
-
-    return texts.mapInArrow(count, _ENTRY)
+    encoder = tokenizer.encoder_per_worker(texts.sparkSession)
+    return map_chunks(
+        texts,
+        lambda chunk: {"content_digest": chunk["content_digest"], "n_tokens": encoder().count(chunk["text"])},
+        _ENTRY,
+        ENCODING_CHUNK_BYTES,
+    )

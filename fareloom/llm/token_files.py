@@ -41,6 +41,7 @@ def write_token_files(docs: DataFrame, tokenizer: TokenizerFile, folder: str, en
     order of their texts' hashes. An empty table gives a corpus without shards.
     """
     token_type = "<u2" if max(Encoder(tokenizer).greatest_id(), end_id) < 2**16 else "<u4"
+    encoder = tokenizer.encoder_per_worker(docs.sparkSession)
     # The partition that a row came from decides nothing but lets a mass of equal rows spread over several shards.
     order = ["doc_id", "text_hash", "origin"]
     in_order = (
@@ -55,7 +56,7 @@ def write_token_files(docs: DataFrame, tokenizer: TokenizerFile, folder: str, en
         if (first := next(chunks, None)) is not None:
             shard = TaskContext.get().partitionId()
             name = f"shard-{shard:06d}-{uuid.uuid4().hex}"
-            sizes = _write_shard(chain([first], chunks), Encoder(tokenizer), f"{folder}/{name}", token_type, end_id)
+            sizes = _write_shard(chain([first], chunks), encoder(), f"{folder}/{name}", token_type, end_id)
             yield pa.RecordBatch.from_pylist([{"shard": shard, "name": name, "token_type": token_type, **sizes}])
 
     shards = stored(in_order.select("doc_id", "text").mapInArrow(write, _SHARD), "token-shards")

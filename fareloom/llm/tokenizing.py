@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
+from pyspark.sql import SparkSession
 
 from fareloom.llm import ragged
 from fareloom.llm.tasks import text_slices
@@ -66,6 +67,18 @@ class TokenizerFile:
         """A name that changes with the file and with the version of the library that runs it."""
         return hashlib.sha256(f"{self.library} {version(self.library)}\n".encode() + self.content).hexdigest()
 
+    def encoder_per_worker(self, spark: SparkSession) -> Callable[[], "Encoder"]:
+        """A function for tasks, which gives all tasks of one Python worker the same encoder, and so the same memo."""
+        # A worker keeps its copy of a broadcast value from task to task, for as long as they use it.
+        slot = spark.sparkContext.broadcast([])
+
+        def encoder() -> Encoder:
+            if not slot.value:
+                slot.value.append(Encoder(self))
+            return slot.value[0]
+
+        return encoder
+
 
 class Encoder:
     """Encodes whole texts: no special tokens are added, and nothing is truncated or padded.
