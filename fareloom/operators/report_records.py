@@ -8,14 +8,13 @@ import operator
 import re
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareloom.functions.dates import parse_report_date, parse_report_time
 from fareloom.functions.numbers import is_decimal
 from fareloom.functions.text import or_empty, strip_literal
 from fareloom.operators.frames import computed_once, drop_columns
-from fareloom.operators.hot_keys import scan_groups, sum_before, value_before
 from fareloom.operators.joins import broadcast_if_small
 from fareloom.schemas import COUNTERS, REPORT, REPORT_HEADER
 from fareloom.workspace import checkpoint
@@ -28,7 +27,9 @@ VARIANT_COLUMN = "report_mailing_variant_num"
 
 # A doubled quote reads as the end of one quoted stretch and the start of the next.
 _QUOTED = '"[^"]*+"?+'
-_RECORD = rf'(?:\A{BYTE_ORDER_MARK})?+((?:[^"\r\n]++|{_QUOTED})++)'
+_STRETCH = rf'(?:[^"\r\n]++|{_QUOTED})'
+_RECORD = rf"(?:\A{BYTE_ORDER_MARK})?+({_STRETCH}++)"
+_HEADER_FACTS = ("header_width", "header_ok")
 
 
 def split_records(files: DataFrame, separator: str = ";") -> DataFrame:
@@ -39,48 +40,58 @@ def split_records(files: DataFrame, separator: str = ";") -> DataFrame:
     that one long file does not keep a single task busy.
     """
     listed = files.select("file_id", F.regexp_extract_all("file_text", F.lit(_RECORD)).alias("records"))
-    headed = listed.withColumn("header", split_fields(F.get("records", 0), separator)).withColumns(
-        {
-            "header_width": F.zeroifnull(F.array_size("header")),
-            "header_ok": F.col("header").eqNullSafe(F.split(F.lit(" ".join(REPORT_HEADER)), " ")),
-        }
-    )
-    records = headed.select(
-        "file_id", "header_width", "header_ok", F.posexplode_outer("records").alias("record_no", "record_text")
+    records = _with_header_facts(listed, F.get("records", 0), separator).select(
+        "file_id", *_HEADER_FACTS, F.posexplode_outer("records").alias("record_no", "record_text")
     )
     spread = records.fillna({"record_no": 0}).repartition("file_id", "record_no")
     return computed_once(spread, fields=split_fields(F.col("record_text"), separator))
 
 
-def cut_into_files(lines: DataFrame, lines_per_file: int) -> DataFrame:
-    """Regroup the lines of large reports into small ones, each with the header and whole records only.
+def split_blocks(blocks: DataFrame, separator: str = ";") -> DataFrame:
+    """What `split_records` gives, for files that were cut into blocks at separators. No task holds a whole file.
 
-    `lines` has the `file_id`, a sortable `position` and the `text` between two line feeds. A line feed is
-    inside a field if an odd number of quotes precedes it, and that field began in the last line with an
-    odd number of its own. A piece's `file_id` is that of its report, followed by `#` and its number.
+    A block has `file_id`, `file_bytes`, a sortable `position`, and a `text` of `n_bytes`. The separator at each cut
+    is left out, and so are one at the end of the file and a byte-order mark.
+
+    A record belongs to the block in which it begins. Two small summaries per block, run through in file order,
+    tell whether a block starts inside quotes, and then what number its first record has and how its last one ends.
     """
+    key, in_file = ["file_id", "position"], Window.partitionBy("file_id").orderBy("position")
     quotes = F.octet_length("text") - F.octet_length(strip_literal("text", '"'))
-    placed = scan_groups(
-        lines.where(F.col("text") != ""),
-        ["file_id"],
-        ["position"],
-        quotes_before=sum_before(quotes),
-        lines_before=sum_before(F.lit(1)),
-        odd_line=value_before(F.when(quotes % 2 == 1, F.col("position"))),
+    blocks = checkpoint(blocks.withColumn("quotes", quotes))
+    unread = F.col("file_bytes") - F.sum(F.col("n_bytes") + len(separator.encode())).over(in_file)
+    ends_in_separator = F.lead("position").over(in_file).isNull() & unread.isin(0, len(BYTE_ORDER_MARK.encode()))
+    starts = blocks.select(
+        *key,
+        (F.row_number().over(in_file) == 1).alias("is_first"),
+        ((F.sum("quotes").over(in_file) - F.col("quotes")) % 2 == 1).alias("in_quotes"),
+        F.when(ends_in_separator, separator).otherwise("").alias("ending"),
+    )
+
+    # The head of a block is the part that goes on with a record of an earlier one.
+    head = F.when(F.col("is_first"), "").when(F.col("in_quotes"), rf'[^"]*+"?+{_STRETCH}*+').otherwise(f"{_STRETCH}*+")
+    parted = (
+        blocks.join(broadcast_if_small(checkpoint(starts)), key)
+        .withColumn("text", F.concat("text", "ending"))
+        .withColumn("head", F.call_function("regexp_extract", F.col("text"), head, F.lit(0)))
+        .withColumn("own", F.substr("text", F.length("head") + 1))
     )
-    pieces = (
-        placed.groupBy("file_id", F.expr("if(quotes_before % 2 = 1, odd_line, position)"))
-        .agg(F.min("lines_before").alias("lines_before"), _joined_lines())
-        .groupBy("file_id", F.floor(F.col("lines_before") / lines_per_file).alias("piece"))
-        .agg(_joined_lines())
-        .withColumn("first_record", F.regexp_extract("text", _RECORD, 1))
+    own_records = F.regexp_count(F.concat("own", F.lit(separator)), F.lit(_RECORD))
+    summaries = parted.select(
+        *key,
+        "head",
+        F.when(F.col("is_first") | (F.col("own") != ""), own_records).alias("n_records"),
+        F.when(F.col("is_first"), F.regexp_extract("own", _RECORD, 1)).alias("opening"),
     )
-    pieces = checkpoint(pieces.where(F.col("first_record") != ""))
-    heads = pieces.groupBy("file_id").agg(F.min(F.struct("piece", "first_record")).alias("head"))
-    header = F.when(F.col("piece") > F.col("head.piece"), F.col("head.first_record"))
-    return pieces.join(broadcast_if_small(checkpoint(heads)), "file_id").select(
-        F.concat_ws("#", "file_id", "piece").alias("file_id"), F.concat_ws("\n", header, "text").alias("file_text")
+    joined = parted.join(broadcast_if_small(checkpoint(_block_ends(summaries, separator))), key)
+
+    records = F.regexp_extract_all(F.concat("own", "tail"), F.lit(_RECORD))
+    numbered = (
+        joined.select("file_id", *_HEADER_FACTS, "first_no", F.posexplode_outer(records).alias("place", "record_text"))
+        .where("record_text IS NOT NULL OR first_no = 0")
+        .selectExpr("file_id", *_HEADER_FACTS, "int(first_no + zeroifnull(place)) AS record_no", "record_text")
     )
+    return computed_once(numbered, fields=split_fields(F.col("record_text"), separator))
 
 
 def split_fields(record: Column, separator: str = ";") -> Column:
@@ -128,8 +139,31 @@ def has_bad_counter() -> Column:
     return reduce(operator.or_, [(or_empty(name) != "") & ~is_decimal(name) for name in COUNTERS.values()])
 
 
-def _joined_lines() -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct("lines_before", "text")))["text"], "\n").alias("text")
+def _block_ends(summaries: DataFrame, separator: str) -> DataFrame:
+    """For each block in which records begin: its `first_no`, the `tail` of its last record, and its file's header."""
+    in_file = Window.partitionBy("file_id").orderBy("position")
+    earlier_records = F.sum("n_records").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    same_record = Window.partitionBy("file_id", "first_no").orderBy("position")
+    heads = F.collect_list(F.concat(F.lit(separator), "head"))
+    whole_frame = same_record.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ends = (
+        summaries.withColumn("first_no", F.zeroifnull(earlier_records))
+        .withColumn("rest", F.array_join(heads.over(whole_frame), ""))
+        .withColumn("tail", F.lead("rest", default="").over(in_file))
+        .withColumn("first_record", F.first(F.concat("opening", F.expr("if(n_records = 1, tail, '')"))).over(in_file))
+        .where(F.isnotnull("n_records"))
+    )
+    headed = _with_header_facts(ends, F.nullif("first_record", F.lit("")), separator)
+    return headed.select("file_id", "position", "first_no", "tail", *_HEADER_FACTS)
+
+
+def _with_header_facts(rows: DataFrame, header: Column, separator: str) -> DataFrame:
+    return rows.withColumn("header", split_fields(header, separator)).withColumns(
+        {
+            "header_width": F.zeroifnull(F.array_size("header")),
+            "header_ok": F.col("header").eqNullSafe(F.split(F.lit(" ".join(REPORT_HEADER)), " ")),
+        }
+    )
 
 
 def _value_fault() -> Column:

@@ -1,64 +1,117 @@
 """The raw files that the web analytics and mailing services export, once they have been downloaded."""
 
+import re
+from collections.abc import Iterator, Sequence
 from datetime import date
+from itertools import pairwise
+from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.operators.frames import empty_frame
-from fareloom.operators.report_records import cut_into_files, split_records
+from fareloom.operators.report_records import split_blocks
 from fareloom.schemas import DATE, INT, LONG, TEXT, record
 
+# A folder or file, or several of them.
+Paths = str | Sequence[str]
+
 # Where a line stands in its export. Positions sort like the lines do, with `part-9` before `part-10`.
 LINE_POSITION = record(name_length=INT, file_name=TEXT, split_start=LONG, sequence=LONG)
-_FILE_LINE = record(export_date=DATE, file_id=TEXT, line_id=LINE_POSITION, line_text=TEXT)
+DATED_FOLDER = r"/export_date=([\d-]+)/[^/]*$"
+REPORT_BLOCK_BYTES = 2**20
 
-# A generous size for a report record, from which the lines per piece of a large file follow.
-_LONG_LINE_BYTES = 4096
 
+def scan_export_parts(spark: SparkSession, paths: Paths, export_date: date | None = None) -> DataFrame:
+    """The lines of tab-separated export files.
 
-def scan_export_parts(spark: SparkSession, folder: str, only_export: date | None = None) -> DataFrame:
-    """The lines of the tab-separated files in `<folder>/export_date=<day>/`.
+    Give either a folder laid out as `export_date=<day>/<file>`, in which `export_date` picks one export, or the files
+    or flat folder of one export together with its `export_date`.
 
-    The columns are `export_date`, `file_id` (the file's name up to its first dot), `line_id` (a
-    `LINE_POSITION`) and `line_text`. Only a line feed ends a line. Large files are split between tasks.
+    The columns are `export_date`, `file_id` (the file's name), `line_id` (a `LINE_POSITION`) and `line_text`. Only a
+    line feed ends a line. Large files are split between tasks.
     """
-    lines = spark.read.text(folder, lineSep="\n")
+    lines = _read_lines(spark, paths, export_date)
     if "export_date" not in lines.columns:
-        if lines.inputFiles():
-            raise ValueError(f"Export files must lie in {folder}/export_date=<day>/")
-        return empty_frame(spark, _FILE_LINE)
-    if only_export:
-        lines = lines.where(F.col("export_date") == only_export)
+        lines = lines.withColumn("export_date", F.lit(export_date))
+    elif export_date:
+        lines = lines.where(F.col("export_date") == export_date)
+    name = file_name()
+    # A task reads a split from front to back, so the increasing id orders the lines within it.
+    position = F.struct(F.length(name), name, "_metadata.file_block_start", F.monotonically_increasing_id())
     return lines.select(
         F.col("export_date").cast(DATE),
-        F.substring_index("_metadata.file_name", ".", 1).alias("file_id"),
-        _line_position().alias("line_id"),
+        name.alias("file_id"),
+        position.cast(LINE_POSITION).alias("line_id"),
         F.col("value").alias("line_text"),
     )
 
 
-def scan_report_csv(
-    spark: SparkSession, folder: str, separator: str = ";", whole_file_bytes: int = 32 * 2**20
-) -> DataFrame:
-    """The records of all UTF-8 report files under the folder, as `split_records` gives them.
+def list_export_parts(spark: SparkSession, paths: Paths, export_date: date | None = None) -> list[tuple[date, str]]:
+    """The `export_date` and `file_id` of each file that `scan_export_parts` reads, also of those without a line."""
+    lines, parts = _read_lines(spark, paths, export_date), []
+    is_dated = "export_date" in lines.columns
+    for file in lines.inputFiles():
+        day = date.fromisoformat(re.search(DATED_FOLDER, file)[1]) if is_dated else export_date
+        if export_date in (None, day):
+            parts.append((day, unquote(file.rpartition("/")[2])))
+    if len(set(parts)) < len(parts):
+        raise ValueError("The files of one export must have different names")
+    return sorted(parts)
+
+
+def file_name() -> Column:
+    """The name of the file that a row of a scan comes from."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
-    `file_id` is the file's path. A file of up to `whole_file_bytes` is read in one piece. Larger ones are
-    read by many tasks and cut at line feeds between records, which costs further shuffles.
-    A file whose records end in bare carriage returns cannot be cut, and must fit in a task.
+
+def scan_report_csv(spark: SparkSession, paths: Paths, separator: str = ";") -> DataFrame:
+    """The records of all UTF-8 report files under the paths, as `split_records` gives them. `file_id` is the path.
+
+    Files are cut between tasks at field separators, not at line ends. That works alike for CR, LF, CRLF and any mix
+    of them, and it keeps the line breaks inside quoted fields as they are.
     """
-    path, is_small = F.col("_metadata.file_path").alias("file_id"), F.col("_metadata.file_size") <= whole_file_bytes
-    whole = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).where(is_small)
-    files = whole.select(path, F.col("value").alias("file_text"))
-    large = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(~is_small)
-    if not large.isEmpty():
-        lines = large.select(path, _line_position().alias("position"), F.col("value").alias("text"))
-        files = files.union(cut_into_files(lines, max(1, whole_file_bytes // _LONG_LINE_BYTES)))
-    return split_records(files, separator)
+    pieces = spark.read.text(_listed(paths), lineSep=separator, recursiveFileLookup=True)
+    pieces = pieces.select("_metadata.file_path", "_metadata.file_block_start", "_metadata.file_size", "value")
+    return split_blocks(_joined_into_blocks(pieces, separator, REPORT_BLOCK_BYTES), separator)
 
 
-def _line_position() -> Column:
-    # A task reads a split from front to back, so the increasing id orders the lines within it.
-    name = F.col("_metadata.file_name")
-    parts = F.struct(F.length(name), name, "_metadata.file_block_start", F.monotonically_increasing_id())
-    return parts.cast(LINE_POSITION)
+def _read_lines(spark: SparkSession, paths: Paths, export_date: date | None) -> DataFrame:
+    lines = spark.read.text(_listed(paths), lineSep="\n")
+    if not export_date and "export_date" not in lines.columns and lines.inputFiles():
+        raise ValueError(f"Give the export_date of {paths}, or lay its files out as export_date=<day>/<file>")
+    return lines
+
+
+def _listed(paths: Paths) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
+
+
+def _joined_into_blocks(pieces: DataFrame, separator: str, block_bytes: int) -> DataFrame:
+    """Join the pieces of each split again as they are read, into blocks of about `block_bytes`."""
+
+    # Defined here so that it is shipped whole, and executors need not have this package installed.
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def block() -> pa.RecordBatch:
+            path, start, size = split
+            row = {"file_id": path, "file_bytes": size, "position": [start, number], "text": glue.join(held)}
+            return pa.RecordBatch.from_pylist([row])
+
+        glue, split, held, number = separator.encode(), None, [], 0
+        for batch in filter(len, batches):
+            *origin, values = batch.columns
+            changes = [pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False) for column in origin]
+            for first, end in pairwise([0, *np.flatnonzero(np.any(changes, axis=0)) + 1, len(batch)]):
+                next_split = [column[first].as_py() for column in origin]
+                if held and (next_split != split or sum(map(len, held)) >= block_bytes):
+                    yield block()
+                    held, number = [], number + 1
+                run = pa.ListArray.from_arrays([first, end], values.cast(pa.binary()))
+                split, held = next_split, [*held, pc.binary_join(run, glue)[0].as_py()]
+        if held:
+            yield block()
+
+    blocks = pieces.mapInArrow(join, "file_id string, file_bytes bigint, position array<bigint>, text binary")
+    return blocks.withColumns({"n_bytes": F.length("text"), "text": F.make_valid_utf8(F.col("text").cast(TEXT))})

@@ -10,8 +10,10 @@ from pyspark.sql import types as T
 from fareloom.operators.export_lines import classify_lines, clean_lines, is_good, typed_visits
 from fareloom.operators.report_records import split_records
 from fareloom.schemas import DATE, DOUBLE, EXPORT_LINE, LONG, TEXT, TIME, VISIT
+from fareloom.session import overridden
+from fareloom.sources import exports
 from fareloom.sources.datasets import TABLES
-from tests.samples import buyer, export_line, frame
+from tests.samples import buyer, export_line, frame, write_report
 
 
 def require(condition):
@@ -83,7 +85,7 @@ def test_corrupted_export_lines(spark):
     assert 1000 < len(expected) < 5000
 
 
-def test_report_records_equal_those_of_a_csv_writer(spark):
+def test_report_records_equal_those_of_a_csv_writer(spark, tmp_path, monkeypatch):
     draw = random.Random(12)
 
     def field():
@@ -100,3 +102,12 @@ def test_report_records_equal_those_of_a_csv_writer(spark):
         files.append((file_id, text.getvalue()))
     records = split_records(frame(spark, TABLES["report_files"], files))
     assert sorted(records.select("file_id", "record_no", "fields").collect()) == expected
+
+    # The same texts as files, some without their last line end, cut into splits and blocks of a few bytes.
+    for file_id, text in files:
+        write_report(tmp_path, "\ufeff" * (file_id % 3 == 0) + text.rstrip("\r\n" * (file_id % 2)), str(file_id))
+    monkeypatch.setattr(exports, "REPORT_BLOCK_BYTES", 8)
+    sizes = {"files.maxPartitionBytes": 40, "files.maxPartitionNum": 4, "execution.arrow.maxRecordsPerBatch": 3}
+    with overridden(spark, {f"spark.sql.{name}": size for name, size in sizes.items()}):
+        records = exports.scan_report_csv(spark, str(tmp_path))
+    assert sorted(records.selectExpr("int(split_part(file_id, '/', -1))", "record_no", "fields").collect()) == expected
