@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fareloom.periods import Period
 from fareloom.schemas import DATE, TEXT, TIME
@@ -74,6 +76,12 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return pad_to_schema(spark.range(1).select(), schema).where("false")
 
 
+def literal_rows(spark: SparkSession, schema: T.StructType, rows: Sequence[tuple]) -> DataFrame:
+    """A few rows that are at hand, such as a list of files, in a form that needs no Python worker."""
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def newest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """One row per key: that with the greatest `version` columns, null being the oldest.
 

@@ -110,15 +110,16 @@ def order_parts(
     )
 
 
-def group_by_purchase(parts: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
-    """Merge parts into one order per whole purchase id, whichever visits they come from."""
+def group_by_purchase(parts: DataFrame, categories: Sequence[str] = CATEGORIES, **more: Column) -> DataFrame:
+    """Merge parts into one order per whole purchase id, whichever visits they come from. `more` adds aggregates."""
+    others = [value.alias(name) for name, value in {"first_route": F.min("first_route"), **more}.items()]
     key, route = split_purchase_key("purchase_id"), split_route(or_empty("first_route.route"))
     orders = (
         parts.groupBy("purchase_id")
-        .agg(*maxima(*MAX_ATTRIBUTES), *sums(*categories), F.min("first_route").alias("first_route"))
+        .agg(*maxima(*MAX_ATTRIBUTES), *sums(*categories), *others)
         .withColumns({"PaymentID": key.payment_id, "PNR": key.pnr, "LastName": key.last_name, **route._asdict()})
     )
-    return select_fields(orders, ["purchase_id", *order_schema(categories).names])
+    return select_fields(orders, ["purchase_id", *order_schema(categories).names, *more])
 
 
 def _first_route(alignment: Alignment) -> Column:

@@ -22,6 +22,11 @@ class Period(NamedTuple):
         """The days from `since` that are over on `as_of`, which itself is still incomplete."""
         return cls(since, as_of - timedelta(days=1))
 
+    @classmethod
+    def pending(cls, last_loaded: date | None, as_of: date, initial_date: date = VISIT_HISTORY_START) -> "Period":
+        """The complete days after the last loaded one, or from `initial_date` if nothing is loaded."""
+        return cls.before(as_of, last_loaded + timedelta(days=1) if last_loaded else initial_date)
+
     @property
     def is_empty(self) -> bool:
         return self.last < self.first

@@ -1,6 +1,7 @@
 """How the tables that the batch jobs maintain are stored."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import types as T
 
 from fareloom.schemas import COUNTERS, DATE, INT, KEYED_ORDER, LONG, MAILING, ORDER, TEXT, VISIT, extended, record
 from fareloom.sources.exports import LINE_POSITION
@@ -19,9 +20,23 @@ LINE_QUARANTINE = Layout(
     order_by=("line_id",),
     partition_by="export_date",
 )
+# The visits whose newest merged version has no purchase, so that an older export cannot bring them back.
+WITHDRAWALS = Layout(record(visit_id=LONG, export_date=DATE), order_by=("visit_id",), partition_by="export_date")
 
 ORDER_TABLE = Layout(ORDER, order_by=("visitID",), ordered_across_files=True)
 KEYED_ORDER_TABLE = Layout(KEYED_ORDER, order_by=("visitID",), ordered_across_files=True)
+# Which stored visits list or once listed each purchase id. The bucket is a hash of that id.
+PURCHASE_INDEX = Layout(
+    record(purchase_id=TEXT, visit_id=LONG, visit_date=DATE, bucket=LONG),
+    order_by=("purchase_id",),
+    partition_by="bucket",
+)
+ORDER_HISTORY = Layout(
+    T.StructType([*record(purchase_id=TEXT, version_no=INT, valid_from=DATE, valid_to=DATE), *ORDER]),
+    order_by=("visitID",),
+    partition_by="valid_from",
+    ordered_across_files=True,
+)
 
 MAILING_TABLE = Layout(MAILING, order_by=("date", "mailing_id"), ordered_across_files=True)
 COUNTER_KEY = ("report_date", "mailing_id", "variant_num")
@@ -40,6 +55,16 @@ def quarantine_of(table: ParquetTable, layout: Layout) -> ParquetTable:
     return ParquetTable(table.spark, f"{table.path}/quarantine", layout)
 
 
+def withdrawals_of(visits: ParquetTable) -> ParquetTable:
+    """The table that remembers which visits were merged without a purchase."""
+    return ParquetTable(visits.spark, f"{visits.path}/withdrawals", WITHDRAWALS)
+
+
+def purchase_index_of(visits: ParquetTable) -> ParquetTable:
+    """The table that leads from a purchase id to its visits."""
+    return ParquetTable(visits.spark, f"{visits.path}/purchases", PURCHASE_INDEX)
+
+
 def new_table(spark: SparkSession, purpose: str, layout: Layout) -> ParquetTable:
     """An empty table in the shared folder."""
     return ParquetTable(spark, new_folder(spark, purpose), layout)

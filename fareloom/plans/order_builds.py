@@ -5,64 +5,91 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.operators.frames import conform_schema, rename_positional
-from fareloom.operators.joins import rows_matching
+from fareloom.operators.frames import conform_schema, rename_positional, select_fields
 from fareloom.operators.orders import Alignment, build_orders, group_by_purchase, order_parts
+from fareloom.operators.purchases import explode_purchases, filter_has_pnr
 from fareloom.operators.visits import newest_versions
 from fareloom.periods import VISIT_HISTORY
-from fareloom.plans.layouts import KEYED_ORDER_TABLE, ORDER_TABLE, new_table
+from fareloom.plans.layouts import KEYED_ORDER_TABLE, ORDER_TABLE, new_table, purchase_index_of
 from fareloom.plans.visit_loads import apply_visit_changes, load_visits, visit_changes
 from fareloom.schemas import ORDER
 from fareloom.sources.database import Database
 from fareloom.sources.datasets import scan_table
+from fareloom.sources.exports import Paths
 from fareloom.sources.tables import ParquetTable
 from fareloom.workspace import checkpoint
 
+PUBLISHED_ORDERS = "orders"
+INDEX_BUCKETS = 32
+
 
 def rebuild_orders(visits: ParquetTable, orders: ParquetTable, alignment: Alignment = Alignment.COUNTER) -> None:
     """Replace the order table from the newest version of every stored visit.
 
-    Nothing happens if it was built the same way from this very state of the visits.
+    Nothing happens if it was built or merged the same way from this very state of the visits.
     """
-    source = f"{visits.fingerprint()} by {alignment.value}"
+    source = _state_of(visits, alignment.value)
     if orders.built_from != source:
         orders.replace(group_by_purchase(order_parts(newest_versions(visits.read()), alignment)), source)
 
 
 def weekly_refresh(
-    export_folder: str, visits: ParquetTable, orders: ParquetTable, as_of: date, only_export: date | None = None
+    exports: Paths,
+    visits: ParquetTable,
+    orders: ParquetTable,
+    as_of: date,
+    export_date: date | None = None,
+    database: Database | None = None,
 ) -> None:
-    """The weekly job: append the new buying visits, then rebuild the orders.
+    """The weekly job: append the new buying visits, rebuild the orders, and publish them if given a database.
 
-    After a stop between the two, a retry finds no day pending and goes straight to the orders.
+    After a stop, a retry finds the finished steps done and goes straight to the next.
     """
-    load_visits(export_folder, visits, as_of, only_export=only_export)
+    load_visits(exports, visits, as_of, export_date=export_date)
     rebuild_orders(visits, orders)
+    if database:
+        publish_orders(orders, database)
+
+
+def publish_orders(orders: ParquetTable, database: Database) -> None:
+    """Put the 33 columns of the stored orders in place of the database table `orders`."""
+    database.publish(select_fields(orders.read(), ORDER.names), PUBLISHED_ORDERS)
 
 
 def merge_orders(
-    export_folder: str, visits: ParquetTable, orders: ParquetTable, as_of: date, only_export: date | None = None
+    exports: Paths,
+    visits: ParquetTable,
+    orders: ParquetTable,
+    as_of: date,
+    export_date: date | None = None,
+    alignment: Alignment = Alignment.COUNTER,
+    buckets: int = INDEX_BUCKETS,
 ) -> DataFrame:
     """Merge exports into the visits, and recompute only the orders that the changed visits name.
 
     `orders` must have the `purchase_id` column. Returns each recomputed `purchase_id` with its
     `merge_status`: 'inserted', 'updated', 'unchanged' or 'deleted'.
+
+    An index in `buckets` parts leads to the days and ids of the other visits of these orders. It and the orders are
+    first rebuilt if they lag behind the visits, as after an import, a reload or a stopped merge.
     """
-    stored = visits.read()
-    changes = visit_changes(export_folder, visits, as_of, only_export)
-    replaced = rows_matching(stored, changes.select("visit_id"))
-    touched = checkpoint(_listed_ids(replaced).union(_listed_ids(changes)).select("purchase_id").distinct())
-
-    # An order may also have parts in visits that did not change. The history is searched by ids alone, and
-    # only the visits found are then read with their arrays.
-    sharing = rows_matching(_listed_ids(stored), touched).join(changes, "visit_id", "left_anti")
-    unchanged = rows_matching(stored, checkpoint(sharing.select("visit_id")))
-    current = newest_versions(unchanged).unionByName(changes)
-    recomputed = checkpoint(group_by_purchase(order_parts(current)).join(touched, "purchase_id", "left_semi"))
-
-    # Orders go first: a retry after a stop still needs the old visits to find the orders they named.
-    previous = orders.merge(recomputed, replacing=touched)
-    apply_visit_changes(changes, visits)
+    index = purchase_index_of(visits)
+    rebuild_orders(visits, orders, alignment)
+    if index.built_from != _state_of(visits, buckets):
+        index.replace(_listings(visits.read(), buckets), _state_of(visits, buckets))
+
+    changes = visit_changes(exports, visits, as_of, export_date)
+    added, dropped = _listings(changes, buckets), _listings(apply_visit_changes(changes, visits), buckets)
+    touched = checkpoint(added.union(dropped).select("bucket", "purchase_id").distinct())
+    known = checkpoint(select_fields(index.matching(touched), added.columns))
+    unknown = index.append(added.subtract(known), built_from=_state_of(visits, buckets))
+
+    sharing = newest_versions(visits.matching(known.union(unknown).select("visit_date", "visit_id")))
+    parts = order_parts(sharing, alignment).join(touched, "purchase_id", "left_semi")
+    recomputed = checkpoint(group_by_purchase(parts))
+    # An order lies under the id of one of its visits, so new orders need no search and old ones a narrow one.
+    stored_as = known.select(F.col("visit_id").alias("visitID"), "purchase_id")
+    previous = orders.merge(recomputed, replacing=stored_as, built_from=_state_of(visits, alignment.value))
     return _merge_statuses(previous, recomputed)
 
 
@@ -93,11 +120,17 @@ def orders_database_load(spark: SparkSession, data_dir: str, database: Database
     """Publish the order table as the database table `orders`, and return it as read back."""
     orders = build_orders(scan_table(spark, data_dir, "visits")).drop("purchase_id")
     database = database or Database.of_session(spark)
-    return database.publish(orders, "orders", split_by=("purchaseDate", VISIT_HISTORY))
+    return database.publish(orders, PUBLISHED_ORDERS, split_by=("purchaseDate", VISIT_HISTORY))
+
+
+def _state_of(visits: ParquetTable, method: object) -> str:
+    return f"{visits.fingerprint()} by {method}"
 
 
-def _listed_ids(visits: DataFrame) -> DataFrame:
-    return visits.select("visit_id", F.explode("purchase_id").alias("purchase_id"))
+def _listings(visits: DataFrame, buckets: int) -> DataFrame:
+    """Rows of the purchase index. An id without a booking code, such as the empty one, never makes an order."""
+    bucket = F.pmod(F.xxhash64("purchase_id"), F.lit(buckets)).alias("bucket")
+    return filter_has_pnr(explode_purchases(visits)).select("purchase_id", "visit_id", "visit_date", bucket)
 
 
 def _merge_statuses(previous: DataFrame, recomputed: DataFrame) -> DataFrame:

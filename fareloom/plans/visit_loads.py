@@ -1,21 +1,25 @@
 """Load raw visit exports into the stored table of buying visits.
 
-Every job here reads the export once, and keeps its bad lines, with their raw text, in the target's quarantine.
+Every job here reads the export once, and keeps its bad lines, with their raw text, in a quarantine. `exports` and
+`export_date` are those of `scan_export_parts`: a folder of dated exports, or plain files with their date.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.operators.export_lines import classify_lines, clean_lines, is_bad, is_buying, is_good, typed_visits
-from fareloom.operators.frames import empty_frame, pad_to_schema
-from fareloom.operators.visits import filter_has_purchase, newest_versions
+from fareloom.operators.frames import empty_frame, literal_rows, pad_to_schema, select_fields
+from fareloom.operators.visits import filter_has_purchase, has_purchase, newest_versions
 from fareloom.periods import VISIT_HISTORY_START, Period
-from fareloom.plans.layouts import LINE_QUARANTINE, quarantine_of
-from fareloom.sources.exports import scan_export_parts
+from fareloom.plans.dead_letters import EXPORT_FILE, clear_dead_letters, write_dead_letter
+from fareloom.plans.layouts import LINE_QUARANTINE, quarantine_of, withdrawals_of
+from fareloom.schemas import VISIT
+from fareloom.sources.database import Database
+from fareloom.sources.exports import Paths, list_export_parts, scan_export_parts
 from fareloom.sources.tables import ParquetTable
 from fareloom.workspace import cached, checkpoint
 
@@ -29,62 +33,117 @@ def import_history(visits: DataFrame, target: ParquetTable) -> None:
 
 def pending_days(target: ParquetTable, as_of: date, initial_date: date = VISIT_HISTORY_START) -> Period:
     """The complete days after the last stored one, or from `initial_date` if nothing is stored."""
-    stored = target.partitions()
-    return Period.before(as_of, date.fromisoformat(stored[-1]) + timedelta(days=1) if stored else initial_date)
+    return Period.pending(max(map(date.fromisoformat, target.partitions()), default=None), as_of, initial_date)
+
+
+def buying_within(period: Period) -> Column:
+    """Whether a classified line is one that a load of these days takes."""
+    return is_buying() & F.col("visit_date").between(period.first, period.last)
 
 
 def load_visits(
-    export_folder: str,
+    exports: Paths,
     target: ParquetTable,
     as_of: date,
     initial_date: date = VISIT_HISTORY_START,
-    only_export: date | None = None,
+    export_date: date | None = None,
 ) -> DataFrame:
     """The weekly load: append the buying visits of the pending days, and return them as stored.
 
     The append counts whole or not at all, so a stopped run leaves its days pending and a repeated run adds
-    nothing. When no day is pending, nothing is read. `only_export` reads just the export of that day.
+    nothing. When no day is pending, nothing is read.
     """
     period = pending_days(target, as_of, initial_date)
     if period.is_empty:
         return empty_frame(target.spark, target.layout.schema)
-    with _lines_to_load(export_folder, target, _buying_within(period), only_export) as lines:
+    with _lines_to_load(exports, export_date, quarantine_of(target, LINE_QUARANTINE), buying_within(period)) as lines:
         return target.append(typed_visits(lines))
 
 
-def reload_days(export_folder: str, target: ParquetTable, period: Period, only_export: date | None = None) -> None:
+def load_visits_into_database(
+    exports: Paths,
+    database: Database,
+    table: str,
+    quarantine: ParquetTable,
+    dead_letter_folder: str,
+    as_of: date,
+    initial_date: date = VISIT_HISTORY_START,
+    export_date: date | None = None,
+) -> None:
+    """The weekly load for a database table, which says itself what days are pending, and is created if missing.
+
+    If the database refuses the rows, none of them is added: their lines are saved in `dead_letter_folder`, and the
+    error is raised. A retry that succeeds takes them off that list.
+    """
+    spark = quarantine.spark
+    database.create_if_missing(empty_frame(spark, VISIT), table)
+    period = Period.pending(database.greatest(spark, table, "visit_date"), as_of, initial_date)
+    if period.is_empty:
+        return
+    files = literal_rows(spark, EXPORT_FILE, list_export_parts(spark, exports, export_date))
+    with _lines_to_load(exports, export_date, quarantine, buying_within(period), keep_text=True) as lines:
+        try:
+            database.append(select_fields(typed_visits(lines), VISIT.names), table)
+        except Exception:
+            write_dead_letter(lines, dead_letter_folder, replacing=files)
+            raise
+    clear_dead_letters(files, dead_letter_folder)
+
+
+def reload_days(exports: Paths, target: ParquetTable, period: Period, export_date: date | None = None) -> None:
     """Put the export's buying visits in place of all stored rows of these days. Other days stay untouched."""
-    with _lines_to_load(export_folder, target, _buying_within(period), only_export) as lines:
+    with _lines_to_load(exports, export_date, quarantine_of(target, LINE_QUARANTINE), buying_within(period)) as lines:
         target.replace_partitions(typed_visits(lines), also=period.days())
 
 
-def visit_changes(export_folder: str, target: ParquetTable, as_of: date, only_export: date | None = None) -> DataFrame:
-    """The newest exported version of each visit dated before `as_of`. One without purchases is withdrawn."""
-    with _lines_to_load(export_folder, target, is_good() & (F.col("visit_date") < as_of), only_export) as lines:
-        return checkpoint(typed_visits(newest_versions(lines)))
+def visit_changes(
+    exports: Paths, target: ParquetTable, as_of: date, export_date: date | None = None, exported_by: date = date.max
+) -> DataFrame:
+    """The newest exported version of each visit dated before `as_of`. One without purchases is withdrawn.
 
+    A version is left out if the target has the visit, or its withdrawal, from a later export.
+    """
+    quarantine, wanted = quarantine_of(target, LINE_QUARANTINE), is_good() & (F.col("visit_date") < as_of)
+    with _lines_to_load(exports, export_date, quarantine, wanted, exported_by=exported_by) as lines:
+        stored, withdrawn = (
+            table.matching(lines.select("visit_id")).selectExpr("visit_id AS known_id", "export_date AS known_from")
+            for table in (target, withdrawals_of(target))
+        )
+        overtaken = (F.col("visit_id") == F.col("known_id")) & (F.col("export_date") < F.col("known_from"))
+        return checkpoint(typed_visits(newest_versions(lines).join(stored.union(withdrawn), overtaken, "left_anti")))
 
-def apply_visit_changes(changes: DataFrame, target: ParquetTable) -> None:
-    """Insert or replace the changed visits that have a purchase, and delete the others."""
-    target.merge(filter_has_purchase(changes), replacing=changes.select("visit_id"))
 
+def apply_visit_changes(changes: DataFrame, target: ParquetTable) -> DataFrame:
+    """Insert or replace the changed visits that have a purchase, delete the others, and return the rows that went."""
+    withdrawn = changes.where(~has_purchase())
+    withdrawals_of(target).merge(withdrawn, replacing=withdrawn.select("visit_id"))
+    return target.merge(filter_has_purchase(changes), replacing=changes.select("visit_id"))
 
-def upsert_visits(export_folder: str, target: ParquetTable, as_of: date) -> None:
-    """Merge exports by visit id, so that late, restated and withdrawn purchases of any day are put right."""
-    apply_visit_changes(visit_changes(export_folder, target, as_of), target)
 
+def upsert_visits(
+    exports: Paths, target: ParquetTable, as_of: date, export_date: date | None = None, exported_by: date = date.max
+) -> None:
+    """Merge exports by visit id, so that late, restated and withdrawn purchases of any day are put right.
 
-def _buying_within(period: Period) -> Column:
-    return is_buying() & F.col("visit_date").between(period.first, period.last)
+    Exports may be merged in any order and any number of times. Those after `exported_by` are not read.
+    """
+    apply_visit_changes(visit_changes(exports, target, as_of, export_date, exported_by), target)
 
 
 @contextmanager
 def _lines_to_load(
-    export_folder: str, target: ParquetTable, wanted: Column, only_export: date | None = None
+    exports: Paths,
+    export_date: date | None,
+    quarantine: ParquetTable,
+    wanted: Column,
+    keep_text: bool = False,
+    exported_by: date = date.max,
 ) -> Iterator[DataFrame]:
-    """Quarantine the bad lines and yield the wanted ones. An export's earlier bad lines are replaced."""
-    lines = classify_lines(clean_lines(scan_export_parts(target.spark, export_folder, only_export)))
-    needed = lines.where(is_bad() | wanted).withColumn("line_text", F.when(is_bad(), F.col("line_text")))
-    with cached(needed):
-        quarantine_of(target, LINE_QUARANTINE).replace_partitions(needed.where(is_bad()))
-        yield needed.where(wanted)
+    """Yield the wanted lines. The bad ones take the place of all that the quarantine holds of the exports read."""
+    spark = quarantine.spark
+    days = {day for day, _ in list_export_parts(spark, exports, export_date) if day <= exported_by}
+    lines = scan_export_parts(spark, exports, export_date).where(F.col("export_date") <= exported_by)
+    needed = classify_lines(clean_lines(lines)).where(is_bad() | wanted)
+    with cached(needed.withColumn("line_text", F.when(is_bad() | keep_text, F.col("line_text")))) as kept:
+        quarantine.replace_partitions(kept.where(is_bad()), also=days)
+        yield kept.where(wanted)

@@ -1,13 +1,11 @@
 """Load export files all or nothing, and save each failed file's lines whole for repair."""
 
-import uuid
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from fareloom.functions.numbers import sums
 from fareloom.operators.export_lines import (
-    PADDING,
     classify_lines,
     clean_lines,
     drop_header_rows,
@@ -15,69 +13,47 @@ from fareloom.operators.export_lines import (
     lists_no_purchase,
     typed_visits,
 )
-from fareloom.operators.frames import union_parts
+from fareloom.operators.frames import literal_rows, union_parts
 from fareloom.operators.joins import broadcast_if_small
-from fareloom.schemas import DATE, TEXT, VISIT, record
-from fareloom.sources.exports import scan_export_parts
+from fareloom.plans.dead_letters import EXPORT_FILE, FILE_KEY, read_dead_letters, write_dead_letter
+from fareloom.sources.exports import Paths, list_export_parts, scan_export_parts
 from fareloom.sources.tables import ParquetTable
 from fareloom.workspace import cached, checkpoint
 
-FILE_KEY = ["export_date", "file_id"]
 
-# A saved line keeps its values as they arrived. If it has too many, the last column holds the rest.
-DEAD_LETTER = record(export_date=DATE, file_id=TEXT, verdict=TEXT, **dict.fromkeys(VISIT.names, TEXT))
-_DEAD_LETTER_FORMAT = {
-    "sep": ";",
-    "lineSep": "\n",
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+def load_whole_files(
+    exports: Paths, target: ParquetTable, dead_letter_folder: str, export_date: date | None = None
+) -> DataFrame:
+    """Load each file's buying visits unless one of its lines is bad, and report on every file, also an empty one.
 
-
-def load_whole_files(export_folder: str, target: ParquetTable, dead_letter_folder: str) -> DataFrame:
-    """Load each file's buying visits unless one of its lines is bad, and report on every file.
-
-    A file's batch is its lines apart from blank ones, headers and visits without a purchase. A batch with
-    a bad line goes to a new subfolder of `dead_letter_folder` as ';'-separated text. A file that was loaded
-    before replaces its earlier rows, so the job can simply run again after a repair.
+    A file's batch is its lines apart from blank ones, headers and visits without a purchase. A batch with a bad line
+    is saved in `dead_letter_folder`. A file takes the place of what was loaded or saved under its name and export
+    date before, so the job can simply run again after a repair. One that fails leaves its loaded rows as they are.
 
     The report has `status` ('loaded' or 'failed'), `bad_rows`, `loaded_rows` and `saved_rows`, counted
     from what was actually stored.
     """
     spark = target.spark
-    lines = scan_export_parts(spark, export_folder)
+    files = literal_rows(spark, EXPORT_FILE, list_export_parts(spark, exports, export_date))
+    lines = scan_export_parts(spark, exports, export_date)
     batches = classify_lines(drop_header_rows(clean_lines(lines)).where(~lists_no_purchase()))
-    saved_folder = f"{dead_letter_folder}/{uuid.uuid4().hex}"
     with cached(batches):
         failed = broadcast_if_small(checkpoint(batches.where(is_bad()).select(*FILE_KEY).distinct()))
-        _write_dead_letters(batches.join(failed, FILE_KEY, "left_semi"), saved_folder)
+        write_dead_letter(batches.join(failed, FILE_KEY, "left_semi"), dead_letter_folder, replacing=files)
         sound = batches.join(failed, FILE_KEY, "left_anti")
-        target.merge(typed_visits(sound), replacing=sound.select(*FILE_KEY).distinct())
-    return _file_report(lines, target.read(), read_dead_letters(spark, saved_folder))
-
-
-def read_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines saved under a dead-letter folder."""
-    return spark.read.schema(DEAD_LETTER).options(**_DEAD_LETTER_FORMAT, recursiveFileLookup="true").csv(folder)
-
-
-def _write_dead_letters(lines: DataFrame, folder: str) -> None:
-    split = lines.withColumn("values", F.split(F.btrim("line_text", F.lit(PADDING)), "\t", len(VISIT)))
-    texts = [f"get(values, {index}) AS {name}" for index, name in enumerate(VISIT.names)]
-    split.selectExpr(*FILE_KEY, "verdict", *texts).write.options(**_DEAD_LETTER_FORMAT).csv(folder)
+        target.merge(typed_visits(sound), replacing=files.join(failed, FILE_KEY, "left_anti"))
+    return _file_report(files, target.matching(files), read_dead_letters(spark, dead_letter_folder))
 
 
-def _file_report(lines: DataFrame, loaded: DataFrame, saved: DataFrame) -> DataFrame:
+def _file_report(files: DataFrame, loaded: DataFrame, saved: DataFrame) -> DataFrame:
     """One row per file of this run. The three sources are stacked and summed, so nothing is joined."""
     tallies = union_parts(
         [
-            lines.selectExpr(*FILE_KEY, "1 AS lines", "0 AS bad_rows", "0 AS loaded_rows", "0 AS saved_rows"),
+            files.selectExpr(*FILE_KEY, "1 AS listed", "0 AS bad_rows", "0 AS loaded_rows", "0 AS saved_rows"),
             loaded.selectExpr(*FILE_KEY, "0", "0", "1", "0"),
             saved.withColumn("is_bad", is_bad()).selectExpr(*FILE_KEY, "0", "int(is_bad)", "0", "1"),
         ]
     )
     counts = ["bad_rows", "loaded_rows", "saved_rows"]
-    files = tallies.groupBy(*FILE_KEY).agg(*sums("lines", *counts)).where("lines > 0")
-    return files.selectExpr(*FILE_KEY, "if(bad_rows > 0, 'failed', 'loaded') AS status", *counts)
+    totals = tallies.groupBy(*FILE_KEY).agg(*sums("listed", *counts)).where("listed > 0")
+    return totals.selectExpr(*FILE_KEY, "if(bad_rows > 0, 'failed', 'loaded') AS status", *counts)

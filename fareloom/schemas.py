@@ -9,6 +9,7 @@ TEXT = T.StringType()
 INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
+BOOLEAN = T.BooleanType()
 BINARY = T.BinaryType()
 DATE = T.DateType()
 TIME = T.TimestampNTZType()

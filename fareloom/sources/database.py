@@ -1,20 +1,23 @@
-"""Flat tables in an SQL database, over JDBC."""
+"""Tables in an SQL database, over JDBC. Arrays are kept there as JSON text, which every database can hold."""
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
-from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fareloom.periods import Period
-from fareloom.session import is_local
-from fareloom.workspace import cached, new_folder
+from fareloom.workspace import cached
 
 SETTINGS_PREFIX = "spark.fareloom.jdbc."
 
 # A date column, and the period that most rows lie in. Rows outside the period are read too.
 DaySplit = tuple[str, Period]
 
+_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -26,21 +29,14 @@ class Database:
     batch_size: int = 10_000
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> "Database":
-        """The database in `spark.fareloom.jdbc.url`; other `spark.fareloom.jdbc.*` settings are options.
-
-        A local session that names none gets an embedded database, which only its own process can reach.
-        """
+    def of_session(cls, spark: SparkSession, url: str | None = None) -> "Database":
+        """The database at `url`, by default `spark.fareloom.jdbc.url`. Other `spark.fareloom.jdbc.*` are options."""
         settings = spark.conf.getAll.items()
         options = {k.removeprefix(SETTINGS_PREFIX): v for k, v in settings if k.startswith(SETTINGS_PREFIX)}
-        if "url" in options:
-            return cls(options.pop("url"), options)
-        location = urlsplit(new_folder(spark, "database"))
-        if not is_local(spark) or location.scheme not in ("", "file"):
+        usual_url = options.pop("url", None)
+        if not (url or usual_url):
             raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
-        # Derby would otherwise leave its log in the working directory.
-        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{location.path}.log")
-        return cls(f"jdbc:derby:{location.path};create=true")
+        return cls(url or usual_url, options)
 
     def publish(self, rows: DataFrame, table: str, split_by: DaySplit | None = None, attempts: int = 3) -> DataFrame:
         """Put rows in place of a table, and return that table. Any refusal by the database is raised.
@@ -48,33 +44,69 @@ class Database:
         A task that is lost just after its commit inserts its rows twice, so the table's rows are counted
         and the load is made again if they are off.
         """
+        spark = rows.sparkSession
         with cached(rows):
             for _ in range(attempts):
                 self.replace(rows, table)
-                published = self.read(rows.sparkSession, table, split_by)
-                if published.count() == rows.count():
-                    return published
+                if self._scalar(spark, "COUNT(*)", table) == rows.count():
+                    return self.read(spark, table, split_by, rows.schema)
         raise RuntimeError(f"{table} does not hold the rows that were sent to it")
 
     def replace(self, rows: DataFrame, table: str) -> None:
         """Drop the table if it exists, create it with the types of `rows` and insert them."""
         self._write(rows, table, "overwrite")
 
+    def create_if_missing(self, like: DataFrame, table: str) -> None:
+        """Create an empty table with the columns of `like`, unless there is one of this name."""
+        self._write(like.limit(0), table, "ignore")
+
     def append(self, rows: DataFrame, table: str) -> None:
-        """Insert rows by column name. Each task commits on its own, so a failed run may leave some."""
-        self._write(rows, table, "append")
+        """Insert rows by column name, all or none.
 
-    def read(self, spark: SparkSession, table: str, split_by: DaySplit | None = None) -> DataFrame:
-        """Read a whole table, over several connections if it is told how to split the rows."""
+        Tasks commit one by one, so they load `<table>_staging`, which one statement then copies over.
+        """
+        spark, staging = rows.sparkSession, f"{table}_staging"
+        self.create_if_missing(rows, table)
+        self.publish(rows, staging)
+        columns = ", ".join(self._quoted(spark, name) for name in rows.columns)
+        self.execute(spark, f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+
+    def read(
+        self, spark: SparkSession, table: str, split_by: DaySplit | None = None, schema: T.StructType | None = None
+    ) -> DataFrame:
+        """Read a whole table, over several connections if told how to split it. `schema` gives the arrays' types."""
         reader = spark.read.format("jdbc").options(**self._options(table))
         if split_by:
             column, period = split_by
             reader.options(partitionColumn=column, lowerBound=str(period.first), upperBound=str(period.last))
-        return reader.load()
+        arrays = {name: F.from_json(name, kind, _JSON) for name, kind in _arrays_of(schema).items()}
+        return reader.load().withColumns(arrays)
+
+    def greatest(self, spark: SparkSession, table: str, column: str) -> object:
+        """The greatest value of a column, worked out by the database; None for an empty table."""
+        return self._scalar(spark, f"MAX({self._quoted(spark, column)})", table)
+
+    def execute(self, spark: SparkSession, statement: str) -> None:
+        """Run one statement that returns no rows, as a transaction of its own."""
+        properties = spark._jvm.java.util.Properties()
+        properties.putAll(dict(self.options))
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().executeUpdate(statement)
+
+    def _scalar(self, spark: SparkSession, aggregate: str, table: str) -> object:
+        return self.read(spark, f"(SELECT {aggregate} AS answer FROM {table}) question").first()[0]
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        rows.write.format("jdbc").options(**self._options(table)).mode(mode).save()
+        flat = rows.withColumns({name: F.to_json(name, _JSON) for name in _arrays_of(rows.schema)})
+        flat.write.format("jdbc").options(**self._options(table)).mode(mode).save()
+
+    def _quoted(self, spark: SparkSession, name: str) -> str:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(name)
 
     def _options(self, table: str) -> dict[str, str | int]:
         sizes = {"numPartitions": self.connections, "batchsize": self.batch_size, "fetchsize": self.batch_size}
         return {**sizes, **self.options, "url": self.url, "dbtable": table}
+
+
+def _arrays_of(schema: T.StructType | None) -> dict[str, T.ArrayType]:
+    return {column.name: column.dataType for column in schema or () if isinstance(column.dataType, T.ArrayType)}

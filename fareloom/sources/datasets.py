@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.operators.frames import select_fields
 from fareloom.operators.mailings import MailingLookups
-from fareloom.schemas import EXPORT_LINE, LONG, REPORT, TEXT, VISIT, record
+from fareloom.schemas import BOOLEAN, DATE, EXPORT_LINE, LONG, REPORT, TEXT, TIME, VISIT, record
 
 TABLES = {
     "visits": VISIT,
     "visit_export": EXPORT_LINE,
     "report_files": record(file_id=LONG, file_text=TEXT),
     "mailing_report": REPORT,
+    "mailing_recipients": record(client_id=LONG, mailing_id=TEXT, send_date=DATE, held_out=BOOLEAN),
+    "unfiltered_visits": VISIT,
+    "visit_starts": record(visit_id=LONG, started_at=TIME),
+    "client_reviews": record(client_id=LONG, reviewed_on=DATE, is_robot=BOOLEAN),
     "campaign_map": record(mailing_name=TEXT, utm_campaign=TEXT),
     "transactional_mailings": record(mailing_name=TEXT),
     "product_categories": record(category=TEXT),

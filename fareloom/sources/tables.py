@@ -31,7 +31,7 @@ from fareloom.sources.filesystem import Folder
 class Layout:
     """A table's columns, and how its rows are arranged in files.
 
-    `partition_by` is a day or month column without nulls. Rows are always in `order_by` order within a
+    `partition_by` is a column with few, plain values and no nulls. Rows are always in `order_by` order within a
     file. `ordered_across_files` also keeps one write's files from overlapping, for a sampling pass more.
     """
 
@@ -81,7 +81,7 @@ class ParquetTable:
 
     @property
     def built_from(self) -> str | None:
-        """What the last change said that the rows were built from, if it was a `replace`."""
+        """What the last change said that the rows were built from, if anything."""
         return self._current.built_from
 
     def fingerprint(self) -> str:
@@ -92,15 +92,27 @@ class ParquetTable:
         """The values of the partition column that have rows, ascending. No data is read."""
         return sorted({*map(_partition_of, self._current.paths)})
 
-    def read(self) -> DataFrame:
-        """The table's rows. Later changes do not affect the returned DataFrame."""
-        return self._scan(self._current.paths)
+    def has_taken(self, batch: Batch | None) -> bool:
+        """Whether the table has taken this batch, or a later one of the same source."""
+        return batch is not None and self._current.batches.get(batch.source, -1) >= batch.number
+
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The table's rows, or those of some partitions. Later changes do not affect the returned DataFrame."""
+        return self._scan(self._current.paths if partitions is None else self._paths_in(partitions))
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that equal a row of `keys` in all of its columns. `keys` is read several times.
+
+        If the partition column is among them, other partitions are not even listed.
+        """
+        paths = self._paths_that_may_hold(keys)
+        return rows_matching(self._scan(paths), keys) if paths else self._scan([])
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, batch: Batch | None = None, built_from: str | None = None) -> DataFrame:
         """Add rows by column name, and return them as stored."""
-        written = [] if self._has_taken(batch) else self._write(rows)
-        if written:
-            self._publish(written, [], batch)
+        written = [] if self.has_taken(batch) else self._write(rows)
+        if written or built_from:
+            self._publish(written, [], batch, built_from)
         return self._scan(written)
 
     def replace(self, rows: DataFrame, built_from: str | None = None) -> None:
@@ -110,15 +122,16 @@ class ParquetTable:
     def replace_partitions(self, rows: DataFrame, also: Iterable[object] = ()) -> None:
         """Replace the partitions that `rows` fall in, and those in `also` even if no row falls there."""
         written = self._write(rows)
-        replaced = {*map(_partition_of, written), *map(str, also)}
-        self._publish(written, [path for path in self._current.paths if _partition_of(path) in replaced])
+        self._publish(written, self._paths_in([*map(_partition_of, written), *also]))
 
-    def merge(self, rows: DataFrame, replacing: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Add rows in place of those that match a row of `replacing` in all of its columns, and return the latter.
+    def merge(
+        self, rows: DataFrame, replacing: DataFrame, batch: Batch | None = None, built_from: str | None = None
+    ) -> DataFrame:
+        """Add rows in place of those `matching` the keys in `replacing`, and return the latter.
 
-        Only the files that hold such a row are rewritten. `replacing` is read several times.
+        Only the files that hold such a row are rewritten.
         """
-        if self._has_taken(batch):
+        if self.has_taken(batch):
             return self._scan([])
         files = self._files_holding(replacing)
         touched = self._scan(files)
@@ -127,15 +140,16 @@ class ParquetTable:
         # A folder that loses some of its files is from now on listed file by file.
         opened = {*map(posixpath.dirname, files)} & {*self._current.paths}
         listed = [file for folder in opened for file in self._entries(folder)]
-        self._publish([*written, *listed], [*opened, *files], batch)
+        self._publish([*written, *listed], [*opened, *files], batch, built_from)
         return touched.join(replacing, replacing.columns, "left_semi")
 
     def unused_paths(self) -> list[str]:
-        """The files of replaced and stopped writes. They may be cleared while nobody uses the table."""
+        """The files of replaced and stopped writes, and of past versions. They may go while nobody uses the table."""
         in_use = set(self._current.paths)
         folders = {folder for write in self._data.names() for folder in self._folders_of(write)}
         files = {file for folder in folders - in_use for file in self._entries(folder)}
-        return [f"{self._data.path}/{file}" for file in sorted(files - in_use)]
+        past_versions = [f"{self._versions.path}/{name}" for name in self._versions.names()[:-1]]
+        return [f"{self._data.path}/{file}" for file in sorted(files - in_use)] + past_versions
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
         """Write rows to a new folder as the layout says. A large partition is split over several tasks."""
@@ -172,16 +186,22 @@ class ParquetTable:
             stored = reader.parquet(*[f"{self._data.path}/{path}" for path in paths])
         return select_fields(stored, self.layout.schema.names)
 
+    def _paths_in(self, partitions: Iterable[object]) -> list[str]:
+        wanted = {*map(str, partitions)}
+        return [path for path in self._current.paths if _partition_of(path) in wanted]
+
+    def _paths_that_may_hold(self, keys: DataFrame) -> list[str]:
+        if self._current.paths and self.layout.partition_by in keys.columns:
+            return self._paths_in(value for (value,) in keys.select(self.layout.partition_by).distinct().collect())
+        return self._current.paths
+
     def _files_holding(self, keys: DataFrame) -> list[str]:
-        if not self._current.paths:
+        if not (paths := self._paths_that_may_hold(keys)):
             return []
         depth = 3 if self.layout.partition_by else 2
-        stored = self.read().withColumn("_file", F.substring_index("_metadata.file_path", "/", -depth))
+        stored = self._scan(paths).withColumn("_file", F.substring_index("_metadata.file_path", "/", -depth))
         return [file for (file,) in rows_matching(stored, keys).select("_file").distinct().collect()]
 
-    def _has_taken(self, batch: Batch | None) -> bool:
-        return batch is not None and self._current.batches.get(batch.source, -1) >= batch.number
-
     def _latest_version(self) -> _Version:
         columns = self.layout.schema.names
         if names := self._versions.names():

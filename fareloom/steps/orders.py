@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from fareloom.functions.arrays import array_has
 from fareloom.functions.bookings import reverse_route, split_route, trip_type
 from fareloom.functions.dates import purchase_date, purchase_time
-from fareloom.operators.orders import MAX_ATTRIBUTES, build_orders, purchase_items, ticket_attributes
+from fareloom.operators.orders import (
+    MAX_ATTRIBUTES,
+    build_orders,
+    group_by_purchase,
+    order_parts,
+    purchase_items,
+    ticket_attributes,
+)
 from fareloom.operators.purchases import explode_products, explode_purchases, filter_has_pnr, match_products
 from fareloom.operators.visits import filter_has_purchase, unique_visits
 from fareloom.plans.layouts import new_table
@@ -98,12 +105,10 @@ def ticket_trip_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many visits and items are merged into each order."""
-    return (
-        filter_has_pnr(purchase_items(_buying(spark, data_dir)))
-        .groupBy("purchase_id")
-        .agg(F.count_if(~F.col("is_repeat")).alias("visit_count"), F.sum(F.size("items")).alias("item_count"))
-    )
+    """How many listed purchases are merged into each order, and how many of their items it counts."""
+    sizes = {"listing_count": F.lit(1), "item_count": sum(map(F.col, CATEGORIES))}
+    parts = order_parts(_buying(spark, data_dir)).withColumns(sizes)
+    return group_by_purchase(parts, **{name: F.sum(name) for name in sizes}).select("purchase_id", *sizes)
 
 
 def order_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.functions.dates import SATURDAY, shift_date, week_start
@@ -18,10 +18,11 @@ from fareloom.operators.export_lines import (
     lists_no_purchase,
     typed_visits,
 )
-from fareloom.operators.frames import conform_schema, filter_date_range, rename_positional, select_fields, union_parts
+from fareloom.operators.frames import conform_schema, rename_positional, select_fields, union_parts
 from fareloom.operators.visits import daily_totals, filter_has_purchase, high_water_mark
-from fareloom.periods import EXPORTS_AS_OF, VISIT_HISTORY_START, Period
+from fareloom.periods import EXPORTS_AS_OF, Period
 from fareloom.plans.layouts import new_table
+from fareloom.plans.visit_loads import buying_within
 from fareloom.schemas import VISIT
 from fareloom.sources.datasets import scan_export_lines, scan_table
 from fareloom.sources.tables import Layout
@@ -87,8 +88,8 @@ def visits_per_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_visits(spark: SparkSession, data_dir: str, as_of: date = EXPORTS_AS_OF) -> DataFrame:
     """A dry run of the weekly load: the buying visits that it would append."""
-    since = load_progress(spark, data_dir).first().next_start or VISIT_HISTORY_START
-    return filter_date_range(_exported_buyers(spark, data_dir), "visit_date", Period.before(as_of, since))
+    period = Period.pending(load_progress(spark, data_dir).first().last_date, as_of)
+    return _exported_visits(spark, data_dir, buying_within(period))
 
 
 def pending_totals(spark: SparkSession, data_dir: str, as_of: date = EXPORTS_AS_OF) -> DataFrame:
@@ -98,14 +99,14 @@ def pending_totals(spark: SparkSession, data_dir: str, as_of: date = EXPORTS_AS_
 
 def all_buying_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buying visits of the history and of all exports, stacked with their repeats."""
-    return union_parts([buying_visits(spark, data_dir), _exported_buyers(spark, data_dir)])
+    return union_parts([buying_visits(spark, data_dir), _exported_visits(spark, data_dir, is_buying())])
 
 
 def appended_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table after the history and then the exports were appended to it."""
     table = new_table(spark, "visits", Layout(VISIT, order_by=("visit_id",)))
     table.append(buying_visits(spark, data_dir))
-    table.append(_exported_buyers(spark, data_dir))
+    table.append(_exported_visits(spark, data_dir, is_buying()))
     return table.read()
 
 
@@ -124,6 +125,6 @@ def _full_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_header_rows(_cleaned_lines(spark, data_dir)).where(has_visit_width())
 
 
-def _exported_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    buying = classify_lines(_cleaned_lines(spark, data_dir).where(~lists_no_purchase())).where(is_buying())
+def _exported_visits(spark: SparkSession, data_dir: str, wanted: Column) -> DataFrame:
+    buying = classify_lines(_cleaned_lines(spark, data_dir).where(~lists_no_purchase())).where(wanted)
     return select_fields(typed_visits(buying), VISIT.names)

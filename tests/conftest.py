@@ -1,9 +1,11 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from fareloom.session import build_session, overridden
+from fareloom.sources.database import SETTINGS_PREFIX, Database
 from tests.odd_data import write_odd_tables
 
 
@@ -29,7 +31,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def shop_data():
     """A data folder with about ten thousand visits."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _given_data("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data():
+    """A data folder ten times that size, for models that need more rows to show their worth."""
+    return _given_data("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -40,8 +48,21 @@ def odd_data(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def database(spark):
+    """An empty embedded database, which the session's settings name too."""
+    with overridden(spark, {f"{SETTINGS_PREFIX}url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"}):
+        yield Database.of_session(spark)
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keep small shuffles apart, so that groups span partitions as they do in a large table."""
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+def _given_data(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))

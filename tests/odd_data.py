@@ -55,10 +55,26 @@ def write_odd_tables(folder: Path, seed: int = 7) -> None:
         "transactional_mailings": [("Receipt",), ("Осень",)],
         "product_categories": [(name,) for name in CATEGORIES],
     }
-    for name, rows in tables.items():
+    for name, rows in (tables | _client_tables(random.Random(seed), history)).items():
         pq.write_table(arrow_table(TABLES[name], draw.sample(rows, len(rows))), folder / f"{name}.parquet")
 
 
+def _client_tables(draw: random.Random, history: list[dict]) -> dict[str, list]:
+    flags = [False, False, False, True, None]
+    chosen = [
+        (draw.choice(history)["client_id"], draw.choice(["m1", "m2", "m3", "", None]), _history_day(draw), flag)
+        for flag in flags * 120
+    ]
+    hours = [time(2), time(12)]
+    starts = [(row["visit_id"], datetime.combine(row["visit_date"], draw.choice(hours))) for row in history[20:]]
+    return {
+        "mailing_recipients": chosen + chosen[:50],
+        "unfiltered_visits": history + history[:30],
+        "visit_starts": starts,
+        "client_reviews": [(client, date(2024, 10, 5), draw.choice(flags)) for client in range(0, 80, 2)],
+    }
+
+
 def _history_day(draw: random.Random) -> date:
     return date(2024, 10, 4) - timedelta(days=draw.choice([draw.randrange(10), draw.randrange(250)]))
 

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from fareloom.operators.mailings import MailingLookups
 from fareloom.schemas import REPORT, REPORT_HEADER, VISIT
 from fareloom.sources.datasets import TABLES
+from fareloom.sources.tables import ParquetTable
 
 EXPORT_HEADER = "\t".join(["ym:s:clientID", *VISIT.names[1:]])
 
@@ -32,6 +33,23 @@ def values(rows: DataFrame, *columns: str) -> list:
     return sorted(found, key=repr)
 
 
+def watch_files(monkeypatch) -> set[str]:
+    """A set that gathers every file which a stored table hands to Spark from now on."""
+    seen, scan = set(), ParquetTable._scan
+
+    def watched(table, paths):
+        rows = scan(table, paths)
+        seen.update(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(ParquetTable, "_scan", watched)
+    return seen
+
+
+def files_of(*tables: ParquetTable) -> set[str]:
+    return {file for table in tables for file in table.read().inputFiles()}
+
+
 def visit(visit_id: int, day: date = date(2024, 10, 1), purchases=(), products=(), **fields) -> dict:
     """A visit. A product is (purchase id, category) or, for a ticket, (purchase id, 'FROM-TO')."""
     empty = {f.name: [] if isinstance(f.dataType, T.ArrayType) else "" for f in VISIT}

@@ -9,6 +9,8 @@ from tests.comparing import assert_matches_sql
 QUERIES = [query for name, query in ready_made_queries().items() if name in defined_names()]
 WHOLE_QUERIES = [query for query in QUERIES if ".steps." not in query.__module__]
 
+pytestmark = pytest.mark.usefixtures("database")
+
 
 @pytest.mark.parametrize("query", QUERIES)
 def test_query_on_odd_rows(spark, odd_data, many_partitions, query):

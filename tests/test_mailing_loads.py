@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from fareloom.operators.report_records import BYTE_ORDER_MARK, check_rows
+from fareloom.operators.report_records import BYTE_ORDER_MARK, check_rows, split_records
 from fareloom.plans import mailing_loads
 from fareloom.plans.layouts import COUNTER_TABLE, MAILING_TABLE, RECORD_QUARANTINE, quarantine_of
 from fareloom.schemas import REPORT, REPORT_HEADER
@@ -64,19 +64,24 @@ def test_rejects_are_quarantined_and_days_outside_the_period_skipped(refresh):
     assert "a;b" in values(rejects, "record_text")
 
 
-def test_large_files_are_cut_between_records(spark, tmp_path, many_partitions):
-    labels = ["plain", 'a\n\n"b"\r\nc', "\n", "x\ry"]
-    rows = [report_row(mailing_id=str(n), campaign=labels[n % 4], report_tags=labels[n % 3]) for n in range(300)]
-    for name, line_end in {"crlf": "\r\n", "lf": "\n", "cr": "\r"}.items():
-        folder = write_report(tmp_path, BYTE_ORDER_MARK + line_end * 5 + report_text(rows, line_end), f"{name}.csv")
+def test_records_and_quarantine_are_the_same_however_files_are_split(spark, tmp_path, refresh):
+    labels = ["plain", 'a\n\n"b";\r\nc', "\n", "x\ry;" * 200]
+    rows = [report_row(sent=str(n or "n/a"), campaign=labels[n % 4], report_tags=labels[n % 3]) for n in range(-40, 20)]
+    line_ends = {"crlf": "\r\n", "lf": "\n", "cr": "\r"}
+    texts = {name: BYTE_ORDER_MARK + end * 5 + report_text([*rows, "a;"], end) for name, end in line_ends.items()}
+    files = [(f"file:{tmp_path}/reports/{name}.csv", text) for name, text in texts.items()]
+    expected = split_records(frame(spark, "file_id string, file_text string", files)).collect()
+    rejects = sorted((path, *reject) for path, _ in files for reject in [(41, "bad_counter"), (61, "wrong_width")])
 
-    def records(**options):
-        found = scan_report_csv(spark, folder, **options).where("header_ok AND record_no > 0").collect()
-        return sorted(row.fields for row in found), len({row.file_id for row in found})
-
-    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
-        (whole, files), (cut, pieces) = records(), records(whole_file_bytes=13_000)
-    assert len(whole) == 900 and cut == whole and (files, pieces > 100) == (3, True)
+    for split_bytes in (2**27, 500):
+        sizes = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": 8}
+        with overridden(spark, sizes):
+            table, records = refresh(**texts), scan_report_csv(spark, str(tmp_path / "reports"))
+        assert_same_rows(records.collect(), expected)
+        assert values(quarantine_of(table, RECORD_QUARANTINE).read(), "file_id", "record_no", "fault") == rejects
+        assert table.read().count() == 3 * 59
+    tasks = records.selectExpr("file_id", "spark_partition_id()").distinct().groupBy("file_id").count()
+    assert min(values(tasks, "count")) > 1
 
 
 def test_refresh_leaves_nothing_of_the_previous_report(refresh):
@@ -106,10 +111,9 @@ def test_counters_are_merged_by_key(spark, tmp_path):
     assert values(target.read(), "mailing_id", "opened") == [("", 1), ("gone", 40), ("grown", 45), ("same", 40)]
 
 
-def test_database_table_is_replaced_and_keeps_every_character(spark):
+def test_database_table_is_replaced_and_keeps_every_character(spark, database):
     rows = [report_row(report_message_name=name) for name in (" 🎈 Пример ", "", "long " * 10_000)]
     mailings = mailing_loads.mailings_of_report(frame(spark, REPORT, rows), lookups(spark), TODAY)
-    database = Database.of_session(spark)
     database.replace(spark.range(1), "mailings")
     for _ in range(2):
         published = database.publish(mailings, "mailings", split_by=("date", mailing_loads.mailing_period(TODAY)))
@@ -119,6 +123,8 @@ def test_database_table_is_replaced_and_keeps_every_character(spark):
 
 
 def test_database_settings_come_from_the_session_and_refusals_are_raised(spark):
+    with pytest.raises(RuntimeError, match="jdbc.url"):
+        Database.of_session(spark)
     # The database and its password are made up for this test.
     settings = {"spark.fareloom.jdbc.url": "jdbc:derby:memory:absent", "spark.fareloom.jdbc.password": "made-up"}
     with overridden(spark, settings):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fareloom.schemas import DATE, LONG, TEXT, extended, record
 from fareloom.session import overridden
 from fareloom.sources.tables import Batch, Layout, ParquetTable
-from tests.samples import frame, values
+from tests.samples import files_of, frame, values
 
 SCHEMA = record(id=LONG, day=DATE, note=TEXT)
 BY_DAY = Layout(SCHEMA, order_by=("id",), partition_by="day")
@@ -29,10 +29,6 @@ def rows(spark):
     return lambda *ids, day=MONDAY, note="old": frame(spark, SCHEMA, [(number, day, note) for number in ids])
 
 
-def files_of(table):
-    return set(table.read().inputFiles())
-
-
 def test_missing_table_reads_as_empty(open_table):
     table = open_table()
     assert table.read().isEmpty() and table.read().columns == SCHEMA.names and table.partitions() == []
@@ -103,6 +99,7 @@ def test_merge_rewrites_only_the_files_it_must(spark, open_table, rows, layout):
     for path in table.unused_paths():
         os.unlink(path)
     assert len(list(Path(table.path).rglob("*.parquet"))) == len(files_of(table))
+    assert len(list(Path(table.path).glob("versions/*.json"))) == 1
     expected = [(1, "old"), (2, "new"), (4, "old"), (5, "old"), (6, "old"), (7, "new")]
     assert values(open_table(layout).read(), "id", "note") == expected
 

@@ -3,19 +3,37 @@
 from datetime import date
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
+from fareloom.operators.frames import empty_frame
 from fareloom.operators.orders import build_orders
 from fareloom.periods import Period
 from fareloom.plans import order_builds
-from fareloom.plans.layouts import KEYED_ORDER_TABLE, LINE_QUARANTINE, VISIT_TABLE, quarantine_of
-from fareloom.plans.visit_loads import import_history, load_visits, pending_days, reload_days, upsert_visits
-from fareloom.plans.whole_file_loads import load_whole_files, read_dead_letters
+from fareloom.plans.dead_letters import read_dead_letters
+from fareloom.plans.layouts import (
+    KEYED_ORDER_TABLE,
+    LINE_QUARANTINE,
+    ORDER_HISTORY,
+    VISIT_TABLE,
+    purchase_index_of,
+    quarantine_of,
+)
+from fareloom.plans.order_history import orders_as_of, record_snapshot
+from fareloom.plans.visit_loads import (
+    import_history,
+    load_visits,
+    load_visits_into_database,
+    pending_days,
+    reload_days,
+    upsert_visits,
+)
+from fareloom.plans.whole_file_loads import load_whole_files
 from fareloom.schemas import VISIT
 from fareloom.session import overridden
 from fareloom.sources.exports import scan_export_parts
 from fareloom.sources.tables import ParquetTable
 from tests.comparing import assert_same_rows
-from tests.samples import buyer, export_line, values, visit, visits, write_export
+from tests.samples import buyer, export_line, files_of, values, visit, visits, watch_files, write_export
 
 
 def october(day):
@@ -59,11 +77,12 @@ def test_line_positions_follow_files_and_splits(spark, exports):
     assert ordered == [f"{part}\r{n}" for part in (9, 10) for n in range(300)]
 
 
-def test_files_outside_a_dated_folder_are_refused(spark, tmp_path):
+def test_files_outside_a_dated_folder_need_their_date(spark, tmp_path):
     assert scan_export_parts(spark, str(tmp_path)).isEmpty()
     (tmp_path / "part-1.tsv").write_text("line")
     with pytest.raises(ValueError, match="export_date"):
         scan_export_parts(spark, str(tmp_path))
+    assert scan_export_parts(spark, str(tmp_path), SATURDAY).first()[:2] == (SATURDAY, "part-1.tsv")
 
 
 def test_history_is_not_imported_over_stored_visits(spark, target):
@@ -101,7 +120,7 @@ def test_reload_replaces_and_empties_only_its_days(spark, exports, target):
     import_history(visits(spark, [buyer(day, october(day)) for day in (1, 2, 3)]), target)
     write_export(exports, october(19), [buyer(9, october(3))])
     folder = write_export(exports, SATURDAY, [buyer(7, october(1)), buyer(8, october(2))])
-    reload_days(folder, target, Period(october(2), october(3)), only_export=SATURDAY)
+    reload_days(folder, target, Period(october(2), october(3)), export_date=SATURDAY)
     assert values(target.read(), "visit_id") == [1, 8]
 
 
@@ -124,13 +143,108 @@ def test_one_bad_line_fails_its_whole_file_until_it_is_repaired(spark, exports,
     folder = write_export(exports, SATURDAY, [buyer(3), broken], "broken.tsv")
 
     report = load_whole_files(folder, target, dead_letters)
-    expected = [("broken", "failed", 1, 0, 2), ("empty", "loaded", 0, 0, 0), ("sound", "loaded", 0, 1, 0)]
+    expected = [("broken.tsv", "failed", 1, 0, 2), ("empty.tsv", "loaded", 0, 0, 0), ("sound.tsv", "loaded", 0, 1, 0)]
     assert values(report, "file_id", "status", "bad_rows", "loaded_rows", "saved_rows") == expected
     assert values(read_dead_letters(spark, dead_letters), "visit_date") == [' a;"b"\r ', "2024-10-01"]
 
     write_export(exports, SATURDAY, [buyer(3), buyer(4)], "broken.tsv")
     assert set(values(load_whole_files(folder, target, dead_letters), "status")) == {"loaded"}
-    assert values(target.read(), "visit_id") == [1, 3, 4]
+    assert values(target.read(), "visit_id") == [1, 3, 4] and read_dead_letters(spark, dead_letters).isEmpty()
+
+
+def test_files_are_known_by_their_whole_names_and_a_rerun_doubles_nothing(spark, exports, target, tmp_path):
+    dead_letters, day = str(tmp_path / "dead"), exports / f"export_date={SATURDAY}"
+    parts = {"visits.1.tsv": [buyer(1)], "visits.2.tsv": [buyer(2), "?"], "visits.3.tsv": [buyer(3)]}
+    for name, lines in parts.items():
+        folder = write_export(exports, SATURDAY, lines, name)
+    (day / "no bytes+1%.tsv").touch()
+    for _ in range(2):
+        report = load_whole_files(folder, target, dead_letters)
+        expected = [("no bytes+1%.tsv", 0, 0), ("visits.1.tsv", 1, 0), ("visits.2.tsv", 0, 2), ("visits.3.tsv", 1, 0)]
+        assert values(report, "file_id", "loaded_rows", "saved_rows") == expected
+
+    write_export(exports, SATURDAY, [buyer(4)], "no bytes+1%.tsv")
+    write_export(exports, SATURDAY, [], "visits.3.tsv")
+    report = load_whole_files([str(day / "visits.3.tsv"), str(day / "no bytes+1%.tsv")], target, dead_letters, SATURDAY)
+    assert values(report, "file_id", "loaded_rows") == [("no bytes+1%.tsv", 1), ("visits.3.tsv", 0)]
+    assert values(target.read(), "visit_id") == [1, 4] and read_dead_letters(spark, dead_letters).count() == 2
+
+
+def test_repaired_export_leaves_an_empty_quarantine(exports, target):
+    for lines, n_bad in (([buyer(1), "?"], 1), ([buyer(1)], 0)):
+        upsert_visits(write_export(exports, SATURDAY, lines), target, SATURDAY)
+        assert quarantine_of(target, LINE_QUARANTINE).read().count() == n_bad
+
+
+def test_older_export_undoes_neither_a_restatement_nor_a_withdrawal(exports, target, orders):
+    write_export(exports, SATURDAY, [buyer(1), buyer(2), buyer(3)])
+    folder = write_export(exports, october(19), [buyer(1, purchase_revenue=[7.0]), visit(2)])
+    for export_date in (october(19), SATURDAY, SATURDAY):
+        order_builds.merge_orders(folder, target, orders, october(19), export_date)
+    assert values(orders.read(), "visitID", "Revenue") == [(1, 7.0), (3, 100.0)]
+    assert values(target.read(), "visit_id") == [1, 3]
+
+
+def test_merge_after_an_import_or_a_reload_equals_a_rebuild(spark, exports, target, orders):
+    history = [buyer(day, october(day), "7&AB&DOE" if day < 3 else None) for day in range(1, 6)]
+    import_history(visits(spark, history), target)
+    write_export(exports, SATURDAY, [buyer(6, october(2), "7&AB&DOE")])
+    folder = write_export(exports, october(19), [buyer(7, october(9), "7&AB&DOE")])
+    for n_orders in (4, 3):
+        order_builds.merge_orders(folder, target, orders, october(19), october(19))
+        assert orders.read().count() == n_orders
+        assert_same_rows(orders.read().collect(), build_orders(target.read()).collect())
+        reload_days(folder, target, Period(october(2), october(3)), SATURDAY)
+
+
+def test_small_merge_reads_little_of_the_index_and_rewrites_few_files(spark, exports, target, orders, monkeypatch):
+    with overridden(spark, {"spark.sql.files.maxRecordsPerFile": 10}):
+        import_history(visits(spark, [buyer(number, october(1 + number // 30)) for number in range(300)]), target)
+        order_builds.merge_orders(write_export(exports, SATURDAY, []), target, orders, SATURDAY)
+    before, index = files_of(target, orders), files_of(purchase_index_of(target))
+    folder = write_export(exports, SATURDAY, [buyer(300, october(11), "5&P5&DOE"), buyer(301, october(11)), visit(299)])
+    seen = watch_files(monkeypatch)
+    order_builds.merge_orders(folder, target, orders, SATURDAY)
+    assert len(index) >= 30 and len(seen & index) <= 6
+    assert len(before) >= 60 and len(before - files_of(target, orders)) == 3
+    assert_same_rows(orders.read().collect(), build_orders(target.read()).collect())
+
+
+def test_history_gives_back_the_orders_of_each_snapshot(spark, exports, target, orders, tmp_path):
+    history = ParquetTable(spark, tmp_path / "history", ORDER_HISTORY)
+    write_export(exports, october(5), [buyer(1), buyer(2), buyer(3, october(5))])
+    write_export(exports, SATURDAY, [visit(1), buyer(2, purchase_revenue=[7.0])])
+    folder = write_export(exports, october(19), [buyer(1)])
+    for day in (october(5), SATURDAY, october(19), october(19), SATURDAY):
+        record_snapshot(folder, target, orders, history, day)
+    expected = [(1, 1, october(5), SATURDAY), (1, 2, october(19), None), (2, 1, october(5), SATURDAY)]
+    expected += [(2, 2, SATURDAY, None), (3, 1, SATURDAY, None)]
+    assert values(history.read(), "visitID", "version_no", "valid_from", "valid_to") == expected
+    assert values(orders_as_of(history, october(18)), "visitID", "Revenue") == [(2, 7.0), (3, 100.0)]
+
+
+def test_refused_database_append_adds_nothing_and_its_retry_everything(spark, tmp_path, database):
+    odd = buyer(2**63 - 1, october(9), products_name=["", "O'Q 🎈"], purchase_affiliation=[], utm_source=" a ")
+    rows, parts = [buyer(1, october(8)), buyer(1, october(8)), odd], [tmp_path / "a.tsv", tmp_path / "b.tsv"]
+    parts[0].write_text("\n".join(map(export_line, rows[:2])))
+    parts[1].write_text(f"{export_line(odd)}\n?\n{export_line(buyer(3, SATURDAY))}", encoding="utf-8")
+    quarantine, dead_letters = ParquetTable(spark, tmp_path / "bad", LINE_QUARANTINE), str(tmp_path / "dead")
+
+    def load():
+        paths = list(map(str, parts))
+        load_visits_into_database(paths, database, "visits", quarantine, dead_letters, SATURDAY, export_date=SATURDAY)
+
+    database.create_if_missing(empty_frame(spark, VISIT), "visits")
+    database.execute(spark, 'ALTER TABLE visits ADD CONSTRAINT small_ids CHECK ("visit_id" < 100)')
+    with pytest.raises(Py4JJavaError, match="SMALL_IDS"):
+        load()
+    assert database.read(spark, "visits").isEmpty() and read_dead_letters(spark, dead_letters).count() == 3
+
+    database.execute(spark, "ALTER TABLE visits DROP CONSTRAINT small_ids")
+    for _ in range(2):
+        load()
+        assert_same_rows(database.read(spark, "visits", schema=VISIT).collect(), visits(spark, rows).collect())
+    assert read_dead_letters(spark, dead_letters).isEmpty() and values(quarantine.read(), "line_text") == ["?"]
 
 
 def test_weekly_job_resumes_between_its_two_writes(spark, exports, target, orders, monkeypatch):
