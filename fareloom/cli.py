@@ -9,23 +9,32 @@ from pyspark.sql import SparkSession
 
 from fareloom.catalog import ready_made_queries
 from fareloom.periods import Period
-from fareloom.plans.layouts import KEYED_ORDER_TABLE, MAILING_TABLE, VISIT_TABLE
+from fareloom.plans.layouts import KEYED_ORDER_TABLE, LINE_QUARANTINE, MAILING_TABLE, ORDER_HISTORY, VISIT_TABLE
 from fareloom.plans.mailing_loads import refresh_mailings
-from fareloom.plans.order_builds import merge_orders, weekly_refresh
-from fareloom.plans.visit_loads import import_history, reload_days
+from fareloom.plans.order_builds import merge_orders, publish_orders, weekly_refresh
+from fareloom.plans.order_history import record_snapshot
+from fareloom.plans.visit_loads import import_history, load_visits_into_database, reload_days
 from fareloom.plans.whole_file_loads import load_whole_files
 from fareloom.session import build_session
+from fareloom.sources.database import SETTINGS_PREFIX, Database
 from fareloom.sources.datasets import scan_lookups, scan_table
 from fareloom.sources.tables import ParquetTable
+from fareloom.streaming.running import catch_up, read_export_arrivals, start
+from fareloom.streaming.visits import VISIT_LOG, ingest_lines
 
 _PATHS = {
     "data": "a data folder with <name>.parquet tables",
     "reports": "the folder of downloaded mailing reports",
-    "exports": "the folder of visit exports, laid out as export_date=<day>/<file>",
+    "exports": "a folder laid out as export_date=<day>/<file>; or, with --export-date, files or a flat folder",
+    "inbox": "the folder in which exports land, laid out as export_date=<day>/<file>",
     "mailings": "the stored mailing table",
     "visits": "the stored visit table",
     "orders": "the stored order table",
-    "dead-letters": "the folder in which failed files are saved",
+    "history": "the stored table of order versions",
+    "visit-log": "the stored table of all buying lines",
+    "quarantine": "the stored table of bad lines",
+    "dead-letters": "the folder in which failed batches are saved",
+    "progress": "the folder in which the stream saves its progress",
     "output": "a new folder for the result as Parquet",
 }
 
@@ -39,19 +48,51 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _nightly(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the mailing table from the downloaded reports."""
     mailings = ParquetTable(spark, options.mailings, MAILING_TABLE)
-    refresh_mailings(options.reports, scan_lookups(spark, options.data), mailings, options.as_of)
+    lookups = scan_lookups(spark, options.data)
+    refresh_mailings(options.reports, lookups, mailings, options.as_of, database=_database(spark, options))
 
 
 def _weekly(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the buying visits of the days not yet stored, and rebuild the order table."""
     visits, orders = _visits(spark, options), _orders(spark, options)
-    weekly_refresh(options.exports, visits, orders, options.as_of, options.export_date)
+    weekly_refresh(options.exports, visits, orders, options.as_of, options.export_date, _database(spark, options))
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge exports into the visits by visit id, and update the orders that they affect."""
-    visits, orders = _visits(spark, options), _orders(spark, options)
+    visits, orders, database = _visits(spark, options), _orders(spark, options), _database(spark, options)
     merge_orders(options.exports, visits, orders, options.as_of, options.export_date)
+    if database:
+        publish_orders(orders, database)
+
+
+def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the exports up to a day, rebuild the orders, and keep the versions that changed."""
+    history = ParquetTable(spark, options.history, ORDER_HISTORY)
+    record_snapshot(options.exports, _visits(spark, options), _orders(spark, options), history, options.as_of)
+
+
+def _append_to_database(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append to a database table the buying visits of the days that it does not hold yet."""
+    load_visits_into_database(
+        options.exports,
+        Database.of_session(spark, options.jdbc_url),
+        options.table,
+        ParquetTable(spark, options.quarantine, LINE_QUARANTINE),
+        options.dead_letters,
+        options.as_of,
+        export_date=options.export_date,
+    )
+
+
+def _stream_exports(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append the buying lines of export files as they land."""
+    target = ParquetTable(spark, options.visit_log, VISIT_LOG)
+    writer = ingest_lines(read_export_arrivals(spark, options.inbox), target, options.progress)
+    if options.keep_running:
+        start(spark, writer).awaitTermination()
+    else:
+        catch_up(spark, writer)
 
 
 def _import_history(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -66,7 +107,7 @@ def _reload_days(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load_files(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load each export file all or nothing; fail if any file does."""
-    report = load_whole_files(options.exports, _visits(spark, options), options.dead_letters)
+    report = load_whole_files(options.exports, _visits(spark, options), options.dead_letters, options.export_date)
     if failed := report.where("status = 'failed'").count():
         print(f"{failed} file(s) failed and were saved under {options.dead_letters}", file=sys.stderr)
     return 1 if failed else 0
@@ -77,6 +118,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     ready_made_queries()[options.name](spark, options.data).write.parquet(options.output)
 
 
+def _database(spark: SparkSession, options: argparse.Namespace) -> Database | None:
+    return Database.of_session(spark, options.jdbc_url) if options.publish or options.jdbc_url else None
+
+
 def _visits(spark: SparkSession, options: argparse.Namespace) -> ParquetTable:
     return ParquetTable(spark, options.visits, VISIT_TABLE)
 
@@ -93,21 +138,30 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for path in paths:
-            added.add_argument(f"--{path}", required=True, help=_PATHS[path])
+            added.add_argument(f"--{path}", required=True, nargs="+" if path == "exports" else None, help=_PATHS[path])
         return added
 
     nightly = command("nightly", _nightly, "reports", "data", "mailings")
     weekly = command("weekly", _weekly, "exports", "visits", "orders")
     merge = command("merge", _merge, "exports", "visits", "orders")
-    for dated in (nightly, weekly, merge):
+    snapshot = command("snapshot", _snapshot, "exports", "visits", "orders", "history")
+    append = command("append-to-database", _append_to_database, "exports", "quarantine", "dead-letters")
+    append.add_argument("--table", default="visits", help="default: visits")
+    load_files = command("load-files", _load_files, "exports", "visits", "dead-letters")
+    for dated in (nightly, weekly, merge, snapshot, append):
         dated.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="default: today")
-    for reading in (weekly, merge):
-        reading.add_argument("--export-date", type=date.fromisoformat, help="read only the export of this day")
+    for reading in (weekly, merge, append, load_files):
+        reading.add_argument("--export-date", type=date.fromisoformat, help="the day of the one export to read")
+    for connecting in (nightly, weekly, merge, append):
+        connecting.add_argument("--jdbc-url", help=f"the database to load; default: {SETTINGS_PREFIX}url")
+    for publishing in (nightly, weekly, merge):
+        publishing.add_argument("--publish", action="store_true", help="end by replacing the table in the database")
     command("import-history", _import_history, "data", "visits")
     reload = command("reload-days", _reload_days, "exports", "visits")
     for day in ("--first", "--last", "--export-date"):
         reload.add_argument(day, type=date.fromisoformat, required=True)
-    command("load-files", _load_files, "exports", "visits", "dead-letters")
+    stream = command("stream-exports", _stream_exports, "inbox", "visit-log", "progress")
+    stream.add_argument("--keep-running", action="store_true", help="wait for more files instead of stopping")
 
     queries = ready_made_queries()
     query = command("query", _query, "data", "output")

@@ -6,19 +6,27 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fareloom.functions.dates import month_of, shift_date
 from fareloom.functions.numbers import is_decimal, maxima, sums
-from fareloom.operators.joins import rows_matching
 from fareloom.operators.mailings import campaign_rows
 from fareloom.operators.visits import filter_has_purchase, visit_revenue
 from fareloom.schemas import COUNTERS, DATE, DOUBLE, INT, LONG, TEXT, record
 from fareloom.sources.tables import Batch, Layout, ParquetTable
-from fareloom.streaming.running import append_to, each_batch, first_arrivals
+from fareloom.streaming.running import (
+    append_to,
+    each_batch,
+    first_arrivals,
+    fixed_at_first_start,
+    usual_state_partitions,
+)
+from fareloom.workspace import checkpoint
 
-_RECORD_KEY = ["utm_campaign", "report_date", "mailing_id", "variant_num"]
+_TOTAL_KEY = ["utm_campaign", "report_month"]
+_RECORD_KEY = [*_TOTAL_KEY, "report_date", "mailing_id", "variant_num"]
 _COUNTS = dict.fromkeys(COUNTERS, LONG)
 
 CAMPAIGN_RECORDS = Layout(
     record(utm_campaign=TEXT, report_date=DATE, mailing_id=TEXT, variant_num=TEXT, report_month=TEXT, **_COUNTS),
-    order_by=("report_month", "utm_campaign"),
+    order_by=("report_date", "mailing_id"),
+    partition_by="report_month",
 )
 CAMPAIGN_TOTALS = Layout(
     record(utm_campaign=TEXT, report_month=TEXT, record_count=LONG, **_COUNTS),
@@ -36,21 +44,27 @@ def maintain_campaign_totals(
 ) -> DataStreamWriter:
     """Keep each campaign's monthly counters, although later rows restate earlier ones.
 
-    The stream keeps the maxima of each record, which is one day of one mailing variant. Changed records
-    are stored beside the target, and the months that they fall in are summed again.
+    A record is one day of one mailing variant. The maxima of each are stored beside the target, by month. A batch
+    looks up its own records there, and adds to the totals what it raises them by. It needs no other state.
     """
     records = ParquetTable(target.spark, f"{target.path}/records", CAMPAIGN_RECORDS)
 
-    def store(changed: DataFrame, batch: Batch) -> None:
-        records.merge(changed, replacing=changed.select("report_month", *_RECORD_KEY), batch=batch)
-        affected = rows_matching(records.read(), changed.select("report_month").distinct())
-        totals = affected.groupBy("utm_campaign", "report_month").agg(
-            F.count("*").alias("record_count"), *sums(*COUNTERS)
-        )
-        target.replace_partitions(totals)
+    def store(rows: DataFrame, batch: Batch) -> None:
+        reported = checkpoint(rows.groupBy(*_RECORD_KEY).agg(*maxima(*COUNTERS)))
+        stored = records.matching(reported.select(*_RECORD_KEY)).select(*_RECORD_KEY, F.struct(*COUNTERS).alias("old"))
+        raised = {name: F.greatest(name, f"old.{name}") for name in COUNTERS}
+        latest = reported.join(stored, _RECORD_KEY, "left").withColumns(raised)
+        changed = checkpoint(latest.where(~F.col("old").eqNullSafe(F.struct(*COUNTERS))))
+        rises = [(F.col(name) - F.zeroifnull(f"old.{name}")).alias(name) for name in COUNTERS]
+        added = changed.select(*_TOTAL_KEY, F.isnull("old").cast(LONG).alias("record_count"), *rises)
+        affected = changed.select(*_TOTAL_KEY)
+        totals = added.unionByName(target.matching(affected)).groupBy(*_TOTAL_KEY).agg(*sums("record_count", *COUNTERS))
+        # Totals go first: if the batch comes again, its rises can still be told from the old records.
+        target.merge(totals, replacing=affected, batch=batch)
+        records.merge(changed, replacing=changed.where(F.isnotnull("old")).select(*_RECORD_KEY), batch=batch)
 
-    latest = campaign_rows(report, campaign_map).groupBy(*_RECORD_KEY).agg(*maxima(*COUNTERS))
-    return each_batch(latest.withColumn("report_month", month_of("report_date")), progress_folder, store, "update")
+    dated = campaign_rows(report, campaign_map).withColumn("report_month", month_of("report_date"))
+    return each_batch(dated.select(*_RECORD_KEY, *COUNTERS), progress_folder, store)
 
 
 def match_sends_to_purchases(
@@ -60,14 +74,17 @@ def match_sends_to_purchases(
     target: ParquetTable,
     progress_folder: str,
     days: int = 7,
-    salts: int = 4,
+    salts: int | None = None,
 ) -> DataStreamWriter:
     """Append each buying visit once for every send of its campaign within the `days` days up to it.
 
     Either side may arrive first. A send is repeated for each day that it covers and for each salt. That
-    makes the range an equality, and spreads the visits of one campaign and day over `salts` tasks.
-    `days` and `salts` shape the saved state, so they must stay the same for a progress folder.
+    makes the range an equality, and spreads the visits of one campaign and day over `salts` tasks, by default as
+    many as the state has partitions. `days` and `salts` are saved with the progress when the stream first starts.
     """
+    spark = target.spark
+    days = fixed_at_first_start(spark, progress_folder, "days", days)
+    salts = fixed_at_first_start(spark, progress_folder, "salts", salts or usual_state_partitions(spark))
     sent_any = is_decimal("sent") & F.col("sent").rlike("^0*[1-9]")
     sending = campaign_rows(report.where(sent_any), campaign_map).where(F.col("utm_campaign") != "")
     sends = (

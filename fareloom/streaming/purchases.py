@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from fareloom.functions.dates import month_of, week_start
 from fareloom.functions.numbers import sums
 from fareloom.functions.text import filled
 from fareloom.operators.purchases import explode_purchases, timed_purchases
@@ -22,12 +23,15 @@ PURCHASE_FEED = Layout(
     order_by=("visit_id",),
 )
 HOURLY_REVENUE = Layout(
-    record(hour_start=TIME, traffic_source=TEXT, purchase_count=LONG, revenue=DOUBLE, max_revenue=DOUBLE),
+    record(hour_start=TIME, traffic_source=TEXT, purchase_count=LONG, revenue=DOUBLE, max_revenue=DOUBLE, month=TEXT),
     order_by=("hour_start", "traffic_source"),
+    partition_by="month",
 )
+# `weeks` holds the Mondays of a session's first and last week, with an underscore between them.
 PURCHASE_SESSIONS = Layout(
-    record(client_id=LONG, session_start=TIME, session_end=TIME, purchase_count=LONG, revenue=DOUBLE),
+    record(client_id=LONG, session_start=TIME, session_end=TIME, purchase_count=LONG, revenue=DOUBLE, weeks=TEXT),
     order_by=("session_start",),
+    partition_by="weeks",
 )
 
 
@@ -43,9 +47,9 @@ def maintain_hourly_revenue(visits: DataFrame, target: ParquetTable, progress_fo
         _purchase_events(visits)
         .groupBy(F.window("purchased_at", "1 hour"), "traffic_source")
         .agg(F.count("*").alias("purchase_count"), *sums("revenue"), F.max("revenue").alias("max_revenue"))
-        .withColumn("hour_start", F.col("window.start"))
+        .withColumns({"hour_start": F.col("window.start"), "month": month_of("window.start")})
     )
-    return upsert_to(totals, ["hour_start", "traffic_source"], target, progress_folder)
+    return upsert_to(totals, ["month", "hour_start", "traffic_source"], target, progress_folder)
 
 
 def maintain_sessions(
@@ -54,22 +58,23 @@ def maintain_sessions(
     """Keep each client's bursts of purchases, which a pause longer than `gap` sets apart.
 
     Spark's session windows either need a watermark or emit all sessions in every batch. Here a batch's
-    purchases are joined with just the stored sessions within their reach, which a late one may bridge.
+    purchases are joined with just the stored sessions within their reach, which a late one may bridge. Only the
+    partitions of their weeks are read, and only the files of the sessions that they extend are rewritten.
     """
 
     def store(events: DataFrame, batch: Batch) -> None:
         spans = _spans(events, gap)
-        reach = spans.groupBy("client_id").agg(
-            (F.min("session_start") - F.lit(gap)).alias("earliest"),
-            (F.max("session_end") + F.lit(gap)).alias("latest"),
-        )
-        # A literal bound lets the scan skip the files of sessions that ended long before this batch.
-        (first_paid,) = events.agg(F.min("purchased_at").cast(TEXT)).first()
-        recent = target.read().where(F.col("session_end") >= F.lit(first_paid).cast(TIME) - F.lit(gap))
-        nearby = recent.join(reach, "client_id").where("session_end >= earliest AND session_start <= latest")
-        with cached(nearby.drop("earliest", "latest")) as reopened:
-            sessions = _join_spans(spans.unionByName(reopened), gap)
-            target.merge(sessions, replacing=reopened.select("client_id", "session_start"), batch=batch)
+        earliest, latest = F.col("session_start") - F.lit(gap), F.col("session_end") + F.lit(gap)
+        days = F.explode(F.sequence(F.to_date(earliest), F.to_date(latest)))
+        reach = spans.select("client_id", earliest, latest, days).toDF("client", "earliest", "latest", "day")
+        weeks = [str(week) for (week,) in reach.select(week_start("day")).distinct().collect()]
+        within_reach = F.expr("client_id = client AND session_end >= earliest AND session_start <= latest")
+        nearby = target.read(name for name in target.partitions() if _covers_any(name, weeks))
+        with cached(nearby.join(reach, within_reach, "left_semi")) as reopened:
+            sessions = _join_spans(spans.unionByName(reopened.drop("weeks")), gap)
+            own_weeks = F.concat_ws("_", week_start("session_start"), week_start("session_end"))
+            placed = sessions.withColumn("weeks", own_weeks)
+            target.merge(placed, replacing=reopened.select("weeks", "client_id", "session_start"), batch=batch)
 
     return each_batch(_purchase_events(visits), progress_folder, store)
 
@@ -82,6 +87,11 @@ def _purchase_events(visits: DataFrame) -> DataFrame:
     return first_arrivals(events, "visit_id", "purchase_no")
 
 
+def _covers_any(partition: str, weeks: list[str]) -> bool:
+    first, last = partition.split("_")
+    return any(first <= week <= last for week in weeks)
+
+
 def _spans(events: DataFrame, gap: timedelta) -> DataFrame:
     """Sum up a client's purchases per time slot as long as the gap, as these always share a session.
 

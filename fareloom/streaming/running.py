@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fareloom.schemas import DATE
 from fareloom.session import is_local, overridden
+from fareloom.sources.exports import DATED_FOLDER, file_name
 from fareloom.sources.filesystem import Folder
 from fareloom.sources.tables import Batch, ParquetTable
 from fareloom.workspace import cached
 
-# No row may be dropped for being late, so there are no watermarks and state grows with history. RocksDB
-# keeps it off the heap, and with a changelog each batch saves only what it changed.
+# No row may be dropped for being late, so state grows with history. RocksDB keeps it off the heap, and with a
+# changelog each batch saves only what it changed. No result waits for time to pass, so a batch needs new rows.
 _STATE_SETTINGS = {
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -38,14 +41,41 @@ def read_arrivals(spark: SparkSession, inbox: str, schema: T.StructType, files_p
     return spark.readStream.schema(schema).options(**options).parquet(inbox)
 
 
+def read_export_arrivals(spark: SparkSession, inbox: str, files_per_batch: int = 1000) -> DataFrame:
+    """The lines of the raw export files that appear in `<inbox>/export_date=<day>/`.
+
+    A stream cannot number lines, so `line_id` is a hash of the file's path and the line.
+    """
+    Folder(spark, inbox).create()
+    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": "true", "lineSep": "\n"}
+    path = F.col("_metadata.file_path")
+    misplaced = F.raise_error(F.concat(path, F.lit(" does not lie in a folder export_date=<day>")))
+    return spark.readStream.options(**options).text(inbox).select(
+        F.xxhash64(path, "value").alias("line_id"),
+        F.coalesce(F.regexp_extract(path, DATED_FOLDER, 1).try_cast(DATE), misplaced).alias("export_date"),
+        file_name().alias("file_id"),
+        F.col("value").alias("line_text"),
+    )
+
+
 def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
     """One row for each key, in the batch in which the key first appears.
 
     On a stream, Spark does not thin out repeats before it shuffles them, so a hot key would fall to one task.
-    A first pass is therefore salted with the task that read the row, and leaves one repeat for each task.
+    A first pass is therefore salted with the task that read the row, and leaves one repeat for each task. It forgets
+    a key a day after reading it, so only the second keeps keys for good. Time is that of reading, so no row is late.
     """
-    salted = stream.withColumn("_reader", F.spark_partition_id())
-    return salted.dropDuplicates([*keys, "_reader"]).drop("_reader").dropDuplicates(keys)
+    salted = stream.withColumns({"_reader": F.spark_partition_id(), "_read_at": F.current_timestamp()})
+    thinned = salted.withWatermark("_read_at", "1 day").dropDuplicatesWithinWatermark([*keys, "_reader"])
+    return thinned.drop("_reader", "_read_at").dropDuplicates(keys)
+
+
+def fixed_at_first_start(spark: SparkSession, progress_folder: str, name: str, proposed: int) -> int:
+    """A number that shapes a stream's state. The first proposal is saved with the progress, and holds from then on."""
+    folder = Folder(spark, f"{progress_folder}/settings")
+    if name not in folder.names():
+        folder.publish_text(name, str(proposed))
+    return int(folder.read_text(name))
 
 
 def each_batch(
@@ -79,11 +109,16 @@ def upsert_to(totals: DataFrame, keys: list[str], target: ParquetTable, progress
     return each_batch(totals, progress_folder, store, mode="update")
 
 
+def usual_state_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a new stream's state gets unless told otherwise: one per core."""
+    return spark.sparkContext.defaultParallelism
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None = None) -> StreamingQuery:
-    """Start a stream. Its first start fixes the number of state partitions, by default one per core."""
+    """Start a stream. Its first start fixes the number of state partitions."""
     defaults = _STATE_SETTINGS | (_LOCAL_SETTINGS if is_local(spark) else {})
     settings = {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
-    settings["spark.sql.shuffle.partitions"] = state_partitions or spark.sparkContext.defaultParallelism
+    settings["spark.sql.shuffle.partitions"] = state_partitions or usual_state_partitions(spark)
     # A stream copies the session's settings as it starts.
     with overridden(spark, settings):
         return writer.start()

@@ -1,23 +1,28 @@
 """Keep the visit and order tables current as data arrives, in place of the weekly job."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fareloom.operators.export_lines import classify_lines, clean_lines, is_bad, is_buying, typed_visits
 from fareloom.operators.orders import group_by_purchase, order_parts
 from fareloom.operators.visits import filter_has_purchase
 from fareloom.plans.layouts import quarantine_of
-from fareloom.schemas import DATE, EXPORT_LINE, KEYED_ORDER, LONG, TEXT, VISIT, extended, record
+from fareloom.schemas import DATE, KEYED_ORDER, LONG, TEXT, VISIT, extended, record
 from fareloom.sources.tables import Batch, Layout, ParquetTable
-from fareloom.streaming.running import each_batch, first_arrivals, upsert_to
+from fareloom.streaming.running import each_batch, first_arrivals, fixed_at_first_start
 
 VISIT_LOG = Layout(
     record(line_id=LONG, export_date=DATE, **{field.name: field.dataType for field in VISIT}),
     order_by=("line_id",),
     partition_by="export_date",
 )
-VISIT_LOG_QUARANTINE = Layout(extended(EXPORT_LINE, verdict=TEXT), order_by=("line_id",))
-LIVE_ORDERS = Layout(KEYED_ORDER, order_by=("visitID",))
+VISIT_LOG_QUARANTINE = Layout(
+    record(line_id=LONG, export_date=DATE, file_id=TEXT, line_text=TEXT, verdict=TEXT), order_by=("line_id",)
+)
+LIVE_ORDERS = Layout(extended(KEYED_ORDER, cohort=LONG), order_by=("visitID",), partition_by="cohort")
 
 
 def ingest_lines(lines: DataFrame, target: ParquetTable, progress_folder: str) -> DataStreamWriter:
@@ -31,10 +36,23 @@ def ingest_lines(lines: DataFrame, target: ParquetTable, progress_folder: str) -
     return each_batch(classify_lines(clean_lines(lines)).where(is_bad() | is_buying()), progress_folder, store)
 
 
-def maintain_orders(visits: DataFrame, target: ParquetTable, progress_folder: str) -> DataStreamWriter:
+def maintain_orders(
+    visits: DataFrame, target: ParquetTable, progress_folder: str, cohort: timedelta = timedelta(hours=1)
+) -> DataStreamWriter:
     """Upsert the orders that each batch of visits touches.
 
-    The steps are those of the batch build. On a stream, merging the parts keeps each order as state.
+    The steps are those of the batch build. On a stream, merging the parts keeps each order as state, together with
+    the time at which it first arrived. New orders are thus appended without a search. The table is partitioned into
+    cohorts by that time, so an order that changes is looked for in its own cohort alone.
     """
+    span = fixed_at_first_start(target.spark, progress_folder, "cohort_millis", cohort // timedelta(milliseconds=1))
     parts = order_parts(first_arrivals(filter_has_purchase(visits), "visit_id"))
-    return upsert_to(group_by_purchase(parts), ["purchase_id"], target, progress_folder)
+    timed = parts.withColumn("arrived", F.unix_millis(F.current_timestamp()))
+    orders = group_by_purchase(
+        timed, cohort=F.floor(F.min("arrived") / span), is_stored=F.min("arrived") < F.max("arrived")
+    )
+
+    def store(changed: DataFrame, batch: Batch) -> None:
+        target.merge(changed, replacing=changed.where("is_stored").select("cohort", "purchase_id"), batch=batch)
+
+    return each_batch(orders, progress_folder, store, mode="update")

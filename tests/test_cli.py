@@ -7,6 +7,7 @@ import pytest
 from fareloom.cli import main
 from fareloom.plans.layouts import MAILING_TABLE, ORDER_TABLE, VISIT_TABLE
 from fareloom.sources.tables import ParquetTable
+from fareloom.streaming.visits import VISIT_LOG
 from tests.samples import buyer, report_row, report_text, values, visit, write_export, write_report
 
 SATURDAY = date(2024, 10, 12)
@@ -20,9 +21,10 @@ def run(spark, tmp_path):
     return command
 
 
-def test_nightly(spark, run, tmp_path, odd_data):
+def test_nightly(spark, run, tmp_path, odd_data, database):
     write_report(tmp_path / "reports", report_text([report_row(report_message_name="Café sale")]))
-    assert run("nightly", "reports mailings", f"--data={odd_data}", "--as-of=2024-03-06") == 0
+    assert run("nightly", "reports mailings", f"--data={odd_data}", "--as-of=2024-03-06", "--publish") == 0
+    assert values(database.read(spark, "mailing_stats"), "utm_campaign") == ["spring"]
     assert values(ParquetTable(spark, tmp_path / "mailings", MAILING_TABLE).read(), "utm_campaign") == ["spring"]
 
 
@@ -37,6 +39,24 @@ def test_weekly_then_merge_then_reload(spark, run, tmp_path):
     assert values(ParquetTable(spark, tmp_path / "visits", VISIT_TABLE).read(), "visit_id") == [1, 2]
 
 
+def test_weekly_job_takes_a_flat_folder_and_ends_in_a_database(spark, run, tmp_path, database):
+    flat = write_export(tmp_path, SATURDAY, [buyer(1), buyer(2)]) + f"/export_date={SATURDAY}"
+    arguments = [f"--exports={flat}", f"--export-date={SATURDAY}", f"--as-of={SATURDAY}", f"--jdbc-url={database.url}"]
+    assert run("weekly", "visits orders", *arguments) == 0
+    assert run("append-to-database", "quarantine dead-letters", *arguments) == 0
+    assert database.read(spark, "orders").columns == ORDER_TABLE.schema.names
+    assert values(database.read(spark, "orders"), "visitID") == [1, 2]
+    assert values(database.read(spark, "visits"), "visit_id") == [1, 2]
+
+
+def test_raw_exports_are_streamed_as_they_land(spark, run, tmp_path):
+    for number in (1, 2):
+        write_export(tmp_path / "inbox", date(2024, 10, 10 + number), [buyer(number), visit(9), "?"])
+        assert run("stream-exports", "inbox visit-log progress") == 0
+    stored = ParquetTable(spark, tmp_path / "visit-log", VISIT_LOG).read()
+    assert values(stored, "visit_id", "export_date") == [(1, date(2024, 10, 11)), (2, SATURDAY)]
+
+
 def test_failed_file_fails_the_command(run, tmp_path, capsys):
     write_export(tmp_path / "exports", SATURDAY, ["a broken line"])
     assert run("load-files", "exports visits dead-letters") == 1

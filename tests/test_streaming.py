@@ -1,6 +1,7 @@
 """Each stream is stopped and started anew between deliveries. All visits and report rows are made up."""
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from fareloom.streaming import mailings, purchases, visits
 from fareloom.streaming.running import catch_up, read_arrivals
 from tests import samples
 from tests.comparing import assert_same_rows
-from tests.samples import arrow_table, buyer, export_line, lookups, report_row, values
+from tests.samples import arrow_table, buyer, export_line, files_of, lookups, report_row, values, watch_files
 
 SCHEMAS = {"lines": EXPORT_LINE, "report": REPORT, "visits": VISIT}
 NIGHT = datetime(2024, 3, 10, 2)
@@ -70,7 +71,18 @@ def test_orders_equal_a_rebuild_when_the_first_visit_comes_last(spark, deliver):
     deliver(visits.maintain_orders, visits.LIVE_ORDERS, visits=[later, buyer(5)])
     table = deliver(visits.maintain_orders, visits.LIVE_ORDERS, interrupted=True, visits=[later, first])
     assert values(table.read(), "ticket", "departure") == [(1, "AAA"), (2, "CCC")]
-    assert_same_rows(table.read().collect(), build_orders(samples.visits(spark, [later, first, buyer(5)])).collect())
+    rebuilt = build_orders(samples.visits(spark, [later, first, buyer(5)]))
+    assert_same_rows(table.read().drop("cohort").collect(), rebuilt.collect())
+
+
+def test_new_orders_need_no_search_and_a_changed_one_only_its_cohort(deliver, monkeypatch):
+    job = partial(visits.maintain_orders, cohort=timedelta(milliseconds=1)), visits.LIVE_ORDERS
+    for number in range(4):
+        before = files_of(deliver(*job, visits=[buyer(number), buyer(10 + number)]))
+    seen = watch_files(monkeypatch)
+    table = deliver(*job, visits=[buyer(20), buyer(21, purchase="1&P1&DOE")])
+    assert (len(before), len(seen & before), len(before - files_of(table))) == (4, 1, 1)
+    assert values(table.read(), "ticket") == [1] * 8 + [2]
 
 
 def test_feed_remembers_ids_across_a_restart(deliver):
@@ -94,7 +106,7 @@ def test_late_purchase_updates_its_hour(deliver):
     deliver(*job, visits=[paid_at(1, 0), paid_at(2, 60)])
     table = deliver(*job, visits=[paid_at(1, 0), paid_at(3, 59, purchase_revenue=[150.0])])
     expected = [(NIGHT, "", 2, 250.0, 150.0), (NIGHT + timedelta(hours=1), "", 1, 100.0, 100.0)]
-    assert_same_rows(table.read().collect(), expected)
+    assert_same_rows(table.read().drop("month").collect(), expected)
 
 
 def test_late_purchase_bridges_two_sessions(deliver):
@@ -105,6 +117,28 @@ def test_late_purchase_bridges_two_sessions(deliver):
     assert values(table.read(), "client_id", "purchase_count") == [(1, 1), (1, 3), (2, 1)]
 
 
+def test_batch_touches_only_the_weeks_of_its_sessions(deliver, monkeypatch):
+    job, week = (purchases.maintain_sessions, purchases.PURCHASE_SESSIONS), 7 * 24 * 60
+    # The first purchase is ten minutes before the end of its week.
+    before = files_of(deliver(*job, visits=[paid_at(n, 22 * 60 - 10 + 3 * n * week) for n in range(20)]))
+    seen = watch_files(monkeypatch)
+    table = deliver(*job, visits=[paid_at(20, 22 * 60 + 10), paid_at(21, 70 * week)])
+    assert (len(before), len(seen & before), len(before - files_of(table))) == (20, 1, 1)
+    assert values(table.read(), "purchase_count") == [1] * 20 + [2]
+
+
+def test_batch_touches_only_the_months_of_its_records_also_when_it_comes_again(spark, deliver, monkeypatch):
+    def files_behind(totals):
+        return files_of(totals, ParquetTable(spark, f"{totals.path}/records", mailings.CAMPAIGN_RECORDS))
+
+    job = mailings.maintain_campaign_totals, mailings.CAMPAIGN_TOTALS, lookups(spark).campaign_map
+    before = files_behind(deliver(*job, report=[report_row(report_date=f"1.{month}.2024") for month in range(1, 13)]))
+    seen = watch_files(monkeypatch)
+    table = deliver(*job, interrupted=True, report=[report_row(report_date="1.3.2024", opened="55"), report_row()])
+    assert (len(before), len(seen & before), len(before - files_behind(table))) == (24, 2, 2)
+    assert values(table.read(), "record_count", "opened") == [(1, 40)] * 11 + [(2, 95)]
+
+
 def test_restated_report_row_counts_once(spark, deliver):
     job = mailings.maintain_campaign_totals, mailings.CAMPAIGN_TOTALS, lookups(spark).campaign_map
     deliver(*job, report=[report_row(), report_row(mailing_id="m2"), report_row(report_date="1.4.2024")])
@@ -120,5 +154,6 @@ def test_either_side_of_a_match_may_come_first(spark, deliver):
     job = mailings.match_sends_to_purchases, mailings.SEND_MATCHES, lookups(spark).campaign_map
     deliver(*job, report=[report_row(report_date="1.3.2024")], visits=[buys(7), buys(8)])
     sends = [report_row(report_date=f"{day}.3.2024", sent=sent) for day, sent in [(1, "1"), (8, "1"), (7, "0.9")]]
-    table = deliver(*job, report=sends, visits=[buys(1), buys(7)])
+    # The number of salts is that of the first start, whatever a later one asks for.
+    table = deliver(partial(job[0], salts=97), *job[1:], report=sends, visits=[buys(1), buys(7)])
     assert values(table.read(), "visit_id", "days_after") == [(1, 0), (7, 6), (8, 0)]
