@@ -5,6 +5,7 @@ It never adds edges, and needs about as many passes as the logarithm of the long
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 from fareloom.operators.hot_keys import with_group_minimum
 from fareloom.workspace import checkpoint
 
+# With Spark's usual batches this is two million edges, however large a partition is.
+_BATCHES_AT_ONCE = 200
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For a two-column list of links, each `node` with the least node of its component, its `root`.
@@ -52,12 +56,13 @@ def _all_stars(edges: DataFrame) -> bool:
 def _stars_per_partition(edges: DataFrame) -> DataFrame:
     """Replace the edges of each partition with stars that connect the same nodes, to save passes."""
 
-    # Defined here so that it is shipped whole, and executors need not have this package installed.
+    # Defined here so that they are shipped whole, and executors need not have this package installed.
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.hstack(pairs), return_inverse=True)
+        while held := list(islice(batches, _BATCHES_AT_ONCE)):
+            yield stars(np.hstack([np.stack([column.to_numpy() for column in batch.columns]) for batch in held]))
+
+    def stars(pairs: np.ndarray) -> pa.RecordBatch:
+        nodes, ends = np.unique(pairs, return_inverse=True)
         left, right = ends.reshape(2, -1)
         root = np.arange(len(nodes))
         while (root[left] != root[right]).any():
@@ -65,6 +70,6 @@ def _stars_per_partition(edges: DataFrame) -> DataFrame:
             while (root != root[root]).any():
                 root = root[root]
         linked = nodes != nodes[root]
-        yield pa.record_batch([nodes[linked], nodes[root][linked]], names=["node", "root"])
+        return pa.record_batch([nodes[linked], nodes[root][linked]], names=["node", "root"])
 
     return edges.mapInArrow(to_stars, "node bigint, root bigint")

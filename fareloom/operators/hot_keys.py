@@ -135,6 +135,12 @@ def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **sc
     )
 
 
+def with_row_numbers(rows: DataFrame, order: str, name: str) -> DataFrame:
+    """Number all rows from 0 by a unique column, without bringing them into one task."""
+    numbered = scan_groups(rows.withColumn("_all", F.lit(0)), ["_all"], [order], **{name: sum_before(F.lit(1))})
+    return checkpoint(numbered.select(*rows.columns, name))
+
+
 def _carries(
     blocks: DataFrame, keys: Sequence[str], order: Sequence[str], scans: dict[str, Scan]
 ) -> DataFrame:

@@ -1,69 +1,62 @@
-"""Removal effects in an absorbing Markov chain.
+"""Removal effects in a Markov chain that was counted from paths.
 
-Let N be the chain's fundamental matrix: N[i, j] is how often a walk from i is expected to be in j. A walk
-from the start ever reaches s with chance N[start, s] / N[s, s]. Removing s loses exactly the walks that
-reach it and would have succeeded from there, so one inversion gives the effects of all states.
+Removing a state loses exactly the paths that reach it and would have succeeded from there. The number that reach it is
+its number of visits over the visits that a walk from it is expected to pay it. That expectation takes one sparse linear
+system per state, and the chances of success take one more.
+
+The states are dealt over tasks. A task holds the table of distinct moves and a few vectors, and never a matrix of all
+pairs of states.
 """
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.workspace import checkpoint
+from fareloom.session import shuffle_partitions
 
-# A chain with up to this many states is inverted directly, in a few tens of megabytes.
-DENSE_STATE_LIMIT = 500
-_CONVERGED = 1e-15
+_STATES_PER_TASK = 100
+_REMEMBERED_DIRECTIONS = 30
+_CONVERGED = 1e-13
 
 
-def lost_chances(states: DataFrame, moves: DataFrame, dense_limit: int = DENSE_STATE_LIMIT) -> DataFrame:
-    """For each `state`, the chance of success that is `lost` if every move into it fails instead.
+def lost_successes(arrivals: DataFrame) -> DataFrame:
+    """For each `state`, the expected number of successes that are `lost` if every move into it fails instead.
 
-    `states` has each `state` with the chances to `enter` it from the start and to `succeed` in one move.
-    `moves` has the `chance` of going from the state `origin` to `target`. Both are read more than once.
+    `arrivals` counts the `moves` from an `origin`, null for the start, to a `target`, and the `successes` in which
+    they ended there. It is read twice.
     """
-    if states.count() <= dense_limit:
-        return _by_inversion(states, moves)
-    return _by_squaring(states, moves)
-
-
-def _by_inversion(states: DataFrame, moves: DataFrame) -> DataFrame:
-    listed = states.collect()
-    index = {row.state: number for number, row in enumerate(listed)}
-    system = np.eye(len(listed))
-    for move in moves.collect():
-        system[index[move.origin], index[move.target]] -= move.chance
-    stays = np.linalg.inv(system)
-    reached = np.array([row.enter for row in listed]) @ stays / np.diag(stays)
-    lost = reached * (stays @ np.array([row.succeed for row in listed]))
-    return states.sparkSession.createDataFrame(pa.table({"state": pa.array(index.keys(), pa.string()), "lost": lost}))
-
-
-def _by_squaring(states: DataFrame, moves: DataFrame) -> DataFrame:
-    """N = (I + Q)(I + Q^2)(I + Q^4)... as sparse joins. Each pass doubles the length of the walks covered."""
-    stays = states.selectExpr("state AS origin", "state AS target", "1D AS chance")
-    power = moves.select("origin", "target", "chance")
-    while not power.where(F.col("chance") > _CONVERGED).isEmpty():
-        stays = _summed(stays.union(_steps_through(stays, power)))
-        power = _summed(_steps_through(power, power))
-
-    from_states = stays.join(states.withColumnRenamed("state", "origin"), "origin")
-    own_stays = F.sum(F.when(F.col("origin") == F.col("target"), F.col("chance")))
-    reached = from_states.groupBy(F.col("target").alias("state")).agg(
-        (F.sum(F.col("enter") * F.col("chance")) / own_stays).alias("reached")
-    )
-    into_states = stays.join(states.withColumnRenamed("state", "target"), "target")
-    onward = into_states.groupBy(F.col("origin").alias("state")).agg(
-        F.sum(F.col("chance") * F.col("succeed")).alias("onward")
-    )
-    return reached.join(onward, "state").selectExpr("state", "reached * onward AS lost")
-
-
-def _steps_through(first: DataFrame, second: DataFrame) -> DataFrame:
-    joined = first.toDF("origin", "via", "there").join(second.toDF("via", "target", "onward"), "via")
-    return joined.selectExpr("origin", "target", "there * onward AS chance")
-
-
-def _summed(terms: DataFrame) -> DataFrame:
-    return checkpoint(terms.groupBy("origin", "target").agg(F.sum("chance").alias("chance")))
+    (n_states,) = arrivals.agg(F.count_distinct("target")).first()
+    n_shares = min(n_states // _STATES_PER_TASK + 1, shuffle_partitions(arrivals.sparkSession))
+
+    # Defined here so that it is shipped whole, and executors need not have this package installed.
+    def solve_share(table: pa.Table) -> pa.Table:
+        states = pc.unique(table["target"]).sort()
+        origin, target = (pc.index_in(table[end], states).fill_null(-1).to_numpy() for end in ("origin", "target"))
+        moves, inner = table["moves"].to_numpy(), origin >= 0
+        scale = np.sqrt(np.bincount(target, moves))
+        successes = np.bincount(target, table["successes"].to_numpy()) / scale
+        origin, target = origin[inner], target[inner]
+        weights = moves[inner] / (scale[origin] * scale[target])
+
+        def solve(residual: np.ndarray) -> np.ndarray:
+            """Generalised conjugate residuals. Scaled by visits, the system is positive definite, so they converge."""
+            solution, directions, enough = np.zeros(len(states)), [], _CONVERGED * np.linalg.norm(residual)
+            while np.linalg.norm(residual) > enough:
+                step, effect = residual, residual - np.bincount(origin, weights * residual[target], len(states))
+                for earlier_step, earlier_effect in directions:
+                    overlap = effect @ earlier_effect
+                    step, effect = step - overlap * earlier_step, effect - overlap * earlier_effect
+                step, effect = np.array([step, effect]) / np.linalg.norm(effect)
+                solution, residual = solution + (residual @ effect) * step, residual - (residual @ effect) * effect
+                directions = [*directions, (step, effect)][-_REMEMBERED_DIRECTIONS:]
+            return solution
+
+        own = np.arange(table["share"][0].as_py(), len(states), n_shares)
+        expected_visits = np.array([solve(np.eye(1, len(states), state)[0])[state] for state in own])
+        return pa.table({"state": states.take(own), "lost": (scale * solve(successes))[own] / expected_visits})
+
+    shared_out = arrivals.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
+    shares = shared_out.repartition(n_shares, "share").groupBy("share")
+    return shares.applyInArrow(solve_share, "state string, lost double")

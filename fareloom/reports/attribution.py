@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fareloom.functions.numbers import ratio, sums
 from fareloom.functions.text import or_empty
 from fareloom.operators.hot_keys import BLOCK, scan_groups, value_after, value_before
-from fareloom.operators.markov import DENSE_STATE_LIMIT, lost_chances
+from fareloom.operators.markov import lost_successes
 from fareloom.operators.visits import has_purchase, unique_visits, visit_revenue
 from fareloom.sources.datasets import scan_table
 from fareloom.workspace import checkpoint
@@ -111,32 +111,23 @@ def common_paths(visits: DataFrame, limit: int = 100) -> DataFrame:
     )
 
 
-def removal_effects(visits: DataFrame, dense_limit: int = DENSE_STATE_LIMIT) -> DataFrame:
+def removal_effects(visits: DataFrame) -> DataFrame:
     """How far the chance of buying falls without each source, and the purchases credited to it for that."""
     touches = _touches(visits, or_empty("traffic_source"))
     linked = scan_groups(touches, _CLIENT, _IN_TIME, previous=value_before(F.struct("source", "bought")))
-    # Arrivals at each source by where they came from; a null origin is the start.
     arrivals = checkpoint(
         linked.groupBy(_previous_source().alias("origin"), F.col("source").alias("target")).agg(
-            F.count("*").alias("moves"), F.count_if("bought").alias("purchases")
+            F.count("*").alias("moves"), F.count_if("bought").alias("successes")
         )
     )
-    starts = F.sum(F.when(F.col("origin").isNull(), F.col("moves")).otherwise(0))
-    path_count, purchase_count = arrivals.agg(starts, F.sum("purchases")).first()
-    states = arrivals.groupBy(F.col("target").alias("state")).agg(
-        F.sum("moves").alias("visits"),
-        (starts / F.lit(path_count)).alias("enter"),
-        (F.sum("purchases") / F.sum("moves")).alias("succeed"),
-    )
-    moves = arrivals.join(states.selectExpr("state AS origin", "visits"), "origin")
-    losses = lost_chances(states, moves.selectExpr("origin", "target", "moves / visits AS chance"), dense_limit)
+    losses = checkpoint(lost_successes(arrivals))
 
-    # The chain is counted from the paths themselves, so its chance of buying is their share of purchases.
-    chance_of_buying = purchase_count / path_count if path_count else 0.0
+    # The chain is counted from the paths themselves, so it expects just as many purchases as they hold.
+    (purchase_count,) = arrivals.agg(F.sum("successes")).first()
     (all_losses,) = losses.agg(F.sum("lost")).first()
     return losses.select(
         F.col("state").alias("traffic_source"),
-        ratio("lost", F.lit(chance_of_buying)).alias("removal_effect"),
+        ratio("lost", F.lit(purchase_count)).alias("removal_effect"),
         (ratio("lost", F.lit(all_losses)) * F.lit(purchase_count)).alias("credited_visits"),
     )
 

@@ -1,15 +1,16 @@
 """Markov attribution against a brute-force solution, and journeys that no single task should hold."""
 
+import random
 from collections import Counter
 from itertools import groupby, pairwise
 
 import numpy as np
 import pytest
 
+from fareloom.operators.markov import lost_successes
 from fareloom.reports.attribution import common_paths, markov_attribution, removal_effects
-from fareloom.sources.datasets import scan_table
 from tests.comparing import assert_same_rows, sql_rows
-from tests.samples import buyer, visit, visits
+from tests.samples import buyer, frame, visit, visits
 
 START, BOUGHT, LOST = object(), object(), object()
 
@@ -44,9 +45,31 @@ def test_removal_effects_equal_removing_each_source_in_turn(spark, shop_data):
     assert_same_rows(markov_attribution(spark, shop_data).collect(), brute_force_effects(shop_data))
 
 
-def test_chain_too_large_to_invert_gives_the_same_effects(spark, odd_data, many_partitions):
-    effects = removal_effects(scan_table(spark, odd_data, "visits"), dense_limit=0)
-    assert_same_rows(effects.collect(), brute_force_effects(odd_data))
+def test_removal_effects_of_odd_rows(spark, odd_data, many_partitions):
+    assert_same_rows(markov_attribution(spark, odd_data).collect(), brute_force_effects(odd_data))
+
+
+def test_chain_with_hundreds_of_sources_and_a_loop_that_is_hardly_ever_left(spark):
+    draw, moves = random.Random(5), Counter({(-1, 0): 1, (0, 1): 10**5, (1, 0): 10**5 - 1})
+    ends = Counter({1: 1})
+    for number in range(2000):
+        path = [2 + number % 700] + [2 + int(700 ** draw.random()) for _ in range(draw.randrange(6))]
+        moves.update(pairwise([-1, *path]))
+        ends[path[-1]] += number % 3 == 0
+    counts = np.zeros((703, 702))
+    for move, count in moves.items():
+        counts[move] = count
+    onward, success = counts[:-1] / counts.sum(axis=0)[:, None], [ends[n] for n in range(702)] / counts.sum(axis=0)
+
+    def successes_without(state):
+        left = np.arange(702) != state
+        return counts[-1, left] @ np.linalg.solve(np.eye(left.sum()) - onward[left][:, left], success[left])
+
+    expected = {str(state): ends.total() - successes_without(state) for state in [0, 1, 2, 3, *range(4, 702, 29)]}
+    rows = [(None if origin < 0 else str(origin), str(to), n, ends.pop(to, 0)) for (origin, to), n in moves.items()]
+    arrivals = frame(spark, "origin string, target string, moves bigint, successes bigint", rows)
+    lost = dict(lost_successes(arrivals).collect())
+    assert len(lost) == 702 and {state: lost[state] for state in expected} == pytest.approx(expected, abs=1e-7)
 
 
 @pytest.mark.parametrize(("rows", "expected"), [([], []), ([visit(1, traffic_source="ad")], [("ad", None, None)])])

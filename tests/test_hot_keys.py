@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fareloom.operators import hot_keys
 from fareloom.operators.components import connected_components
+from fareloom.session import overridden
 from tests.comparing import assert_same_rows
 from tests.samples import frame, values
 
@@ -41,6 +42,15 @@ def test_group_minimum_reaches_every_salted_piece(spark):
     assert_same_rows(found.collect(), [(min(n, 2), n, min(n, 2)) for n in range(50)])
 
 
+def test_salted_join_splits_large_keys_and_loses_no_row(spark):
+    rows = frame(spark, "key string, n int", [(["hot", "hot", None, str(n)][n % 4], n) for n in range(200)])
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = hot_keys.salted_join(rows, rows.groupBy("key").count(), "key", "count", "n", piece_rows=10)
+        found = joined.select("n", "count", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in found) == [(n, [100, 100, 50, 1][n % 4]) for n in range(200)]
+    assert len({task for _, count, task in found if count == 100}) > 1
+
+
 def test_components_of_long_chains_hubs_and_cycles(spark):
     shuffled = random.Random(2).sample(range(300), 300)
     chain = list(zip(shuffled, shuffled[1:]))
