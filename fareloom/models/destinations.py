@@ -1,43 +1,59 @@
 """Recommend destinations that a buyer has not booked yet.
 
-A destination scores for a client by three things: being booked by clients who share a destination with it,
-being the airport that it usually leaves from, and being popular.
+Alternating least squares for implicit feedback (Hu, Koren and Volinsky, 2008) learns a few tastes from all bookings,
+without ever pairing them. The airport that a client usually leaves from gets a bonus, as the way back.
 """
 
 from datetime import date
 
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareloom.functions.bookings import split_route
 from fareloom.functions.numbers import sums
-from fareloom.operators.frames import newest_per_key, union_parts
+from fareloom.operators.frames import empty_frame, newest_per_key, union_parts
+from fareloom.operators.hot_keys import with_row_numbers
 from fareloom.operators.joins import broadcast_if_small
 from fareloom.operators.visits import unique_visits
-from fareloom.schemas import TICKET
+from fareloom.schemas import INT, LONG, TEXT, TICKET, record
 from fareloom.sources.datasets import scan_table
 from fareloom.workspace import checkpoint
 
-# Added to a destination's number of links, so that a few links do not make a strong affinity.
-PRIOR_LINKS = 20
-# The model takes a weaker affinity for none, and leaves such destinations to be ranked by popularity.
-LEAST_AFFINITY = 0.01
-HOME_WEIGHT = 0.2
-POPULARITY_WEIGHT = 0.1
+TASTES = 4
+CONFIDENCE = 4.0
+PENALTY = 1.0
+HOME_BONUS = 0.2
 
+_OFFER = record(client_id=LONG, offer_rank=INT, destination=TEXT)
 
-def recommend_destinations(visits: DataFrame, learn_through: date, offers: int = 3) -> DataFrame:
+
+def recommend_destinations(visits: DataFrame, learn_through: date, offers: int = 3, tastes: int = TASTES) -> DataFrame:
     """The best new destinations for each client that had one through `learn_through`, by `offer_rank`."""
     trips = checkpoint(_trips(visits.where(F.col("visit_date") <= learn_through)))
-    booked = checkpoint(trips.groupBy("client_id", "destination").agg(*sums("trips")))
-    evidence = union_parts([_by_affinity(booked), _by_home(trips, booked), _by_popularity(booked, offers)])
-    scores = evidence.groupBy("client_id", "destination").agg(F.round(F.sum("score"), 12).alias("score"))
-    best_first = Window.partitionBy("client_id").orderBy(F.desc("score"), "destination")
-    return (
-        scores.join(booked, ["client_id", "destination"], "left_anti")
-        .select("client_id", F.row_number().over(best_first).alias("offer_rank"), "destination")
-        .where(F.col("offer_rank") <= offers)
-    )
+    if trips.isEmpty():
+        return empty_frame(visits.sparkSession, _OFFER)
+    breadths = trips.groupBy("client_id").agg(F.count_distinct("destination").alias("breadth"))
+    clients = with_row_numbers(breadths, "client_id", "user")
+    places = broadcast_if_small(with_row_numbers(trips.select("destination").distinct(), "destination", "item"))
+
+    def numbered(pairs: DataFrame) -> DataFrame:
+        return pairs.join(clients, "client_id").join(places, "destination")
+
+    booked = trips.groupBy("client_id", "destination").agg(F.log2(1 + F.sum("trips")).alias("rating"))
+    booked = checkpoint(numbered(booked).select("user", "item", "rating"))
+    blocks = booked.rdd.getNumPartitions()
+    als = ALS(rank=tastes, implicitPrefs=True, alpha=CONFIDENCE, regParam=PENALTY, seed=0).setNumBlocks(blocks)
+    model = als.fit(booked)
+
+    origins = trips.groupBy("client_id", F.col("origin").alias("destination")).agg(*sums("trips"))
+    homes = model.transform(numbered(newest_per_key(origins, ["client_id"], ["trips", "destination"])))
+    ways_back = homes.select("user", "item", F.col("prediction") + HOME_BONUS)
+    candidates = _best_liked(model, clients, offers).union(ways_back).join(booked, ["user", "item"], "left_anti")
+    scores = candidates.groupBy("user", "item").agg(F.max("rating").alias("score"))
+    best_first = Window.partitionBy("user").orderBy(F.desc("score"), "item")
+    ranked = scores.withColumn("offer_rank", F.row_number().over(best_first))
+    return ranked.where(F.col("offer_rank") <= offers).join(clients, "user").join(places, "item").select(*_OFFER.names)
 
 
 def destination_recommendations(
@@ -57,38 +73,14 @@ def _trips(visits: DataFrame) -> DataFrame:
     return flown.groupBy("client_id", "origin", "destination").agg(F.count("*").alias("trips"))
 
 
-def _by_affinity(booked: DataFrame) -> DataFrame:
-    """The mean affinity of a client's destinations to each other destination.
+def _best_liked(model: ALSModel, clients: DataFrame, offers: int) -> DataFrame:
+    """So many of each client's best destinations that `offers` of them are new to it.
 
-    Affinities are learned by linking each destination of a client with that client's favourite only. That
-    makes one link per booking, where linking all with all would be quadratic for an agency.
+    Clients are served by the number of digits in their breadth, so that an agency does not lengthen everyone's list.
     """
-    client = Window.partitionBy("client_id")
-    favourite = F.max_by("destination", F.struct("trips", F.xxhash64("client_id", "destination"))).over(client)
-    profiles = booked.withColumns({"favourite": favourite, "breadth": F.count("*").over(client)})
-    both_ways = F.expr("stack(2, favourite, destination, destination, favourite) AS (destination, related)")
-    links = profiles.where("destination != favourite").select(both_ways).groupBy("destination", "related").count()
-    affinity = F.col("count") / (F.sum("count").over(Window.partitionBy("destination")) + PRIOR_LINKS)
-    affinities = checkpoint(links.withColumn("affinity", affinity).where(F.col("affinity") >= LEAST_AFFINITY))
-    related = profiles.join(broadcast_if_small(affinities), "destination")
-    return related.selectExpr("client_id", "related AS destination", "affinity / breadth AS score")
-
-
-def _by_home(trips: DataFrame, booked: DataFrame) -> DataFrame:
-    """A client's most frequent origin, if anyone has booked it as a destination: the way back."""
-    origins = trips.groupBy("client_id", F.col("origin").alias("destination")).agg(*sums("trips"))
-    homes = newest_per_key(origins, ["client_id"], ["trips", "destination"])
-    known = homes.join(booked.select("destination").distinct(), "destination", "left_semi")
-    return known.select("client_id", "destination", F.lit(HOME_WEIGHT))
-
-
-def _by_popularity(booked: DataFrame, offers: int) -> DataFrame:
-    """Enough of the most popular destinations that `offers` of them are new to the client."""
-    wanted = booked.groupBy("client_id").agg((F.count("*") + offers).alias("places"))
-    bookings, most_wanted = wanted.agg(F.sum(F.col("places") - offers), F.max("places")).first()
-    most_booked = [F.desc("count"), "destination"]
-    popular = booked.groupBy("destination").count().orderBy(*most_booked).limit(most_wanted or 0)
-    ranking = popular.withColumn("place", F.row_number().over(Window.orderBy(*most_booked)))
-    places = wanted.select("client_id", F.explode(F.sequence(F.lit(1), "places")).alias("place"))
-    score = POPULARITY_WEIGHT * F.col("count") / F.lit(bookings)
-    return places.join(ranking, "place").select("client_id", "destination", score)
+    digits = F.length(F.col("breadth").cast(TEXT))
+    lists = [
+        model.recommendForUserSubset(clients.where(digits == length), 10**length - 1 + offers)
+        for (length,) in clients.select(digits).distinct().collect()
+    ]
+    return union_parts(lists).select("user", F.inline("recommendations"))

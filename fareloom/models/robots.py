@@ -1,91 +1,131 @@
 """Score clients whose visits and purchases look automated or fraudulent.
 
-Nobody has labelled the robots, so a client is measured against all others. Each signal is a count that
-runs high for scrapers, bulk bookers or card testers. Its surprise is -log10 of the share of clients that
-reach about the same count: 3 means one client in a thousand.
+Without labels, a client is measured against the usual one. Each signal is a rate per visit or per day that runs high
+for scrapers, bulk bookers or card testers. Its centre and spread come from the median and the upper decile, which
+robots cannot move far while they are under a tenth of the clients, so they do not hide each other.
+
+Where staff have reviewed some clients, a random forest learns from their verdicts. It also sees when visits begin, and
+so finds the robots that make only a few visits, but in bursts or by the clock.
 """
 
 import math
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.functions.numbers import maxima, sums
-from fareloom.operators.purchases import explode_purchases
-from fareloom.operators.visits import BOOKING_GOALS, filter_has_purchase, has_purchase, unique_visits
+from fareloom.functions.bookings import split_purchase_key
+from fareloom.functions.numbers import sums
+from fareloom.operators.hot_keys import scan_groups, value_before
+from fareloom.operators.visits import BOOKING_GOALS, PAYMENT_PAGE_GOAL, has_purchase, unique_visits
 from fareloom.sources.datasets import scan_table
 from fareloom.workspace import checkpoint
 
-SIGNALS = (
-    "peak_daily_visits",
-    "peak_visit_goals",
-    "peak_visit_purchases",
-    "purchases_without_search",
-    "surnames",
-    "void_purchases",
-)
-# Counts are compared in steps of a quarter of a doubling, which makes at most 252 steps for a bigint.
-_STEPS_PER_DOUBLING = 4
+# What is counted in each visit to give a signal. A void purchase has no booking code or brings no money.
+_COUNTED = ("goals", "purchases", "unsearched_purchases", "surnames", "void_purchases")
+SIGNALS = ("peak_daily_visits", *[f"{name}_per_visit" for name in _COUNTED])
+
+_UPPER_DECILE_DEVIATIONS = 1.28
+_LEAST_SPREAD = 0.35
+_NIGHT_ENDS_AT = 6
 
 
 def client_signals(visits: DataFrame) -> DataFrame:
-    """Each client's `visit_count` and `SIGNALS`. A void purchase has no booking code or brings no money."""
+    """Each client's `visit_count` and `SIGNALS`."""
     searched = F.array_contains("goals_id", BOOKING_GOALS[0])
-    described = unique_visits(
-        visits,
-        "client_id",
-        "visit_date",
-        F.size("goals_id").alias("peak_visit_goals"),
-        F.size("purchase_id").alias("peak_visit_purchases"),
-        (has_purchase() & ~searched).cast("int").alias("purchases_without_search"),
-    )
-    carried = [*maxima("peak_visit_goals", "peak_visit_purchases"), *sums("purchases_without_search")]
-    browsing = (
-        described.groupBy("client_id", "visit_date")
-        .agg(F.count("*").alias("visit_count"), *carried)
-        .groupBy("client_id")
-        .agg(*sums("visit_count"), F.max("visit_count").alias("peak_daily_visits"), *carried)
+    is_void = F.zip_with(
+        "purchase_id",
+        "purchase_revenue",
+        lambda key, revenue: key.isNotNull() & ((split_purchase_key(key).pnr == "") | (F.zeroifnull(revenue) <= 0)),
     )
-    buying = (
-        explode_purchases(unique_visits(filter_has_purchase(visits)))
+    counts = {
+        "goals": F.size("goals_id"),
+        "purchases": F.size("purchase_id"),
+        "unsearched_purchases": F.when(searched, 0).otherwise(F.size("purchase_id")),
+        "surnames": F.size(F.array_distinct(F.transform("purchase_id", lambda key: split_purchase_key(key).last_name))),
+        "void_purchases": F.size(F.array_remove(is_void, False)),
+    }
+    return (
+        unique_visits(visits, "client_id", "visit_date", *[count.alias(name) for name, count in counts.items()])
+        .groupBy("client_id", "visit_date")
+        .agg(F.count("*").alias("visit_count"), *sums(*_COUNTED))
         .groupBy("client_id")
         .agg(
-            F.count_distinct("last_name").alias("surnames"),
-            F.count_if((F.col("pnr") == "") | (F.col("revenue") <= 0)).alias("void_purchases"),
+            *sums("visit_count"),
+            F.max("visit_count").alias("peak_daily_visits"),
+            *[(F.sum(name) / F.sum("visit_count")).alias(f"{name}_per_visit") for name in _COUNTED],
         )
     )
-    return browsing.join(buying, "client_id", "left").fillna(0)
 
 
-def score_clients(visits: DataFrame, one_in: int = 500) -> DataFrame:
-    """Each client's signals, their summed surprise as `score`, and whether it `is_suspect`.
+def score_clients(visits: DataFrame, least_score: float = 4.0) -> DataFrame:
+    """Each client's signals, its `score`, and whether it `is_suspect`.
 
-    `reasons` names the signals that at most one in `one_in` clients reaches; any of them makes a suspect.
+    The score is the most spreads by which the logarithm of a signal lies above its centre. `reasons` names the
+    signals that reach `least_score`; any of them makes a suspect.
     """
     clients = checkpoint(client_signals(visits))
-    values = clients.unpivot([], list(SIGNALS), "signal", "value")
-    histogram = values.groupBy("signal", _step("value")).count().collect()
-    surprises = {}
-    for signal in SIGNALS:
-        counts = {step: count for name, step, count in histogram if name == signal}
-        surprises[signal] = F.get(F.lit(_surprise_by_step(counts)), _step(signal))
-    reasons = [F.when(surprise >= math.log10(one_in), signal) for signal, surprise in surprises.items()]
-    scored = clients.withColumns({"score": sum(surprises.values()), "reasons": F.concat_ws(", ", *reasons)})
+    quantiles = clients.agg(*[F.percentile_approx(F.log1p(signal), [0.5, 0.9]) for signal in SIGNALS]).first()
+    distances = {}
+    for signal, found in zip(SIGNALS, quantiles):
+        centre, upper = found or (0, 0)
+        distances[signal] = (F.log1p(signal) - centre) / max((upper - centre) / _UPPER_DECILE_DEVIATIONS, _LEAST_SPREAD)
+    reasons = [F.when(distance >= least_score, signal) for signal, distance in distances.items()]
+    scored = clients.withColumns({"score": F.greatest(*distances.values()), "reasons": F.concat_ws(", ", *reasons)})
     return scored.withColumn("is_suspect", F.col("reasons") != "")
 
 
+def client_habits(visits: DataFrame, starts: DataFrame) -> DataFrame:
+    """How far each client's visits get, and the rhythm in which they begin. What cannot be told is -1."""
+    described = unique_visits(
+        visits,
+        "client_id",
+        (F.size("goals_id") == 0).alias("idle"),
+        (F.array_contains("goals_id", PAYMENT_PAGE_GOAL) & ~has_purchase()).alias("unpaid"),
+        F.size(F.array_intersect("goals_id", F.lit(list(BOOKING_GOALS)))).alias("depth"),
+    ).join(starts, "visit_id", "left")
+    previous = value_before(F.col("started_at"))
+    timed = scan_groups(described, ["client_id"], ["started_at", "visit_id"], previous=previous)
+    gap = F.log1p(F.timestamp_diff("SECOND", "previous", "started_at"))
+    clock = 2 * math.pi * (F.hour("started_at") + F.minute("started_at") / 60) / 24
+    habits = {
+        **{name: F.avg(F.col(name).cast("int")) for name in ("idle", "unpaid", "depth")},
+        "at_night": F.avg((F.hour("started_at") < _NIGHT_ENDS_AT).cast("int")),
+        "same_time_of_day": F.hypot(F.avg(F.cos(clock)), F.avg(F.sin(clock))),
+        "usual_gap": F.avg(gap),
+        "longest_gap": F.max(gap),
+        "gap_spread": F.stddev(gap),
+    }
+    return timed.groupBy("client_id").agg(*[habit.alias(name) for name, habit in habits.items()]).fillna(-1)
+
+
+def score_by_reviews(visits: DataFrame, starts: DataFrame, reviews: DataFrame, seed: int = 0) -> DataFrame:
+    """Each client's chance of being a robot as `score`, learnt from the clients with a verdict in `reviews`.
+
+    While the verdicts are all the same, every client gets that one, and 0 if there are none.
+    """
+    clients = checkpoint(client_signals(visits).join(client_habits(visits, starts), "client_id"))
+    traits = [name for name in clients.columns if name != "client_id"]
+    clients = VectorAssembler(inputCols=traits, outputCol="features").transform(clients)
+    verdicts = reviews.select("client_id", F.col("is_robot").cast("double").alias("label")).dropna()
+    examples = checkpoint(clients.join(verdicts, "client_id").select("features", "label"))
+    least, greatest = examples.agg(F.min("label"), F.max("label")).first()
+    if least == greatest:
+        scored = clients.withColumn("score", F.lit(greatest or 0.0))
+    else:
+        forest = RandomForestClassifier(numTrees=60, maxDepth=8, minInstancesPerNode=2, seed=seed).fit(examples)
+        scored = forest.transform(clients).withColumn("score", vector_to_array("probability")[1])
+    return scored.select("client_id", "visit_count", "score", (F.col("score") >= 0.5).alias("is_suspect"))
+
+
 def robot_client_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score for every client, so that reports can leave the suspects out."""
     return score_clients(scan_table(spark, data_dir, "visits"))
 
 
-def _step(count: str) -> Column:
-    return (F.log2(F.col(count) + 1) * _STEPS_PER_DOUBLING).cast("int")
-
-
-def _surprise_by_step(clients_at: dict[int, int]) -> list[float]:
-    if not clients_at:
-        return [0.0]
-    from_the_top = list(accumulate(clients_at.get(step, 0) for step in range(max(clients_at), -1, -1)))
-    return [math.log10(from_the_top[-1] / reaching) for reaching in reversed(from_the_top)]
+def reviewed_robot_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each client of the unfiltered site is a robot, learnt from the verdicts of staff."""
+    tables = [scan_table(spark, data_dir, name) for name in ("unfiltered_visits", "visit_starts", "client_reviews")]
+    return score_by_reviews(*tables)

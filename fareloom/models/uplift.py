@@ -1,60 +1,60 @@
-"""Estimate the orders that campaigns caused, by difference in differences.
+"""Estimate the orders that campaigns caused, against control groups.
 
-Counting the orders that carry a campaign's tag also credits it with those that would have come anyway.
-Here each client that a campaign brought to the site is its own control: its orders in the weeks before,
-scaled by how the site's untagged orders moved between the same two periods, are what it would have ordered.
+Counting the orders that carry a campaign's tag also credits it with those that would have come anyway. Here all orders
+of the clients that a campaign reached are compared with those of like clients over the same days. Like means equally
+active in the weeks before, which also keeps an agency from being set against ordinary clients.
 
-This is not an experiment. Clients who follow a link may be about to book in any case, and service mails
-follow a booking, so the figures rank campaigns more reliably than they measure them.
+- `held_out`: where part of an audience was held out by lot, that part is the control. This is an experiment, and it
+  measures the whole effect of the letters. A held-out client that was mailed after all stays a control.
+- `matched`: elsewhere, a client that came by the tag is compared with those that came without one on the same day. This
+  sees whether the campaign's visitors buy more than others, but not the visits that it added. Nor is it an experiment:
+  service mails, for one, follow a booking.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareloom.functions.numbers import ratio, sums
-from fareloom.operators.mailings import campaign_days, campaign_tags
+from fareloom.operators.frames import empty_frame, newest_per_key, union_parts
+from fareloom.operators.mailings import campaign_rows, campaign_tags
 from fareloom.operators.purchases import explode_purchases, first_occurrences
-from fareloom.sources.datasets import scan_report, scan_table
+from fareloom.operators.visits import unique_visits
+from fareloom.sources.datasets import TABLES, scan_report, scan_table
 from fareloom.workspace import checkpoint
 
+_CLIENT_DAY = ["client_id", "day"]
+_STRATUM = ["day", "activity"]
+# From 2 ** 5 earlier visits on, a client's tagged days come so close that the same orders would count many times.
+_BULK_ACTIVITY = 5
+
 
 def estimate_uplift(
-    report: DataFrame, visits: DataFrame, campaign_map: DataFrame, days_before: int = 56, days_after: int = 7
+    report: DataFrame,
+    visits: DataFrame,
+    campaign_map: DataFrame,
+    recipients: DataFrame | None = None,
+    days_before: int = 56,
+    days_after: int = 14,
 ) -> DataFrame:
-    """One row per tag with its observed, expected and `extra_orders`, and the standard error of the last.
+    """One row per tag with its `method`, its observed, expected and `extra_orders`, and the last one's standard error.
 
-    A client is reached on the day of its first visit with the tag. It is measured if the history covers
-    the `days_before` that day and the `days_after` days from it on.
+    A client is reached on the day of its first letter, or on each day with a tagged visit. Orders count for
+    `days_after` days from then on. The figures are those of the `measured_clients`, for whom there were controls.
     """
+    if recipients is None:
+        recipients = empty_frame(visits.sparkSession, TABLES["mailing_recipients"])
     tags = campaign_tags(campaign_map)
-    orders = checkpoint(first_occurrences(explode_purchases(visits), "client_id", "visit_date", "utm_campaign"))
-    reached = (
-        visits.join(tags, "utm_campaign", "left_semi")
-        .groupBy("utm_campaign", "client_id")
-        .agg(F.min("visit_date").alias("reached_on"))
-        .join(_drift(orders.join(tags, "utm_campaign", "left_anti"), days_before, days_after), "reached_on", "left")
-    )
-    # A client has at most one row per tag on one side and one per day on the other, however large it is.
-    order_days = orders.groupBy("client_id", "visit_date").count()
-    offset = F.datediff("visit_date", "reached_on")
-    earlier = F.sum(F.when(offset.between(-days_before, -1), F.col("count")).otherwise(0))
-    later = F.sum(F.when(offset.between(0, days_after - 1), F.col("count")).otherwise(0))
-    clients = (
-        reached.join(order_days, "client_id", "left")
-        .groupBy("client_id", "utm_campaign", "drift")
-        .agg(F.when(F.col("drift").isNotNull(), later).alias("observed"), (earlier * F.col("drift")).alias("expected"))
-    )
-    extra = F.col("observed") - F.col("expected")
-    effects = clients.groupBy("utm_campaign").agg(
-        F.count("*").alias("reached_clients"),
-        F.count("drift").alias("measured_clients"),
-        F.sum("observed").alias("observed_orders"),
-        F.sum("expected").alias("expected_orders"),
-        F.sum(extra).alias("extra_orders"),
-        (F.stddev(extra) * F.sqrt(F.count("drift"))).alias("standard_error"),
-    )
-    mailed = campaign_days(report, campaign_map).groupBy("utm_campaign").agg(*sums("delivered"))
-    results = tags.join(mailed, "utm_campaign", "left").join(effects, "utm_campaign", "left")
+    tagged = campaign_rows(report, campaign_map).where(F.col("utm_campaign") != "")
+    mailings = checkpoint(tagged.groupBy("mailing_id", "utm_campaign").agg(F.count("*").alias("n"), *sums("delivered")))
+    audiences = checkpoint(_audiences(recipients, mailings))
+    arrivals = checkpoint(_arrivals(visits, tags))
+    outcomes = checkpoint(_outcomes(visits, arrivals, audiences, days_before, days_after))
+
+    experiments = _by_experiment(audiences.join(outcomes, _CLIENT_DAY))
+    estimates = experiments.union(_by_matching(arrivals.join(outcomes, _CLIENT_DAY)))
+    best = newest_per_key(estimates.withColumn("rank", F.col("method") == "held_out"), ["utm_campaign"], ["rank"])
+    delivered = mailings.groupBy("utm_campaign").agg(*sums("delivered"))
+    results = tags.join(delivered, "utm_campaign", "left").join(best.drop("rank"), "utm_campaign", "left")
     extra_of_all = ratio("extra_orders", "measured_clients") * F.col("reached_clients")
     counted = results.fillna(0, ["delivered", "reached_clients", "measured_clients"])
     return counted.withColumn("extra_per_1000_delivered", 1000 * ratio(extra_of_all, "delivered"))
@@ -62,18 +62,76 @@ def estimate_uplift(
 
 def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders each campaign caused beyond those that would have come anyway."""
-    visits, campaign_map = scan_table(spark, data_dir, "visits"), scan_table(spark, data_dir, "campaign_map")
-    return estimate_uplift(scan_report(spark, data_dir), visits, campaign_map)
-
-
-def _drift(untagged: DataFrame, days_before: int, days_after: int) -> DataFrame:
-    """For each day with both periods on record, the untagged orders from it on per untagged order before."""
-    days = untagged.groupBy(F.col("visit_date").alias("reached_on")).count()
-    on_record = days.agg(F.sequence(F.min("reached_on"), F.max("reached_on")).alias("days"))
-    calendar = on_record.select(F.explode("days").alias("reached_on")).join(days, "reached_on", "left").fillna(0)
-    # The calendar has one row per day, so a single window holds it.
-    in_time = Window.orderBy("reached_on")
-    before, after = in_time.rowsBetween(-days_before, -1), in_time.rowsBetween(0, days_after - 1)
-    is_covered = F.count("*").over(before) + F.count("*").over(after) == days_before + days_after
-    drift = F.when(is_covered, ratio(F.sum("count").over(after), F.sum("count").over(before)))
-    return calendar.select("reached_on", drift.alias("drift"))
+    tables = [scan_table(spark, data_dir, name) for name in ("visits", "campaign_map", "mailing_recipients")]
+    return estimate_uplift(scan_report(spark, data_dir), *tables)
+
+
+def _audiences(recipients: DataFrame, mailings: DataFrame) -> DataFrame:
+    """Each client of each campaign, with the `day` of its first letter and whether it was `held_out`."""
+    usual_tags = newest_per_key(mailings, ["mailing_id"], ["n", "utm_campaign"])
+    chosen = recipients.dropna().join(usual_tags, "mailing_id").groupBy("utm_campaign", "client_id")
+    return chosen.agg(F.min("send_date").alias("day"), F.bool_or("held_out").alias("held_out"))
+
+
+def _arrivals(visits: DataFrame, tags: DataFrame) -> DataFrame:
+    """The `count` of visits per client, day and `utm_campaign`, which is null unless it is a mailing's tag."""
+    given = unique_visits(visits, "client_id", "visit_date", "utm_campaign").toDF("visit_id", *_CLIENT_DAY, "tag")
+    return given.join(tags, F.col("tag") == F.col("utm_campaign"), "left").groupBy(*_CLIENT_DAY, "utm_campaign").count()
+
+
+def _outcomes(
+    visits: DataFrame, arrivals: DataFrame, audiences: DataFrame, days_before: int, days_after: int
+) -> DataFrame:
+    """For each client and day that matters: its earlier `activity`, its `visits` that day and the `orders` to come."""
+    orders = first_occurrences(explode_purchases(visits), "client_id", F.col("visit_date").alias("day"))
+    events = [
+        arrivals.selectExpr(*_CLIENT_DAY, "count AS visits", "0 AS orders"),
+        orders.selectExpr(*_CLIENT_DAY, "0", "1"),
+        audiences.selectExpr(*_CLIENT_DAY, "0", "0"),
+    ]
+    # However large a client is, it has one row per day here.
+    days = union_parts(events).groupBy(*_CLIENT_DAY).agg(*sums("visits", "orders"))
+    in_time = Window.partitionBy("client_id").orderBy(F.unix_date("day"))
+    return days.select(
+        *_CLIENT_DAY,
+        _doublings(F.zeroifnull(F.sum("visits").over(in_time.rangeBetween(-days_before, -1)))).alias("activity"),
+        "visits",
+        F.sum("orders").over(in_time.rangeBetween(0, days_after - 1)).cast("double").alias("orders"),
+    )
+
+
+def _by_experiment(audiences: DataFrame) -> DataFrame:
+    effects = _compared(audiences.where(~F.col("held_out")), audiences.where("held_out"), ["utm_campaign", *_STRATUM])
+    return effects.where("measured_clients > 0").withColumn("method", F.lit("held_out"))
+
+
+def _by_matching(arrivals: DataFrame) -> DataFrame:
+    # A day with many visits is likelier to have a tagged one, and an order.
+    days = arrivals.withColumn("busyness", _doublings(F.col("visits") - 1))
+    tagged = F.isnotnull("utm_campaign")
+    controls = days.where(~tagged & (F.col("activity") < _BULK_ACTIVITY))
+    effects = _compared(days.where(tagged), controls, [*_STRATUM, "busyness"])
+    return effects.withColumn("method", F.lit("matched"))
+
+
+def _compared(reached: DataFrame, controls: DataFrame, stratum: list[str]) -> DataFrame:
+    """The difference in mean orders within each stratum, times the clients reached in it, summed per campaign."""
+    moments = F.expr("struct(count(*) AS n, sum(orders) AS sum, sum(orders * orders) AS squares)")
+    strata = reached.groupBy(*dict.fromkeys(["utm_campaign", *stratum])).agg(moments.alias("own"))
+    strata = strata.join(controls.groupBy(*stratum).agg(moments.alias("other")), stratum, "left")
+    own, other = F.col("own"), F.col("other")
+    n, total, squares = (own[name] + other[name] for name in ("n", "sum", "squares"))
+    pooled_variance = (squares - total * total / n) / (n - 1)
+    expected = own["n"] * other["sum"] / other["n"]
+    return strata.groupBy("utm_campaign").agg(
+        F.sum(own["n"]).alias("reached_clients"),
+        F.sum(F.when(other.isNotNull(), own["n"]).otherwise(0)).alias("measured_clients"),
+        F.sum(F.when(other.isNotNull(), own["sum"])).cast("bigint").alias("observed_orders"),
+        F.sum(expected).alias("expected_orders"),
+        F.sum(own["sum"] - expected).alias("extra_orders"),
+        F.sqrt(F.sum(pooled_variance * own["n"] * n / other["n"])).alias("standard_error"),
+    )
+
+
+def _doublings(count: Column) -> Column:
+    return F.floor(F.log2(count + 1))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fareloom.definitions import definition
 from fareloom.models import demand, destinations, open_rates, propensity, robots, segments, uplift
 from fareloom.schemas import REPORT
-from fareloom.sources.datasets import scan_table
+from fareloom.sources.datasets import TABLES, scan_table
 from tests.comparing import assert_matches_sql, sql_rows
 from tests.samples import buyer, frame, lookups, report_row, values, visit, visits
 
@@ -122,39 +122,71 @@ def test_forecast_follows_a_falling_season_on_busy_routes(spark):
     assert len(weeks) == 8 and all(week.forecast == pytest.approx(week.actual, rel=0.1) for week in weeks)
 
 
-def test_uplift_finds_a_planted_effect_and_none_where_there_is_none(spark):
-    draw, first_day, rows = random.Random(3), date(2024, 1, 1), []
+def test_uplift_finds_planted_effects_with_and_without_a_held_out_group(spark):
+    draw, first_day, rows, chosen = random.Random(3), date(2024, 1, 1), [], []
 
-    def add(make, client, day, **fields):
-        rows.append(make(len(rows), first_day + timedelta(days=day), client_id=client, **fields))
+    def add(buys, client, day, **fields):
+        rows.append((buyer if buys else visit)(len(rows), first_day + timedelta(days=day), client_id=client, **fields))
 
-    # Everyone buys twice as much from day 70 on. Both campaigns go out that day, and only one adds orders.
-    for client in range(600):
+    # Everyone buys twice as much from day 70 on, when three campaigns go out. "spring" has a held-out group and
+    # "checkin" has none; both add an order for every other client. Visits from "demo" buy like any other.
+    for client in range(1200):
         for day in range(90):
-            if draw.random() < (0.1 if day >= 70 else 0.05):
-                add(buyer, client, day)
-        if client < 200:
-            add(buyer if client < 100 else visit, client, 70, utm_campaign="spring")
-        elif client < 400:
-            add(visit, client, 70, utm_campaign="demo")
+            if draw.random() < 0.1:
+                add(draw.random() < (0.3 if day >= 70 else 0.15), client, day)
+        if client < 400:
+            chosen.append((client, "m1", first_day + timedelta(days=70), client >= 200))
+            if client < 200:
+                add(client % 2, client, 70, utm_campaign="spring")
+        else:
+            tag = ["checkin", "demo", "", ""][client % 4]
+            add(draw.random() < 0.3, client, 70, utm_campaign=tag)
+            if client % 8 == 0:
+                add(True, client, 72)
     report = frame(spark, REPORT, [report_row(delivered="1000")])
-    found = {row[0]: row for row in uplift.estimate_uplift(report, visits(spark, rows), lookups(spark)[0]).collect()}
-    for tag, planted in [("spring", 100), ("demo", 0)]:
+    recipients = frame(spark, TABLES["mailing_recipients"], chosen)
+    estimates = uplift.estimate_uplift(report, visits(spark, rows), lookups(spark).campaign_map, recipients).collect()
+    found = {row.utm_campaign: row for row in estimates}
+    for tag, method, planted in [("spring", "held_out", 100), ("checkin", "matched", 100), ("demo", "matched", 0)]:
+        assert found[tag].method == method
         assert abs(found[tag].extra_orders - planted) < 2 * found[tag].standard_error < 35
-    assert found["spring"].extra_per_1000_delivered == pytest.approx(found["spring"].extra_orders)
-    assert (found["checkin"].reached_clients, found["checkin"].extra_orders) == (0, None)
-
-
-def test_planted_robots_stand_out(spark):
-    # A made-up scraper and a made-up card tester among ordinary clients.
-    ordinary = [(visit if n % 5 else buyer)(n, client_id=n % 1500, goals_id=[101] * (1 + n % 7)) for n in range(2000)]
-    scraper = [visit(2000 + n, client_id=-1, goals_id=[101] * 90) for n in range(60)]
-    tester = visit(3000, client_id=-2, purchases=[f"{n}&&NAME{n}" for n in range(70)])
-    scored = robots.score_clients(visits(spark, [*ordinary, *scraper, tester]))
-    assert dict(values(scored.where("is_suspect"), "client_id", "reasons")) == {
-        -1: "peak_daily_visits, peak_visit_goals",
-        -2: "peak_visit_purchases, purchases_without_search, surnames, void_purchases",
-    }
+    assert found["spring"].extra_per_1000_delivered == pytest.approx(found["spring"].extra_orders, rel=0.02)
+
+
+def test_tag_on_random_real_visits_has_no_effect(spark, large_data):
+    lot = F.pmod(F.xxhash64("visit_id"), F.lit(20))
+    placebo = F.when(lot == 0, "spring").when(lot == 1, "demo")
+    tagged = scan_table(spark, large_data, "visits").withColumn("utm_campaign", placebo)
+    unused, *found = sorted(uplift.estimate_uplift(frame(spark, REPORT, []), tagged, lookups(spark)[0]).collect())
+    assert all(abs(row.extra_orders) < 3 * row.standard_error and row.measured_clients > 4000 for row in found)
+    assert (unused.reached_clients, unused.extra_orders) == (0, None)
+
+
+@pytest.mark.parametrize("n_robots", [0, 16, 80])
+def test_robots_stand_out_however_many_they_are(spark, n_robots):
+    # Made-up scrapers and card testers among 1,500 ordinary clients.
+    rows = [(visit if n % 5 else buyer)(n, client_id=n % 1500, goals_id=[101] * (1 + n % 7)) for n in range(2000)]
+    expected = {}
+    for client in range(-n_robots, 0):
+        if client % 2:
+            rows += [visit(len(rows) + n, client_id=client, goals_id=[101] * 90) for n in range(60)]
+            expected[client] = "peak_daily_visits, goals_per_visit"
+        else:
+            rows.append(visit(len(rows), client_id=client, purchases=[f"{n}&&NAME{n}" for n in range(70)]))
+            expected[client] = ", ".join(robots.SIGNALS[2:])
+    suspects = robots.score_clients(visits(spark, rows)).where("is_suspect")
+    assert dict(values(suspects, "client_id", "reasons")) == expected
+
+
+def test_robots_are_learnt_from_reviews_and_found_among_held_out_ones(spark, large_data):
+    names = "unfiltered_visits", "visit_starts", "client_reviews"
+    site, starts, reviews = (scan_table(spark, large_data, name) for name in names)
+    is_held_out = F.pmod(F.xxhash64("client_id"), F.lit(3)) == 0
+    scored = robots.score_by_reviews(site, starts, reviews.where(~is_held_out))
+    tested = scored.join(reviews.where(is_held_out).dropna(), "client_id").collect()
+    assert area_under_curve(tested, "is_robot") > 0.9
+    assert np.mean([row.is_suspect for row in tested if row.is_robot]) > 0.7
+    assert np.mean([row.is_suspect for row in tested if not row.is_robot]) < 0.05
 
 
 def test_few_of_the_shops_clients_are_suspects(spark, shop_data):
@@ -172,6 +204,7 @@ def test_few_of_the_shops_clients_are_suspects(spark, shop_data):
         destinations.destination_recommendations,
         demand.route_demand_forecast,
         robots.robot_client_detection,
+        robots.reviewed_robot_scores,
     ],
 )
 def test_odd_rows_leave_no_gaps(spark, odd_data, query):
