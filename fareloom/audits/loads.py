@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.arrays import array_total
 from fareloom.operators.export_lines import classify_lines, clean_lines, field_text, is_good, typed_visits
+from fareloom.operators.frames import newest_per_key
 from fareloom.operators.joins import rows_matching
 from fareloom.operators.visits import filter_has_purchase, has_purchase, high_water_mark, newest_versions, unique_visits
-from fareloom.schemas import TEXT
+from fareloom.schemas import DATE, TEXT
 from fareloom.sources.datasets import scan_export_lines, scan_table
 from fareloom.workspace import checkpoint
 
@@ -48,24 +49,27 @@ def missed_changes(lines: DataFrame, visits: DataFrame) -> DataFrame:
     return compared.where(F.col("status").isNotNull())
 
 
-def settling_times(lines: DataFrame) -> DataFrame:
-    """Visits that ever had a purchase, by the days until an export first showed their final purchases.
+def settling_times(lines: DataFrame, visits: DataFrame) -> DataFrame:
+    """The visits whose purchases an export changed, by the days from the visit to the last such export.
 
-    `restated_visits` were shown otherwise in some line. `settled_share` is the part settled by that day.
+    The stored visit is the first version, and an unknown visit has no purchases, so showing either again is no
+    change. `restated_visits` had another version before. `settled_share` is the part settled by that day.
     """
-    exported = typed_visits(classify_lines(clean_lines(lines)).where(is_good()))
-    versions = exported.groupBy("visit_id", "visit_date", "purchase_id", "purchase_revenue").agg(
-        F.datediff(F.min("export_date"), "visit_date").alias("delay"),
-        F.max(F.struct("export_date", "line_id")).alias("last_shown"),
-    )
-    visits = versions.groupBy("visit_id").agg(
-        F.max_by("delay", "last_shown").alias("days_to_settle"),
-        (F.count("*") > 1).alias("restated"),
-        F.bool_or(has_purchase()).alias("bought"),
+    purchases = F.when(has_purchase(), F.struct("visit_date", "purchase_id", "purchase_revenue"))
+    columns = ["visit_id", "visit_date", "export_date", purchases.alias("purchases")]
+    exported = typed_visits(classify_lines(clean_lines(lines)).where(is_good())).select(*columns, "line_id")
+    exported = checkpoint(newest_per_key(exported, ["visit_id", "export_date"], ["line_id"]).drop("line_id"))
+    stored = rows_matching(visits, exported.select("visit_id")).withColumn("export_date", F.lit(None).cast(DATE))
+    # A visit has one row per export here.
+    in_time = Window.partitionBy("visit_id").orderBy("export_date")
+    changes = (
+        exported.union(stored.select(*columns).distinct())
+        .withColumns({"before": F.lag("purchases").over(in_time), "restated": F.row_number().over(in_time) > 1})
+        .where(F.isnotnull("export_date") & ~F.col("purchases").eqNullSafe(F.col("before")))
     )
     delays = (
-        visits.where("bought")
-        .groupBy("days_to_settle")
+        newest_per_key(changes, ["visit_id"], ["export_date"])
+        .groupBy(F.datediff("export_date", "visit_date").alias("days_to_settle"))
         .agg(F.count("*").alias("visit_count"), F.count_if("restated").alias("restated_visits"))
     )
     # There is one row per number of days, so a single window holds them.
@@ -105,7 +109,7 @@ def late_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_settling_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long purchases keep arriving and changing, and so how many days a reload should reach back."""
-    return settling_times(scan_export_lines(spark, data_dir))
+    return settling_times(scan_export_lines(spark, data_dir), scan_table(spark, data_dir, "visits"))
 
 
 def load_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

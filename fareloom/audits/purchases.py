@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.functions.arrays import array_total, elements_at
-from fareloom.functions.bookings import split_purchase_key
+from fareloom.functions.bookings import split_purchase_key, split_route
 from fareloom.functions.dates import month_of
-from fareloom.operators.frames import computed_once, newest_per_key
-from fareloom.operators.orders import Alignment, group_by_purchase, order_parts
+from fareloom.functions.text import or_empty
+from fareloom.operators.frames import computed_once, union_parts
+from fareloom.operators.orders import Alignment, order_parts
 from fareloom.operators.purchases import explode_purchases, has_products, own_products
 from fareloom.operators.visits import filter_has_purchase, has_purchase, unique_visits
-from fareloom.schemas import CATEGORIES, LONG, VISIT
+from fareloom.schemas import CATEGORIES, LONG, TEXT, VISIT
 from fareloom.sources.datasets import scan_table
 from fareloom.workspace import checkpoint
 
@@ -88,47 +89,58 @@ def mismatched_totals(visits: DataFrame) -> DataFrame:
 
 
 def revenue_bridge(visits: DataFrame) -> DataFrame:
-    """For each month, how the revenue that visits list comes down to that of the order table.
+    """For each month, how the revenue that its visits list turns into that of its orders in the order table.
 
     A purchase drops out for lack of a booking code, or else of products. Of the rest, an id that is listed
-    several times keeps only its greatest revenue, counted in the month of the last visit that states it.
+    several times keeps only its greatest revenue, in the last visit that states it. That revenue then moves out of
+    the visit's month if the order's last payment fell in another, which is 1970-01 where no time is known.
     """
     purchases = explode_purchases(unique_visits(filter_has_purchase(visits)))
     fate = F.when(F.col("pnr") == "", "no_pnr").when(~has_products(), "no_products").otherwise("eligible")
-    month = month_of("visit_date").alias("visit_month")
-    listed = checkpoint(purchases.select("purchase_id", "visit_id", "revenue", month, fate.alias("fate")))
-
-    def revenue_of(name: str) -> Column:
-        return F.sum(F.when(F.col("fate") == name, F.col("revenue")).otherwise(0.0)).alias(f"{name}_revenue")
-
-    months = listed.groupBy("visit_month").agg(
-        F.count("*").alias("listed_purchases"),
-        F.sum("revenue").alias("listed_revenue"),
-        *map(revenue_of, ("no_pnr", "no_products", "eligible")),
+    months = month_of("visit_date").alias("month"), month_of("purchased_at").alias("paid_in")
+    listed = checkpoint(purchases.select("purchase_id", "visit_id", "revenue", *months, fate.alias("fate")))
+    orders = (
+        listed.where("fate = 'eligible'")
+        .groupBy("purchase_id")
+        .agg(F.max(F.struct("revenue", "visit_id", "month")).alias("kept"), F.max("paid_in").alias("paid_in"))
+        .withColumn("moves", F.col("kept.month") != F.col("paid_in"))
     )
-    kept = newest_per_key(listed.where("fate = 'eligible'"), ["purchase_id"], ["revenue", "visit_id"])
-    ordered = kept.groupBy("visit_month").agg(F.count("*").alias("order_count"), F.sum("revenue").alias("ordered"))
-    bridge = months.join(ordered, "visit_month", "left").fillna(0)
-    return bridge.selectExpr(
-        "* EXCEPT (eligible_revenue, order_count, ordered)",
-        "eligible_revenue - ordered AS repeated_revenue",
-        "order_count",
-        "ordered AS order_revenue",
+    sides = "stack(2, kept.month, if(moves, 'moved_out', NULL), paid_in, if(moves, 'moved_in', 'stayed'))"
+    entries = listed.select("month", "fate", "revenue").union(orders.selectExpr(sides, "kept.revenue"))
+
+    def revenue_of(*fates: str) -> Column:
+        return F.sum(F.when(F.col("fate").isin(*fates), F.col("revenue")).otherwise(0.0))
+
+    as_listed, as_ordered = ("no_pnr", "no_products", "eligible"), ("stayed", "moved_in")
+    return entries.groupBy("month").agg(
+        F.count_if(F.col("fate").isin(*as_listed)).alias("listed_purchases"),
+        revenue_of(*as_listed).alias("listed_revenue"),
+        *[revenue_of(name).alias(f"{name}_revenue") for name in ("no_pnr", "no_products")],
+        (revenue_of("eligible") - revenue_of("stayed", "moved_out")).alias("repeated_revenue"),
+        *[revenue_of(name).alias(f"{name}_revenue") for name in ("moved_out", "moved_in")],
+        F.count_if(F.col("fate").isin(*as_ordered)).alias("order_count"),
+        revenue_of(*as_ordered).alias("order_revenue"),
     )
 
 
 def alignment_differences(visits: DataFrame) -> DataFrame:
     """Each order column whose value in the usual order table differs from that in the corrected one."""
-    compared = [*CATEGORIES, "departure", "arrival", "tariff", "type"]
-    values = F.expr(f"array({', '.join(f'string({name})' for name in compared)})")
     buying = unique_visits(filter_has_purchase(visits))
-    usual, corrected = (
-        group_by_purchase(order_parts(buying, alignment)).select("purchase_id", values.alias(name))
-        for alignment, name in ((Alignment.COUNTER, "usual_value"), (Alignment.POSITION, "corrected_value"))
-    )
-    cells = F.arrays_zip(F.lit(compared).alias("column_name"), "usual_value", "corrected_value")
+    sides = {"usual_value": Alignment.COUNTER, "corrected_value": Alignment.POSITION}
+    parts = union_parts([order_parts(buying, way).withColumn("side", F.lit(side)) for side, way in sides.items()])
+
+    def merged(side: str) -> Column:
+        def own(name: str) -> Column:
+            return F.when(F.col("side") == side, F.col(name))
+
+        route = split_route(or_empty(F.min(own("first_route"))["route"]))
+        counts = [F.sum(own(name)).cast(TEXT) for name in CATEGORIES]
+        return F.array(*counts, *route, F.max(own("tariff")), F.max(own("type"))).alias(side)
+
+    names = F.lit([*CATEGORIES, "departure", "arrival", "tariff", "type"]).alias("column_name")
     differs = F.col("usual_value") != F.col("corrected_value")
-    return usual.join(corrected, "purchase_id").where(differs).select("purchase_id", F.inline(cells)).where(differs)
+    orders = parts.groupBy("purchase_id").agg(*map(merged, sides)).where(differs)
+    return orders.select("purchase_id", F.inline(F.arrays_zip(names, *sides))).where(differs)
 
 
 def visit_array_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Each side is summed up before the two are joined, so several mailings under one tag never multiply its orders.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareloom.functions.numbers import ratio, sums
@@ -17,6 +17,8 @@ from fareloom.schemas import COUNTERS, TICKET
 from fareloom.sources.datasets import scan_lookups, scan_report, scan_table
 from fareloom.workspace import checkpoint
 
+MAIL_SOURCE = "email"
+
 
 def campaign_results(mailings: DataFrame, orders: DataFrame, campaign_map: DataFrame, period: Period) -> DataFrame:
     """For every tag of the map, what was sent in the period and the orders and revenue that carry it."""
@@ -79,6 +81,47 @@ def last_sends(orders: DataFrame, report: DataFrame, campaign_map: DataFrame) ->
     )
 
 
+def response_by_pressure(
+    recipients: DataFrame, visits: DataFrame, look_back_days: int = 28, response_days: int = 7
+) -> DataFrame:
+    """How often letters are answered, by the `prior_letters` that their client got in the days before.
+
+    A letter is answered by a visit from a mailing within `response_days` days, its own day included.
+    """
+    letters = recipients.dropna().where(~F.col("held_out")).select("client_id", "send_date", "mailing_id").distinct()
+    answers = visits.where(F.col("utm_source") == MAIL_SOURCE)
+    events = letters.selectExpr("client_id", "send_date AS day", "1 AS letters", "boolean(NULL) AS bought").union(
+        answers.select("client_id", "visit_date", F.lit(0), has_purchase())
+    )
+    # However large a client is, it has one row per day here. `bought` is null on a day without an answer.
+    days = events.groupBy("client_id", "day").agg(*sums("letters"), F.max("bought").alias("bought"))
+    in_time = Window.partitionBy("client_id").orderBy(F.unix_date("day"))
+    around = {
+        "prior_letters": F.zeroifnull(F.sum("letters").over(in_time.rangeBetween(-look_back_days, -1))),
+        "bought": F.max("bought").over(in_time.rangeBetween(0, response_days - 1)),
+    }
+
+    def letters_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("letters")).otherwise(0))
+
+    rates = {
+        "visit_rate": ratio("visited_letters", "letter_count"),
+        "buy_rate": ratio("bought_letters", "letter_count"),
+    }
+    return (
+        days.withColumns(around)
+        .where("letters > 0")
+        .groupBy("prior_letters")
+        .agg(
+            F.sum("letters").alias("letter_count"),
+            F.count_distinct("client_id").alias("client_count"),
+            letters_where(F.isnotnull("bought")).alias("visited_letters"),
+            letters_where(F.col("bought")).alias("bought_letters"),
+        )
+        .withColumns(rates)
+    )
+
+
 def campaign_performance(spark: SparkSession, data_dir: str, period: Period = VISIT_HISTORY) -> DataFrame:
     """What each campaign sent and what it sold, from the raw report files and the visits."""
     lookups = scan_lookups(spark, data_dir)
@@ -97,3 +140,8 @@ def order_last_mailing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after a send a letter keeps selling."""
     report, campaign_map = scan_report(spark, data_dir), scan_table(spark, data_dir, "campaign_map")
     return last_sends(build_orders(scan_table(spark, data_dir, "visits")), report, campaign_map)
+
+
+def mailing_pressure_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How response falls with the letters of the four weeks before, to set a frequency limit."""
+    return response_by_pressure(*[scan_table(spark, data_dir, name) for name in ("mailing_recipients", "visits")])

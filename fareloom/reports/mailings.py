@@ -83,7 +83,7 @@ def rates_by_start_time(report: DataFrame, transactional: DataFrame) -> DataFram
 
 def variant_tests(report: DataFrame) -> DataFrame:
     """A two-proportion z-test of each variant's click rate against that of its mailing's control."""
-    variants = (
+    variants = checkpoint(
         report_rows(report)
         .where("mailing_id != '' AND variant_num != ''")
         .groupBy("mailing_id", "variant_num")

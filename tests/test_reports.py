@@ -4,14 +4,14 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from fareloom.audits.loads import coverage
+from fareloom.audits.loads import coverage, settling_times
 from fareloom.audits.mailings import misspelt_tags
 from fareloom.audits.purchases import order_revenue_bridge
 from fareloom.operators.orders import build_orders
 from fareloom.reports import clients, mailings, purchases, sales
-from fareloom.schemas import CATEGORIES, REPORT
-from fareloom.steps.orders import current_orders
-from tests.samples import buyer, frame, lookups, report_row, values, visit, visits
+from fareloom.schemas import CATEGORIES, EXPORT_LINE, REPORT
+from tests.comparing import assert_same_rows
+from tests.samples import buyer, export_line, frame, lookups, report_row, values, visit, visits
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -93,10 +93,24 @@ def test_exactly_three_times_the_baseline_is_no_alert(spark):
     assert values(mailings.unsubscribe_spikes(frame(spark, REPORT, baselines + days)), "mailing_id") == ["above"]
 
 
-def test_revenue_bridge_ends_at_the_order_table(spark, odd_data):
-    bridged = order_revenue_bridge(spark, odd_data).selectExpr("sum(order_count)", "sum(order_revenue)")
-    ordered = current_orders(spark, odd_data).selectExpr("count(*)", "sum(Revenue)")
-    assert tuple(bridged.first()) == pytest.approx(tuple(ordered.first()))
+def test_each_month_of_the_revenue_bridge_adds_up_and_ends_at_the_order_table(spark, odd_data):
+    bridge = order_revenue_bridge(spark, odd_data)
+    losses = "no_pnr_revenue + no_products_revenue + repeated_revenue + moved_out_revenue"
+    steps = f"listed_revenue - ({losses}) + moved_in_revenue"
+    assert bridge.where(f"abs({steps} - order_revenue) > 1e-6").isEmpty()
+    months = sales.traffic_revenue_rollup(spark, odd_data).where("depth = 1")
+    expected = values(months, "purchase_month", "order_count", "revenue")
+    assert_same_rows(values(bridge.where("order_count > 0"), "month", "order_count", "order_revenue"), expected)
+    assert expected[0][0] == "1970-01"
+
+
+def test_visit_settles_with_its_last_change_and_an_overlap_is_none(spark):
+    restated = {"purchase_revenue": [5.0]}
+    shown = [(4, buyer(1, may(1))), (4, buyer(2, may(1), **restated)), (4, buyer(4, may(2))), (11, buyer(4, may(2)))]
+    shown += [(4, buyer(3, may(1))), (11, buyer(3, may(1), **restated)), (18, buyer(3, may(1))), (4, visit(5, may(1)))]
+    lines = frame(spark, EXPORT_LINE, [(n, may(day), 1, export_line(row)) for n, (day, row) in enumerate(shown)])
+    settled = settling_times(lines, visits(spark, [buyer(1, may(1)), buyer(2, may(1))]))
+    assert_same_rows(settled.collect(), [(2, 1, 0, 1 / 3), (3, 1, 1, 2 / 3), (17, 1, 1, 1.0)])
 
 
 def test_look_alike_letter_is_one_edit(spark):
