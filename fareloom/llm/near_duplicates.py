@@ -24,7 +24,7 @@ from fareloom.llm.tasks import map_chunks
 from fareloom.operators.components import connected_components
 from fareloom.operators.hot_keys import salted_join
 from fareloom.operators.joins import broadcast_if_small
-from fareloom.workspace import stored
+from fareloom.workspace import cached, stored
 
 BLOCK_NODES = 1024
 
@@ -61,16 +61,17 @@ def _groups(texts: DataFrame, similarity: Similarity, block_nodes: int) -> DataF
         lambda chunk: {"doc_id": chunk["doc_id"], **similarity.sketches(chunk["text"])},
         "doc_id bigint, n_shingles bigint, digest binary, signature array<bigint>",
     )
-    sketches = stored(sketches, "sketches")
     comparable = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
-    nodes = sketches.where(comparable).groupBy("digest", "n_shingles", "signature")
-    nodes = stored(nodes.agg(F.min("doc_id").alias("node"), F.count("*").alias("n_copies")), "distinct-sets")
+    with cached(sketches):
+        members = stored(sketches.drop("signature"), "set-digests")
+        nodes = sketches.where(comparable).groupBy("digest", "n_shingles", "signature")
+        nodes = stored(nodes.agg(F.min("doc_id").alias("node"), F.count("*").alias("n_copies")), "distinct-sets")
 
     roots = connected_components(_links(texts, nodes, similarity, block_nodes))
     classes = nodes.join(roots, "node", "left").select("digest", "n_copies", F.coalesce("root", "node").alias("root"))
-    members = sketches.where(comparable).select("doc_id", "n_shingles", "digest")
-    grouped = salted_join(members, stored(classes, "classes"), "digest", size="n_copies", spread_by="doc_id")
-    alone = sketches.where(~comparable).select("doc_id", "n_shingles", "doc_id")
+    classes = stored(classes, "classes")
+    grouped = salted_join(members.where(comparable), classes, "digest", size="n_copies", spread_by="doc_id")
+    alone = members.where(~comparable).select("doc_id", "n_shingles", "doc_id")
     everyone = grouped.select("doc_id", "n_shingles", F.col("root").alias("component_id")).union(alone)
     return everyone.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
@@ -109,26 +110,30 @@ def _prefixes(nodes: DataFrame, least_matches: int) -> DataFrame:
     """For each node that may reach the threshold: its `prefix` of lists, shortest first, and their usual `leader`."""
     postings = nodes.select("node", F.explode("signature").alias("list"))
     lists = postings.groupBy("list").agg(
-        F.count("*").alias("length"), F.min("node").alias("first"), F.max("node").alias("last")
+        F.count("*").alias("length"),
+        F.min("node").alias("first"),
+        F.max("node").alias("last"),
+        F.bit_xor("node").alias("xor"),
     )
-    shared = salted_join(postings, stored(lists.where("length > 1"), "lists"), "list", size="length", spread_by="node")
-    partner = F.when(F.col("node") == F.col("first"), F.col("last")).otherwise(F.col("first"))
+    # Of a list of two or three, these aggregates give away all members.
     per_node = (
-        shared.select("node", "length", "list", partner.alias("partner"))
+        salted_join(postings, stored(lists.where("length > 1"), "lists"), "list", size="length", spread_by="node")
+        .withColumn("partner", F.expr("if(node = first, last, first)"))
+        .selectExpr("node", "length", "list", "partner", "if(length = 3, xor ^ node ^ partner, NULL) AS third")
         .repartition("node")
         .groupBy("node")
-        .agg(F.collect_list(F.struct("length", "list", "partner")).alias("lists"))
+        .agg(F.collect_list(F.struct("length", "list", "partner", "third")).alias("lists"))
         .where(F.size("lists") >= least_matches)
     )
 
-    # A list of two gives a collision with one known partner, so such lists count only as far as they name the same.
-    sole_partners = F.filter("lists", lambda entry: entry["length"] == 2)["partner"]
-    reach = F.size("lists") - F.size("sole_partners") + F.zeroifnull(_commonest(F.col("sole_partners"))["count"])
+    # So collisions in the short lists can be counted, and a node is done with if all its long ones would not suffice.
+    most_collisions = _commonest(F.array_compact(F.concat("short.partner", "short.third")))["count"]
     return (
-        per_node.withColumn("sole_partners", sole_partners)
-        .where(reach >= least_matches)
+        per_node.withColumn("short", F.filter("lists", lambda entry: entry["length"] <= 3))
+        .where(F.size("lists") - F.size("short") + most_collisions >= least_matches)
         .select("node", F.slice(F.sort_array("lists"), 1, F.size("lists") - least_matches + 1).alias("lists"))
-        .select("node", F.col("lists.list").alias("prefix"), _commonest(F.col("lists.partner"))["value"].alias("leader"))
+        .withColumns({"prefix": F.col("lists.list"), "leader": _commonest(F.col("lists.partner"))["value"]})
+        .drop("lists")
     )
 
 
