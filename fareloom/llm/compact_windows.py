@@ -99,8 +99,7 @@ def compact_windows(chunk: pa.RecordBatch, rule: PassageRule) -> Columns:
 def verified_spans(chunk: pa.RecordBatch, rule: PassageRule) -> Columns:
     """Compare excerpts of documents (`text`, from byte `start`) with excerpts of their sources (`source_text`).
 
-    Returns the spans of the passages that are like one of the source. Rows marked `verbatim` come on top of those:
-    they span the beginnings of the passages that the source holds word for word.
+    Returns the merged spans of the passages that are like one of the source.
     """
     words = Words.of(chunk["text"])
     shingles, counts = words.shingles(rule.shingle_words)
@@ -124,12 +123,10 @@ def verified_spans(chunk: pa.RecordBatch, rule: PassageRule) -> Columns:
     places = np.sort(in_source[edited[:, None] + np.arange(rule.width)] - counterpart[:, None])
     shared = ((places >= 0) & (places < rule.width) & (np.diff(places, prepend=-1) != 0)).sum(axis=1)
     alike = np.concatenate([verbatim, edited[shared >= rule.least_shared]])
-
-    alike, verbatim = (shingle + (words.offsets - offsets)[pair[shingle]] for shingle in (alike, verbatim))
-    passages = ragged.merged_spans(words.starts[alike], words.ends[alike + rule.words - 1])
-    beginnings = ragged.merged_spans(words.starts[verbatim], words.starts[verbatim + 1])
-    row, spans = _in_documents(chunk, words, *np.hstack([passages, beginnings]))
-    return {**spans, "source_id": chunk["source_id"].take(row), "verbatim": np.arange(len(row)) >= len(passages[0])}
+    first = alike + (words.offsets - offsets)[pair[alike]]
+    passages = ragged.merged_spans(words.starts[first], words.ends[first + rule.words - 1])
+    row, spans = _in_documents(chunk, words, *passages)
+    return {**spans, "source_id": chunk["source_id"].take(row)}
 
 
 def passage_fingerprints(chunk: pa.RecordBatch, rule: PassageRule) -> Columns:

@@ -6,8 +6,8 @@
 3. An interval join finds the passages of a document at which windows of enough hashes, all with one source, overlap.
    These are verified against the source's text.
 4. The first holder of a min-hash may share too little, and so hide a later one that shares it all. A second interval
-   join therefore takes every passage whose min-hashes all recur and which is not yet known to be a verbatim copy, and
-   verifies it by a fingerprint of its words.
+   join therefore takes the min-hashes whose collisions are not all explained yet. The passages that have such a one
+   under every function are verified against each other, by fingerprints of their words.
 
 So every verbatim repeat is found. An edited one is found if it shares enough min-hashes with their first holder,
 which by default 97% do at the least similarity. The passages around an edit overlap, which covers most of the rest.
@@ -43,7 +43,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     """
     texts = one_row_per_id(id_and_text(docs))
     repeats = _repeats(texts.dropna(subset="doc_id"), rule)
-    as_windows = repeats.selectExpr("doc_id", "start AS first", "end AS next", "end AS stop", "1 AS weight")
+    as_windows = repeats.selectExpr("doc_id", "start AS first", "end AS next", "end AS stop")
     merged = _overlaps(as_windows, ["doc_id"], depth=1).groupBy("doc_id")
     spans = merged.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     sources = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_set("source_id")).alias("source_ids"))
@@ -61,20 +61,18 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 def _repeats(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """Verified spans (doc_id, start, end, source_id), which may overlap."""
     windows = map_chunks(texts, lambda chunk: compact_windows(chunk, rule), _WINDOW)
-    shared = stored(_with_source(windows, "first", "stop"), "shared-windows").withColumn("weight", F.lit(1))
-    citations = shared.groupBy("doc_id").agg(F.max(F.expr("if(doc_id = source_id, holders, 1)")).alias("citations"))
-    suspects = stored(texts.join(broadcast_if_small(stored(citations, "citations")), "doc_id"), "suspect-texts")
+    shared = stored(_with_source(windows, "first", "stop"), "shared-windows")
+    collisions = shared.where("source_id < doc_id")
+    verified = stored(_compared_with_sources(collisions, texts, rule), "verified-passages")
 
-    compared = stored(_compared_with_sources(shared, suspects, rule), "compared-passages")
-    copied = compared.where("verbatim").selectExpr(
-        "doc_id", "start AS first", "end AS next", "end AS stop", f"{-rule.hashes} AS weight"
-    )
-    open_passages = _overlaps(shared.select(copied.columns).union(copied), ["doc_id"], depth=rule.hashes)
-    fingerprints = map_chunks(
-        _excerpts(open_passages, suspects), lambda chunk: passage_fingerprints(chunk, rule), f"{_SPAN}, key bigint"
-    )
-    hidden = _with_source(fingerprints).where("source_id < doc_id").select("doc_id", "start", "end", "source_id")
-    return compared.where(~F.col("verbatim")).select(hidden.columns).union(stored(hidden, "hidden-passages"))
+    is_covered = F.expr("doc_id = cut_from AND start <= first AND stop <= end")
+    unexplained = collisions.join(verified.withColumnRenamed("doc_id", "cut_from"), is_covered, "left_anti")
+    open_keys = stored(unexplained.select("key", "holders").distinct(), "open-keys")
+    open_windows = salted_join(shared.drop("holders"), open_keys, "key", size="holders", spread_by="doc_id")
+    stretches = _excerpts(stored(_overlaps(open_windows, ["doc_id"], rule.hashes), "open-passages"), texts)
+    fingerprints = map_chunks(stretches, lambda chunk: passage_fingerprints(chunk, rule), f"{_SPAN}, key bigint")
+    hidden = _with_source(fingerprints).where("source_id < doc_id").select(verified.columns)
+    return verified.union(stored(hidden, "hidden-passages"))
 
 
 def _with_source(rows: DataFrame, *places: str) -> DataFrame:
@@ -87,38 +85,37 @@ def _with_source(rows: DataFrame, *places: str) -> DataFrame:
     )
     source = [F.col("source")[name].alias(f"source_{name}") for name in ("id", *places)]
     sources = stored(keys.where("source.id < last_id").select("key", "holders", *source), "sources")
-    return salted_join(rows, sources, "key", size="holders", spread_by="doc_id").drop("key")
+    return salted_join(rows, sources, "key", size="holders", spread_by="doc_id")
 
 
-def _compared_with_sources(shared: DataFrame, suspects: DataFrame, rule: PassageRule) -> DataFrame:
+def _compared_with_sources(collisions: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
     pair = ["doc_id", "source_id"]
-    collisions = shared.where("source_id < doc_id")
     own_part = _overlaps(collisions, pair, rule.least_hashes).groupBy(pair)
     own_part = own_part.agg(F.min("start").alias("start"), F.max("end").alias("end"))
     source_part = collisions.groupBy(pair).agg(F.min("source_first").alias("first"), F.max("source_stop").alias("stop"))
-    sources = suspects.withColumnsRenamed({"doc_id": "source_id", "text": "source_text"})
-    candidates = _excerpts(own_part.join(source_part, pair), suspects)
-    both = salted_join(candidates, sources, "source_id", size="citations", spread_by="doc_id").select(
+    candidates = stored(own_part.join(source_part, pair), "candidate-passages")
+
+    citations = broadcast_if_small(stored(candidates.groupBy("source_id").count(), "citations"))
+    sources = stored(texts.toDF("source_id", "source_text").join(citations, "source_id"), "source-texts")
+    both = salted_join(_excerpts(candidates, texts), sources, "source_id", size="count", spread_by="doc_id").select(
         *pair, "start", "text", excerpt(F.col("source_text"), F.col("first"), F.col("stop")).alias("source_text")
     )
-    schema = f"{_SPAN}, source_id bigint, verbatim boolean"
+    schema = f"{_SPAN}, source_id bigint"
     return map_chunks(both, lambda chunk: verified_spans(chunk, rule), schema, columns=("text", "source_text"))
 
 
 def _excerpts(spans: DataFrame, texts: DataFrame) -> DataFrame:
-    with_text = spans.join(texts.select("doc_id", "text"), "doc_id")
+    """Add the `text` of each of the stored spans. Where these are few, no other text is shuffled."""
+    with_text = texts.join(broadcast_if_small(spans), "doc_id")
     return with_text.withColumn("text", excerpt(F.col("text"), F.col("start"), F.col("end")))
 
 
 def _overlaps(windows: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
     """The interval join: a sweep over the beginnings of passages, within each group of `keys`.
 
-    Returns `start` and `end` of each run of passages over which the weights of the windows add up to `depth`.
+    Returns `start` and `end` of each run of passages that lie in `depth` windows or more.
     """
-    steps = F.array(
-        F.struct(F.col("first").alias("at"), F.col("weight").alias("step")),
-        F.struct(F.col("next").alias("at"), (-F.col("weight")).alias("step")),
-    )
+    steps = F.expr("array(struct(first AS at, 1 AS step), struct(next AS at, -1 AS step))")
     sweep = Window.partitionBy(*keys).orderBy("at")
     return (
         windows.select(*keys, "stop", F.inline(steps))
