@@ -10,7 +10,7 @@ share one leaf and meet their counts in a join, in which no known token is there
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from fareloom.llm import ragged
 from fareloom.llm.documents import id_and_text
 from fareloom.llm.maxent import N_LEAVES, MaxEntModel, Tokens
-from fareloom.llm.tasks import map_chunks, summed, text_chunks
+from fareloom.llm.tasks import map_chunks, sent_once, summed, text_chunks
 from fareloom.llm.words import Words, byte_strings
 from fareloom.workspace import stored
 
@@ -96,9 +96,10 @@ def fit_language_model(
     maxent = MaxEntModel.untrained(vocabulary.leaf_shares(), hash_bits)
     # A task hands back a whole table of changes, so it should have read enough to be worth that.
     n_tasks = max(1, math.ceil(vocabulary.n_tokens / updates / _TOKENS_PER_TASK))
+    sent_vocabulary = sent_once(docs.sparkSession, vocabulary)
     for update in range(updates):
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(updates)) == update).coalesce(n_tasks)
-        maxent = maxent.updated(_descents(part, vocabulary, maxent), n_tasks)
+        maxent = maxent.updated(_descents(part, sent_vocabulary, maxent), n_tasks)
     return LanguageModel(counts, vocabulary, maxent)
 
 
@@ -172,10 +173,10 @@ def _leaves(tokens: pa.Array, counts: np.ndarray) -> np.ndarray:
     return leaves
 
 
-def _descents(texts: DataFrame, vocabulary: Vocabulary, maxent: MaxEntModel) -> np.ndarray:
+def _descents(texts: DataFrame, vocabulary: Callable[[], Vocabulary], maxent: MaxEntModel) -> np.ndarray:
     def descend(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        chunks = text_chunks(batches, _CHUNK_BYTES)
-        return maxent.descent(vocabulary.look_up(*_spellings(chunk["text"])) for chunk in chunks)
+        known, chunks = vocabulary(), text_chunks(batches, _CHUNK_BYTES)
+        return maxent.descent(known.look_up(*_spellings(chunk["text"])) for chunk in chunks)
 
     return summed(texts, descend)
 

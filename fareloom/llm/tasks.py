@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -10,7 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyarrow.parquet import ParquetFile
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.llm import ragged
@@ -18,7 +20,13 @@ from fareloom.workspace import stored
 
 CHUNK_BYTES = 2**20
 _ROW_BYTES = 64
-_SUMS_PER_TASK = 8
+
+_SLAB = "part bigint, start bigint, slab binary"
+_SLAB_BYTES = 2**16
+_SLABS_PER_GROUP = 256
+_COLLECTED_BYTES = 4 * 2**20
+
+Value = TypeVar("Value")
 
 
 def text_slices(*columns: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
@@ -61,21 +69,35 @@ def text_function(
 
 
 def summed(rows: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
-    """Add up the array that `partial` gives for each partition, in a tree, so that few reach the driver.
+    """Add up the array that `partial` gives for each partition. It has one shape and type, and is zero for no rows.
 
-    The array must have one shape and type for all partitions, and be zero for an empty one.
+    The arrays travel in slabs. Executors add these up, level by level, until little or just one array is left.
     """
-    zero = partial(iter(()))
-    shape, dtype = zero.shape, zero.dtype
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"sums": [partial(batches).tobytes()]})
-
-    arrays = rows.mapInArrow(packed, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums, dtype).reshape(shape))
-    partitions = arrays.getNumPartitions()
-    if not partitions:
-        return zero
-    return arrays.treeReduce(np.add, depth=max(1, math.ceil(math.log(partitions, _SUMS_PER_TASK))))
+    total = partial(iter(()))
+    dtype, per_slab = total.dtype, _SLAB_BYTES // total.itemsize
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, part = partial(batches).ravel(), TaskContext.get().partitionId()
+        for start in range(0, len(values), per_slab):
+            yield pa.record_batch({"part": [part], "start": [start], "slab": [values[start:][:per_slab].tobytes()]})
+
+    def add(group: pa.Table) -> pa.Table:
+        slab = sum(np.frombuffer(slab.as_buffer(), dtype) for slab in group["slab"])
+        return group.select(["part", "start"])[:1].append_column("slab", [[slab.tobytes()]])
+
+    slabs, n_parts = rows.mapInArrow(cut, _SLAB), rows.rdd.getNumPartitions()
+    while n_parts > 1 and n_parts * total.nbytes > _COLLECTED_BYTES:
+        groups = slabs.withColumn("part", F.floor(F.col("part") / _SLABS_PER_GROUP)).groupBy("part", "start")
+        slabs, n_parts = stored(groups.applyInArrow(add, _SLAB), "sums"), math.ceil(n_parts / _SLABS_PER_GROUP)
+    for _, start, slab in slabs.collect():
+        total.flat[start : start + per_slab] += np.frombuffer(slab, dtype)
+    return total
+
+
+def sent_once(spark: SparkSession, value: Value) -> Callable[[], Value]:
+    """A function that gives tasks a value of bounded size. It is broadcast once, however many jobs use it."""
+    packed = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: cloudpickle.loads(packed.value)
 
 
 def file_system(path: str) -> tuple[FileSystem, str]:
