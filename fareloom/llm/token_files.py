@@ -40,7 +40,7 @@ def write_token_files(docs: DataFrame, tokenizer: TokenizerFile, folder: str, en
     whole. Every row is written: those without an id come first, and those that share one follow each other in the
     order of their texts' hashes. An empty table gives a corpus without shards.
     """
-    token_type = "<u2" if max(Encoder(tokenizer).greatest_id(), end_id) < 2**16 else "<u4"
+    token_type = "<u2" if max(Encoder(tokenizer).greatest_id, end_id) < 2**16 else "<u4"
     encoder = tokenizer.encoder_per_worker(docs.sparkSession)
     # The partition that a row came from decides nothing but lets a mass of equal rows spread over several shards.
     order = ["doc_id", "text_hash", "origin"]

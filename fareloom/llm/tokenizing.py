@@ -3,6 +3,7 @@
 import hashlib
 import json
 import os
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from importlib.metadata import version
@@ -21,13 +22,16 @@ from fareloom.llm.tasks import text_slices
 from fareloom.llm.words import byte_strings
 
 ENCODING_CHUNK_BYTES = 4 * 2**20
-_MEMO_BYTES = 32 * 2**20
+_MEMO_BYTES = 40 * 2**20
 
-# The first byte of a special token, and those of the white space outside ASCII.
+# A text is cut before a blank that is followed by the lead byte of a word, and between a letter and punctuation.
+# No such lead is a byte that may begin a special token, or white space outside ASCII.
 _SPECIAL_LEAD = b"<"
-_WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+_WORD_LEADS = bytes(byte for byte in range(0x21, 256) if byte not in _SPECIAL_LEAD + b"\xc2\xe1\xe2\xe3")
+_BLANKS = b" \n"
+_PUNCTUATION = b".,;:!?"
 
-# Steps of a tokenizer file that treat a text alike whether or not it is cut before a space that leads a word.
+# Steps of a tokenizer file that treat a text alike whether or not it is cut in those places.
 _WORDWISE_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "NFD"},
@@ -92,7 +96,7 @@ class Encoder:
         if file.library == "sentencepiece":
             pieces = sentencepiece.SentencePieceProcessor(model_proto=file.content)
             self._encode_all = lambda texts: pieces.encode(texts, num_threads=1)
-            self._greatest_id = lambda: pieces.vocab_size() - 1
+            self.greatest_id = pieces.vocab_size() - 1
             self._by_words = False
         else:
             tokenizer = tokenizers.Tokenizer.from_buffer(file.content)
@@ -101,14 +105,10 @@ class Encoder:
             self._encode_all = lambda texts: [
                 encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             ]
-            self._greatest_id = lambda: max(tokenizer.get_vocab().values())
+            self.greatest_id = max(tokenizer.get_vocab().values())
             self._by_words = _encodes_word_by_word(json.loads(file.content))
         self._forget()
 
-    def greatest_id(self) -> int:
-        """The greatest id in the vocabulary."""
-        return self._greatest_id()
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, end to end, and the number of ids in each."""
         entries, offsets = self._look_up(texts)
@@ -126,8 +126,11 @@ class Encoder:
         if self._pieces.nbytes + self._ids.nbytes > _MEMO_BYTES:
             self._forget()
         pieces, offsets = _cut(texts, self._by_words)
-        coded = pieces.dictionary_encode()
-        entries = pc.index_in(coded.dictionary, self._pieces).fill_null(-1).to_numpy().copy()
+        coded = pieces.cast(pa.binary()).dictionary_encode()
+        # The memo is looked up in the chunk, whose hash table is much the smaller one to build.
+        in_chunk = pc.index_in(self._pieces, coded.dictionary).fill_null(-1).to_numpy()
+        entries = np.full(len(coded.dictionary), -1)
+        entries[in_chunk[in_chunk >= 0]] = np.flatnonzero(in_chunk >= 0)
         unknown = np.flatnonzero(entries < 0)
         entries[unknown] = len(self._pieces) + np.arange(len(unknown))
         self._remember(coded.dictionary.take(unknown))
@@ -138,27 +141,23 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         ids, lengths = [self._ids], [self._lengths]
         for part in text_slices(pieces):
-            encoded = self._encode_all(pieces[part].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-            lengths.append(np.fromiter(map(len, encoded), np.int64))
+            encoded = self._encode_all(pieces[part].cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
+            ids.append(np.fromiter(chain.from_iterable(encoded), self._ids.dtype))
+            lengths.append(np.fromiter(map(len, encoded), self._lengths.dtype))
         self._pieces = pa.concat_arrays([self._pieces, pieces])
         self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
 
     def _forget(self) -> None:
-        self._pieces = pa.array([], pa.large_binary())
-        self._ids, self._lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self._pieces = pa.array([], pa.binary())
+        self._ids, self._lengths = np.zeros(0, np.min_scalar_type(self.greatest_id)), np.zeros(0, np.int32)
 
 
 def _cut(texts: pa.Array, by_words: bool) -> tuple[pa.Array, np.ndarray]:
-    """The texts as pieces: whole, or cut before every space that is surely followed by no more white space."""
+    """The texts as pieces, which are words or whole texts, and where each text's pieces begin."""
     parts = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-    data = np.frombuffer(b"".join(parts), np.uint8)
+    data = b"".join(parts)
     text_starts = ragged.offsets_of([len(part) for part in parts])
-    is_cut = np.zeros(len(data) + 1, bool)
-    if by_words:
-        is_cut[:-2] = (data[:-1] == ord(" ")) & (data[1:] > ord(" "))
-        for lead in _SPECIAL_LEAD + _WIDE_SPACE_LEADS:
-            is_cut[:-2] &= data[1:] != lead
+    is_cut = _word_cuts(data) if by_words else np.zeros(len(data) + 1, bool)
     # A blank at the end of a text does not lead the first word of the next.
     is_cut[text_starts - 1] = False
     is_cut[text_starts] = True
@@ -166,6 +165,18 @@ def _cut(texts: pa.Array, by_words: bool) -> tuple[pa.Array, np.ndarray]:
     return byte_strings(data, cuts), np.searchsorted(cuts, text_starts)
 
 
+def _word_cuts(data: bytes) -> np.ndarray:
+    """Whether to cut before each byte, and at the end."""
+
+    def among(members: bytes) -> np.ndarray:
+        return np.frombuffer(data.translate(bytes(byte in members for byte in range(256))), bool)
+
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = among(_BLANKS)[:-1] & among(_WORD_LEADS)[1:]
+    is_cut[1:-1] |= among(string.ascii_letters.encode())[:-1] & among(_PUNCTUATION)[1:]
+    return is_cut
+
+
 def _encodes_word_by_word(settings: dict) -> bool:
     def steps(name: str, plural: str) -> list[dict]:
         step = settings.get(name)
@@ -177,7 +188,7 @@ def _encodes_word_by_word(settings: dict) -> bool:
     def survives_cuts(added: dict) -> bool:
         content = added["content"].encode()
         looks_around = added["lstrip"] or added["rstrip"] or added["single_word"]
-        return content.startswith(_SPECIAL_LEAD) and not looks_around and b" " not in content
+        return content.startswith(_SPECIAL_LEAD) and not looks_around and not {*content} & {*_BLANKS, *_PUNCTUATION}
 
     splitter, *later = steps("pre_tokenizer", "pretokenizers") or [{}]
     return (
