@@ -13,10 +13,15 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full URI, which names the same place to programs that lack Spark's default file system."""
+        return self._system.makeQualified(self._locate("")).toUri().toASCIIString()
+
     def create(self) -> str:
         """Make sure that the folder exists, and return its full URI."""
         self._system.mkdirs(self._locate(""))
-        return self._system.makeQualified(self._locate("")).toUri().toString()
+        return self.uri
 
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names of the entries that Spark does not hide; none if the folder is missing."""
