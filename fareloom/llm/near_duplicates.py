@@ -17,11 +17,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.functions.numbers import sums
 from fareloom.llm import ragged
 from fareloom.llm.documents import id_and_text, one_row_per_id
 from fareloom.llm.minhash import COORDINATE_MASK, FIRST_MAIN_BLOCK, Similarity, confirm_tile, screen_tile
 from fareloom.llm.tasks import map_chunks
 from fareloom.operators.components import connected_components
+from fareloom.operators.frames import newest_per_key
 from fareloom.operators.hot_keys import salted_join
 from fareloom.operators.joins import broadcast_if_small
 from fareloom.workspace import cached, stored
@@ -191,23 +193,28 @@ class _TileJoin:
         )
 
     def _mixed_lists(self, postings: DataFrame) -> DataFrame:
-        """The lists with several sides, and the blocks that they need. A long text fills the place of several."""
+        """The lists with several sides, and the blocks that they need. A long text fills the place of several.
+
+        Of lists with the same members, only the one that comes first for them can take up a pair.
+        """
         places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_NODE)
-        sides = (
+        tallies = {"length": F.lit(1), "places": places, "priority": -F.size("earlier"), "members": F.xxhash64("node")}
+        totals = [*sums("length", "priority"), F.bit_xor("members").alias("members"), F.min("node").alias("node")]
+        mixed = (
             postings.join(self.suspects.select("node", "n_shingles"), "node")
+            .withColumns(tallies)
             .groupBy("list", "side")
-            .agg(F.count("*").alias("length"), F.sum(places).alias("places"))
-        )
-        return (
-            sides.groupBy("list")
+            .agg(*totals, *sums("places"))
+            .groupBy("list")
             .agg(
-                F.sum("length").alias("length"),
+                *totals,
                 F.max_by("side", "places").alias("main_side"),
                 F.ceil(F.max("places") / self.block_nodes).alias("main_blocks"),
                 F.ceil((F.sum("places") - F.max("places")) / self.block_nodes).alias("other_blocks"),
             )
             .where("other_blocks > 0")
         )
+        return newest_per_key(mixed, ["node", "members"], ["priority"]).drop("node", "members", "priority")
 
     def _shingle_sets(self, candidates: DataFrame) -> DataFrame:
         """The full sets of just the candidates, made anew from their texts."""
