@@ -51,9 +51,12 @@ def map_chunks(
     columns: Sequence[str] = ("text",),
 ) -> DataFrame:
     """The rows that `compute` makes, column by column, from each chunk of `rows`."""
-    return rows.mapInArrow(
-        lambda batches: (pa.record_batch(compute(chunk)) for chunk in text_chunks(batches, size, columns)), schema
-    )
+
+    def over_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (pa.record_batch(compute(chunk)) for chunk in text_chunks(batches, size, columns))
+        _release_memory()
+
+    return rows.mapInArrow(over_chunks, schema)
 
 
 def text_function(
@@ -62,7 +65,9 @@ def text_function(
     """A column function that gives `compute` chunks of texts, and takes one value per text from it."""
 
     def over_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts, size=size)])
+        results = pa.concat_arrays([compute(texts[part]) for part in text_slices(texts, size=size)])
+        _release_memory()
+        return results
 
     # Marked so that Spark does not copy the call into filters on its result, and run it twice.
     return F.arrow_udf(over_chunks, result_type).asNondeterministic()
@@ -125,3 +130,9 @@ class QuerySet:
 def query_set(rows: DataFrame) -> QuerySet:
     """Write the rows to the shared folder, in as few files as their size allows."""
     return QuerySet(tuple(sorted(stored(rows.hint("rebalance"), "query-set").inputFiles())))
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its tasks, and would stay at its largest."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
