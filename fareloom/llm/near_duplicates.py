@@ -80,9 +80,15 @@ def _groups(texts: DataFrame, similarity: Similarity, block_nodes: int) -> DataF
 
 def _links(texts: DataFrame, nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
     """Enough links to connect all nodes that are alike."""
+    prefixes = stored(_prefixes(nodes, similarity.least_matches()), "prefixes")
     # A tile compares signatures coordinate by coordinate, for which 32 bits of each value are plenty.
-    narrow = nodes.select("node", "n_shingles", F.transform("signature", lambda entry: F.hash(entry)).alias("signature"))
-    suspects = stored(_prefixes(nodes, similarity.least_matches()).join(narrow, "node"), "suspects")
+    suspects = nodes.join(prefixes, "node").selectExpr(
+        *prefixes.columns,
+        "n_shingles",
+        "transform(prefix, coordinate -> signature[coordinate]) AS lists",
+        "transform(signature, entry -> hash(entry)) AS signature",
+    )
+    suspects = stored(suspects, "suspects")
     join = _TileJoin(texts, suspects, similarity, block_nodes)
 
     followers = suspects.where("leader < node").select(F.col("leader").alias("list"), "node")
@@ -97,19 +103,16 @@ def _links(texts: DataFrame, nodes: DataFrame, similarity: Similarity, block_nod
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
     )
 
-    tied_to = F.coalesce("other", "node")
-    coordinates = F.transform("prefix", lambda entry: entry.bitwiseAND(COORDINATE_MASK).cast("smallint"))
     postings = (
         suspects.join(to_leaders, "node", "left")
-        .select("node", "prefix", tied_to.alias("side"), tied_to.alias("component"), coordinates.alias("earlier"))
-        .select("node", "side", "component", "earlier", F.posexplode("prefix").alias("place", "list"))
-        .select("list", "node", "side", "component", F.slice("earlier", 1, F.col("place")).alias("earlier"))
+        .selectExpr("node", "coalesce(other, node) AS side", "prefix", "posexplode(lists) AS (place, list)")
+        .selectExpr("list", "node", "side", "side AS component", "slice(prefix, 1, place) AS earlier")
     )
     return to_leaders.union(join.links(postings))
 
 
 def _prefixes(nodes: DataFrame, least_matches: int) -> DataFrame:
-    """For each node that may reach the threshold: its `prefix` of lists, shortest first, and their usual `leader`."""
+    """For each node that may reach the threshold: its `prefix` of coordinates, by list length, and its `leader`."""
     postings = nodes.select("node", F.explode("signature").alias("list"))
     lists = postings.groupBy("list").agg(
         F.count("*").alias("length"),
@@ -121,10 +124,11 @@ def _prefixes(nodes: DataFrame, least_matches: int) -> DataFrame:
     per_node = (
         salted_join(postings, stored(lists.where("length > 1"), "lists"), "list", size="length", spread_by="node")
         .withColumn("partner", F.expr("if(node = first, last, first)"))
-        .selectExpr("node", "length", "list", "partner", "if(length = 3, xor ^ node ^ partner, NULL) AS third")
+        .withColumn("coordinate", F.col("list").bitwiseAND(COORDINATE_MASK).cast("smallint"))
+        .selectExpr("node", "length", "coordinate", "partner", "if(length = 3, xor ^ node ^ partner, NULL) AS third")
         .repartition("node")
         .groupBy("node")
-        .agg(F.collect_list(F.struct("length", "list", "partner", "third")).alias("lists"))
+        .agg(F.collect_list(F.struct("length", "coordinate", "partner", "third")).alias("lists"))
         .where(F.size("lists") >= least_matches)
     )
 
@@ -134,7 +138,7 @@ def _prefixes(nodes: DataFrame, least_matches: int) -> DataFrame:
         per_node.withColumn("short", F.filter("lists", lambda entry: entry["length"] <= 3))
         .where(F.size("lists") - F.size("short") + most_collisions >= least_matches)
         .select("node", F.slice(F.sort_array("lists"), 1, F.size("lists") - least_matches + 1).alias("lists"))
-        .withColumns({"prefix": F.col("lists.list"), "leader": _commonest(F.col("lists.partner"))["value"]})
+        .withColumns({"prefix": F.col("lists.coordinate"), "leader": _commonest(F.col("lists.partner"))["value"]})
         .drop("lists")
     )
 
