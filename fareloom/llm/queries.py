@@ -24,6 +24,7 @@ CONTEXT_TOKENS = 512
 TOKEN_CACHE_SETTING = "spark.fareloom.tokenCache"
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+TOKEN_FOLDER_SETTING = "spark.fareloom.tokenFolder"
 RECIPE = Recipe(weights=(1, 2, 3), share=1.0, most_repeats=3)
 
 
@@ -43,10 +44,14 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exported_tokens(docs: DataFrame) -> DataFrame:
-    """Write token files to a new folder in the shared one, and read back each document's place and checksum."""
-    folder = new_folder(docs.sparkSession, "token-files")
+    """Write token files, and read back each document's place and checksum.
+
+    They go to the new folder that `spark.fareloom.tokenFolder` names, or else to one in the shared folder.
+    """
+    spark = docs.sparkSession
+    folder = spark.conf.get(TOKEN_FOLDER_SETTING, None) or new_folder(spark, "token-files")
     write_token_files(docs, TokenizerFile.read(TRAINING_TOKENIZER), folder, END_OF_DOCUMENT)
-    written = read_token_files(docs.sparkSession, folder, packed=True)
+    written = read_token_files(spark, folder, packed=True)
     return written.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 

@@ -27,37 +27,50 @@ from fareloom.llm.documents import id_and_text
 from fareloom.llm.tasks import file_system, text_chunks
 from fareloom.llm.tokenizing import ENCODING_CHUNK_BYTES, Encoder, TokenizerFile
 from fareloom.llm.words import byte_strings
+from fareloom.sources.filesystem import Folder
 from fareloom.workspace import stored
 
-_SHARD = "shard bigint, name string, token_type string, n_documents bigint, n_without_id bigint, n_tokens bigint"
+SHARD_TOKENS = 2**26
+
+_SHARD = "shard array<bigint>, name string, token_type string, n_documents bigint, n_without_id bigint, n_tokens bigint"
 _TOKENS_PER_BATCH = 2**21
 
+# The ids of some documents, their tokens end to end, and the number of tokens in each.
+_Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
+
 
-def write_token_files(docs: DataFrame, tokenizer: TokenizerFile, folder: str, end_id: int) -> DataFrame:
-    """Encode every text, append `end_id` to it, and write the corpus to a new `folder`. Returns the shard table.
+def write_token_files(
+    docs: DataFrame, tokenizer: TokenizerFile, folder: str, end_id: int, shard_tokens: int = SHARD_TOKENS
+) -> DataFrame:
+    """Encode every text, append `end_id` to it, and write the corpus to `folder`. Returns the shard table.
 
-    There is one shard per shuffle partition. A null or empty text is just the end id, and a long one is written
-    whole. Every row is written: those without an id come first, and those that share one follow each other in the
-    order of their texts' hashes. An empty table gives a corpus without shards.
+    Each task writes a range of ids, and starts a new shard once it has passed `shard_tokens`. A null or empty text
+    is just the end id, and a long one is written whole. Every row is written: those without an id come first, and
+    those that share one follow each other in the order of their texts' hashes. An empty table gives no shards.
     """
+    spark = docs.sparkSession
+    if "shards" in Folder(spark, folder).names():
+        raise FileExistsError(f"{folder} holds a corpus already")
+    uri, encoder = Folder(spark, folder).create(), tokenizer.encoder_per_worker(spark)
     token_type = "<u2" if max(Encoder(tokenizer).greatest_id, end_id) < 2**16 else "<u4"
-    encoder = tokenizer.encoder_per_worker(docs.sparkSession)
     # The partition that a row came from decides nothing but lets a mass of equal rows spread over several shards.
     order = ["doc_id", "text_hash", "origin"]
     in_order = (
         id_and_text(docs)
-        .withColumns({"text": F.make_valid_utf8("text"), "text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
+        .withColumn("text", F.make_valid_utf8("text"))
+        .withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = text_chunks(batches, ENCODING_CHUNK_BYTES)
-        if (first := next(chunks, None)) is not None:
-            shard = TaskContext.get().partitionId()
-            name = f"shard-{shard:06d}-{uuid.uuid4().hex}"
-            sizes = _write_shard(chain([first], chunks), encoder(), f"{folder}/{name}", token_type, end_id)
-            yield pa.RecordBatch.from_pylist([{"shard": shard, "name": name, "token_type": token_type, **sizes}])
+        task, chunks = TaskContext.get().partitionId(), text_chunks(batches, ENCODING_CHUNK_BYTES)
+        encoded = (_encoded(chunk, encoder(), token_type, end_id) for chunk in chunks)
+        for number, first in enumerate(encoded):
+            name = f"shard-{task:06d}-{number:04d}-{uuid.uuid4().hex}"
+            entry = {"shard": [task, number], "name": name, "token_type": token_type}
+            entry |= _write_shard(chain([first], encoded), f"{uri}/{name}", shard_tokens)
+            yield pa.RecordBatch.from_pylist([entry])
 
     shards = stored(in_order.select("doc_id", "text").mapInArrow(write, _SHARD), "token-shards")
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
@@ -75,10 +88,11 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
 
     The ids are an array, or with `packed` the bytes of little-endian unsigned 32-bit integers.
     """
+    uri = Folder(spark, folder).uri
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            shard = Shard.open(folder, entry["name"], entry["token_type"])
+            shard = Shard.open(uri, entry["name"], entry["token_type"])
             yield from _documents(shard, entry["base"], entry["n_without_id"], packed)
 
     shards = list_shards(spark, folder)
@@ -114,26 +128,30 @@ class Shard:
         return self.tokens[self.offsets[position] : self.offsets[position + 1]]
 
 
-def _write_shard(
-    chunks: Iterator[pa.RecordBatch], encoder: Encoder, stem: str, token_type: str, end_id: int
-) -> dict[str, int]:
+def _encoded(chunk: pa.RecordBatch, encoder: Encoder, token_type: str, end_id: int) -> _Encoded:
+    ids, counts = encoder.encode(chunk["text"])
+    return chunk["doc_id"], np.insert(ids.astype(token_type), np.cumsum(counts), end_id), counts + 1
+
+
+def _write_shard(chunks: Iterator[_Encoded], stem: str, shard_tokens: int) -> dict[str, int]:
+    """Write chunks until the shard is full, and return its sizes."""
     store, path = file_system(stem)
-    store.create_dir(path.rpartition("/")[0])
     n_documents = n_without_id = n_tokens = 0
     with (
-        store.open_output_stream(f"{path}.tokens") as tokens,
-        store.open_output_stream(f"{path}.offsets") as offsets,
-        store.open_output_stream(f"{path}.doc_ids") as doc_ids,
+        store.open_output_stream(f"{path}.tokens") as token_file,
+        store.open_output_stream(f"{path}.offsets") as offset_file,
+        store.open_output_stream(f"{path}.doc_ids") as id_file,
     ):
-        offsets.write(np.zeros(1, "<u8"))
-        for chunk in chunks:
-            ids, counts = encoder.encode(chunk["text"])
-            tokens.write(np.insert(ids.astype(token_type), np.cumsum(counts), end_id))
-            offsets.write((n_tokens + np.cumsum(counts + 1)).astype("<u8"))
-            doc_ids.write(chunk["doc_id"].fill_null(0).to_numpy().astype("<i8"))
-            n_documents += len(chunk)
-            n_without_id += chunk["doc_id"].null_count
-            n_tokens += len(ids) + len(chunk)
+        offset_file.write(np.zeros(1, "<u8"))
+        for doc_ids, tokens, counts in chunks:
+            token_file.write(tokens)
+            offset_file.write((n_tokens + np.cumsum(counts)).astype("<u8"))
+            id_file.write(doc_ids.fill_null(0).to_numpy().astype("<i8"))
+            n_documents += len(doc_ids)
+            n_without_id += doc_ids.null_count
+            n_tokens += len(tokens)
+            if n_tokens >= shard_tokens:
+                break
     return {"n_documents": n_documents, "n_without_id": n_without_id, "n_tokens": n_tokens}
 
 
@@ -147,4 +165,5 @@ def _documents(shard: Shard, base: int, n_without_id: int, packed: bool) -> Iter
         else:
             token_ids = ragged.to_lists(ids.astype(np.int64), counts)
         doc_ids = pa.array(shard.doc_ids[first:end], mask=np.arange(first, end) < n_without_id)
-        yield pa.record_batch({"doc_id": doc_ids, "start": base + offsets[:-1], "n_tokens": counts, "token_ids": token_ids})
+        columns = {"doc_id": doc_ids, "start": base + offsets[:-1], "n_tokens": counts, "token_ids": token_ids}
+        yield pa.record_batch(columns)

@@ -17,6 +17,7 @@ from fareloom.llm import queries, tokenizing
 from fareloom.llm.token_counts import count_tokens
 from fareloom.llm.token_files import Shard, read_token_files, write_token_files
 from fareloom.llm.tokenizing import Encoder, TokenizerFile
+from fareloom.session import overridden
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import DOCUMENT, ODD_TEXTS, documents, table_rows, with_clashing_columns
 from tests.samples import frame, values
@@ -113,6 +114,16 @@ def test_a_mass_of_equal_rows_is_spread_over_shards(spark, tmp_path, many_partit
     assert max(values(write_token_files(docs, TokenizerFile.read(WORDS), str(tmp_path), 1), "n_documents")) <= 200
 
 
+def test_full_shard_is_followed_by_another_and_a_corpus_is_never_overwritten(spark, tmp_path):
+    file, folder = TokenizerFile.read(WORDS), str(tmp_path / "é corpus")
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        shards = write_token_files(documents(spark, ["a"] * 45), file, folder, 1, shard_tokens=8)
+    assert values(shards, "n_tokens") == [2] + [8] * 11
+    assert sorted(values(read_token_files(spark, folder), "doc_id", "start")) == [(n, 2 * n) for n in range(45)]
+    with pytest.raises(FileExistsError):
+        write_token_files(documents(spark, []), file, folder, 1)
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     assert count_tokens(documents(spark, []), TokenizerFile.read(BYTES), str(tmp_path)).collect() == []
     assert queries.exported_tokens(documents(spark, [])).collect() == []
