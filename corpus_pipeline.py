@@ -37,7 +37,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the mix as token files in the shared folder, and return each document's place and checksum in them."""
+    """Write the mix as token files, and return each document's place and checksum in them."""
     return exported_tokens(docs)
 
 

@@ -23,6 +23,8 @@ Columns = dict[str, pa.Array | np.ndarray]
 _SCATTER = 0x9E3779B1
 _GATHER = pow(_SCATTER, -1, 2**32)
 
+_PASSAGES_AT_ONCE = 2**14
+
 
 @dataclass(frozen=True)
 class PassageRule:
@@ -38,7 +40,8 @@ class PassageRule:
     least_hashes: int = 2
 
     def __post_init__(self):
-        if not (0 < self.shingle_words < self.words and 0 < self.percent <= 100 and 0 < self.least_hashes <= self.hashes):
+        sizes_fit = 0 < self.shingle_words < self.words and 0 < self.least_hashes <= self.hashes
+        if not (sizes_fit and 0 < self.percent <= 100):
             raise ValueError(f"{self} needs passages longer than shingles, 1 to 100 percent, and enough hashes")
 
     @property
@@ -120,8 +123,7 @@ def verified_spans(chunk: pa.RecordBatch, rule: PassageRule) -> Columns:
     source_offsets = ragged.offsets_of(source_counts)
     limits = source_offsets[pair[edited]], source_offsets[pair[edited] + 1] - rule.width
     counterpart = (in_source[middle] - (middle - edited)).clip(*limits)
-    places = np.sort(in_source[edited[:, None] + np.arange(rule.width)] - counterpart[:, None])
-    shared = ((places >= 0) & (places < rule.width) & (np.diff(places, prepend=-1) != 0)).sum(axis=1)
+    shared = _shared_shingles(in_source, edited, counterpart, rule.width)
     alike = np.concatenate([verbatim, edited[shared >= rule.least_shared]])
     first = alike + (words.offsets - offsets)[pair[alike]]
     passages = ragged.merged_spans(words.starts[first], words.ends[first + rule.words - 1])
@@ -138,7 +140,18 @@ def passage_fingerprints(chunk: pa.RecordBatch, rule: PassageRule) -> Columns:
     return {**spans, "key": fingerprints.view(np.int64)}
 
 
-def _in_documents(chunk: pa.RecordBatch, words: Words, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, Columns]:
+def _shared_shingles(in_source: np.ndarray, starts: np.ndarray, counterparts: np.ndarray, width: int) -> np.ndarray:
+    """For each passage, how many distinct shingles of it lie in its counterpart."""
+    shared = np.zeros(len(starts), np.int64)
+    for part in (slice(first, first + _PASSAGES_AT_ONCE) for first in range(0, len(starts), _PASSAGES_AT_ONCE)):
+        places = np.sort(in_source[starts[part, None] + np.arange(width)] - counterparts[part, None])
+        shared[part] = ((places >= 0) & (places < width) & (np.diff(places, prepend=-1) != 0)).sum(axis=1)
+    return shared
+
+
+def _in_documents(
+    chunk: pa.RecordBatch, words: Words, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, Columns]:
     """For spans of the chunk's joined excerpts: the row of each, and its place in that row's document."""
     row = np.searchsorted(words.text_starts, starts, side="right") - 1
     shift = chunk["start"].to_numpy()[row] - words.text_starts[row]

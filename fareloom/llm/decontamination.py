@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fareloom.llm import ragged
 from fareloom.llm.fm_index import FmIndex
 from fareloom.llm.spans import without_spans
-from fareloom.llm.tasks import QuerySet, query_set, text_chunks, text_function
+from fareloom.llm.tasks import QuerySet, from_texts, query_set, text_chunks
 from fareloom.llm.words import NOT_ALPHANUMERIC, Words
 
 WINDOW_WORDS = 13
@@ -70,7 +70,7 @@ def _is_contaminated(found: Column, percent: int) -> Column:
 
 def _findings(benchmark: DataFrame, window: int, shard_bytes: int) -> Column:
     items = query_set(benchmark.select(F.col("item_id").cast("string"), "text").distinct())
-    return text_function(lambda texts: _Shard(texts).findings(items, window), _FINDINGS, shard_bytes)("text")
+    return from_texts(lambda texts: _Shard(texts).findings(items, window), _FINDINGS, shard_bytes)
 
 
 class _Shard:
@@ -89,9 +89,9 @@ class _Shard:
         starts = ends = np.zeros(0, np.int64)
         item_ids = [set() for _ in range(n_texts)]
         for block in text_chunks(items.blocks(_ITEMS_PER_BLOCK)):
-            item, first_rows, counts, lengths = self._found_windows(block["text"], window)
+            item, *windows = self._found_windows(block["text"], window)
             # Equal windows have equal rows, and are located once.
-            (first_rows, counts, lengths), phrase = np.unique([first_rows, counts, lengths], axis=1, return_inverse=True)
+            (first_rows, counts, lengths), phrase = np.unique(windows, axis=1, return_inverse=True)
             positions = self.index.locate(ragged.ranges(first_rows, counts))
             starts, ends = ragged.merged_spans(
                 np.concatenate([starts, positions]), np.concatenate([ends, positions + np.repeat(lengths, counts)])

@@ -132,7 +132,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _spellings(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The tokens of the texts, and their number in each. The end is empty, and a long word is a space and its digest."""
+    """The tokens, and their number in each text. The end is empty, and a long word is a space and its digest."""
     words = Words.of(texts)
     lengths = np.insert(words.ends - words.starts, words.offsets[1:], 0)
     spellings = byte_strings(words.letters(), ragged.offsets_of(lengths)).cast(pa.binary())

@@ -18,7 +18,7 @@ from fareloom.llm import ragged
 BRANCHES = 32
 N_LEAVES = BRANCHES**2
 
-# What each feature reads, and how many tokens back: a bigram, a trigram, a bigram of leaves and a skip bigram of leaves.
+# What each feature reads, and how many tokens back: a bigram, a trigram, and a bigram and a skip bigram of leaves.
 FEATURES = (("words", (1,)), ("words", (1, 2)), ("leaves", (1,)), ("leaves", (2,)))
 
 _BATCH_TOKENS = 4096
@@ -97,7 +97,7 @@ class MaxEntModel:
         return replace(self, weights=weights.astype(np.float16), visits=self.visits + visits / n_tasks)
 
     def _softmaxes(self, weights: np.ndarray, tokens: Tokens) -> Iterator[tuple]:
-        """For each batch and both levels: the batch, its weight rows, all probabilities, and where the true ones are."""
+        """For each batch and level: the batch, its weight rows, all probabilities, and where the true ones are."""
         shares = np.maximum(self.leaf_shares, _IMPOSSIBLE).reshape(BRANCHES, BRANCHES)
         priors = np.log(np.vstack([shares.sum(axis=1), shares / shares.sum(axis=1, keepdims=True)])).astype(np.float32)
         rows_per_feature = len(weights) // len(FEATURES)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.operators.hot_keys import Scan, salted_join, scan_groups, sum_after, sum_before
+from fareloom.operators.hot_keys import salted_join, scan_groups, sum_after, sum_before, with_row_numbers
 from fareloom.operators.joins import is_small
 from fareloom.workspace import checkpoint
 
@@ -44,7 +44,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """For each row of (doc_id, text, source): its `size` in words, its `source_size`, `target` and `rate`, and `copies`.
+    """For each row of (doc_id, text, source): its `size` in words, `source_size`, `target`, `rate` and `copies`.
 
     A null text has size 0, and a long one is counted whole. Null is a source like any other. A source without words
     has the rate 0. Every row counts and gets a result, and equal rows draw alike. No documents give no rows.
@@ -56,7 +56,6 @@ def source_targets(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """For each `source`: `n_documents`, `source_size` and `target` in words, and the `rate` that gives the target."""
     sizes = docs.groupBy("source").agg(F.count("*").alias("n_documents"), F.sum(_size()).alias("source_size"))
     sources = _weighted(checkpoint(sizes), recipe.weights).withColumn("cap", F.col("source_size") * recipe.most_repeats)
-    sources = checkpoint(sources)
     target = F.least("cap", F.col("weight") * _words_per_weight(sources, recipe.share)).cast("double")
     rate = F.least(F.zeroifnull(F.try_divide(target, "source_size")), F.lit(float(recipe.most_repeats)))
     return sources.select("source", "n_documents", "source_size", target.alias("target"), rate.alias("rate"))
@@ -83,7 +82,7 @@ def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence
     if isinstance(weights, Mapping):
         named = [F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items()]
         return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
-    placed = _scanned(sources.withColumn("unnamed", F.isnull("source")), ["unnamed", "source"], place=sum_before(F.lit(1)))
+    placed = with_row_numbers(sources.withColumn("name", F.struct(F.isnull("source"), "source")), "name", "place")
     weight = F.get(F.lit([float(weight) for weight in weights]), (F.col("place") % len(weights)).cast("int"))
     return placed.select(*sources.columns, weight.alias("weight"))
 
@@ -95,16 +94,8 @@ def _words_per_weight(sources: DataFrame, share: float) -> float:
     level, so the right one is the greatest over all such cuts.
     """
     (total,) = sources.agg(F.zeroifnull(F.sum("source_size"))).first()
-    cuts = _scanned(
-        sources.where("weight > 0").withColumn("full_at", F.col("cap") / F.col("weight")),
-        ["full_at", "source"],
-        capped=sum_before(F.col("cap")),
-        later_weight=sum_after(F.col("weight")),
-    )
+    weighed = sources.where("weight > 0").withColumns({"corpus": F.lit(0), "full_at": F.col("cap") / F.col("weight")})
+    running = {"capped": sum_before(F.col("cap")), "later_weight": sum_after(F.col("weight"))}
+    cuts = scan_groups(weighed, ["corpus"], ["full_at", "source"], **running)
     level = (share * total - F.col("capped")) / (F.col("weight") + F.col("later_weight"))
     return cuts.agg(F.zeroifnull(F.max(level))).first()[0]
-
-
-def _scanned(sources: DataFrame, order: Sequence[str], **scans: Scan) -> DataFrame:
-    """Running sums over all sources, which may be too many for one task."""
-    return scan_groups(sources.withColumn("corpus", F.lit(0)), ["corpus"], order, **scans)

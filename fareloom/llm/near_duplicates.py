@@ -14,6 +14,7 @@ cut into tiles of bounded size, and no pairs leave a tile but the links of a spa
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -150,7 +151,8 @@ def _commonest(values: Column) -> Column:
     def step(state: Column, value: Column) -> Column:
         count = F.when(state["run"]["value"] == value, state["run"]["count"] + 1).otherwise(1)
         run = F.struct(count.alias("count"), value.alias("value"))
-        return F.struct(run.alias("run"), F.when(count > state["best"]["count"], run).otherwise(state["best"]).alias("best"))
+        best = F.when(count > state["best"]["count"], run).otherwise(state["best"])
+        return F.struct(run.alias("run"), best.alias("best"))
 
     start = F.struct(nothing.alias("run"), nothing.alias("best"))
     return F.aggregate(F.sort_array(values), start, step, lambda state: state["best"])
@@ -175,7 +177,8 @@ class _TileJoin:
         candidates = tiles.applyInArrow(lambda tile: screen_tile(tile, similarity, least_matches), _CANDIDATE)
         candidates = stored(candidates, "candidates")
         tiles = candidates.join(self._shingle_sets(candidates), "node").groupBy(*_TILE)
-        return stored(tiles.applyInArrow(lambda tile: confirm_tile(tile, similarity), "node bigint, other bigint"), "links")
+        links = tiles.applyInArrow(lambda tile: confirm_tile(tile, similarity), "node bigint, other bigint")
+        return stored(links, "links")
 
     def _tiles(self, postings: DataFrame) -> DataFrame:
         """Deal each list into blocks, and copy every block to its tiles.
@@ -223,9 +226,9 @@ class _TileJoin:
     def _shingle_sets(self, candidates: DataFrame) -> DataFrame:
         """The full sets of just the candidates, made anew from their texts."""
         similarity = self.similarity
-        wanted = stored(candidates.select(F.col("node").alias("doc_id")).distinct(), "candidate-ids")
-        return map_chunks(
-            self.texts.join(broadcast_if_small(wanted), "doc_id", "left_semi"),
-            lambda chunk: {"node": chunk["doc_id"], "shingles": ragged.to_lists(*similarity.shingle_sets(chunk["text"]))},
-            "node bigint, shingles array<bigint>",
-        )
+
+        def shingle(chunk: pa.RecordBatch) -> dict[str, pa.Array]:
+            return {"node": chunk["doc_id"], "shingles": ragged.to_lists(*similarity.shingle_sets(chunk["text"]))}
+
+        texts = self.texts.join(broadcast_if_small(candidates.selectExpr("node AS doc_id")), "doc_id", "left_semi")
+        return map_chunks(texts, shingle, "node bigint, shingles array<bigint>")

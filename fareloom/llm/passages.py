@@ -33,8 +33,8 @@ _SPAN = "doc_id bigint, start int, end int"
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Cut from each document the passages that are like one in a document with a smaller id.
 
-    Returns `doc_id`; `has_repeats`; `n_removed_bytes`; the merged byte `spans` that were cut; `source_ids`, the earlier
-    documents in which they were found; and `clean_text`.
+    Returns `doc_id`; `has_repeats`; `n_removed_bytes`; `n_partners`, the earlier and later documents that it was
+    matched with; the earlier ones as `source_ids`; the merged byte `spans` that were cut; and `clean_text`.
 
     Words are parted by ASCII white space, with A to Z in lower case. What repeats only within one document stays.
     A null text counts as empty, a text shorter than a passage stays as it is, and a long one is searched whole. A row
@@ -42,22 +42,28 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     No documents give no rows.
     """
     texts = one_row_per_id(id_and_text(docs))
-    repeats = _repeats(texts.dropna(subset="doc_id"), rule)
-    as_windows = repeats.selectExpr("doc_id", "start AS first", "end AS next", "end AS stop")
-    merged = _overlaps(as_windows, ["doc_id"], depth=1).groupBy("doc_id")
-    spans = merged.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    sources = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_set("source_id")).alias("source_ids"))
-    findings = broadcast_if_small(stored(spans.join(sources, "doc_id"), "repeated-spans"))
-    cleaned = texts.join(findings, "doc_id", "left").withColumn("clean_text", without_spans(F.col("text"), F.col("spans")))
-    return cleaned.select(
+    findings = stored(_per_document(_repeats(texts.dropna(subset="doc_id"), rule)), "repeated-spans")
+    joined = texts.join(broadcast_if_small(findings), "doc_id", "left")
+    return joined.withColumn("clean_text", without_spans(F.col("text"), F.col("spans"))).select(
         "doc_id",
         F.isnotnull("spans").alias("has_repeats"),
         (F.octet_length("text") - F.octet_length("clean_text")).cast("bigint").alias("n_removed_bytes"),
-        *[F.coalesce(name, F.array()).alias(name) for name in ("spans", "source_ids")],
+        F.zeroifnull("n_partners").alias("n_partners"),
+        *[F.coalesce(name, F.array()).alias(name) for name in ("source_ids", "spans")],
         "clean_text",
     )
 
 
+def _per_document(repeats: DataFrame) -> DataFrame:
+    as_windows = repeats.selectExpr("doc_id", "start AS first", "end AS next", "end AS stop")
+    merged = _overlaps(as_windows, ["doc_id"], depth=1).groupBy("doc_id")
+    spans = merged.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    both_ends = F.expr("stack(2, doc_id, source_id, source_id, NULL) AS (doc_id, source_id)")
+    links = repeats.select("doc_id", "source_id").distinct().select(both_ends).groupBy("doc_id")
+    sources = F.sort_array(F.collect_list("source_id")).alias("source_ids")
+    return links.agg(F.count("*").alias("n_partners"), sources).join(spans, "doc_id", "left")
+
+
 def _repeats(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """Verified spans (doc_id, start, end, source_id), which may overlap."""
     windows = map_chunks(texts, lambda chunk: compact_windows(chunk, rule), _WINDOW)

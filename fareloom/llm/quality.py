@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.llm import ragged
-from fareloom.llm.tasks import summed, text_function
+from fareloom.llm.tasks import from_texts, summed
 from fareloom.llm.words import Words, distinct_per_text, mix
 from fareloom.workspace import stored
 
@@ -93,8 +93,8 @@ def fit_quality_model(
     often as it comes. With no labels, every text that has words scores 0.5.
     """
     marks = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    measure = text_function(lambda texts: ragged.to_rows(text_statistics(texts)), "array<double>")
-    labelled = docs.select("doc_id", measure("text").alias("statistics")).join(marks, "doc_id")
+    statistics = from_texts(lambda texts: ragged.to_rows(text_statistics(texts)), "array<double>")
+    labelled = docs.select("doc_id", statistics.alias("statistics")).join(stored(marks, "quality-labels"), "doc_id")
     examples = stored(
         labelled.where(F.col("statistics")[STATISTICS.index("log_words")] > 0).select(
             "statistics", "label", F.pmod(F.xxhash64("statistics"), F.lit(_FOLDS)).alias("fold")
@@ -163,7 +163,7 @@ def isotonic_curve(bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _score(model: QualityModel) -> Column:
-    return text_function(model.probabilities, "double")("text")
+    return from_texts(model.probabilities, "double")
 
 
 def _repeated_share(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -26,7 +26,8 @@ def quantize(embeddings: DataFrame, scale: float) -> DataFrame:
     """
     vector = F.col("embedding").cast("array<double>")
     is_sound = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    return embeddings.where(is_sound).select("vec_id", F.transform(vector, lambda x: F.floor(x * scale)).alias("weights"))
+    weights = F.transform(vector, lambda x: F.floor(x * scale))
+    return embeddings.where(is_sound).select("vec_id", weights.alias("weights"))
 
 
 def top_matches(queries: DataFrame, vectors: DataFrame, k: int = 10, skip_own: bool = True) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Ways to run NumPy code over a table, with a bound on what any one task or the driver holds."""
+"""Ways to run NumPy code over a table, with a bound on what any one process holds."""
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -59,10 +59,8 @@ def map_chunks(
     return rows.mapInArrow(over_chunks, schema)
 
 
-def text_function(
-    compute: Callable[[pa.Array], pa.Array], result_type: str, size: int = CHUNK_BYTES
-) -> Callable[[Column | str], Column]:
-    """A column function that gives `compute` chunks of texts, and takes one value per text from it."""
+def from_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, size: int = CHUNK_BYTES) -> Column:
+    """A column that gives `compute` chunks of the column `text`, and takes one value per text from it."""
 
     def over_chunks(texts: pa.Array) -> pa.Array:
         results = pa.concat_arrays([compute(texts[part]) for part in text_slices(texts, size=size)])
@@ -70,7 +68,7 @@ def text_function(
         return results
 
     # Marked so that Spark does not copy the call into filters on its result, and run it twice.
-    return F.arrow_udf(over_chunks, result_type).asNondeterministic()
+    return F.arrow_udf(over_chunks, result_type).asNondeterministic()(F.col("text").cast("string"))
 
 
 def summed(rows: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:

@@ -3,7 +3,7 @@
 Each category has a logistic regression, which sees the evidence of a text's terms for that category, and the
 probabilities of the categories before it. Whatever a link takes from an earlier step is made out of fold while it
 trains: term weights and earlier probabilities come from the other folds. It thus learns how far to trust them on
-unseen texts. All labelled rows are used, and only sums of a fixed size and the lexicon reach the driver.
+unseen texts. All labelled rows are used, and only sums of a fixed size and the lexicon are collected.
 """
 
 import string
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fareloom.llm import ragged
 from fareloom.llm.documents import id_and_text
-from fareloom.llm.tasks import map_chunks, summed, text_function
+from fareloom.llm.tasks import from_texts, map_chunks, summed
 from fareloom.llm.words import NOT_ALPHANUMERIC, Words, distinct_per_text
 from fareloom.operators.joins import broadcast_if_small
 from fareloom.workspace import stored
@@ -111,8 +111,8 @@ def score_categories(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
     A text that is null, empty or blank has the chance 0 of everything. Every row gets a result, and equal texts get
     the same. No documents give no rows.
     """
-    score = text_function(lambda texts: ragged.to_rows(chain.probabilities(texts)), "array<double>")
-    scored = docs.select("doc_id", F.col("text").rlike(r"\S").alias("has_terms"), score("text").alias("chances"))
+    scores = from_texts(lambda texts: ragged.to_rows(chain.probabilities(texts)), "array<double>")
+    scored = docs.select("doc_id", F.col("text").rlike(r"\S").alias("has_terms"), scores.alias("chances"))
     chances = [F.when(F.col("has_terms"), F.col("chances")[place]).otherwise(0.0) for place in range(len(chain.links))]
     return scored.select("doc_id", *chances).toDF("doc_id", *chain.categories)
 
@@ -173,7 +173,7 @@ def _fit_link(evidence: DataFrame, n_categories: int, earlier_links: tuple[np.nd
         """For each fit, the Hessian of the log loss with the gradient as one more column."""
         sums = np.zeros((FOLDS + 1, width, width + 1))
         for batch in batches:
-            features = ragged.to_matrix(batch["features"], n_categories * _N_FEATURES).reshape(-1, n_categories, _N_FEATURES)
+            features = ragged.from_lists(batch["features"])[0].reshape(-1, n_categories, _N_FEATURES)
             labels, folds = ragged.to_matrix(batch["labels"], n_categories)[:, category], batch["fold"].to_numpy()
             inputs = np.hstack([features[:, category], _run_chain(earlier_links, features, folds)])
             for fit, coefficients in enumerate(link):

@@ -70,10 +70,10 @@ def test_quality_of_odd_rows(spark, labels, usual):
     assert quality.drop_low_quality(docs, model).columns == docs.columns
 
 
-def test_toxicity_on_held_out_labels(spark, shop_data):
-    data_dir = shop_data.replace("sf0.01", "sf0.1")
-    truth = dict(corpora.table_rows(data_dir, "labels", "doc_id", "toxic"))
-    tested = [row for row in queries.document_toxicity(spark, data_dir).collect() if row.held_out and row.doc_id in truth]
+def test_toxicity_on_held_out_labels(spark, large_data):
+    truth = dict(corpora.table_rows(large_data, "labels", "doc_id", "toxic"))
+    scored = queries.document_toxicity(spark, large_data).collect()
+    tested = [row for row in scored if row.held_out and row.doc_id in truth]
     assert np.mean([row.toxic for row in tested if truth[row.doc_id]]) > 0.9
     assert np.mean([row.toxic for row in tested if not truth[row.doc_id]]) < 0.01
 

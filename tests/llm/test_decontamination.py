@@ -24,8 +24,9 @@ def odd_corpus(tmp_path):
         item, start = draw.choice(items), draw.randrange(3)
         words = prose(draw, draw.choice([0, 5, 300]), 40) + item[start : start + draw.choice([12, 13, 20, 60])]
         texts.append("".join(draw.choice([word, word.upper()]) + draw.choice(" \n-_'") for word in words))
-    benchmark = [*enumerate(map(" ".join, items), start=5), *enumerate(ODD_TEXTS, start=100), (5, "echo"), (None, "two")]
-    return corpora.write_tables(tmp_path, documents=[(n, text, "a") for n, text in enumerate(texts)], benchmark=benchmark * 2)
+    benchmark = [*enumerate([*map(" ".join, items), *ODD_TEXTS], start=5), (5, "echo"), (None, "two")]
+    rows = [(number, text, "a") for number, text in enumerate(texts)]
+    return corpora.write_tables(tmp_path, documents=rows, benchmark=benchmark * 2)
 
 
 def items(spark, *texts):
@@ -57,7 +58,8 @@ def test_phrase_does_not_run_from_one_document_into_the_next(spark):
 
 
 def test_a_twentieth_of_the_words_is_enough_to_drop_a_row(spark):
-    rows = [(1, "hit " + "w " * 19), (2, "hit " + "w " * 20), (2, None), (2, None), (None, "hit"), (3, "w " * 2_000_000)]
+    rows = [(1, "hit " + "w " * 19), (2, "hit " + "w " * 20), (3, "w " * 2_000_000)]
+    rows += [(2, None), (2, None), (None, "hit")]
     docs = with_clashing_columns(frame(spark, DOCUMENT, rows))
     kept = drop_contaminated(docs, items(spark, "hit"))
     assert kept.columns == docs.columns

@@ -50,7 +50,7 @@ def test_base_scores_of_odd_rows_are_exact_wherever_the_vocabulary_is_cut(spark,
 def test_many_tasks_learn_a_skip_pattern_and_the_chances_add_up_to_one(spark, monkeypatch):
     # Every other word counts up, and the words between are random.
     draw = random.Random(11)
-    texts = [[f"n{(first + n // 2) % 20}" if n % 2 else f"r{draw.randrange(200)}" for n in range(200)] for first in range(600)]
+    texts = [[f"r{draw.randrange(200)} n{(first + n) % 20}" for n in range(100)] for first in range(600)]
     docs = documents(spark, texts)
     monkeypatch.setattr(language_model, "_TOKENS_PER_TASK", 10_000)
     model = fit_language_model(docs.where("doc_id >= 50"))

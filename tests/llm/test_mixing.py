@@ -39,7 +39,8 @@ def test_targets_of_odd_rows(spark, many_partitions, monkeypatch, share, broadca
     rows += [(n % 5 or None, draw.choice(ODD_TEXTS), "hot") for n in range(3000)]
     rows += [(7, None, "silent"), (8, "long " * 20_000, "a")]
     plan = plan_mix(with_clashing_columns(frame(spark, SCHEMAS["documents"], rows)), Recipe((1, 2, 3), share)).collect()
-    assert_same_rows([(row.doc_id, row.size, row.source_size, row.target) for row in plan], planned_by_hand(rows, share))
+    targets = [(row.doc_id, row.size, row.source_size, row.target) for row in plan]
+    assert_same_rows(targets, planned_by_hand(rows, share))
     assert all(abs(row.copies - row.rate) < 1 and row.copies <= 3 for row in plan)
 
 
@@ -56,7 +57,8 @@ def test_mix_comes_near_named_weights_and_does_not_depend_on_partitions(spark):
 def test_ready_made_query_runs_no_python(spark, shop_data, capsys):
     mix = source_mix(spark, shop_data)
     rows = mix.collect()
-    assert_same_rows([row[:4] for row in rows], planned_by_hand(table_rows(shop_data, "documents", "doc_id", "text", "source")))
+    expected = planned_by_hand(table_rows(shop_data, "documents", "doc_id", "text", "source"))
+    assert_same_rows([row[:4] for row in rows], expected)
     assert sum(row.taken for row in rows) == pytest.approx(sum(row.size for row in rows), rel=0.05)
     mix.explain()
     assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)

@@ -54,7 +54,8 @@ def removed_words(texts, cleaned):
 
 def test_verbatim_repeats_all_go_and_nothing_goes_that_is_not_alike(spark, many_partitions):
     draw = random.Random(6)
-    passages = [prose(draw, length) for length in (30, 49, 50, 51, 70, 120, 200)] + [["echo"] * 80, ["tick", "tock"] * 40]
+    passages = [prose(draw, length) for length in (30, 49, 50, 51, 70, 120, 200)]
+    passages += [["echo"] * 80, ["tick", "tock"] * 40]
     texts = list(ODD_TEXTS)
     for _ in range(120):
         parts = [edited(draw, passage, draw.choice([0, 0, 1, 2, 6])) for passage in draw.sample(passages, 2)]
@@ -72,7 +73,8 @@ def test_first_holders_of_parts_do_not_hide_a_whole_repeat(spark):
     for _ in range(20):
         passage = prose(draw, 50)
         parts = [passage[:40], passage[10:], passage, passage]
-        texts += [prose(draw, 60) + [f"{len(texts)}-{n}", *part, f"{n}"] + prose(draw, 60) for n, part in enumerate(parts)]
+        for number, part in enumerate(parts):
+            texts.append([*prose(draw, 60), f"before{len(texts)}", *part, f"after{number}", *prose(draw, 60)])
     cleaned = remove_repeated_passages(documents(spark, texts)).where("has_repeats")
     assert dict(values(cleaned, "doc_id", "source_ids")) == {key: [key - 1] for key in range(3, 80, 4)}
 

@@ -48,7 +48,8 @@ def test_huge_scores_are_exact_or_stay_at_the_end_of_the_range(spark):
     vectors = frame(spark, VECTOR, [(1, [2**40, 2**40, 1]), (2, [2**40, -(2**40), 3]), (3, [2**40]), (4, [-(2**40)])])
     scores = [row.score for row in sorted(top_matches(vectors.where("vec_id = 1"), vectors).collect())]
     assert scores == [2**63 - 1, 3, -(2**63)]
-    assert quantize(frame(spark, SCHEMAS["embeddings"], [(1, [3e38, -0.0001])]), 1024).first().weights == [2**63 - 1, -1]
+    extreme = frame(spark, SCHEMAS["embeddings"], [(1, [3e38, -0.0001])])
+    assert quantize(extreme, 1024).first().weights == [2**63 - 1, -1]
 
 
 def test_empty_tables(spark):
