@@ -14,7 +14,6 @@ cut into tiles of bounded size, and no pairs leave a tile but the links of a spa
 
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +21,9 @@ from fareloom.functions.numbers import sums
 from fareloom.llm import ragged
 from fareloom.llm.documents import id_and_text, one_row_per_id
 from fareloom.llm.minhash import COORDINATE_MASK, FIRST_MAIN_BLOCK, Similarity, confirm_tile, screen_tile
-from fareloom.llm.tasks import map_chunks
+from fareloom.llm.tasks import from_texts, map_chunks
 from fareloom.operators.components import connected_components
-from fareloom.operators.frames import newest_per_key
+from fareloom.operators.frames import newest_per_key, union_parts
 from fareloom.operators.hot_keys import salted_join
 from fareloom.operators.joins import broadcast_if_small
 from fareloom.workspace import cached, stored
@@ -32,6 +31,8 @@ from fareloom.workspace import cached, stored
 BLOCK_NODES = 1024
 
 _SHINGLES_PER_NODE = 1024
+# The lists of different coordinates are independent, and building fewer at a time takes less scratch disk.
+_COORDINATES_PER_PASS = 48
 _TILE = ("list", "low", "high")
 _CANDIDATE = "list bigint, low bigint, high bigint, node bigint, component bigint, slot bigint, partners binary"
 
@@ -81,7 +82,7 @@ def _groups(texts: DataFrame, similarity: Similarity, block_nodes: int) -> DataF
 
 def _links(texts: DataFrame, nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
     """Enough links to connect all nodes that are alike."""
-    prefixes = stored(_prefixes(nodes, similarity.least_matches()), "prefixes")
+    prefixes = broadcast_if_small(stored(_prefixes(nodes, similarity), "prefixes"))
     # A tile compares signatures coordinate by coordinate, for which 32 bits of each value are plenty.
     suspects = nodes.join(prefixes, "node").selectExpr(
         *prefixes.columns,
@@ -112,28 +113,39 @@ def _links(texts: DataFrame, nodes: DataFrame, similarity: Similarity, block_nod
     return to_leaders.union(join.links(postings))
 
 
-def _prefixes(nodes: DataFrame, least_matches: int) -> DataFrame:
-    """For each node that may reach the threshold: its `prefix` of coordinates, by list length, and its `leader`."""
-    postings = nodes.select("node", F.explode("signature").alias("list"))
+def _shared_postings(nodes: DataFrame, first_coordinate: int) -> DataFrame:
+    """The postings of one pass whose list has other members, with its `length` and one of these as `partner`.
+
+    That is the list's first node wherever it can be. In a list of three, the remaining member is `third`.
+    """
+    entries = F.slice("signature", first_coordinate + 1, _COORDINATES_PER_PASS)
+    postings = nodes.select("node", F.explode(entries).alias("list"))
     lists = postings.groupBy("list").agg(
         F.count("*").alias("length"),
         F.min("node").alias("first"),
         F.max("node").alias("last"),
         F.bit_xor("node").alias("xor"),
     )
-    # Of a list of two or three, these aggregates give away all members.
-    per_node = (
+    return (
         salted_join(postings, stored(lists.where("length > 1"), "lists"), "list", size="length", spread_by="node")
         .withColumn("partner", F.expr("if(node = first, last, first)"))
         .withColumn("coordinate", F.col("list").bitwiseAND(COORDINATE_MASK).cast("smallint"))
         .selectExpr("node", "length", "coordinate", "partner", "if(length = 3, xor ^ node ^ partner, NULL) AS third")
+    )
+
+
+def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each node that may reach the threshold: its `prefix` of coordinates, by list length, and its `leader`."""
+    least_matches, passes = similarity.least_matches(), range(0, similarity.coordinates, _COORDINATES_PER_PASS)
+    per_node = (
+        union_parts([stored(_shared_postings(nodes, first), "shared-postings") for first in passes])
         .repartition("node")
         .groupBy("node")
         .agg(F.collect_list(F.struct("length", "coordinate", "partner", "third")).alias("lists"))
         .where(F.size("lists") >= least_matches)
     )
 
-    # So collisions in the short lists can be counted, and a node is done with if all its long ones would not suffice.
+    # Collisions in lists of two or three can be counted here. A node is done with if all others would not suffice.
     most_collisions = _commonest(F.array_compact(F.concat("short.partner", "short.third")))["count"]
     return (
         per_node.withColumn("short", F.filter("lists", lambda entry: entry["length"] <= 3))
@@ -175,8 +187,10 @@ class _TileJoin:
         similarity, least_matches = self.similarity, self.similarity.least_matches()
         tiles = self._tiles(postings).groupBy(*_TILE)
         candidates = tiles.applyInArrow(lambda tile: screen_tile(tile, similarity, least_matches), _CANDIDATE)
-        candidates = stored(candidates, "candidates")
-        tiles = candidates.join(self._shingle_sets(candidates), "node").groupBy(*_TILE)
+        texts = self.texts.toDF("node", "text").join(broadcast_if_small(stored(candidates, "candidates")), "node")
+        # Only candidates need their full sets, so these are made anew rather than kept for all.
+        full_sets = from_texts(lambda chunk: ragged.to_lists(*similarity.shingle_sets(chunk)), "array<bigint>")
+        tiles = texts.withColumn("shingles", full_sets).drop("text").groupBy(*_TILE)
         links = tiles.applyInArrow(lambda tile: confirm_tile(tile, similarity), "node bigint, other bigint")
         return stored(links, "links")
 
@@ -222,13 +236,3 @@ class _TileJoin:
             .where("other_blocks > 0")
         )
         return newest_per_key(mixed, ["node", "members"], ["priority"]).drop("node", "members", "priority")
-
-    def _shingle_sets(self, candidates: DataFrame) -> DataFrame:
-        """The full sets of just the candidates, made anew from their texts."""
-        similarity = self.similarity
-
-        def shingle(chunk: pa.RecordBatch) -> dict[str, pa.Array]:
-            return {"node": chunk["doc_id"], "shingles": ragged.to_lists(*similarity.shingle_sets(chunk["text"]))}
-
-        texts = self.texts.join(broadcast_if_small(candidates.selectExpr("node AS doc_id")), "doc_id", "left_semi")
-        return map_chunks(texts, shingle, "node bigint, shingles array<bigint>")
