@@ -14,6 +14,7 @@ import json
 import posixpath
 import uuid
 from collections.abc import Collection, Iterable
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
@@ -25,6 +26,7 @@ from fareloom.operators.frames import cluster_by, empty_frame, select_fields
 from fareloom.operators.joins import rows_matching
 from fareloom.session import overridden
 from fareloom.sources.filesystem import Folder
+from fareloom.workspace import cached
 
 
 @dataclass(frozen=True)
@@ -167,7 +169,10 @@ class ParquetTable:
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write=w{uuid.uuid4().hex}"
         schema = self.layout.schema
-        self.write_files(select_fields(rows, schema.names).to(schema), f"{self._data.path}/{write}")
+        rows = select_fields(rows, schema.names).to(schema)
+        # Ordering across files samples the rows first, which would compute them twice.
+        with cached(rows) if self.layout.ordered_across_files else nullcontext():
+            self.write_files(rows, f"{self._data.path}/{write}")
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> list[str]:
