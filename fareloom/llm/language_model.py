@@ -23,7 +23,7 @@ from fareloom.llm import ragged
 from fareloom.llm.documents import id_and_text
 from fareloom.llm.maxent import N_LEAVES, MaxEntModel, Tokens
 from fareloom.llm.tasks import map_chunks, sent_once, summed, text_chunks
-from fareloom.llm.words import Words, byte_strings
+from fareloom.llm.words import Words, byte_strings, places_among
 from fareloom.workspace import stored
 
 SMOOTHING = 0.1
@@ -63,7 +63,8 @@ class Vocabulary:
 
     def look_up(self, spellings: pa.Array, counts: np.ndarray) -> Tokens:
         """Number the tokens of some texts."""
-        words = pc.index_in(spellings, self.tokens).fill_null(len(self.tokens)).to_numpy()
+        coded = spellings.dictionary_encode()
+        words = places_among(coded.dictionary, self.tokens, missing=len(self.tokens))[coded.indices.to_numpy()]
         return Tokens(words, self.leaves[words], counts)
 
 

@@ -26,6 +26,9 @@ _LEARNING_RATE = 0.5
 _PRIOR_VISITS = 100
 _NGRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 _IMPOSSIBLE = 1e-20
+_GREATEST_WEIGHT = 12
+_PAIRS = BRANCHES // 2
+_ONES = np.ones(BRANCHES, np.float32)
 
 
 @dataclass(frozen=True)
@@ -63,9 +66,16 @@ class MaxEntModel:
 
     def log10_gains(self, tokens: Tokens) -> np.ndarray:
         """For each token, the log10 of how much likelier its history makes its leaf than the leaf's plain share."""
-        chances = np.ones(len(tokens.leaves))
-        for batch, _, predicted, chosen in self._softmaxes(self.weights.astype(np.float32), tokens):
-            chances[batch] *= predicted[chosen]
+        chances, priors = np.ones(len(tokens.leaves)), self._priors()
+        # Multiplying the exponentials of the weights saves taking one for each token and outcome.
+        factors = self.weights.astype(np.float32)
+        np.exp(factors.clip(-_GREATEST_WEIGHT, _GREATEST_WEIGHT, out=factors), out=factors)
+        batches = [slice(first, first + _BATCH_TOKENS) for first in range(0, len(chances), _BATCH_TOKENS)]
+        for batch, softmax, rows, chosen in self._choices(tokens, batches):
+            odds = priors.take(softmax, axis=0)
+            for row in rows:
+                odds *= factors.take(row, axis=0)
+            chances[batch] *= odds.take(chosen) / (odds @ _ONES).astype(float)
         return np.log10(chances / self.leaf_shares[tokens.leaves])
 
     def descent(self, chunks: Iterator[Tokens]) -> np.ndarray:
@@ -75,17 +85,17 @@ class MaxEntModel:
         """
         weights, visits = self.weights.astype(np.float32), np.zeros(len(self.weights), np.float32)
         # Adding complex numbers moves two weights per scattered write.
-        pairs, columns = weights.view(np.complex64).ravel(), np.arange(BRANCHES // 2)
+        pairs, columns = weights.view(np.complex64).ravel(), np.tile(np.arange(_PAIRS), _BATCH_TOKENS)
         for tokens in chunks:
-            for _, rows, gradient, chosen in self._softmaxes(weights, tokens):
-                gradient[chosen] -= 1
-                before = visits[rows]
+            for rows, gradient in self._gradients(weights, tokens):
+                before = visits.take(rows)
                 np.add.at(visits, rows.ravel(), np.float32(1))
                 # A row's steps shrink as it is visited, and within one batch add up to no more than one.
-                slowdown = np.sqrt(_PRIOR_VISITS + self.visits[rows] + before) / np.float32(_LEARNING_RATE)
-                for row, rate in zip(rows, -1 / np.maximum(slowdown, visits[rows] - before)):
-                    steps = (gradient * rate[:, None]).view(np.complex64)
-                    np.add.at(pairs, (row[:, None] * len(columns) + columns).ravel(), steps.ravel())
+                slowdown = np.sqrt(_PRIOR_VISITS + self.visits.take(rows) + before) / np.float32(_LEARNING_RATE)
+                for row, rate in zip(_PAIRS * rows, -1 / np.maximum(slowdown, visits.take(rows) - before)):
+                    cells = row.repeat(_PAIRS)
+                    cells += columns[: len(cells)]
+                    np.add.at(pairs, cells, (gradient * rate[:, None]).view(np.complex64).ravel())
         weights -= self.weights
         weights *= visits[:, None]
         return np.column_stack([weights, visits])
@@ -96,24 +106,36 @@ class MaxEntModel:
         weights = self.weights + changes / np.maximum(visits, 1)[:, None]
         return replace(self, weights=weights.astype(np.float16), visits=self.visits + visits / n_tasks)
 
-    def _softmaxes(self, weights: np.ndarray, tokens: Tokens) -> Iterator[tuple]:
-        """For each batch and level: the batch, its weight rows, all probabilities, and where the true ones are."""
-        shares = np.maximum(self.leaf_shares, _IMPOSSIBLE).reshape(BRANCHES, BRANCHES)
-        priors = np.log(np.vstack([shares.sum(axis=1), shares / shares.sum(axis=1, keepdims=True)])).astype(np.float32)
-        rows_per_feature = len(weights) // len(FEATURES)
-        first_rows = np.arange(len(FEATURES))[:, None] * rows_per_feature
-        hashes, ones = tokens.feature_hashes() * np.uint32(len(priors)), np.ones(BRANCHES, np.float32)
-
+    def _gradients(self, weights: np.ndarray, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each batch and level: its weight rows, and the gradient of the log loss at the weights of that moment."""
+        log_priors = np.log(self._priors())
         # A batch takes every nth token, so that it is drawn from many texts.
         n_batches = -(-len(tokens.leaves) // _BATCH_TOKENS)
-        for batch in (slice(first, None, n_batches) for first in range(n_batches)):
-            classes, members = np.divmod(tokens.leaves[batch].astype(np.int64), BRANCHES)
-            contexts = hashes[:, batch].astype(np.int64)
+        batches = [slice(first, None, n_batches) for first in range(n_batches)]
+        for _, softmax, rows, chosen in self._choices(tokens, batches):
+            scores = log_priors.take(softmax, axis=0)
+            for row in rows:
+                scores += weights.take(row, axis=0)
+            np.exp(scores.clip(-50, 30, out=scores), out=scores)
+            scores *= 1 / (scores @ _ONES)[:, None]
+            scores.ravel()[chosen] -= 1
+            yield rows, scores
+
+    def _priors(self) -> np.ndarray:
+        """The plain shares for each softmax: first of the classes, and then of the leaves within each class."""
+        shares = np.maximum(self.leaf_shares, _IMPOSSIBLE).reshape(BRANCHES, BRANCHES)
+        return np.vstack([shares.sum(axis=1), shares / shares.sum(axis=1, keepdims=True)]).astype(np.float32)
+
+    def _choices(self, tokens: Tokens, batches: list[slice]) -> Iterator[tuple]:
+        """For each batch and level: the batch, each token's softmax and weight rows, and where its outcome lies."""
+        rows_per_feature = len(self.weights) // len(FEATURES)
+        first_rows = np.arange(len(FEATURES))[:, None] * rows_per_feature
+        hashes = tokens.feature_hashes() * np.uint32(BRANCHES + 1)
+        # Side by side, all that a token needs is fetched from memory at once.
+        per_token = np.column_stack([*hashes, tokens.leaves.astype(np.uint32)])
+        for batch in batches:
+            fetched = per_token[batch].copy().T.astype(np.int64, order="C")
+            contexts, (classes, members) = fetched[:-1], np.divmod(fetched[-1], BRANCHES)
             for softmax, outcome in ((np.zeros_like(classes), classes), (classes + 1, members)):
                 rows = first_rows + ((contexts + softmax) & (rows_per_feature - 1))
-                scores = priors.take(softmax, axis=0)
-                for row in rows:
-                    scores += weights.take(row, axis=0)
-                np.exp(scores.clip(-50, 30, out=scores), out=scores)
-                scores /= (scores @ ones)[:, None]
-                yield batch, rows, scores, (np.arange(len(outcome)), outcome)
+                yield batch, softmax, rows, BRANCHES * np.arange(len(outcome)) + outcome

@@ -12,14 +12,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
 from fareloom.llm import ragged
 from fareloom.llm.tasks import text_slices
-from fareloom.llm.words import byte_strings
+from fareloom.llm.words import byte_strings, places_among
 
 ENCODING_CHUNK_BYTES = 4 * 2**20
 _MEMO_BYTES = 40 * 2**20
@@ -127,10 +126,7 @@ class Encoder:
             self._forget()
         pieces, offsets = _cut(texts, self._by_words)
         coded = pieces.cast(pa.binary()).dictionary_encode()
-        # The memo is looked up in the chunk, whose hash table is much the smaller one to build.
-        in_chunk = pc.index_in(self._pieces, coded.dictionary).fill_null(-1).to_numpy()
-        entries = np.full(len(coded.dictionary), -1)
-        entries[in_chunk[in_chunk >= 0]] = np.flatnonzero(in_chunk >= 0)
+        entries = places_among(coded.dictionary, self._pieces)
         unknown = np.flatnonzero(entries < 0)
         entries[unknown] = len(self._pieces) + np.arange(len(unknown))
         self._remember(coded.dictionary.take(unknown))

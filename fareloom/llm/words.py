@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from fareloom.llm import ragged
 
@@ -96,6 +97,17 @@ def byte_strings(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def places_among(few: pa.Array, many: pa.Array, missing: int = -1) -> np.ndarray:
+    """Where each of a few distinct values stands among many distinct ones.
+
+    The many are looked up in the few, whose hash table is much the smaller one to build.
+    """
+    found = pc.index_in(many, few).fill_null(-1).to_numpy()
+    places = np.full(len(few), missing)
+    places[found[found >= 0]] = np.flatnonzero(found >= 0)
+    return places
+
+
 def distinct_per_text(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's distinct values in ascending order, how often each occurs, and their number in each text."""
     values, offsets = values.copy(), ragged.offsets_of(counts)
