@@ -2,7 +2,8 @@
 
 A task turns each block of its vectors into posting lists, one per dimension. For a query it scatters the postings of
 the query's non-zero terms, weighted, into a dense array of scores, and selects the block's best. Spark merges these.
-The vectors are never shuffled, and the queries are read in blocks, at any number.
+The vectors are never shuffled, and the queries are read in blocks, at any number. A list that holds most rows of its
+block is kept without row numbers, and added in one sweep.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,8 @@ from fareloom.llm import ragged
 from fareloom.llm.tasks import query_set
 
 _QUERIES_PER_BLOCK = 1024
-_LONG = np.iinfo(np.int64)
+_COMPONENTS_PER_BLOCK = 2**21
+_INT, _LONG = np.iinfo(np.int32), np.iinfo(np.int64)
 
 
 def quantize(embeddings: DataFrame, scale: float) -> DataFrame:
@@ -43,8 +45,7 @@ def top_matches(queries: DataFrame, vectors: DataFrame, k: int = 10, skip_own: b
     asked = query_set(_sound(queries).distinct())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            postings = _Postings(batch)
+        for postings in map(_Postings, _blocks(batches)):
             for block in asked.blocks(_QUERIES_PER_BLOCK):
                 yield postings.best(block, k, skip_own)
 
@@ -60,22 +61,44 @@ def _sound(vectors: DataFrame) -> DataFrame:
     return typed.where(F.isnotnull("vec_id") & F.forall("weights", F.isnotnull))
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Gather batches into blocks. Each block reads all queries and sends its best to the merge, so few are better."""
+    gathered, size = [], 0
+    for batch in filter(len, batches):
+        gathered.append(batch)
+        size += len(batch) + len(batch["weights"].flatten())
+        if size >= _COMPONENTS_PER_BLOCK:
+            yield pa.Table.from_batches(gathered)
+            gathered, size = [], 0
+    if gathered:
+        yield pa.Table.from_batches(gathered)
+
+
 class _Postings:
     """A block of vectors in id order, as the rows and weights that are not zero in each dimension."""
 
-    def __init__(self, vectors: pa.RecordBatch):
+    def __init__(self, vectors: pa.Table):
         vectors = vectors.sort_by("vec_id")
         self.n_rows = len(vectors)
         self.ids, self.first_rows = np.unique(vectors["vec_id"].to_numpy(), return_index=True)
         weights, offsets = ragged.from_lists(vectors["weights"])
+        self.greatest_weight = np.abs(weights.astype(float)).max(initial=0)
+        if self.greatest_weight < _INT.max:
+            weights = weights.astype(np.int32)
         rows, terms = ragged.owners(np.diff(offsets)), ragged.ranges(0, np.diff(offsets))
         posted = np.flatnonzero(weights)
         posted = posted[np.argsort(terms[posted], kind="stable")]
         self.lists = {
-            int(terms[entries[0]]): (rows[entries], weights[entries])
+            int(terms[entries[0]]): self._list_of(rows[entries], weights[entries])
             for entries in np.split(posted, ragged.run_starts(terms[posted]))[1:]
         }
-        self.greatest_weight = np.abs(weights.astype(float)).max(initial=0)
+
+    def _list_of(self, rows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray | slice, np.ndarray]:
+        if 2 * len(rows) < self.n_rows:
+            return rows, weights
+        filled = np.zeros(self.n_rows, weights.dtype)
+        filled[rows] = weights
+        return slice(None), filled
 
     def best(self, queries: pa.RecordBatch, k: int, skip_own: bool) -> pa.RecordBatch:
         """The block's `k` best vectors for each query."""
@@ -93,19 +116,19 @@ class _Postings:
             {
                 "query_id": np.repeat(query_ids, [len(ids) for ids in found_ids]),
                 "vec_id": np.concatenate(found_ids),
-                "score": np.concatenate(found_scores),
+                "score": np.concatenate(found_scores, dtype=np.int64),
             }
         )
 
     def _scores(self, query: np.ndarray) -> np.ndarray:
-        """The score of each id. Where 64 bits might overflow, the sums are taken in Python's integers."""
-        may_overflow = np.abs(query.astype(float)).sum() * self.greatest_weight >= _LONG.max / 2
-        scores = np.zeros(self.n_rows, object if may_overflow else np.int64)
+        """The score of each id, summed in the narrowest integers that cannot overflow: 32, 64 bits or Python's."""
+        bound = np.abs(query.astype(float)).sum() * self.greatest_weight
+        scores = np.zeros(self.n_rows, np.int32 if bound < _INT.max else np.int64 if bound < _LONG.max / 2 else object)
         for term in np.flatnonzero(query).tolist():
             if term in self.lists:
                 rows, weights = self.lists[term]
-                np.add.at(scores, rows, weights.astype(scores.dtype, copy=False) * int(query[term]))
-        if may_overflow:
+                scores[rows] += weights.astype(scores.dtype, copy=False) * int(query[term])
+        if scores.dtype == object:
             scores = scores.clip(_LONG.min, _LONG.max).astype(np.int64)
         return scores if len(self.ids) == self.n_rows else np.maximum.reduceat(scores, self.first_rows)
 

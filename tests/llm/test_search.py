@@ -31,6 +31,7 @@ def odd_embeddings(tmp_path):
 def test_query_matches_its_sql_across_many_blocks(spark, request, monkeypatch, data):
     data_dir = request.getfixturevalue(data)
     monkeypatch.setattr(search, "_QUERIES_PER_BLOCK", 40)
+    monkeypatch.setattr(search, "_COMPONENTS_PER_BLOCK", 300)
     with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 37}):
         found = embedding_top_matches(spark, data_dir).collect()
     assert_same_rows(found, corpus_sql_rows(definition("embedding_top_matches"), data_dir))
@@ -52,6 +53,15 @@ def test_huge_scores_are_exact_or_stay_at_the_end_of_the_range(spark):
     assert quantize(extreme, 1024).first().weights == [2**63 - 1, -1]
 
 
+def test_scores_on_both_sides_of_32_bits_are_exact(spark):
+    edges = [1, 46_340, 46_341, -46_341, 2**30, 2**31 - 1, 2**31, -(2**31)]
+    vectors = frame(spark, VECTOR, [(key, [weight]) for key, weight in enumerate(edges)])
+    expected = {(query, key): x * y for query, x in enumerate(edges) for key, y in enumerate(edges)}
+    for dealt in (vectors.coalesce(1), vectors.repartitionByRange(4, "vec_id")):
+        found = top_matches(vectors, dealt, skip_own=False).collect()
+        assert {(row.query_id, row.vec_id): row.score for row in found} == expected
+
+
 def test_empty_tables(spark):
     nothing, one = frame(spark, VECTOR, []), frame(spark, VECTOR, [(1, [1])])
     assert [top_matches(*sides).collect() for sides in ((nothing, one), (one, nothing), (one, one))] == [[], [], []]
