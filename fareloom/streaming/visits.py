@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -44,15 +44,28 @@ def maintain_orders(
     The steps are those of the batch build. On a stream, merging the parts keeps each order as state, together with
     the time at which it first arrived. New orders are thus appended without a search. The table is partitioned into
     cohorts by that time, so an order that changes is looked for in its own cohort alone.
+
+    The table remembers the latest batch time. A batch that is not later, as after a restart on a machine whose clock
+    is behind, cannot tell new orders by their time, and looks for them in all cohorts.
     """
     span = fixed_at_first_start(target.spark, progress_folder, "cohort_millis", cohort // timedelta(milliseconds=1))
     parts = order_parts(first_arrivals(filter_has_purchase(visits), "visit_id"))
-    timed = parts.withColumn("arrived", F.unix_millis(F.current_timestamp()))
+    timed = parts.withColumn("arrived", _batch_millis())
     orders = group_by_purchase(
         timed, cohort=F.floor(F.min("arrived") / span), is_stored=F.min("arrived") < F.max("arrived")
     )
 
     def store(changed: DataFrame, batch: Batch) -> None:
-        target.merge(changed, replacing=changed.where("is_stored").select("cohort", "purchase_id"), batch=batch)
+        (now,) = changed.select("now").first()
+        latest = int(target.built_from or now)
+        if now > latest:
+            replacing = changed.where("is_stored").select("cohort", "purchase_id")
+        else:
+            replacing = changed.select("purchase_id")
+        target.merge(changed, replacing, batch, built_from=str(max(now, latest)))
+
+    return each_batch(orders.withColumn("now", _batch_millis()), progress_folder, store, mode="update")
+
 
-    return each_batch(orders, progress_folder, store, mode="update")
+def _batch_millis() -> Column:
+    return F.unix_millis(F.current_timestamp())

@@ -6,6 +6,7 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from fareloom.operators.orders import build_orders
 from fareloom.plans.layouts import quarantine_of
@@ -85,6 +86,14 @@ def test_new_orders_need_no_search_and_a_changed_one_only_its_cohort(deliver, mo
     assert values(table.read(), "ticket") == [1] * 8 + [2]
 
 
+def test_orders_stay_single_when_the_clock_stands_still_or_runs_backwards(deliver, monkeypatch):
+    job = partial(visits.maintain_orders, cohort=timedelta(seconds=1)), visits.LIVE_ORDERS
+    for tickets, millis in enumerate([5000, 5000, 1000, 9000], start=1):
+        monkeypatch.setattr(visits, "_batch_millis", partial(F.lit, millis))
+        table = deliver(*job, visits=[buyer(tickets, purchase="1&AB&DOE")])
+        assert values(table.read(), "ticket") == [tickets]
+
+
 def test_feed_remembers_ids_across_a_restart(deliver):
     deliver(purchases.feed_purchases, purchases.PURCHASE_FEED, visits=[buyer(1, purchase_id=["a&B", "", "a&B"])])
     again = buyer(2, purchase_id=["a&B", "c"], purchase_revenue=[1.0, 2.0])
