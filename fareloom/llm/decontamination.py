@@ -2,6 +2,8 @@
 
 Each task cuts its documents into shards, builds an FM-index over the words of a shard, and searches it backwards for
 every window of the benchmark. Documents are never shuffled, and the benchmark is read in blocks, at any size.
+Every shard reads all of it, so a benchmark much larger than `shard_bytes` costs more than the index. Larger shards
+then trade memory for time; `spark.sql.execution.arrow.maxRecordsPerBatch` limits their rows.
 
 Words are runs of ASCII letters, digits and characters outside ASCII, with A to Z in lower case. A window is
 `window` consecutive words of an item. An item with fewer words is one window, and one without words has none.
@@ -57,10 +59,14 @@ def find_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, percent: int = CONTAMINATED_PERCENT
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW_WORDS,
+    percent: int = CONTAMINATED_PERCENT,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """The rows that `find_contamination` does not call contaminated, unchanged and with all their columns."""
-    found = docs.select(F.struct("*").alias("row"), _findings(benchmark, window, SHARD_BYTES).alias("found"))
+    found = docs.select(F.struct("*").alias("row"), _findings(benchmark, window, shard_bytes).alias("found"))
     return found.where(~_is_contaminated(F.col("found"), percent)).select("row.*")
 
 

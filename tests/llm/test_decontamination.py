@@ -46,6 +46,8 @@ def test_sizes_of_shards_and_blocks_change_nothing(spark, odd_corpus, monkeypatc
     expected = find_contamination(docs, benchmark).collect()
     monkeypatch.setattr(decontamination, "_ITEMS_PER_BLOCK", 3)
     assert_same_rows(find_contamination(docs, benchmark, shard_bytes=2000).collect(), expected)
+    clean = [(row.doc_id,) for row in expected if not row.contaminated]
+    assert_same_rows(drop_contaminated(docs, benchmark, shard_bytes=2000).select("doc_id").collect(), clean)
 
 
 def test_spans_are_merged_and_cut_at_the_right_bytes(spark):
