@@ -8,8 +8,10 @@
 4. The first holder of a min-hash may share too little, and so hide a later one that shares it all. A second interval
    join therefore takes the min-hashes whose collisions are not all explained yet. The passages that have such a one
    under every function are verified against each other, by fingerprints of their words.
+5. Those that have such a one under enough functions are compared for similarity among all their holders. Equal
+   stretches count once, and the others meet in tiles of bounded size.
 
-So every verbatim repeat is found. An edited one is found if it shares enough min-hashes with their first holder,
+So every verbatim repeat is found. An edited one is found if it shares enough min-hashes with any earlier holder,
 which by default 97% do at the least similarity. The passages around an edit overlap, which covers most of the rest.
 """
 
@@ -20,12 +22,16 @@ from pyspark.sql import functions as F
 
 from fareloom.llm.compact_windows import PassageRule, compact_windows, passage_fingerprints, verified_spans
 from fareloom.llm.documents import id_and_text, one_row_per_id
+from fareloom.llm.passage_tiles import listed_pieces, match_tile, placed_shingles
 from fareloom.llm.spans import excerpt, without_spans
 from fareloom.llm.tasks import map_chunks
 from fareloom.operators.hot_keys import salted_join
 from fareloom.operators.joins import broadcast_if_small
 from fareloom.workspace import stored
 
+_BLOCK_PIECES = 512
+_TILE = ("list", "suspects_block", "sources_block")
+_PIECE = "list bigint, doc_id bigint, shingles array<bigint>"
 _WINDOW = "key bigint, doc_id bigint, first int, next int, stop int"
 _SPAN = "doc_id bigint, start int, end int"
 
@@ -55,8 +61,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 
 
 def _per_document(repeats: DataFrame) -> DataFrame:
-    as_windows = repeats.selectExpr("doc_id", "start AS first", "end AS next", "end AS stop")
-    merged = _overlaps(as_windows, ["doc_id"], depth=1).groupBy("doc_id")
+    merged = _merged(repeats).groupBy("doc_id")
     spans = merged.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     both_ends = F.expr("stack(2, doc_id, source_id, source_id, NULL) AS (doc_id, source_id)")
     links = repeats.select("doc_id", "source_id").distinct().select(both_ends).groupBy("doc_id")
@@ -64,6 +69,10 @@ def _per_document(repeats: DataFrame) -> DataFrame:
     return links.agg(F.count("*").alias("n_partners"), sources).join(spans, "doc_id", "left")
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    return _overlaps(spans.selectExpr("doc_id", "start AS first", "end AS next", "end AS stop"), ["doc_id"], depth=1)
+
+
 def _repeats(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """Verified spans (doc_id, start, end, source_id), which may overlap."""
     windows = map_chunks(texts, lambda chunk: compact_windows(chunk, rule), _WINDOW)
@@ -75,10 +84,72 @@ def _repeats(texts: DataFrame, rule: PassageRule) -> DataFrame:
     unexplained = collisions.join(verified.withColumnRenamed("doc_id", "cut_from"), is_covered, "left_anti")
     open_keys = stored(unexplained.select("key", "holders").distinct(), "open-keys")
     open_windows = salted_join(shared.drop("holders"), open_keys, "key", size="holders", spread_by="doc_id")
-    stretches = _excerpts(stored(_overlaps(open_windows, ["doc_id"], rule.hashes), "open-passages"), texts)
+    open_windows = stored(open_windows.select("doc_id", "first", "next", "stop"), "open-windows")
+    stretches = _stretches(open_windows, texts, rule.hashes)
     fingerprints = map_chunks(stretches, lambda chunk: passage_fingerprints(chunk, rule), f"{_SPAN}, key bigint")
     hidden = _with_source(fingerprints).where("source_id < doc_id").select(verified.columns)
-    return verified.union(stored(hidden, "hidden-passages"))
+    found = verified.union(stored(hidden, "hidden-passages"))
+
+    stretches = _with_shared_shingles(_stretches(open_windows, texts, rule.least_hashes), rule)
+    return found.union(stored(_compared_with_all(stretches, found, rule), "hidden-edited-passages"))
+
+
+def _stretches(windows: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
+    return _excerpts(stored(_overlaps(windows, ["doc_id"], depth), "open-passages"), texts)
+
+
+def _with_shared_shingles(stretches: DataFrame, rule: PassageRule) -> DataFrame:
+    """The stretches that have enough shingles in those of other documents, which are listed as `shared`.
+
+    Of equal stretches only the first holder's stay. The others are verbatim repeats, and cut already.
+    """
+    copies = stretches.groupBy("text", "doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    firsts = copies.groupBy("text").agg(F.min(F.struct("doc_id", "spans")).alias("first"))
+    distinct = stored(firsts.select("first.doc_id", F.inline("first.spans"), "text"), "distinct-stretches")
+    schema = "doc_id bigint, start int, place int, key bigint"
+    shingles = _with_source(map_chunks(distinct, lambda chunk: placed_shingles(chunk, rule), schema))
+    listed = F.collect_list(F.expr("struct(place, holders, source_id < doc_id AS is_old)")).alias("shared")
+    shared = shingles.groupBy("doc_id", "start").agg(listed).where(F.size("shared") >= rule.least_shared)
+    return distinct.join(shared, ["doc_id", "start"])
+
+
+def _compared_with_all(stretches: DataFrame, found: DataFrame, rule: PassageRule) -> DataFrame:
+    """The passages that the `found` spans leave, each with the first earlier document whose stretches have its like."""
+    touches = F.expr("doc_id = cut_from AND cut_start < end AND start < cut_end")
+    cuts = stretches.join(_merged(found).toDF("cut_from", "cut_start", "cut_end"), touches, "left")
+    cut = F.sort_array(F.collect_list(F.when(F.isnotnull("cut_from"), F.struct("cut_start", "cut_end")))).alias("cut")
+    same = [F.first(name).alias(name) for name in ("text", "shared")]
+    stretches = stored(cuts.groupBy("doc_id", "start").agg(*same, cut), "shared-stretches")
+
+    schema = f"{_PIECE}, starts array<bigint>, ends array<bigint>"
+    suspects = stored(map_chunks(stretches, lambda chunk: listed_pieces(chunk, rule, True), schema), "suspect-pieces")
+    wanted = stored(suspects.groupBy("list").agg(F.count("*").alias("n_suspects")), "wanted-lists")
+    sources = (
+        map_chunks(stretches, lambda chunk: listed_pieces(chunk, rule, False), _PIECE)
+        .join(broadcast_if_small(wanted), "list", "left_semi")
+        .groupBy("list", "shingles")
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+    tiles = _tiles(suspects, stored(sources, "source-pieces"), wanted).groupBy(*_TILE)
+    matches = tiles.applyInArrow(lambda tile: match_tile(tile, rule), f"{_SPAN}, source_id bigint")
+    return matches.groupBy("doc_id", "start", "end").agg(F.min("source_id").alias("source_id"))
+
+
+def _tiles(suspects: DataFrame, sources: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Deal both sides of each list into blocks, and copy every block to each block of the other side."""
+    lists = wanted.join(sources.groupBy("list").agg(F.count("*").alias("n_sources")), "list")
+    lists = stored(lists.withColumn("length", F.col("n_suspects") + F.col("n_sources")), "piece-lists")
+
+    def dealt(pieces: DataFrame, side: str, other_side: str) -> DataFrame:
+        n_blocks, n_met = (F.ceil(F.col(f"n_{name}") / _BLOCK_PIECES) for name in (side, other_side))
+        return (
+            salted_join(pieces, lists, "list", size="length", spread_by="doc_id")
+            .withColumn(f"{side}_block", F.pmod(F.xxhash64(*pieces.columns), n_blocks))
+            .withColumn(f"{other_side}_block", F.explode(F.sequence(F.lit(0), n_met - 1)))
+        )
+
+    own, other = dealt(suspects, "suspects", "sources"), dealt(sources, "sources", "suspects")
+    return own.unionByName(other, allowMissingColumns=True)
 
 
 def _with_source(rows: DataFrame, *places: str) -> DataFrame:

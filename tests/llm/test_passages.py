@@ -4,7 +4,9 @@ import random
 import re
 from collections import defaultdict
 
-from fareloom.llm.compact_windows import PassageRule
+import pyarrow as pa
+
+from fareloom.llm.compact_windows import PassageRule, compact_windows
 from fareloom.llm.passages import remove_repeated_passages
 from fareloom.llm.queries import repeated_passages
 from tests.llm import corpora
@@ -39,6 +41,10 @@ def similar_words(texts):
     return found
 
 
+def min_hashes(passage):
+    return set(compact_windows(pa.record_batch({"doc_id": [0], "text": [" ".join(passage)]}), RULE)["key"])
+
+
 def removed_words(texts, cleaned):
     """The words in the spans. The other columns must agree with these."""
     found = set()
@@ -79,6 +85,28 @@ def test_first_holders_of_parts_do_not_hide_a_whole_repeat(spark):
     assert dict(values(cleaned, "doc_id", "source_ids")) == {key: [key - 1] for key in range(3, 80, 4)}
 
 
+def test_first_holders_of_parts_do_not_hide_an_edited_repeat(spark, monkeypatch):
+    # The texts are made up. Two parts of a passage come first, then the whole, then two copies with a word changed.
+    draw, texts, expected = random.Random(7), [], {}
+    for _ in range(20):
+        passage = prose(draw, 50)
+        copies = [[*passage[:25], word, *passage[26:]] for word in ("changed", "altered")]
+        for number, copy in enumerate(copies):
+            if len(min_hashes(copy) & min_hashes(passage)) >= RULE.least_hashes:
+                expected[len(texts) + 3 + number] = len(texts) + 2
+        for number, part in enumerate([passage[:40], passage[10:], passage, *copies]):
+            texts.append([*prose(draw, 60), f"before{len(texts)}", *part, f"after{number}", *prose(draw, 60)])
+    numbered = {key: " ".join(text) for key, text in enumerate(texts)}
+
+    cleaned = sorted(remove_repeated_passages(documents(spark, texts)).collect())
+    copied = {(key, place) for key in expected for place in range(61, 111)}
+    assert len(expected) > 35 and copied <= removed_words(numbered, cleaned) <= similar_words(numbered)
+    assert all(source in cleaned[key].source_ids for key, source in expected.items())
+
+    monkeypatch.setattr("fareloom.llm.passages._BLOCK_PIECES", 1)
+    assert sorted(remove_repeated_passages(documents(spark, texts)).collect()) == cleaned
+
+
 def test_passage_with_an_edit_in_every_fifty_words_is_found(spark):
     passage = prose(random.Random(8), 400)
     copy = [f"edit{place}" if place % 50 == 25 else word for place, word in enumerate(passage)]
