@@ -2,10 +2,10 @@
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and then an end. The base model gives a token
 (count + 0.1) / (N + 0.1 (V + 1)), where all unseen tokens are one. The full model predicts a token's leaf from its
-history, and shares the leaf's probability among its tokens as the base model does. Both sum to one.
+history, and then the token within the leaf. Both sum to one.
 
 The counts cover the whole vocabulary, and stay a table. Tasks get its frequent tokens, a bounded number. The rare ones
-share one leaf and meet their counts in a join, in which no known token is therefore hot.
+share one leaf as in the base model, and meet their counts in a join, in which no known token is therefore hot.
 """
 
 import hashlib
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fareloom.llm import ragged
 from fareloom.llm.documents import id_and_text
-from fareloom.llm.maxent import N_LEAVES, MaxEntModel, Tokens
+from fareloom.llm.maxent import N_LEAVES, MaxEntModel, Tokens, WordTrees
 from fareloom.llm.tasks import map_chunks, sent_once, summed, text_chunks
 from fareloom.llm.words import Words, byte_strings, places_among
 from fareloom.workspace import stored
@@ -84,7 +84,7 @@ def fit_language_model(
 
     The texts are dealt into `updates` parts. For each part, every task descends the gradient from the same weights,
     and their changes are averaged. The weights therefore depend a little on how the rows are partitioned; the counts
-    do not. They take 256 bytes times 2 ** `hash_bits`, whatever the size of the corpus.
+    do not. They take 512 bytes times 2 ** `hash_bits`, whatever the size of the corpus.
 
     A null text counts as empty, which is one end token. Repeated rows count as often as they come, and ids are not
     read. With no rows, every token is unseen and has the probability 1.
@@ -94,7 +94,8 @@ def fit_language_model(
     counts = stored(counts.groupBy("token").agg(F.sum("count").alias("count")), "token-frequencies")
     vocabulary = _frequent_tokens(counts, most_frequent)
 
-    maxent = MaxEntModel.untrained(vocabulary.leaf_shares(), hash_bits)
+    trees = WordTrees.of(vocabulary.leaves, vocabulary.counts + SMOOTHING)
+    maxent = MaxEntModel.untrained(vocabulary.leaf_shares(), trees, hash_bits)
     # A task hands back a whole table of changes, so it should have read enough to be worth that.
     n_tasks = max(1, math.ceil(vocabulary.n_tokens / updates / _TOKENS_PER_TASK))
     sent_vocabulary = sent_once(docs.sparkSession, vocabulary)
@@ -190,6 +191,6 @@ def _scores(chunk: pa.RecordBatch, vocabulary: Vocabulary, maxent: MaxEntModel)
         "doc_id": chunk["doc_id"],
         "n_tokens": counts,
         "frequent_log": ragged.sums(np.log10(vocabulary.counts[tokens.words] + SMOOTHING), offsets),
-        "gain": ragged.sums(maxent.log10_gains(tokens), offsets),
+        "gain": ragged.sums(maxent.log10_word_gains(tokens), offsets),
         "rare": ragged.to_lists(spellings.filter(is_rare), ragged.sums(is_rare, offsets)),
     }

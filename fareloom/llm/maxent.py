@@ -1,15 +1,17 @@
-"""A hashed maximum-entropy model of the next word's class, evaluated and trained in sparse NumPy batches.
+"""A hashed maximum-entropy model of the next word, evaluated and trained in sparse NumPy batches.
 
 See Goodman, "Classes for Fast Maximum Entropy Training" (2001), and Mikolov et al., "Strategies for Training Large
 Scale Neural Network Language Models" (2011).
 
 Words are grouped into leaves, and leaves into classes. One softmax picks the class, and a second the leaf within it.
+Below each leaf, a tree of further softmaxes, as deep as the leaf needs, picks the word.
 Each feature of the history is hashed, together with the softmax that it serves, to a row of weights. A softmax thus
 reads one short row per feature, and adds them to the logarithms of the plain frequencies.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
@@ -50,33 +52,68 @@ class Tokens:
         return hashes
 
 
+@dataclass(frozen=True)
+class WordTrees:
+    """The softmaxes below the leaves. Branch b of softmax s is the slot `BRANCHES * s + b`, and -1 is the leaf itself.
+
+    Each word and each softmax hangs in a slot. `priors` has the plain shares of each softmax's branches.
+    """
+
+    word_slots: np.ndarray
+    softmax_slots: np.ndarray
+    priors: np.ndarray
+
+    @classmethod
+    def of(cls, leaves: np.ndarray, masses: np.ndarray) -> "WordTrees":
+        """Lay out the words of each leaf as a heap, with the frequent ones nearest the top."""
+        sizes = np.bincount(leaves)
+        n_softmaxes = (sizes + BRANCHES - 3) // (BRANCHES - 1)
+        first_slots = BRANCHES * ragged.offsets_of(n_softmaxes)[:-1]
+
+        def slots(first_places: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
+            places = ragged.ranges(first_places, counts)
+            return np.where(places > 0, first_slots.repeat(counts) + places - 1, -1)
+
+        word_slots, softmax_slots = np.empty(len(leaves), np.int32), slots(0, n_softmaxes)
+        word_slots[np.lexsort((-masses, leaves))] = slots(n_softmaxes, sizes)
+        totals, at = np.zeros((len(softmax_slots), BRANCHES)), word_slots
+        while len(masses := masses[at >= 0]):
+            np.add.at(totals.ravel(), at[at >= 0], masses)
+            at = softmax_slots[at[at >= 0] // BRANCHES]
+        priors = totals / totals.sum(axis=1, keepdims=True)
+        return cls(word_slots, softmax_slots, priors.astype(np.float32))
+
+    def choices(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each level from the words up to their leaves: which of them have it, and their softmax and branch."""
+        tokens, slots = np.arange(len(words)), self.word_slots.take(words).astype(np.int64)
+        while len(tokens := tokens[slots >= 0]):
+            softmax, branch = np.divmod(slots[slots >= 0], BRANCHES)
+            yield tokens, softmax, branch
+            slots = self.softmax_slots.take(softmax)
+
+
 @dataclass(frozen=True)
 class MaxEntModel:
-    """The share of each leaf among all tokens, the hashed rows of weights, and how often training has met each row."""
+    """The share of each leaf, the trees below them, the hashed rows of weights, and how often training has met each."""
 
     leaf_shares: np.ndarray
+    trees: WordTrees
     weights: np.ndarray
     visits: np.ndarray
 
     @classmethod
-    def untrained(cls, leaf_shares: np.ndarray, hash_bits: int) -> "MaxEntModel":
-        """A model that predicts the plain shares, with 2 ** `hash_bits` rows per feature."""
-        n_rows = len(FEATURES) << hash_bits
-        return cls(leaf_shares, np.zeros((n_rows, BRANCHES), np.float16), np.zeros(n_rows, np.float32))
+    def untrained(cls, leaf_shares: np.ndarray, trees: WordTrees, hash_bits: int) -> "MaxEntModel":
+        """A model of the plain shares. Each feature has 2 ** `hash_bits` rows for the leaves, and as many for words."""
+        n_rows = 2 * len(FEATURES) << hash_bits
+        return cls(leaf_shares, trees, np.zeros((n_rows, BRANCHES), np.float16), np.zeros(n_rows, np.float32))
 
     def log10_gains(self, tokens: Tokens) -> np.ndarray:
         """For each token, the log10 of how much likelier its history makes its leaf than the leaf's plain share."""
-        chances, priors = np.ones(len(tokens.leaves)), self._priors()
-        # Multiplying the exponentials of the weights saves taking one for each token and outcome.
-        factors = self.weights.astype(np.float32)
-        np.exp(factors.clip(-_GREATEST_WEIGHT, _GREATEST_WEIGHT, out=factors), out=factors)
-        batches = [slice(first, first + _BATCH_TOKENS) for first in range(0, len(chances), _BATCH_TOKENS)]
-        for batch, softmax, rows, chosen in self._choices(tokens, batches):
-            odds = priors.take(softmax, axis=0)
-            for row in rows:
-                odds *= factors.take(row, axis=0)
-            chances[batch] *= odds.take(chosen) / (odds @ _ONES).astype(float)
-        return np.log10(chances / self.leaf_shares[tokens.leaves])
+        return self._log10_gains(tokens, to_words=False)
+
+    def log10_word_gains(self, tokens: Tokens) -> np.ndarray:
+        """The same for the word itself: the gain of its leaf, and its own gain within the leaf."""
+        return self._log10_gains(tokens, to_words=True)
 
     def descent(self, chunks: Iterator[Tokens]) -> np.ndarray:
         """Run stochastic gradient descent from the present weights, and return an update that can be summed.
@@ -106,13 +143,31 @@ class MaxEntModel:
         weights = self.weights + changes / np.maximum(visits, 1)[:, None]
         return replace(self, weights=weights.astype(np.float16), visits=self.visits + visits / n_tasks)
 
+    def _log10_gains(self, tokens: Tokens, to_words: bool) -> np.ndarray:
+        gains, priors, factors = np.ones(len(tokens.leaves)), self._priors(), self._factors
+        batches = [slice(first, first + _BATCH_TOKENS) for first in range(0, len(gains), _BATCH_TOKENS)]
+        for batch, among, softmax, rows, chosen in self._choices(tokens, batches, to_words):
+            odds = priors.take(softmax, axis=0)
+            plain = odds.take(chosen).astype(float)
+            for row in rows:
+                odds *= factors.take(row, axis=0)
+            gains[batch][among] *= odds.take(chosen) / (plain * (odds @ _ONES))
+        return np.log10(gains)
+
+    @cached_property
+    def _factors(self) -> np.ndarray:
+        """Multiplying the exponentials of the weights saves taking one for each token and outcome."""
+        factors = self.weights.astype(np.float32)
+        return np.exp(factors.clip(-_GREATEST_WEIGHT, _GREATEST_WEIGHT, out=factors), out=factors)
+
     def _gradients(self, weights: np.ndarray, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each batch and level: its weight rows, and the gradient of the log loss at the weights of that moment."""
-        log_priors = np.log(self._priors())
+        with np.errstate(divide="ignore"):
+            log_priors = np.log(self._priors())
         # A batch takes every nth token, so that it is drawn from many texts.
         n_batches = -(-len(tokens.leaves) // _BATCH_TOKENS)
         batches = [slice(first, None, n_batches) for first in range(n_batches)]
-        for _, softmax, rows, chosen in self._choices(tokens, batches):
+        for *_, softmax, rows, chosen in self._choices(tokens, batches, to_words=True):
             scores = log_priors.take(softmax, axis=0)
             for row in rows:
                 scores += weights.take(row, axis=0)
@@ -122,20 +177,25 @@ class MaxEntModel:
             yield rows, scores
 
     def _priors(self) -> np.ndarray:
-        """The plain shares for each softmax: first of the classes, and then of the leaves within each class."""
+        """The plain shares for each softmax: of the classes, of the leaves within each class, and in the trees."""
         shares = np.maximum(self.leaf_shares, _IMPOSSIBLE).reshape(BRANCHES, BRANCHES)
-        return np.vstack([shares.sum(axis=1), shares / shares.sum(axis=1, keepdims=True)]).astype(np.float32)
+        levels = [shares.sum(axis=1), shares / shares.sum(axis=1, keepdims=True), self.trees.priors]
+        return np.vstack(levels, dtype=np.float32)
 
-    def _choices(self, tokens: Tokens, batches: list[slice]) -> Iterator[tuple]:
-        """For each batch and level: the batch, each token's softmax and weight rows, and where its outcome lies."""
-        rows_per_feature = len(self.weights) // len(FEATURES)
-        first_rows = np.arange(len(FEATURES))[:, None] * rows_per_feature
+    def _choices(self, tokens: Tokens, batches: list[slice], to_words: bool) -> Iterator[tuple]:
+        """For each batch and level: the batch, its tokens that have the level, and their softmax, rows and outcome."""
+        rows_per_feature = len(self.weights) // (2 * len(FEATURES))
+        leaf_rows, word_rows = np.arange(2 * len(FEATURES)).reshape(2, -1, 1) * rows_per_feature
         hashes = tokens.feature_hashes() * np.uint32(BRANCHES + 1)
         # Side by side, all that a token needs is fetched from memory at once.
-        per_token = np.column_stack([*hashes, tokens.leaves.astype(np.uint32)])
+        per_token = np.column_stack([*hashes, tokens.words.astype(np.uint32), tokens.leaves.astype(np.uint32)])
         for batch in batches:
             fetched = per_token[batch].copy().T.astype(np.int64, order="C")
-            contexts, (classes, members) = fetched[:-1], np.divmod(fetched[-1], BRANCHES)
+            contexts, words, (classes, members) = fetched[:-2], fetched[-2], np.divmod(fetched[-1], BRANCHES)
             for softmax, outcome in ((np.zeros_like(classes), classes), (classes + 1, members)):
-                rows = first_rows + ((contexts + softmax) & (rows_per_feature - 1))
-                yield batch, softmax, rows, BRANCHES * np.arange(len(outcome)) + outcome
+                rows = leaf_rows + ((contexts + softmax) & (rows_per_feature - 1))
+                yield batch, slice(None), softmax, rows, BRANCHES * np.arange(len(outcome)) + outcome
+            for among, softmax, outcome in self.trees.choices(words) if to_words else ():
+                scattered = contexts.take(among, axis=1) + softmax * int(_NGRAM_MULTIPLIER >> 8)
+                rows = word_rows + (scattered & (rows_per_feature - 1))
+                yield batch, among, softmax + BRANCHES + 1, rows, BRANCHES * np.arange(len(outcome)) + outcome

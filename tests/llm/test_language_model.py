@@ -5,10 +5,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fareloom.definitions import definition
-from fareloom.llm import language_model
+from fareloom.llm import language_model, maxent
 from fareloom.llm.language_model import fit_language_model, score_texts
 from fareloom.llm.maxent import Tokens
 from fareloom.llm.queries import language_model_scores
@@ -62,6 +63,36 @@ def test_many_tasks_learn_a_skip_pattern_and_the_chances_add_up_to_one(spark, mo
     assert (10**gains * model.maxent.leaf_shares[leaves]).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_history_tells_apart_the_words_of_one_leaf(spark):
+    # Each cue is always followed by its own word, and there are more words than leaves.
+    draw = random.Random(12)
+    texts = [[f"{n}cue {n}word" for n in draw.sample(range(1500), 100)] for _ in range(900)]
+    model = fit_language_model(documents(spark, texts), updates=1)
+    leaves = dict(zip(model.vocabulary.tokens.cast("string").to_pylist(), model.vocabulary.leaves))
+    last_in_leaf = {leaves[f"{n}word"]: n for n in range(1500)}
+    rivals = [(n, rival) for n in range(1500) if (rival := last_in_leaf[leaves[f"{n}word"]]) != n]
+
+    def gains(pairs):
+        tokens = model.vocabulary.look_up(pa.array(np.ravel(pairs).tolist(), pa.binary()), np.full(len(pairs), 2))
+        return model.maxent.log10_word_gains(tokens)[1::2]
+
+    probes = documents(spark, [f"{pair[0]}cue {n}word" for pair in rivals for n in pair])
+    scored = np.array([row.score - row.base_score for row in sorted(score_texts(probes, model).collect())])
+    assert len(rivals) > 500 and np.mean(scored[::2] > scored[1::2] + 0.05) > 0.9
+    shares = (model.vocabulary.counts[:-1] + 0.1) / model.vocabulary.smoothed_total
+    assert 10 ** gains([("7cue", word) for word in leaves]) @ shares == pytest.approx(1, abs=1e-5)
+
+
+def test_every_word_has_its_own_path_however_large_its_leaf():
+    leaves = np.repeat([0, 2, 3, 4, 5], [1, 2, 32, 33, 40_000])
+    masses = np.random.default_rng(0).uniform(1, 9, len(leaves))
+    trees, chances = maxent.WordTrees.of(leaves, masses), np.ones(len(leaves))
+    for words, softmax, branch in trees.choices(np.arange(len(leaves))):
+        chances[words] *= trees.priors[softmax, branch]
+    assert len(set(trees.word_slots)) == len(leaves)
+    assert np.allclose(chances, masses / np.bincount(leaves, masses)[leaves], atol=0)
+
+
 def test_model_of_no_documents(spark):
     model = fit_language_model(documents(spark, []), hash_bits=4)
     assert score_texts(documents(spark, []), model).collect() == []
