@@ -3,7 +3,8 @@
 Each category has a logistic regression, which sees the evidence of a text's terms for that category, and the
 probabilities of the categories before it. Whatever a link takes from an earlier step is made out of fold while it
 trains: term weights and earlier probabilities come from the other folds. It thus learns how far to trust them on
-unseen texts. All labelled rows are used, and only sums of a fixed size and the lexicon are collected.
+unseen texts. All labelled rows and all their terms are used. Only sums of a fixed size are collected: the lexicon lies
+in the shared folder, and tasks read it in blocks.
 """
 
 import string
@@ -12,13 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.llm import ragged
 from fareloom.llm.documents import id_and_text
-from fareloom.llm.tasks import from_texts, map_chunks, summed
+from fareloom.llm.tasks import QuerySet, from_texts, map_chunks, query_set, summed
 from fareloom.llm.words import NOT_ALPHANUMERIC, Words, distinct_per_text
 from fareloom.operators.joins import broadcast_if_small
 from fareloom.workspace import stored
@@ -39,8 +39,23 @@ _SETTLED = 0.05
 class Lexicon:
     """Hashed terms, and for each term, fit and category a weight from 0 to 1: how surely it marks the category."""
 
-    terms: np.ndarray
-    weights: np.ndarray
+    entries: QuerySet
+    n_categories: int
+    block_terms: int
+
+    def look_up(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weights of those terms that the lexicon has, and each term's row among them, or -1."""
+        coded = pa.array(terms).dictionary_encode()
+        order = np.argsort(coded.dictionary.to_numpy())
+        wanted = coded.dictionary.to_numpy()[order]
+        rows, n_rows, weights = np.full(len(wanted), -1), 0, [np.zeros(0, np.float32)]
+        for block in self.entries.blocks(self.block_terms) if len(wanted) else ():
+            listed = block["term"].to_numpy()
+            places = np.searchsorted(wanted, listed).clip(max=len(wanted) - 1)
+            hits = np.flatnonzero(wanted[places] == listed)
+            rows[order[places[hits]]], n_rows = n_rows + np.arange(len(hits)), n_rows + len(hits)
+            weights.append(ragged.from_lists(block["weights"].take(hits))[0])
+        return np.concatenate(weights).reshape(n_rows, FOLDS + 1, self.n_categories), rows[coded.indices.to_numpy()]
 
     def features(self, texts: pa.Array, fits: np.ndarray) -> np.ndarray:
         """For each text and category: a constant, its length and variety, and four measures of the evidence."""
@@ -51,11 +66,11 @@ class Lexicon:
 
         length = np.maximum(per_text(occurrences), 1)
         general = [np.ones(len(texts)), np.log(length) / 5, per_text(None) / length]
-        entry = pc.index_in(terms, pa.array(self.terms)).fill_null(-1).to_numpy()
+        weights, entry = self.look_up(terms)
         entry, text, occurrences = (column[entry >= 0] for column in (entry, text, occurrences))
 
         categories = []
-        for weight in self.weights[entry, fits[text]].T:
+        for weight in weights[entry, fits[text]].T:
             # The fourth power leaves only the terms that are nearly sure signs.
             percents = [100 * per_text(power * occurrences) / length for power in (weight, weight**4)]
             sure_terms = per_text(weight**4)
@@ -83,9 +98,11 @@ def fit_classifier_chain(
 ) -> ClassifierChain:
     """Learn `categories` in this order. They are columns of `labels`, beside `doc_id`, and hold 0, 1 or null.
 
-    Terms are words and runs of punctuation, and the lexicon keeps the `most_terms` most telling ones. A null label
-    teaches nothing about its category, and a null id nothing at all. Of several labels for one id the greatest counts,
-    and a repeated document counts as often as it comes. With no labels, every chance is one half.
+    Terms are words and runs of punctuation, and the lexicon keeps every one that has a weight. Tasks read `most_terms`
+    of them at a time, which does not change the result.
+
+    A null label teaches nothing about its category, and a null id nothing at all. Of several labels for one id the
+    greatest counts, and a repeated document counts as often as it comes. With no labels, every chance is one half.
     """
     marks = labels.groupBy("doc_id").agg(F.array([F.max(name).cast("double") for name in categories]).alias("labels"))
     labelled = id_and_text(docs).join(broadcast_if_small(stored(marks, "category-labels")), "doc_id")
@@ -145,9 +162,8 @@ def _fit_lexicon(examples: DataFrame, n_categories: int, most_terms: int) -> Lex
     counted = posted.select(F.explode("terms").alias("term"), "labels", "fold").groupBy("term").agg(*tallies)
     weights = [_weight(category, fit, rate) for fit in range(FOLDS + 1) for category, rate in enumerate(base_rates)]
     weighted = counted.select("term", F.array(weights).alias("weights")).where(F.array_max("weights") > 0)
-    kept = weighted.orderBy(F.array_max("weights").desc(), "term").limit(most_terms).toArrow()
-    matrix = ragged.to_matrix(kept["weights"], len(weights)).astype(np.float32)
-    return Lexicon(kept["term"].to_numpy(), matrix.reshape(len(kept), FOLDS + 1, n_categories))
+    entries = query_set(weighted.withColumn("weights", F.col("weights").cast("array<float>")))
+    return Lexicon(entries, n_categories, most_terms)
 
 
 def _weight(category: int, fit: int, base_rate: float) -> Column:

@@ -95,6 +95,25 @@ def test_later_category_learns_from_the_chance_of_an_earlier_one(spark):
     assert accuracy("threat") < 0.8 and accuracy("insult", "threat") > 0.99
 
 
+def test_strong_terms_of_one_category_do_not_push_out_those_of_another(spark):
+    # Ten sure signs of spam fill a block of the lexicon, and each of the ten toxic words is rarer than they are.
+    draw, texts, labels = random.Random(6), [], []
+    for number in range(800):
+        is_spam, is_toxic = number % 2 == 0, number % 5 == 0
+        markers = [f"offer{n}" for n in range(10)] if is_spam else prose(draw, 10)
+        texts.append(prose(draw, 30) + markers + [f"zork{draw.randrange(10)}" if is_toxic else "fine"])
+        labels.append((number, int(is_spam), int(is_toxic)))
+    docs, labelled = documents(spark, texts), frame(spark, "doc_id bigint, spam int, toxic int", labels[:600])
+
+    def scores(most_terms):
+        chain = toxicity.fit_classifier_chain(docs, labelled, ["spam", "toxic"], most_terms)
+        return toxicity.score_categories(docs.where("doc_id >= 600"), chain).collect()
+
+    in_small_blocks = scores(10)
+    assert all(row.toxic >= 0.5 for row in in_small_blocks if row.doc_id % 5 == 0)
+    assert_same_rows(in_small_blocks, scores(toxicity.MOST_TERMS))
+
+
 def test_chain_does_not_trust_what_it_could_only_learn_by_heart(spark):
     draw = random.Random(5)
     docs = documents(spark, [prose(draw, 100) for _ in range(800)])
