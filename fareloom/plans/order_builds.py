@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.operators.frames import conform_schema, rename_positional, select_fields
+from fareloom.operators.joins import broadcast_if_small, rows_matching
 from fareloom.operators.orders import Alignment, build_orders, group_by_purchase, order_parts
 from fareloom.operators.purchases import explode_purchases, filter_has_pnr
 from fareloom.operators.visits import newest_versions
@@ -33,6 +34,25 @@ def rebuild_orders(visits: ParquetTable, orders: ParquetTable, alignment: Alignm
         orders.replace(group_by_purchase(order_parts(newest_versions(visits.read()), alignment)), source)
 
 
+def listed_orders(visits: DataFrame) -> DataFrame:
+    """The `purchase_id` of each order that these visits may add to."""
+    return _listings(visits, INDEX_BUCKETS).select("purchase_id").distinct()
+
+
+def rebuild_some_orders(visits: ParquetTable, orders: ParquetTable, purchase_ids: DataFrame) -> DataFrame:
+    """Like `rebuild_orders`, where only these orders lag behind the visits. Returns those of them that now exist.
+
+    `purchase_ids` is read several times.
+    """
+    stored, wanted = visits.read(), broadcast_if_small(purchase_ids)
+    visit_ids = checkpoint(_listings(stored, INDEX_BUCKETS).join(wanted, "purchase_id", "left_semi").select("visit_id"))
+    sharing = rows_matching(stored, visit_ids).unionByName(stored.where(F.isnull("visit_id")))
+    parts = order_parts(newest_versions(sharing)).join(wanted, "purchase_id", "left_semi")
+    rebuilt = checkpoint(group_by_purchase(parts))
+    orders.merge(rebuilt, replacing=purchase_ids, built_from=_state_of(visits, Alignment.COUNTER.value))
+    return rebuilt
+
+
 def weekly_refresh(
     exports: Paths,
     visits: ParquetTable,

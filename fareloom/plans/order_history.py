@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.operators.frames import newest_per_key, select_fields
-from fareloom.plans.order_builds import rebuild_orders
+from fareloom.plans.order_builds import listed_orders, rebuild_orders, rebuild_some_orders
 from fareloom.plans.visit_loads import upsert_visits
 from fareloom.schemas import DATE, KEYED_ORDER, ORDER
-from fareloom.sources.exports import Paths
+from fareloom.sources.exports import Paths, export_fingerprint
 from fareloom.sources.tables import Batch, ParquetTable
 from fareloom.workspace import checkpoint
 
+_SNAPSHOTS = "snapshots"
+
 
 def record_snapshot(
     exports: Paths, visits: ParquetTable, orders: ParquetTable, history: ParquetTable, day: date
@@ -20,18 +22,28 @@ def record_snapshot(
     """Bring visits and orders to what had been exported by `day`, and note in `history` what that changed.
 
     Record the days in order. A day that is no later than the last recorded one changes nothing.
+
+    A snapshot goes on from the last one: it merges the lines that are new since, and rebuilds and compares the orders
+    that these touch. If the tables or the earlier exports have changed meanwhile, as after a stop, it takes them all.
     """
-    snapshot = Batch("snapshots", day.toordinal())
+    snapshot = Batch(_SNAPSHOTS, day.toordinal())
     if history.has_taken(snapshot):
         return
-    upsert_visits(exports, visits, as_of=day, exported_by=day)
-    rebuild_orders(visits, orders)
+    exported = export_fingerprint(history.spark, exports, day)
+    last_day = _resumable_day(exports, visits, orders, history)
+    changed_visits = upsert_visits(exports, visits, as_of=day, exported_by=day, merged_on=last_day)
+    if last_day:
+        touched = checkpoint(listed_orders(changed_visits))
+        versions, current = history.matching(touched), rebuild_some_orders(visits, orders, touched)
+    else:
+        rebuild_orders(visits, orders)
+        versions, current = history.read(), orders.read()
 
     values = F.struct(*ORDER.names)
-    latest = newest_per_key(history.read(), ["purchase_id"], ["version_no"]).select(
+    latest = newest_per_key(versions, ["purchase_id"], ["version_no"]).select(
         "purchase_id", "version_no", "valid_from", F.when(F.isnull("valid_to"), values).alias("old")
     )
-    compared = latest.join(orders.read().select("purchase_id", values.alias("new")), "purchase_id", "full")
+    compared = latest.join(current.select("purchase_id", values.alias("new")), "purchase_id", "full")
     changed = checkpoint(compared.where(~F.col("old").eqNullSafe(F.col("new"))))
     closed = changed.where(F.isnotnull("old")).select(
         "purchase_id", "version_no", "valid_from", F.lit(day).alias("valid_to"), "old.*"
@@ -39,10 +51,24 @@ def record_snapshot(
     opened = changed.where(F.isnotnull("new")).select(
         "purchase_id", F.zeroifnull("version_no") + 1, F.lit(day), F.lit(None).cast(DATE), "new.*"
     )
-    history.merge(closed.union(opened), replacing=closed.select("valid_from", "visitID", "purchase_id"), batch=snapshot)
+    replaced = closed.select("valid_from", "visitID", "purchase_id")
+    history.merge(closed.union(opened), replaced, snapshot, built_from=_state_of(exported, visits, orders))
 
 
 def orders_as_of(history: ParquetTable, day: date) -> DataFrame:
     """The order table as the last snapshot up to `day` found it."""
     is_valid = (F.col("valid_from") <= day) & (F.isnull("valid_to") | (F.col("valid_to") > day))
     return select_fields(history.read().where(is_valid), KEYED_ORDER.names)
+
+
+def _resumable_day(exports: Paths, visits: ParquetTable, orders: ParquetTable, history: ParquetTable) -> date | None:
+    """The day of the last snapshot, if its exports and the tables are still as it left them."""
+    if not (number := history.last_batch(_SNAPSHOTS)):
+        return None
+    day = date.fromordinal(number)
+    state = _state_of(export_fingerprint(history.spark, exports, day), visits, orders)
+    return day if history.built_from == state else None
+
+
+def _state_of(exported: int, visits: ParquetTable, orders: ParquetTable) -> str:
+    return f"{exported} {visits.fingerprint()} {orders.fingerprint()}"

@@ -8,11 +8,20 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.operators.export_lines import classify_lines, clean_lines, is_bad, is_buying, is_good, typed_visits
+from fareloom.operators.export_lines import (
+    classify_lines,
+    clean_lines,
+    is_bad,
+    is_buying,
+    is_good,
+    typed_visits,
+    with_visit_keys,
+)
 from fareloom.operators.frames import empty_frame, literal_rows, pad_to_schema, select_fields
+from fareloom.operators.joins import rows_matching
 from fareloom.operators.visits import filter_has_purchase, has_purchase, newest_versions
 from fareloom.periods import VISIT_HISTORY_START, Period
 from fareloom.plans.dead_letters import EXPORT_FILE, clear_dead_letters, write_dead_letter
@@ -97,14 +106,22 @@ def reload_days(exports: Paths, target: ParquetTable, period: Period, export_dat
 
 
 def visit_changes(
-    exports: Paths, target: ParquetTable, as_of: date, export_date: date | None = None, exported_by: date = date.max
+    exports: Paths,
+    target: ParquetTable,
+    as_of: date,
+    export_date: date | None = None,
+    exported_by: date = date.max,
+    merged_on: date | None = None,
 ) -> DataFrame:
     """The newest exported version of each visit dated before `as_of`. One without purchases is withdrawn.
 
-    A version is left out if the target has the visit, or its withdrawal, from a later export.
+    A version is left out if the target has the visit, or its withdrawal, from a later export. If the exports up
+    to the day `merged_on` were merged as of that day, only the visits that were too new then are taken from them.
     """
     quarantine, wanted = quarantine_of(target, LINE_QUARANTINE), is_good() & (F.col("visit_date") < as_of)
-    with _lines_to_load(exports, export_date, quarantine, wanted, exported_by=exported_by) as lines:
+    with _lines_to_load(exports, export_date, quarantine, wanted, exported_by=exported_by, after=merged_on) as lines:
+        if merged_on:
+            lines = lines.unionByName(_postponed_lines(target.spark, exports, export_date, merged_on, wanted))
         stored, withdrawn = (
             table.matching(lines.select("visit_id")).selectExpr("visit_id AS known_id", "export_date AS known_from")
             for table in (target, withdrawals_of(target))
@@ -121,13 +138,34 @@ def apply_visit_changes(changes: DataFrame, target: ParquetTable) -> DataFrame:
 
 
 def upsert_visits(
-    exports: Paths, target: ParquetTable, as_of: date, export_date: date | None = None, exported_by: date = date.max
-) -> None:
+    exports: Paths,
+    target: ParquetTable,
+    as_of: date,
+    export_date: date | None = None,
+    exported_by: date = date.max,
+    merged_on: date | None = None,
+) -> DataFrame:
     """Merge exports by visit id, so that late, restated and withdrawn purchases of any day are put right.
 
-    Exports may be merged in any order and any number of times. Those after `exported_by` are not read.
+    Exports may be merged in any order and any number of times. Those after `exported_by` are not read, and
+    `merged_on` is that of `visit_changes`. Returns the versions that came and those that went.
     """
-    apply_visit_changes(visit_changes(exports, target, as_of, export_date, exported_by), target)
+    changes = visit_changes(exports, target, as_of, export_date, exported_by, merged_on)
+    return changes.unionByName(apply_visit_changes(changes, target))
+
+
+def _postponed_lines(
+    spark: SparkSession, exports: Paths, export_date: date | None, merged_on: date, wanted: Column
+) -> DataFrame:
+    """The wanted lines that a merge as of `merged_on` left out, with the same visits' other lines in their export."""
+
+    def keyed(days: set[date]) -> DataFrame:
+        return with_visit_keys(clean_lines(scan_export_parts(spark, exports, export_date, days)))
+
+    merged = keyed({day for day, _ in list_export_parts(spark, exports, export_date) if day <= merged_on})
+    postponed = checkpoint(merged.where(F.col("visit_date") >= merged_on).select("export_date", "visit_id"))
+    lines = rows_matching(keyed({day for (day,) in postponed.select("export_date").distinct().collect()}), postponed)
+    return checkpoint(classify_lines(lines.drop("visit_id", "visit_date")).where(wanted))
 
 
 @contextmanager
@@ -138,11 +176,13 @@ def _lines_to_load(
     wanted: Column,
     keep_text: bool = False,
     exported_by: date = date.max,
+    after: date | None = None,
 ) -> Iterator[DataFrame]:
     """Yield the wanted lines. The bad ones take the place of all that the quarantine holds of the exports read."""
     spark = quarantine.spark
-    days = {day for day, _ in list_export_parts(spark, exports, export_date) if day <= exported_by}
-    lines = scan_export_parts(spark, exports, export_date).where(F.col("export_date") <= exported_by)
+    parts = list_export_parts(spark, exports, export_date)
+    days = {day for day, _ in parts if day <= exported_by and (not after or day > after)}
+    lines = scan_export_parts(spark, exports, export_date, days)
     needed = classify_lines(clean_lines(lines)).where(is_bad() | wanted)
     with cached(needed.withColumn("line_text", F.when(is_bad() | keep_text, F.col("line_text")))) as kept:
         quarantine.replace_partitions(kept.where(is_bad()), also=days)

@@ -1,7 +1,7 @@
 """The raw files that the web analytics and mailing services export, once they have been downloaded."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from datetime import date
 from itertools import pairwise
 from urllib.parse import unquote
@@ -24,11 +24,13 @@ DATED_FOLDER = r"/export_date=([\d-]+)/[^/]*$"
 REPORT_BLOCK_BYTES = 2**20
 
 
-def scan_export_parts(spark: SparkSession, paths: Paths, export_date: date | None = None) -> DataFrame:
+def scan_export_parts(
+    spark: SparkSession, paths: Paths, export_date: date | None = None, days: Collection[date] | None = None
+) -> DataFrame:
     """The lines of tab-separated export files.
 
     Give either a folder laid out as `export_date=<day>/<file>`, in which `export_date` picks one export, or the files
-    or flat folder of one export together with its `export_date`.
+    or flat folder of one export together with its `export_date`. With `days`, no other day's files are opened.
 
     The columns are `export_date`, `file_id` (the file's name), `line_id` (a `LINE_POSITION`) and `line_text`. Only a
     line feed ends a line. Large files are split between tasks.
@@ -38,6 +40,8 @@ def scan_export_parts(spark: SparkSession, paths: Paths, export_date: date | Non
         lines = lines.withColumn("export_date", F.lit(export_date))
     elif export_date:
         lines = lines.where(F.col("export_date") == export_date)
+    if days is not None:
+        lines = lines.where(F.col("export_date").cast(DATE).isin(sorted(days)))
     name = file_name()
     # A task reads a split from front to back, so the increasing id orders the lines within it.
     position = F.struct(F.length(name), name, "_metadata.file_block_start", F.monotonically_increasing_id())
@@ -62,6 +66,13 @@ def list_export_parts(spark: SparkSession, paths: Paths, export_date: date | Non
     return sorted(parts)
 
 
+def export_fingerprint(spark: SparkSession, paths: Paths, exported_by: date) -> int:
+    """A number that changes whenever a file of the dated exports up to a day comes, goes or is written again."""
+    files = spark.read.format("binaryFile").load(_listed(paths))
+    earlier = files.where(F.regexp_extract("path", DATED_FOLDER, 1).try_cast(DATE) <= exported_by)
+    return earlier.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+
+
 def file_name() -> Column:
     """The name of the file that a row of a scan comes from."""
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))

@@ -94,6 +94,10 @@ class ParquetTable:
         """The values of the partition column that have rows, ascending. No data is read."""
         return sorted({*map(_partition_of, self._current.paths)})
 
+    def last_batch(self, source: str) -> int | None:
+        """The number of the last batch that the table has taken from this source, if any."""
+        return self._current.batches.get(source)
+
     def has_taken(self, batch: Batch | None) -> bool:
         """Whether the table has taken this batch, or a later one of the same source."""
         return batch is not None and self._current.batches.get(batch.source, -1) >= batch.number

@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from fareloom.operators.frames import empty_frame
 from fareloom.operators.orders import build_orders
 from fareloom.periods import Period
-from fareloom.plans import order_builds
+from fareloom.plans import order_builds, visit_loads
 from fareloom.plans.dead_letters import read_dead_letters
 from fareloom.plans.layouts import (
     KEYED_ORDER_TABLE,
@@ -223,6 +223,36 @@ def test_history_gives_back_the_orders_of_each_snapshot(spark, exports, target,
     assert values(orders_as_of(history, october(18)), "visitID", "Revenue") == [(2, 7.0), (3, 100.0)]
 
 
+def test_snapshot_works_only_on_what_is_new_unless_an_old_export_changed(spark, exports, target, orders, monkeypatch):
+    def counted(module, name):
+        counts, step = [], getattr(module, name)
+        monkeypatch.setattr(module, name, lambda rows, *more: counts.append(rows.count()) or step(rows, *more))
+        return counts
+
+    def assert_snapshot(day, n_versions):
+        record_snapshot(str(exports), target, orders, history, day)
+        expected = build_orders(target.read()).collect()
+        assert_same_rows(orders_as_of(history, day).collect(), expected)
+        assert_same_rows(orders.read().collect(), expected)
+        assert history.read().count() == n_versions
+
+    history = ParquetTable(spark, exports.with_name("history"), ORDER_HISTORY)
+    import_history(visits(spark, [buyer(5) | {"visit_id": None}]), target)
+    # Visit 20 is too new for the first snapshot. So is one line of visit 21, which a later line overrules.
+    too_new = [buyer(20, october(5)), buyer(21, october(5), purchase_revenue=[7.0]), buyer(21, october(4))]
+    write_export(exports, october(5), [*map(buyer, range(20)), *too_new, "?"])
+    record_snapshot(str(exports), target, orders, history, october(5))
+
+    lines, rebuilt = counted(visit_loads, "classify_lines"), counted(order_builds, "order_parts")
+    write_export(exports, SATURDAY, [visit(1), buyer(22, october(6), "5&P5&DOE"), "?"])
+    assert_snapshot(SATURDAY, n_versions=23)
+    # The new export's header and three lines, and the three old lines of visits 20 and 21.
+    assert (sum(lines), sum(rebuilt)) == (7, 5) and quarantine_of(target, LINE_QUARANTINE).read().count() == 2
+
+    write_export(exports, october(5), [buyer(23)], "late.tsv")
+    assert_snapshot(october(19), n_versions=24)
+
+
 def test_refused_database_append_adds_nothing_and_its_retry_everything(spark, tmp_path, database):
     odd = buyer(2**63 - 1, october(9), products_name=["", "O'Q 🎈"], purchase_affiliation=[], utm_source=" a ")
     rows, parts = [buyer(1, october(8)), buyer(1, october(8)), odd], [tmp_path / "a.tsv", tmp_path / "b.tsv"]
