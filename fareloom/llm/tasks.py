@@ -54,7 +54,7 @@ def map_chunks(
 
     def over_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (pa.record_batch(compute(chunk)) for chunk in text_chunks(batches, size, columns))
-        _release_memory()
+        release_memory()
 
     return rows.mapInArrow(over_chunks, schema)
 
@@ -64,7 +64,7 @@ def from_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, size:
 
     def over_chunks(texts: pa.Array) -> pa.Array:
         results = pa.concat_arrays([compute(texts[part]) for part in text_slices(texts, size=size)])
-        _release_memory()
+        release_memory()
         return results
 
     # Marked so that Spark does not copy the call into filters on its result, and run it twice.
@@ -130,7 +130,7 @@ def query_set(rows: DataFrame) -> QuerySet:
     return QuerySet(tuple(sorted(stored(rows.hint("rebalance"), "query-set").inputFiles())))
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
     """Hand freed memory back to the system. A Python worker outlives its tasks, and would stay at its largest."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()

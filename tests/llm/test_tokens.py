@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from fareloom.llm import queries, tokenizing
+from fareloom.llm import queries, token_files, tokenizing
 from fareloom.llm.token_counts import count_tokens
 from fareloom.llm.token_files import Shard, read_token_files, write_token_files
 from fareloom.llm.tokenizing import Encoder, TokenizerFile
@@ -138,3 +138,19 @@ def test_ready_made_queries(spark, shop_data):
     encoded = [np.array([*ids, 1], "<u4") for ids in library_ids(TokenizerFile.read(WORDS), texts)]
     expected = zip(doc_ids, accumulate(map(len, encoded), initial=0), map(len, encoded), map(zlib.crc32, encoded))
     assert_same_rows([row[:4] for row in queries.document_token_files(spark, shop_data).collect()], list(expected))
+
+
+def test_writing_tasks_get_no_more_than_a_chunk_of_text_at_once(spark, tmp_path, monkeypatch):
+    chunks, most = token_files.text_chunks, tokenizing.ENCODING_CHUNK_BYTES
+
+    def checked_chunks(batches, size):
+        for batch in batches:
+            if batch.nbytes > most:
+                raise MemoryError(f"A batch has {batch.nbytes} bytes")
+            yield from chunks([batch], size)
+
+    monkeypatch.setattr(token_files, "text_chunks", checked_chunks)
+    docs = spark.range(2000).selectExpr("id AS doc_id", "repeat('word ', 1000) AS text")
+    with overridden(spark, {"spark.sql.shuffle.partitions": 1}):
+        shards = write_token_files(docs, TokenizerFile.read(WORDS), str(tmp_path), end_id=1)
+    assert values(shards, "n_documents", "n_tokens") == [(2000, 2000 * 1001)]
