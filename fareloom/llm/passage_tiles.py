@@ -10,12 +10,15 @@ holds, so pieces that differ only in those are equal.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from fareloom.llm import ragged
 from fareloom.llm.compact_windows import Columns, PassageRule
-from fareloom.llm.words import Words
+from fareloom.llm.words import Words, distinct_per_text
 
 _PASSAGES_AT_ONCE = 2**12
+_SHINGLES_AT_ONCE = 2**11
 
 
 def placed_shingles(chunk: pa.RecordBatch, rule: PassageRule) -> Columns:
@@ -25,8 +28,16 @@ def placed_shingles(chunk: pa.RecordBatch, rule: PassageRule) -> Columns:
     return {**owners, "place": ragged.ranges(0, counts).astype(np.int32), "key": shingles.view(np.int64)}
 
 
+def shared_shingle(place: Column, holders: Column, is_old: Column) -> Column:
+    """One number for a shingle's count of holders, its place, and whether an earlier document holds it.
+
+    The count only ranks shingles by rarity, so those beyond 31 bits may tie.
+    """
+    return F.shiftleft(F.least(holders, F.lit(2**31 - 1)), 32) + 2 * place.cast("bigint") + is_old.cast("bigint")
+
+
 def listed_pieces(chunk: pa.RecordBatch, rule: PassageRule, as_suspects: bool) -> Columns:
-    """The pieces of excerpts, given their `shared` shingles (place, holders, is_old) and the spans that are `cut`.
+    """The pieces of excerpts, given a `shared_shingle` for each one that is `shared`, and the spans that are `cut`.
 
     Suspects are the passages that are not cut whole yet, and have enough shingles that earlier documents hold.
     """
@@ -36,9 +47,10 @@ def listed_pieces(chunk: pa.RecordBatch, rule: PassageRule, as_suspects: bool) -
     word, shift = ragged.ranges(words.offsets[:-1], counts), chunk["start"].to_numpy() - words.text_starts[:-1]
     starts, ends = words.starts[word] + shift[row], words.ends[word + rule.shingle_words - 1] + shift[row]
 
-    owner, place, n_holders, is_old = _fields(chunk["shared"])
+    shared, shared_offsets = ragged.from_lists(chunk["shared"])
+    at = offsets[:-1].repeat(np.diff(shared_offsets)) + ((shared & 0xFFFFFFFF) >> 1)
     holders, usable = np.zeros(len(shingles), np.int64), np.zeros(len(shingles), bool)
-    holders[offsets[owner] + place], usable[offsets[owner] + place] = n_holders, is_old if as_suspects else True
+    holders[at], usable[at] = shared >> 32, shared & 1 if as_suspects else True
     shingles = np.where(holders > 0, shingles.view(np.int64), 0)
 
     passages = ragged.ranges(offsets[:-1], np.maximum(counts - rule.width + 1, 0))
@@ -49,6 +61,9 @@ def listed_pieces(chunk: pa.RecordBatch, rule: PassageRule, as_suspects: bool) -
 
     listed, first, last = _rarest(shingles, holders, passages, rule)
     lengths = last - first + rule.width
+    # A piece that says a few words over and over has too few distinct shingles to be like any other.
+    is_varied = distinct_per_text(shingles[ragged.ranges(first, lengths)], lengths)[2] >= rule.least_shared
+    listed, first, lengths = listed[is_varied], first[is_varied], lengths[is_varied]
     members = ragged.ranges(first, lengths)
     lists = {"shingles": shingles, "starts": starts, "ends": ends} if as_suspects else {"shingles": shingles}
     pieces = {name: ragged.to_lists(values[members], lengths) for name, values in lists.items()}
@@ -56,7 +71,7 @@ def listed_pieces(chunk: pa.RecordBatch, rule: PassageRule, as_suspects: bool) -
 
 
 def match_tile(tile: pa.Table, rule: PassageRule) -> pa.Table:
-    """For each passage of the suspects, which have `starts`, the first earlier source that has a passage like it."""
+    """For each passage of the suspects, which have `starts`, the first earlier source in its list that has its like."""
     is_suspect = pc.is_valid(tile["starts"])
     suspects, sources = tile.filter(is_suspect), tile.filter(pc.invert(is_suspect)).sort_by("doc_id")
     (own, offsets), (other, source_offsets) = (ragged.from_lists(side["shingles"]) for side in (suspects, sources))
@@ -65,10 +80,14 @@ def match_tile(tile: pa.Table, rule: PassageRule) -> pa.Table:
     n_offered = np.diff(source_offsets) - rule.width + 1
     offered, source_ids = ragged.ranges(source_offsets[:-1], n_offered), sources["doc_id"].to_numpy().repeat(n_offered)
 
+    may_match = _common_shingles(own, offsets, other, source_offsets) >= rule.least_shared
+    may_match &= suspects["list"].to_numpy()[:, None] == sources["list"].to_numpy()
+    may_match &= suspects["doc_id"].to_numpy()[:, None] > sources["doc_id"].to_numpy()
     match = np.full(len(own), -1)
-    for first, stop, n_earlier in zip(offsets, offsets[1:], np.searchsorted(source_ids, suspects["doc_id"].to_numpy())):
-        found = _first_alike(own[first:stop], other, offered[:n_earlier], len(distinct), rule)
-        match[first : first + len(found)] = found
+    for piece in np.flatnonzero(may_match.any(axis=1)):
+        first, stop, among = offsets[piece], offsets[piece + 1], np.flatnonzero(may_match[piece].repeat(n_offered))
+        found = _first_alike(own[first:stop], other, offered[among], len(distinct), rule)
+        match[first : first + len(found)] = np.where(found >= 0, among[found], -1)
     matched = np.flatnonzero(match >= 0)
     return pa.table(
         {
@@ -109,6 +128,20 @@ def _rarest(
     return listed, first[listed], last[listed]
 
 
+def _common_shingles(own: np.ndarray, offsets: np.ndarray, other: np.ndarray, source_offsets: np.ndarray) -> np.ndarray:
+    """How many distinct shingles each suspect shares with each source. No two of their passages share more."""
+    known = np.unique(own[own >= 0])
+    common = np.zeros((len(offsets) - 1, len(source_offsets) - 1), np.float32)
+    for part in (known[at : at + _SHINGLES_AT_ONCE] for at in range(0, len(known), _SHINGLES_AT_ONCE)):
+        columns = np.zeros(other.max() + 2, np.int32)
+        columns[part] = np.arange(1, len(part) + 1)
+        own_sets, other_sets = (np.zeros((n_pieces, len(part) + 1), np.float32) for n_pieces in common.shape)
+        own_sets[ragged.owners(np.diff(offsets)), columns[own]] = 1
+        other_sets[ragged.owners(np.diff(source_offsets)), columns[other]] = 1
+        common += own_sets[:, 1:] @ other_sets[:, 1:].T
+    return common
+
+
 def _first_alike(
     own: np.ndarray, other: np.ndarray, offered: np.ndarray, n_distinct: int, rule: PassageRule
 ) -> np.ndarray:
@@ -125,7 +158,7 @@ def _first_alike(
         holds[np.arange(len(starts))[:, None], shingles[starts[:, None] + np.arange(rule.width)]] = 1
         return holds[:, 1:]
 
-    own, other = columns[own], columns[other[: offered.max(initial=0) + rule.width]]
+    own, other, offered = columns[own], columns[other[offered[0] : offered[-1] + rule.width]], offered - offered[0]
     found_before = ragged.offsets_of(other > 0)
     candidates = np.flatnonzero(found_before[offered + rule.width] - found_before[offered] >= rule.least_shared)
     waiting = np.arange(len(own) - rule.width + 1)

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pyarrow as pa
 
+from fareloom.llm import passage_tiles
 from fareloom.llm.compact_windows import PassageRule, compact_windows
 from fareloom.llm.passages import remove_repeated_passages
 from fareloom.llm.queries import repeated_passages
@@ -107,6 +108,30 @@ def test_first_holders_of_parts_do_not_hide_an_edited_repeat(spark, monkeypatch)
     assert sorted(remove_repeated_passages(documents(spark, texts)).collect()) == cleaned
 
 
+def test_few_words_said_over_and_over_give_no_pieces():
+    def n_pieces(words):
+        cut = pa.array([[]], pa.list_(pa.struct({"cut_start": pa.int32(), "cut_end": pa.int32()})))
+        held_before = [(2 << 32) + 2 * place + 1 for place in range(len(words) - RULE.shingle_words + 1)]
+        stretch = {"doc_id": [1], "start": [0], "text": [" ".join(words)], "shared": [held_before], "cut": cut}
+        return len(passage_tiles.listed_pieces(pa.record_batch(stretch), RULE, as_suspects=True)["list"])
+
+    assert n_pieces(["tick", "tock"] * 100) == 0 < n_pieces(prose(random.Random(1), 200))
+
+
+def test_tile_compares_passages_only_of_pieces_that_share_a_list_and_enough_shingles(monkeypatch):
+    def piece(key, doc_id, shingles, is_suspect=False):
+        places = list(range(len(shingles))) if is_suspect else None
+        return {"list": key, "doc_id": doc_id, "shingles": list(shingles), "starts": places, "ends": places}
+
+    sources = [piece(1, 2, range(1, 47)), piece(2, 1, range(1, 47)), piece(1, 9, range(7, 53))]
+    suspects = [piece(1, 3, range(6, 52), is_suspect=True), piece(1, 4, range(7, 53), is_suspect=True)]
+    calls, first_alike = [], passage_tiles._first_alike
+    monkeypatch.setattr(passage_tiles, "_first_alike", lambda *given: calls.append(given) or first_alike(*given))
+    monkeypatch.setattr(passage_tiles, "_SHINGLES_AT_ONCE", 10)
+    matches = passage_tiles.match_tile(pa.Table.from_pylist(sources + suspects), RULE)
+    assert matches.to_pylist() == [{"doc_id": 3, "start": 0, "end": 45, "source_id": 2}] and len(calls) == 1
+
+
 def test_passage_with_an_edit_in_every_fifty_words_is_found(spark):
     passage = prose(random.Random(8), 400)
     copy = [f"edit{place}" if place % 50 == 25 else word for place, word in enumerate(passage)]
