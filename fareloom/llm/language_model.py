@@ -12,6 +12,7 @@ import hashlib
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 from fareloom.llm import ragged
 from fareloom.llm.documents import id_and_text
 from fareloom.llm.maxent import N_LEAVES, MaxEntModel, Tokens, WordTrees
+from fareloom.llm.spelling_index import SpellingIndex
 from fareloom.llm.tasks import map_chunks, sent_once, summed, text_chunks
-from fareloom.llm.words import Words, byte_strings, places_among
+from fareloom.llm.words import Words, byte_strings
 from fareloom.workspace import stored
 
 SMOOTHING = 0.1
@@ -63,10 +65,13 @@ class Vocabulary:
 
     def look_up(self, spellings: pa.Array, counts: np.ndarray) -> Tokens:
         """Number the tokens of some texts."""
-        coded = spellings.dictionary_encode()
-        words = places_among(coded.dictionary, self.tokens, missing=len(self.tokens))[coded.indices.to_numpy()]
+        words = self._index.places(spellings)
         return Tokens(words, self.leaves[words], counts)
 
+    @cached_property
+    def _index(self) -> SpellingIndex:
+        return SpellingIndex.of(self.tokens)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -141,7 +146,9 @@ def _spellings(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_long = lengths > _LONGEST_SPELLING
     if is_long.any():
         digests = [b" " + hashlib.sha224(word).digest() for word in spellings.filter(is_long).to_pylist()]
-        spellings = pc.replace_with_mask(spellings, is_long, pa.array(digests))
+        sources = np.arange(len(spellings))
+        sources[is_long] = len(spellings) + np.arange(len(digests))
+        spellings = pa.concat_arrays([spellings, pa.array(digests)]).take(sources)
     return spellings, words.counts + 1
 
 

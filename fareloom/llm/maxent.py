@@ -12,6 +12,7 @@ reads one short row per feature, and adds them to the logarithms of the plain fr
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 
@@ -24,13 +25,19 @@ N_LEAVES = BRANCHES**2
 FEATURES = (("words", (1,)), ("words", (1, 2)), ("leaves", (1,)), ("leaves", (2,)))
 
 _BATCH_TOKENS = 4096
+# Rows are worked off in blocks that fit the processor's cache. Their size changes no result.
+_BLOCK_ROWS = 1024
 _LEARNING_RATE = 0.5
 _PRIOR_VISITS = 100
 _NGRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 _IMPOSSIBLE = 1e-20
 _GREATEST_WEIGHT = 12
 _PAIRS = BRANCHES // 2
+_PAIR_COLUMNS = np.tile(np.arange(_PAIRS), _BLOCK_ROWS)
+_PLACES = np.arange(_BLOCK_ROWS, dtype=np.int16)
+_ROW_STARTS = BRANCHES * np.arange(_BATCH_TOKENS)
 _ONES = np.ones(BRANCHES, np.float32)
+_ROW = np.dtype((np.void, _ONES.nbytes))
 
 
 @dataclass(frozen=True)
@@ -43,12 +50,14 @@ class Tokens:
 
     def feature_hashes(self) -> np.ndarray:
         """One row per feature, with a hash for each token. What lies before the start of a text reads as 0."""
-        place = ragged.ranges(0, self.counts)
-        hashes = np.zeros((len(FEATURES), len(place)), np.uint32)
+        starts = ragged.offsets_of(self.counts)[:-1]
+        hashes = np.zeros((len(FEATURES), len(self.words)), np.uint32)
         for row, (kind, distances) in zip(hashes, FEATURES):
             for distance in distances:
+                earlier = np.roll(getattr(self, kind).astype(np.uint32) + 1, distance)
+                earlier[ragged.ranges(starts, np.minimum(self.counts, distance))] = 0
                 row *= _NGRAM_MULTIPLIER
-                row += (np.roll(getattr(self, kind), distance).astype(np.uint32) + 1) * (place >= distance)
+                row += earlier
         return hashes
 
 
@@ -86,9 +95,10 @@ class WordTrees:
     def choices(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each level from the words up to their leaves: which of them have it, and their softmax and branch."""
         tokens, slots = np.arange(len(words)), self.word_slots.take(words).astype(np.int64)
-        while len(tokens := tokens[slots >= 0]):
-            softmax, branch = np.divmod(slots[slots >= 0], BRANCHES)
-            yield tokens, softmax, branch
+        while len(below := np.flatnonzero(slots >= 0)):
+            tokens, slots = tokens.take(below), slots.take(below)
+            softmax = slots // BRANCHES
+            yield tokens, softmax, slots - BRANCHES * softmax
             slots = self.softmax_slots.take(softmax)
 
 
@@ -120,61 +130,60 @@ class MaxEntModel:
 
         For each row, that is its change times its number of visits, and then that number.
         """
-        weights, visits = self.weights.astype(np.float32), np.zeros(len(self.weights), np.float32)
-        # Adding complex numbers moves two weights per scattered write.
-        pairs, columns = weights.view(np.complex64).ravel(), np.tile(np.arange(_PAIRS), _BATCH_TOKENS)
-        for tokens in chunks:
-            for rows, gradient in self._gradients(weights, tokens):
-                before = visits.take(rows)
-                np.add.at(visits, rows.ravel(), np.float32(1))
-                # A row's steps shrink as it is visited, and within one batch add up to no more than one.
-                slowdown = np.sqrt(_PRIOR_VISITS + self.visits.take(rows) + before) / np.float32(_LEARNING_RATE)
-                for row, rate in zip(_PAIRS * rows, -1 / np.maximum(slowdown, visits.take(rows) - before)):
-                    cells = row.repeat(_PAIRS)
-                    cells += columns[: len(cells)]
-                    np.add.at(pairs, cells, (gradient * rate[:, None]).view(np.complex64).ravel())
-        weights -= self.weights
-        weights *= visits[:, None]
-        return np.column_stack([weights, visits])
+        chunks = iter(chunks)
+        if (first_chunk := next(chunks, None)) is None:
+            return np.zeros((len(self.weights), BRANCHES + 1), np.float32)
+        table, visits = _WeightTable(self.weights), np.zeros(len(self.weights), np.float32)
+        with np.errstate(divide="ignore"):
+            log_priors = np.log(self._priors())
+        for tokens in chain([first_chunk], chunks):
+            # A batch takes every nth token, so that it is drawn from many texts.
+            n_batches = -(-len(tokens.leaves) // _BATCH_TOKENS)
+            batches = [slice(first, None, n_batches) for first in range(n_batches)]
+            for *_, softmax, rows, outcome in self._choices(tokens, batches, to_words=True):
+                gradient = _gradient(table.weights, log_priors.take(softmax, axis=0), rows, outcome)
+                # The rows that were read last are the likeliest to be in the cache still.
+                for row in rows[::-1]:
+                    rates = self._visit(visits, row)
+                    for block in _blocks(len(row)):
+                        table.add(row[block], _scaled(gradient[block], rates[block]))
+        update = np.zeros((len(visits), BRANCHES + 1), np.float32)
+        for block in _blocks(len(visits)):
+            update[block, :-1] = (table.weights[block] - self.weights[block]) * visits[block, None]
+            update[block, -1] = visits[block]
+        return update
 
     def updated(self, descents: np.ndarray, n_tasks: int) -> "MaxEntModel":
         """Move each row by the mean of the tasks' changes, weighted by their visits."""
         changes, visits = descents[:, :-1], descents[:, -1]
-        weights = self.weights + changes / np.maximum(visits, 1)[:, None]
-        return replace(self, weights=weights.astype(np.float16), visits=self.visits + visits / n_tasks)
+        weights = np.empty_like(self.weights)
+        for block in _blocks(len(weights)):
+            weights[block] = self.weights[block] + changes[block] / np.maximum(visits[block, None], 1)
+        return replace(self, weights=weights, visits=self.visits + visits / n_tasks)
 
     def _log10_gains(self, tokens: Tokens, to_words: bool) -> np.ndarray:
         gains, priors, factors = np.ones(len(tokens.leaves)), self._priors(), self._factors
         batches = [slice(first, first + _BATCH_TOKENS) for first in range(0, len(gains), _BATCH_TOKENS)]
-        for batch, among, softmax, rows, chosen in self._choices(tokens, batches, to_words):
-            odds = priors.take(softmax, axis=0)
+        for batch, among, softmax, rows, outcome in self._choices(tokens, batches, to_words):
+            odds, chosen = priors.take(softmax, axis=0), _cells(outcome)
             plain = odds.take(chosen).astype(float)
-            for row in rows:
-                odds *= factors.take(row, axis=0)
+            _combine(np.multiply, odds, factors, rows)
             gains[batch][among] *= odds.take(chosen) / (plain * (odds @ _ONES))
         return np.log10(gains)
 
     @cached_property
     def _factors(self) -> np.ndarray:
         """Multiplying the exponentials of the weights saves taking one for each token and outcome."""
-        factors = self.weights.astype(np.float32)
+        factors = _aligned(self.weights)
         return np.exp(factors.clip(-_GREATEST_WEIGHT, _GREATEST_WEIGHT, out=factors), out=factors)
 
-    def _gradients(self, weights: np.ndarray, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each batch and level: its weight rows, and the gradient of the log loss at the weights of that moment."""
-        with np.errstate(divide="ignore"):
-            log_priors = np.log(self._priors())
-        # A batch takes every nth token, so that it is drawn from many texts.
-        n_batches = -(-len(tokens.leaves) // _BATCH_TOKENS)
-        batches = [slice(first, None, n_batches) for first in range(n_batches)]
-        for *_, softmax, rows, chosen in self._choices(tokens, batches, to_words=True):
-            scores = log_priors.take(softmax, axis=0)
-            for row in rows:
-                scores += weights.take(row, axis=0)
-            np.exp(scores.clip(-50, 30, out=scores), out=scores)
-            scores *= 1 / (scores @ _ONES)[:, None]
-            scores.ravel()[chosen] -= 1
-            yield rows, scores
+    def _visit(self, visits: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Count a batch's rows into `visits`, and return the factor that turns the gradient of each into its step."""
+        before = visits.take(rows)
+        np.add.at(visits, rows, np.float32(1))
+        # A row's steps shrink as it is visited, and within one batch add up to no more than one.
+        slowdown = np.sqrt(_PRIOR_VISITS + self.visits.take(rows) + before) / np.float32(_LEARNING_RATE)
+        return -1 / np.maximum(slowdown, visits.take(rows) - before)
 
     def _priors(self) -> np.ndarray:
         """The plain shares for each softmax: of the classes, of the leaves within each class, and in the trees."""
@@ -189,13 +198,86 @@ class MaxEntModel:
         hashes = tokens.feature_hashes() * np.uint32(BRANCHES + 1)
         # Side by side, all that a token needs is fetched from memory at once.
         per_token = np.column_stack([*hashes, tokens.words.astype(np.uint32), tokens.leaves.astype(np.uint32)])
-        for batch in batches:
-            fetched = per_token[batch].copy().T.astype(np.int64, order="C")
-            contexts, words, (classes, members) = fetched[:-2], fetched[-2], np.divmod(fetched[-1], BRANCHES)
-            for softmax, outcome in ((np.zeros_like(classes), classes), (classes + 1, members)):
-                rows = leaf_rows + ((contexts + softmax) & (rows_per_feature - 1))
-                yield batch, slice(None), softmax, rows, BRANCHES * np.arange(len(outcome)) + outcome
-            for among, softmax, outcome in self.trees.choices(words) if to_words else ():
-                scattered = contexts.take(among, axis=1) + softmax * int(_NGRAM_MULTIPLIER >> 8)
+        dealt = [per_token.take(np.arange(*batch.indices(len(per_token))), axis=0).T.copy() for batch in batches]
+        # Leaves and words share no rows, so taking all leaves first halves the weights that are in use at a time.
+        for batch, fetched in zip(batches, dealt):
+            leaves = fetched[-1].astype(np.int64)
+            classes = leaves // BRANCHES
+            for softmax, outcome in ((np.zeros_like(classes), classes), (classes + 1, leaves - BRANCHES * classes)):
+                rows = leaf_rows + ((fetched[:-2] + softmax.astype(np.uint32)) & (rows_per_feature - 1))
+                yield batch, slice(None), softmax, rows, outcome
+        for batch, fetched in zip(batches, dealt) if to_words else ():
+            for among, softmax, outcome in self.trees.choices(fetched[-2]):
+                scattered = fetched[:-2].take(among, axis=1) + softmax.astype(np.uint32) * (_NGRAM_MULTIPLIER >> 8)
                 rows = word_rows + (scattered & (rows_per_feature - 1))
-                yield batch, among, softmax + BRANCHES + 1, rows, BRANCHES * np.arange(len(outcome)) + outcome
+                yield batch, among, softmax + BRANCHES + 1, rows, outcome
+
+
+class _WeightTable:
+    """A 32-bit copy of the weights, to which steps are added a whole row at a time."""
+
+    def __init__(self, weights: np.ndarray) -> None:
+        self._with_spare = _aligned(weights, spare_rows=1)
+        self._whole_rows, self._pairs = self._with_spare.view(_ROW).ravel(), self._with_spare.view(np.complex64).ravel()
+        self._first_places = np.zeros(len(weights), _PLACES.dtype)
+        self.weights = self._with_spare[:-1]
+
+    def add(self, rows: np.ndarray, steps: np.ndarray) -> None:
+        """Add a block of steps, which are overwritten, to rows that may repeat.
+
+        Of several writes to one row only one would last. The later ones therefore go to a spare row, and their steps
+        are then added as complex numbers, two weights per scattered write.
+        """
+        places = _PLACES[: len(rows)]
+        self._first_places[rows[::-1]] = places[::-1]
+        (later,) = (self._first_places.take(rows) != places).nonzero()
+        targets, later_steps = rows.copy(), steps.take(later, axis=0)
+        targets[later] = len(self.weights)
+        steps += self._with_spare.take(targets, axis=0)
+        self._whole_rows[targets] = steps.view(_ROW).ravel()
+        cells = (_PAIRS * rows.take(later)).repeat(_PAIRS)
+        cells += _PAIR_COLUMNS[: len(cells)]
+        np.add.at(self._pairs, cells, later_steps.view(np.complex64).ravel())
+
+
+def _gradient(weights: np.ndarray, scores: np.ndarray, rows: np.ndarray, outcome: np.ndarray) -> np.ndarray:
+    """Turn `scores`, the log priors of a batch, into the gradient of its log loss at these weights."""
+    _combine(np.add, scores, weights, rows)
+    for block in _blocks(len(scores)):
+        part = scores[block]
+        np.exp(part.clip(-50, 30, out=part), out=part)
+        _scaled(part, 1 / (part @ _ONES), out=part)
+    scores.ravel()[_cells(outcome)] -= 1
+    return scores
+
+
+def _combine(operation: np.ufunc, totals: np.ndarray, table: np.ndarray, rows: np.ndarray) -> None:
+    """Work each feature's rows into `totals`. One feature at a time touches the fewest pages of memory."""
+    parts = [(block, totals[block]) for block in _blocks(len(totals))]
+    for row in rows:
+        for block, part in parts:
+            operation(part, table.take(row[block], axis=0), out=part)
+
+
+def _scaled(rows: np.ndarray, factors: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """Each row times its factor. Repeating the factors is faster than broadcasting them along such short rows."""
+    repeated = factors.repeat(BRANCHES).reshape(*factors.shape, BRANCHES)
+    return np.multiply(repeated, rows, out=repeated if out is None else out)
+
+
+def _cells(outcome: np.ndarray) -> np.ndarray:
+    """Where each token's outcome lies when the tokens' rows are laid end to end."""
+    return _ROW_STARTS[: len(outcome)] + outcome
+
+
+def _blocks(n_rows: int) -> Iterator[slice]:
+    return (slice(first, first + _BLOCK_ROWS) for first in range(0, n_rows, _BLOCK_ROWS))
+
+
+def _aligned(weights: np.ndarray, spare_rows: int = 0) -> np.ndarray:
+    """A 32-bit copy whose rows begin where cache lines do, so that each takes two of them and not three."""
+    n_bytes = (len(weights) + spare_rows) * _ROW.itemsize
+    memory = np.zeros(n_bytes + _ROW.itemsize, np.uint8)
+    copy = memory[-memory.ctypes.data % _ROW.itemsize :][:n_bytes].view(np.float32).reshape(-1, BRANCHES)
+    copy[: len(weights)] = weights
+    return copy

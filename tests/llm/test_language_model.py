@@ -2,15 +2,19 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from fareloom.definitions import definition
 from fareloom.llm import language_model, maxent
-from fareloom.llm.language_model import fit_language_model, score_texts
+from fareloom.llm.language_model import Vocabulary, fit_language_model, score_texts
 from fareloom.llm.maxent import Tokens
 from fareloom.llm.queries import language_model_scores
 from tests.comparing import assert_same_rows
@@ -22,6 +26,18 @@ def gain_per_token(rows):
     return sum(row.score - row.base_score for row in rows) / sum(row.n_tokens for row in rows)
 
 
+def vocabulary_of(tokens):
+    counts = np.ones(len(tokens) + 1, int)
+    return Vocabulary(pa.array(tokens, pa.binary()), counts, np.zeros_like(counts), 1, len(tokens), len(tokens))
+
+
+def untrained_model_and_tokens(hash_bits):
+    leaves, words = np.arange(40_000) % maxent.N_LEAVES, np.random.default_rng(1).integers(0, 40_000, 10_000)
+    trees = maxent.WordTrees.of(leaves, np.ones(len(leaves)))
+    model = maxent.MaxEntModel.untrained(np.bincount(leaves) / len(leaves), trees, hash_bits)
+    return model, Tokens(words, leaves[words], np.full(100, 100))
+
+
 def test_ready_made_query_matches_its_sql_and_beats_the_base_on_held_out_texts(spark, shop_data):
     scored = language_model_scores(spark, shop_data).collect()
     assert_same_rows([row[:-1] for row in scored], corpus_sql_rows(definition("word_frequency_scores"), shop_data))
@@ -93,6 +109,65 @@ def test_every_word_has_its_own_path_however_large_its_leaf():
     assert np.allclose(chances, masses / np.bincount(leaves, masses)[leaves], atol=0)
 
 
+@pytest.mark.parametrize("n_rows", [1, 300, 100_000])
+def test_every_step_reaches_its_row_however_often_rows_repeat(n_rows):
+    draw = np.random.default_rng(2)
+    start = draw.normal(size=(n_rows, maxent.BRANCHES)).astype(np.float16)
+    table, expected = maxent._WeightTable(start), start.astype(np.float32)
+    for n_steps in (1024, 1, 700):
+        rows, steps = draw.integers(0, n_rows, n_steps), draw.random((n_steps, maxent.BRANCHES), np.float32)
+        np.add.at(expected, rows, steps)
+        table.add(rows, steps)
+    assert np.array_equal(table.weights, expected)
+
+
+def test_training_writes_most_rows_whole(monkeypatch):
+    (model, tokens), add = untrained_model_and_tokens(hash_bits=15), Mock(wraps=np.add)
+    monkeypatch.setattr(maxent, "np", SimpleNamespace(**{**vars(np), "add": add}))
+    n_visits = model.descent(iter([tokens]))[:, -1].sum()
+    assert n_visits >= 3 * len(maxent.FEATURES) * len(tokens.words)
+    assert sum(len(call.args[1]) for call in add.at.call_args_list) < 4 * n_visits
+
+
+def test_averaging_the_updates_makes_no_further_copy_of_the_weights():
+    model, _ = untrained_model_and_tokens(hash_bits=15)
+    tracemalloc.start()
+    try:
+        total = model.descent(iter(()))
+        model.updated(total, 1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.1 * (total.nbytes + model.weights.nbytes)
+
+
+def test_history_stops_at_the_start_of_each_text():
+    texts = [np.array(text, int) for text in ([7], [], [1, 2, 3], [4], [5, 6], [])]
+    words, counts = np.concatenate(texts), np.array([len(text) for text in texts])
+    hashes = Tokens(words, words, counts).feature_hashes()
+    assert hashes[0].tolist() == hashes[2].tolist() == [0, 0, 2, 3, 0, 0, 6]
+    assert hashes[3].tolist() == [0, 0, 0, 2, 0, 0, 0]
+
+
+@pytest.mark.parametrize("n_known", [0, 1, 2, 400])
+def test_lookup_tells_apart_spellings_that_begin_and_end_alike(n_known):
+    spellings = [b"", b"\0", b"a", b"a\0", *(b"prefixed%03dsuffixed" % n for n in range(300))]
+    spellings += [b"%d" % n for n in range(300)]
+    vocabulary = vocabulary_of(spellings[:n_known])
+    for part in (slice(None), slice(5, 9), slice(1), slice(0)):
+        asked = pa.array(spellings)[part]
+        expected = np.minimum(np.arange(len(spellings)), n_known)[part]
+        assert np.array_equal(vocabulary.look_up(asked, np.array([len(asked)])).words, expected)
+
+
+def test_lookup_does_not_go_through_the_whole_vocabulary_for_each_chunk(monkeypatch):
+    vocabulary, index_in = vocabulary_of([b"word%d" % n for n in range(50_000)]), Mock(wraps=pc.index_in)
+    monkeypatch.setattr(pc, "index_in", index_in)
+    for _ in range(4):
+        assert vocabulary.look_up(pa.array([b"word7", b"other"]), np.array([2])).words.tolist() == [7, 50_000]
+    assert sum(len(side) for call in index_in.call_args_list for side in call.args) < 50_000
+
+
 def test_model_of_no_documents(spark):
     model = fit_language_model(documents(spark, []), hash_bits=4)
     assert score_texts(documents(spark, []), model).collect() == []
